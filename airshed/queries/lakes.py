@@ -1,0 +1,26 @@
+"""Setting up the lake that a query runs in."""
+
+from pyspark.sql import SparkSession
+
+from airshed.plans.lake import Lake
+from airshed.sources.dataset import read_table
+from airshed.sources.storage import work_folder
+
+
+def empty_lake(spark: SparkSession) -> Lake:
+    """A new lake that lasts as long as the application."""
+    return Lake.at(spark, work_folder(spark))
+
+
+def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake whose Bronze holds the dataset's `bronze_lines`."""
+    lake = empty_lake(spark)
+    lake.bronze.append(read_table(spark, data_dir, "bronze_lines"))
+    return lake
+
+
+def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake whose Bronze holds `bronze_lines` and whose Silver holds `silver_history`."""
+    lake = lake_with_bronze(spark, data_dir)
+    lake.silver.append(read_table(spark, data_dir, "silver_history"))
+    return lake
