@@ -2,11 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +9,7 @@ from airshed.functions.exact import rounded_mean
 from airshed.functions.signals import MODERATE_AQI_LIMIT
 from airshed.functions.times import HOUR, period_number
 from airshed.functions.values import PLAUSIBLE_RANGES, if_amount, if_plausible, plausible, present
+from airshed.models.linear import fit_probability, fit_value
 from airshed.schemas import CITY, CITY_DAY
 from airshed.sources.storage import stage
 
@@ -36,8 +32,7 @@ def _particulate_features() -> dict[str, Column]:
 def impute_aqi(silver: DataFrame, learn_before: date) -> DataFrame:
     """Predict the AQI from particulates, where it is missing (`imputed`) and, as a test, from `learn_before` on.
 
-    The index is piecewise linear in concentration, so the model is a linear spline. With nothing to
-    learn from, it predicts the middle of the scale.
+    The index is piecewise linear in concentration, so the model is a linear spline.
     """
     features = _particulate_features()
     rows = (
@@ -46,22 +41,16 @@ def impute_aqi(silver: DataFrame, learn_before: date) -> DataFrame:
         .withColumns(features)
     )
     is_training = present("label") & (F.col("ingestion_date") < learn_before)
-    training, wanted = rows.where(is_training), rows.where(~is_training)
+    prediction = fit_value(rows.where(is_training), list(features), "label")
     lowest, highest = PLAUSIBLE_RANGES["us_aqi"]
-    if training.isEmpty():
-        predicted = wanted.withColumn("prediction", F.lit((lowest + highest) / 2))
-    else:
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = Pipeline(stages=[assembler, LinearRegression(solver="normal", regParam=1e-6)]).fit(training)
-        predicted = model.transform(wanted)
-    return predicted.select(
+    return rows.where(~is_training).select(
         *CITY,
         "ingested_at",
         "pm2_5",
         "pm10",
         F.when(present("label"), "holdout").otherwise("imputed").alias("row_role"),
         F.col("label").alias("actual_us_aqi"),
-        F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)).alias("predicted_us_aqi"),
+        F.least(F.greatest(prediction, F.lit(lowest)), F.lit(highest)).alias("predicted_us_aqi"),
     )
 
 
@@ -97,14 +86,10 @@ def _warning_inputs(silver: DataFrame) -> tuple[DataFrame, list[str]]:
 def warn_of_unhealthy_air(silver: DataFrame, learn_before: date) -> DataFrame:
     """For each city-day from `learn_before` on, the probability of worse than moderate air, as of the day before.
 
-    The model is a logistic regression. With nothing to learn from, every probability is one half.
+    The model is a logistic regression on how the air was yesterday, last night and usually.
     """
     inputs, features = _warning_inputs(silver)
-    inputs = stage(inputs.withColumn("label", F.col("unhealthy").cast("double")))
+    inputs = stage(inputs)
     is_past = F.col("ingestion_date") < learn_before
-    past, future = inputs.where(is_past), inputs.where(~is_past)
-    if past.isEmpty():
-        return future.select(*CITY_DAY, "unhealthy", F.lit(0.5).alias("probability"))
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)]).fit(past)
-    return model.transform(future).select(*CITY_DAY, "unhealthy", vector_to_array("probability")[1].alias("probability"))
+    probability = fit_probability(inputs.where(is_past), features, "unhealthy")
+    return inputs.where(~is_past).select(*CITY_DAY, "unhealthy", probability.alias("probability"))

@@ -4,15 +4,13 @@ import math
 from datetime import datetime
 from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.analytics.series import hourly_temperatures
 from airshed.functions.times import EPOCH, HOUR, as_utc, period_start
 from airshed.functions.values import present
+from airshed.models.linear import fit_value
 from airshed.schemas import CITY
 from airshed.sources.storage import stage
 
@@ -65,19 +63,13 @@ def forecast_temperatures(silver: DataFrame, learn_before: datetime) -> DataFram
     inputs, features = _forecast_inputs(hourly_temperatures(silver))
     inputs = stage(inputs)
     is_past = F.col("hour") + 1 <= _hours_since_epoch(learn_before)
-    past, future = inputs.where(is_past), inputs.where(~is_past)
-    if past.isEmpty():
-        predicted = future.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(labelCol="temperature_c_change", solver="normal", regParam=1e-4)
-        model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(past)
-        predicted = model.transform(future)
-    return predicted.select(
+    change = fit_value(inputs.where(is_past), features, "temperature_c_change")
+    return inputs.where(~is_past).select(
         *CITY,
         period_start(F.col("hour"), HOUR).alias("hour_start"),
         F.col("temperature_c").alias("actual_c"),
         "day_before_c",
-        (F.col("day_before_c") + F.col("prediction")).alias("forecast_c"),
+        (F.col("day_before_c") + change).alias("forecast_c"),
     )
 
 
