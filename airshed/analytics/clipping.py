@@ -37,8 +37,9 @@ def _described(bins: Column, steps: Column) -> Column:
         )
 
     def finish(total: Column) -> Column:
-        deviation = F.sqrt(total.squares / total.n).alias("deviation")
-        return F.struct(bins.alias("bins"), total.n.alias("n"), total.mean.alias("mean"), deviation, steps.alias("steps"))
+        deviation = F.sqrt(total.squares / total.n)
+        fields = {"bins": bins, "n": total.n, "mean": total.mean, "deviation": deviation, "steps": steps}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return F.aggregate(bins, moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0)), add, finish)
 

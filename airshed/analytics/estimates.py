@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ _PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
 def quantiles_per_country(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per country and measurement, the exact count and extremes and four estimated quantiles."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         value = if_finite(name)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -106,12 +106,17 @@ def sample_violations(
     """
     lot = F.xxhash64(*_PLACE_IN_FILE, F.lit(seed)) / 2.0**64 + 0.5
     drawn = lot < fraction
-    checks = (
-        F.struct(F.lit(check).alias("check_name"), F.count_if(drawn & breaks(stored, rules, check)).alias("bad_sample_rows"))
-        for check in ("completeness", "value_ranges")
-    )
+
+    def tally(check: str) -> Column:
+        bad_rows = F.count_if(drawn & breaks(stored, rules, check))
+        return F.struct(F.lit(check).alias("check_name"), bad_rows.alias("bad_sample_rows"))
+
     return (
-        stored.agg(F.count("*").alias("total_rows"), F.count_if(drawn).alias("sample_rows"), F.array(*checks).alias("checks"))
+        stored.agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(drawn).alias("sample_rows"),
+            F.array(tally("completeness"), tally("value_ranges")).alias("checks"),
+        )
         .select("*", F.inline("checks"))
         .withColumn("estimated_share", F.try_divide("bad_sample_rows", "sample_rows"))
         .select("check_name", "total_rows", "sample_rows", "bad_sample_rows", "estimated_share")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import distance_km, latitude_reach, longitude_reach
 from airshed.functions.values import if_plausible, plausible, present
+from airshed.operators.keys import join_on
 from airshed.operators.proximity import nearest, pairs_within
 from airshed.operators.ranking import running_totals
 from airshed.schemas import CITY_DAY, POSITION
@@ -78,7 +79,7 @@ def compare_with_neighbours(
         return F.when(F.col(middle)[0] < F.col("value"), F.col(middle)[0]).otherwise(F.col(middle)[1])
 
     median = F.when(F.col("neighbour_count") >= min_neighbours, (without_own("lower") + without_own("upper")) / 2)
-    return days.join(middles, SITE).select(
+    return join_on(days, middles, SITE).select(
         *CITY_DAY,
         F.col("value").alias("mean_temp_c"),
         "neighbour_count",
@@ -147,7 +148,7 @@ def spread_aqi(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFr
     waves = [fill_from(_around(gaps, measured, radius_km), 1)]
     links = stage(_around(gaps.join(waves[0], SITE, "left_anti"), gaps.select(SITE), radius_km).drop("distance_km"))
     while not waves[-1].isEmpty():
-        front = waves[-1].selectExpr("ingestion_date", "position AS other", "lacking AS cities", "filled_us_aqi AS value")
+        front = waves[-1].withColumnsRenamed({"position": "other", "lacking": "cities", "filled_us_aqi": "value"})
         # Links go both ways, so a neighbour of this wave that is filled is of this wave or the one before.
         recent = reduce(DataFrame.union, waves[-2:]).select(SITE)
         reached = links.join(front, ["ingestion_date", "other"]).join(recent, SITE, "left_anti")

@@ -15,7 +15,7 @@ from airshed.functions.signals import MODERATE_AQI_LIMIT
 from airshed.functions.values import plausible
 from airshed.operators.components import connected_components
 from airshed.operators.proximity import pairs_within
-from airshed.schemas import CITY, CITY_DAY
+from airshed.schemas import CITY_DAY
 from airshed.sources.storage import stage
 
 _BLOCK = ["ingestion_date", "patch"]
@@ -31,14 +31,16 @@ def _blocks(members: DataFrame) -> DataFrame:
     return (
         members.groupBy(_BLOCK)
         .agg(F.min("position").alias("position"), arc_km(F.sqrt(sum(extents))).alias("spread_km"))
-        .withColumn("node", F.struct("patch.*", stay.alias("stay")))
+        .withColumn("stay", stay)
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.min("node").over(Window.partitionBy("patch", "stay")))
     )
 
 
 def _links(members: DataFrame, blocks: DataFrame, radius_km: float) -> DataFrame:
     same_or_next_day = F.explode(F.array("ingestion_date", F.date_add("ingestion_date", 1)))
-    others = blocks.selectExpr(
-        "ingestion_date AS other_date", "patch AS other_patch", "position AS other", "spread_km AS other_spread_km", "node AS b"
+    others = blocks.select(*_BLOCK, "position", "spread_km", "node").toDF(
+        "other_date", "other_patch", "other", "other_spread_km", "b"
     )
     closest_km = F.col("distance_km") - F.col("spread_km") - F.col("other_spread_km")
     near = stage(
@@ -76,7 +78,7 @@ def group_into_events(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) ->
         blocks.join(components, "node", "left").select(*_BLOCK, F.coalesce("component", "node").alias("event"))
     )
     labelled = members.join(events_of_blocks, _BLOCK)
-    first_member = F.struct(F.col("ingestion_date").alias("event_date"), *(F.col(name).alias(f"event_{name}") for name in CITY))
+    first_member = F.expr("struct(ingestion_date AS event_date, city AS event_city, country AS event_country)")
     events = labelled.groupBy("event").agg(
         F.min(first_member).alias("first"),
         F.count("*").alias("event_size"),

@@ -84,7 +84,8 @@ def carry_aqi_forward(silver: DataFrame, max_age: timedelta = FRESHNESS_LIMIT) -
     return (
         Timeline.of(silver, if_plausible("us_aqi"))
         .gaps()
-        .select(*CITY, F.col("at").alias("ingested_at"), fresh.at.alias("source_at"), fresh.value.alias("filled_us_aqi"))
+        .select(*CITY, "at", fresh.at, fresh.value)
+        .toDF(*CITY, "ingested_at", "source_at", "filled_us_aqi")
     )
 
 

@@ -8,13 +8,14 @@ few hundred shapes, so questions about structure are asked once per shape, not o
 
 import json
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+from airshed.functions.values import once
+
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING = f'"{_STRING_BODY}"'
 _BARE_VALUE = r"[^\s,{}\[\]]++"
 
@@ -134,39 +135,43 @@ def fields_of(shape: Column) -> Column:
     )
 
 
+def _with_numbers_checked(record: str, shape: str, schema: StructType) -> str:
+    """SQL for the record, with null in each number field where the shape shows another kind of value."""
+
+    def checked(field: StructField) -> str:
+        value, blanked = f"{record}.`{field.name}`", f"from_json({shape}, '`{field.name}` string').`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            value = _with_numbers_checked(value, blanked, field.dataType)
+        elif isinstance(field.dataType, DoubleType):
+            value = f"if({blanked} = '0', {value}, NULL)"
+        return f"{value} AS `{field.name}`"
+
+    return f"struct({', '.join(map(checked, schema))})"
+
+
 def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Add the fields of `schema`, read from the JSON in column `text`, and a `readable` flag.
+    """Add a `readable` flag and the fields of `schema`, read from the JSON in column `text`.
 
     A value of the wrong kind gives null in its own field only, and text that is not one valid object
-    gives null in all. A line that parses without complaint is read once; only the rare doubtful
-    line is looked at again, through its shape.
+    gives null in all. Spark's JSON reader is laxer: it ignores what follows an object, spreads an array
+    over several rows and takes "NaN" in quotes for a number. A line that parses without complaint is
+    read once; only the rare doubtful line is looked at again, through its shape.
     """
-    # A generator keeps the optimizer from copying the parse into each later filter.
-    parsed = rows.select("*", F.explode(F.array(_parse_framed(text, schema))).alias("_parsed"))
-    record = F.expr("get(get(_parsed.frame, 0), 0)")
-    spotless = F.expr(
-        "_parsed.damaged IS NULL AND size(_parsed.frame) = 2"
-        " AND size(get(_parsed.frame, 0)) = 1 AND size(get(_parsed.frame, 1)) = 0"
+    record = "get(get(_parsed.frame, 0), 0)"
+    spotless = [
+        "_parsed.damaged IS NULL",
+        "size(_parsed.frame) = 2 AND size(get(_parsed.frame, 0)) = 1 AND size(get(_parsed.frame, 1)) = 0",
+        f"{record} IS NOT NULL",
+        *(f"NOT contains(`{text}`, '{ending}')" for ending in _QUOTED_NON_NUMBERS),
+    ]
+    second_look = _with_numbers_checked(record, "_shape", schema)
+    return (
+        rows.withColumn("_parsed", once(_parse_framed(text, schema)))
+        .withColumn("_spotless", F.expr(f"coalesce({' AND '.join(spotless)}, false)"))
+        .withColumn("_shape", once(F.when(F.expr("NOT _spotless"), shape_of(text))))
+        .select(
+            *rows.columns,
+            F.expr("_spotless OR _shape IS NOT NULL AS readable"),
+            F.expr(f"inline(array(CASE WHEN _spotless THEN {record} WHEN _shape IS NOT NULL THEN {second_look} END))"),
+        )
     )
-    for ending in _QUOTED_NON_NUMBERS:
-        spotless &= ~F.col(text).contains(ending)
-    checked = parsed.select(
-        *rows.columns,
-        record.alias("_record"),
-        F.coalesce(spotless & record.isNotNull(), F.lit(False)).alias("_spotless"),
-    ).withColumn("_shape", F.when(~F.col("_spotless"), shape_of(text)))
-
-    spotless, shape = F.col("_spotless"), F.col("_shape")
-    readable = spotless | shape.isNotNull()
-
-    def read(path: Sequence[str], kind: DataType, parent_shape: Column) -> Column:
-        blanked = _member_text(parent_shape, path[-1])
-        if isinstance(kind, StructType):
-            value = F.struct(*(read([*path, child.name], child.dataType, blanked) for child in kind))
-        else:
-            fits = spotless | (blanked == "0") if isinstance(kind, DoubleType) else readable
-            value = F.when(fits, F.col(".".join(["_record", *path])))
-        return value.alias(path[-1])
-
-    fields = (read([field.name], field.dataType, shape) for field in schema)
-    return checked.select(*rows.columns, readable.alias("readable"), *fields)

@@ -64,3 +64,11 @@ def if_amount(name: str) -> Column:
 def nan_as_null(name: str) -> Column:
     """The column with NaN turned into null, so that it meets no threshold."""
     return F.nanvl(name, F.lit(None))
+
+
+def once(costly: Column) -> Column:
+    """The same value as a column that is worked out once per row.
+
+    The optimizer copies a plain expression into every later filter that uses it, but not a generator.
+    """
+    return F.explode(F.array(costly))

@@ -19,29 +19,36 @@ _KNOTS = tuple(round(4 * 2 ** (step / 2)) for step in range(15))
 # Ratios of PM10 to PM2.5 beyond which coarse dust may start to drive the index.
 _DUST_RATIOS = (2, 3, 4, 6)
 
+# Readings whose concentrations differ by some 3% are learned from as one.
+_CELLS_PER_E_FOLD = 32
+
 
 def _particulate_features() -> dict[str, Column]:
-    fine, coarse, zero = F.col("pm2_5"), F.col("pm10"), F.lit(0.0)
-    top = F.lit(2.0 * _KNOTS[-1])
+    coarse = f"least(pm10, {2 * _KNOTS[-1]})"
     return {
-        **{f"fine_up_to_{knot}": F.least(fine, F.lit(float(knot))) for knot in _KNOTS},
-        **{f"dust_over_{ratio}": F.greatest(F.least(coarse, top) - ratio * fine, zero) for ratio in _DUST_RATIOS},
+        **{f"fine_up_to_{knot}": F.expr(f"least(pm2_5, {knot})") for knot in _KNOTS},
+        **{f"dust_over_{ratio}": F.expr(f"greatest({coarse} - {ratio} * pm2_5, 0)") for ratio in _DUST_RATIOS},
     }
 
 
+def _learn_aqi(labelled: DataFrame) -> Column:
+    """Fit the spline to the mean of each small cell of concentrations, of which there are only so many."""
+    cell = (F.floor(F.log(F.col(name) + 1) * _CELLS_PER_E_FOLD) for name in ("pm2_5", "pm10"))
+    means = (F.avg(name).alias(name) for name in ("pm2_5", "pm10", "label"))
+    features = _particulate_features()
+    cells = labelled.groupBy(*cell).agg(*means, F.count("*").alias("readings")).withColumns(features)
+    return fit_value(cells, list(features), "label", weight="readings")
+
+
 def impute_aqi(silver: DataFrame, learn_before: date) -> DataFrame:
     """Predict the AQI from particulates, where it is missing (`imputed`) and, as a test, from `learn_before` on.
 
     The index is piecewise linear in concentration, so the model is a linear spline.
     """
-    features = _particulate_features()
-    rows = (
-        silver.where(present("ingestion_date") & if_amount("pm2_5").isNotNull() & if_amount("pm10").isNotNull())
-        .withColumn("label", if_plausible("us_aqi"))
-        .withColumns(features)
-    )
+    usable = present("ingestion_date") & if_amount("pm2_5").isNotNull() & if_amount("pm10").isNotNull()
+    rows = silver.where(usable).withColumns({"label": if_plausible("us_aqi"), **_particulate_features()})
     is_training = present("label") & (F.col("ingestion_date") < learn_before)
-    prediction = fit_value(rows.where(is_training), list(features), "label")
+    prediction = _learn_aqi(rows.where(is_training))
     lowest, highest = PLAUSIBLE_RANGES["us_aqi"]
     return rows.where(~is_training).select(
         *CITY,

@@ -5,33 +5,31 @@ PM10 follows PM2.5 and that humidity falls as it gets warmer, and a reading that
 out by Mahalanobis distance. A reading that lacks measurements is judged on the ones it has.
 """
 
-from itertools import combinations_with_replacement
-
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.literals import literal_array
 from airshed.functions.values import if_amount, if_plausible
+from airshed.models.linear import mean_products
 from airshed.quality.row_checks import valid_rows
 from airshed.schemas import CITY, MEASUREMENTS
 from airshed.sources.storage import stage
 
 ANOMALY_THRESHOLD = 4.0
 
-_SIZE = len(MEASUREMENTS)
-_PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
+_DEPARTURES = [f"{name}_departure" for name in MEASUREMENTS]
 _SYMMETRIC_MEASUREMENTS = ("temperature_c", "humidity_pct")
 
 # No direction counts as narrower than this share of a measurement's own variance.
 _LEAST_EIGENVALUE = 0.01
 
 
-def _departures(silver: DataFrame) -> DataFrame:
-    """Add `d0` to `d6`: each measurement minus its city's mean. Skewed ones are compared as logarithms."""
+def _with_departures(silver: DataFrame) -> DataFrame:
+    """Add each measurement minus its city's mean. Skewed ones are compared as logarithms."""
     levels = {
-        f"d{index}": if_plausible(name) if name in _SYMMETRIC_MEASUREMENTS else F.log1p(if_amount(name))
-        for index, name in enumerate(MEASUREMENTS)
+        departure: if_plausible(name) if name in _SYMMETRIC_MEASUREMENTS else F.log(if_amount(name) + 1)
+        for name, departure in zip(MEASUREMENTS, _DEPARTURES)
     }
     readings = valid_rows(silver).select(*CITY, "ingested_at", *MEASUREMENTS)
     means = stage(readings.groupBy(*CITY).agg(*(F.avg(level).alias(name) for name, level in levels.items())))
@@ -39,28 +37,38 @@ def _departures(silver: DataFrame) -> DataFrame:
 
 
 def _learn_covariance(departures: DataFrame) -> np.ndarray:
-    products = departures.selectExpr(*(f"avg(d{row} * d{column})" for row, column in _PAIRS)).first()
-    covariance = np.zeros((_SIZE, _SIZE))
-    for (row, column), product in zip(_PAIRS, products):
-        covariance[row, column] = covariance[column, row] = product or 0.0
-
     # Pairs are averaged over different rows, so the matrix has to be made positive definite.
+    covariance = mean_products(departures, _DEPARTURES)
     deviations = np.sqrt(np.maximum(np.diag(covariance), 1e-6))
     scale = np.outer(deviations, deviations)
     eigenvalues, axes = np.linalg.eigh(covariance / scale)
     return axes @ np.diag(np.maximum(eigenvalues, _LEAST_EIGENVALUE)) @ axes.T * scale
 
 
-def _precision_of_present(covariance: np.ndarray) -> Column:
-    """The inverse covariance of just the measurements that a row has, looked up among all 128 cases."""
-    cases = []
-    for pattern in range(2**_SIZE):
-        held = [index for index in range(_SIZE) if pattern >> index & 1]
-        precision = np.zeros((_SIZE, _SIZE))
+def _precision_per_pattern(covariance: np.ndarray) -> np.ndarray:
+    """The inverse covariance of each subset of the measurements, indexed by the subset's bits."""
+    size = len(covariance)
+    precisions = np.zeros((2**size, size, size))
+    for pattern, precision in enumerate(precisions):
+        held = [index for index in range(size) if pattern >> index & 1]
         precision[np.ix_(held, held)] = np.linalg.inv(covariance[np.ix_(held, held)])
-        cases.append({"cells": precision.ravel().tolist()})
-    pattern = F.expr(" + ".join(f"nvl2(d{index}, {1 << index}, 0)" for index in range(_SIZE)))
-    return literal_array(cases, "cells array<double>").cells[pattern]
+    return precisions
+
+
+def _verdict(covariance: np.ndarray) -> Column:
+    """A struct of the row's `score` and the index of its `oddest` measurement."""
+    precisions = _precision_per_pattern(covariance)
+
+    @F.pandas_udf("score double, oddest int")
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        held, departures = rows.notna().to_numpy(), rows.fillna(0.0).to_numpy()
+        precision = precisions[held @ (1 << np.arange(held.shape[1]))]
+        pulls = np.einsum("rij,rj->ri", precision, departures)
+        surprises = pulls**2 / np.where(held, np.einsum("rii->ri", precision), np.inf)
+        distances = np.abs(np.einsum("ri,ri->r", pulls, departures))
+        return pd.DataFrame({"score": np.sqrt(distances / held.sum(axis=1)), "oddest": surprises.argmax(axis=1)})
+
+    return judge(F.struct(*_DEPARTURES))
 
 
 def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -69,26 +77,12 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     `anomaly_score` is the Mahalanobis distance per measurement present, about 1 for an ordinary
     reading. `oddest_measurement` is the one that is furthest from what the others would predict.
     """
-    departures = _departures(silver)
-    indexes = range(_SIZE)
-    pulls = {
-        f"pull{row}": F.expr(" + ".join(f"precision[{row * _SIZE + column}] * nvl(d{column}, 0)" for column in indexes))
-        for row in indexes
-    }
-    squared_distance = F.expr(" + ".join(f"pull{index} * nvl(d{index}, 0)" for index in indexes))
-    measured = F.expr(" + ".join(f"nvl2(d{index}, 1, 0)" for index in indexes))
-    surprises = F.array(*(F.expr(f"try_divide(pow(pull{index}, 2), precision[{index * (_SIZE + 1)}])") for index in indexes))
-    oddest = F.array_position("surprises", F.array_max("surprises")).cast("int")
-    return (
-        departures.withColumn("precision", _precision_of_present(_learn_covariance(departures)))
-        .withColumns(pulls)
-        .withColumns({"anomaly_score": F.sqrt(F.abs(squared_distance) / measured), "surprises": surprises})
-        .select(
-            *CITY,
-            "ingested_at",
-            *MEASUREMENTS,
-            "anomaly_score",
-            F.element_at(F.lit(list(MEASUREMENTS)), oddest).alias("oddest_measurement"),
-            (F.col("anomaly_score") > threshold).alias("is_anomaly"),
-        )
+    departures = _with_departures(silver)
+    return departures.withColumn("verdict", _verdict(_learn_covariance(departures))).select(
+        *CITY,
+        "ingested_at",
+        *MEASUREMENTS,
+        F.col("verdict.score").alias("anomaly_score"),
+        F.lit(list(MEASUREMENTS))[F.col("verdict.oddest")].alias("oddest_measurement"),
+        (F.col("verdict.score") > threshold).alias("is_anomaly"),
     )

@@ -1,33 +1,49 @@
-"""Linear models, trained by MLlib and handed back as plain column expressions.
+"""Linear models, trained on the cluster and handed back as plain column expressions.
 
 Scoring with the expression stays inside generated code and builds no vector per row.
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Estimator
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _fit(estimator: Estimator, training: DataFrame, features: Sequence[str], label: str) -> Column:
-    if training.isEmpty():
-        return F.lit(0.0)
-    labelled = training.select(*features, F.col(label).cast("double").alias("label"))
-    model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled))
-    terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+def mean_products(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The matrix of the mean product of every two columns, from one aggregate. Without rows it is all zeros."""
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    means = rows.selectExpr(*(f"avg(`{columns[row]}` * `{columns[column]}`)" for row, column in pairs)).first()
+    matrix = np.zeros((len(columns), len(columns)))
+    for (row, column), mean in zip(pairs, means):
+        matrix[row, column] = matrix[column, row] = mean or 0.0
+    return matrix
+
+
+def _weighted_sum(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
+    return sum((F.col(name) * float(weight) for name, weight in zip(features, weights)), F.lit(float(intercept)))
 
 
-def fit_value(training: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The least-squares prediction of the number `label`; 0 if there is nothing to learn from."""
-    return _fit(LinearRegression(solver="normal", regParam=1e-6), training, features, label)
+def fit_value(training: DataFrame, features: Sequence[str], label: str, weight: str | None = None) -> Column:
+    """The least-squares prediction of the number `label`; 0 if there is nothing to learn from.
+
+    A row counts as often as its column `weight` says. The fit takes one pass, whatever the size.
+    """
+    scale = F.sqrt(weight) if weight else F.lit(1.0)
+    scaled = training.select(scale.alias("one"), *((scale * F.col(name)).alias(name) for name in (*features, label)))
+    products = mean_products(scaled, scaled.columns)
+    intercept, *weights = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-10)[0]
+    return _weighted_sum(features, weights, intercept)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The logistic probability that `label` is true; one half if there is nothing to learn from."""
-    odds = _fit(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4), training, features, label)
-    return 1 / (1 + F.exp(-odds))
+    if training.isEmpty():
+        return F.lit(0.5)
+    labelled = training.select(*features, F.col(label).cast("double").alias("label"))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(vectors)
+    return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients.toArray(), model.intercept)))

@@ -25,7 +25,10 @@ def _hours_since_epoch(moment: datetime) -> float:
 
 
 def _forecast_inputs(hours: DataFrame) -> tuple[DataFrame, list[str]]:
-    """What was known `FORECAST_HOURS` before each hour, as differences from the day before's value."""
+    """What was known `FORECAST_HOURS` before each hour, as differences from the day before's value.
+
+    A city has one row per hour however often it was polled, so all windows can share a shuffle by city.
+    """
 
     def mean_of(name: str, newest: int, oldest: int) -> Column:
         return F.avg(name).over(Window.partitionBy(*CITY).orderBy("hour").rangeBetween(-oldest, -newest))
@@ -33,7 +36,8 @@ def _forecast_inputs(hours: DataFrame) -> tuple[DataFrame, list[str]]:
     same_time_of_day = Window.partitionBy(*CITY, F.pmod("hour", F.lit(24))).orderBy("hour")
     usual = F.avg("temperature_c").over(same_time_of_day.rangeBetween(-24 * _USUAL_DAYS, -24))
     known = (
-        hours.withColumn("usual", usual)
+        hours.repartition(*CITY)
+        .withColumn("usual", usual)
         .withColumn("excess", F.col("temperature_c") - F.col("usual"))
         .withColumns(
             {

@@ -1,10 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node takes the name of whichever of itself and its neighbours hashes lowest,
-which merges many nodes into one. The graph shrinks by a constant factor per step, so even a chain
-of a million nodes takes a few dozen steps, and no task ever holds a whole component.
+In each step every node takes the name of the lowest-hashing node that it can reach within one batch
+of links, which merges many nodes into one. Even batches of a single link would shrink the graph by a
+constant factor per step. Batches of neighbouring links usually finish it in two or three steps, and
+no task ever needs a whole component.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +22,21 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 
 def _new_names(links: DataFrame, step: int) -> DataFrame:
-    def draw(end: str):
-        return F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("name"))
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(draw("a"), draw("b")).alias("best"))
-    return stage(ends.groupBy("node").agg(F.min_by("best.name", "best.lot").alias("component")))
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes = batch.to_numpy().ravel()
+            # This hash is one-to-one, so numbering the distinct lots numbers the distinct nodes.
+            lots = pd.util.hash_array(nodes + step).view(np.int64)
+            lots, first_seen, ends = np.unique(lots, return_index=True, return_inverse=True)
+            nodes, ends, root = nodes[first_seen], ends.reshape(-1, 2), np.arange(len(lots))
+            while np.ptp(roots := root[ends], axis=1).any():
+                np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "name": nodes[root], "lot": lots[root]})
+
+    offers = links.orderBy("a", "b").mapInPandas(contract, "node bigint, name bigint, lot bigint")
+    return stage(offers.groupBy("node").agg(F.min_by("name", "lot").alias("component")))
 
 
 def _renamed(links: DataFrame, names: DataFrame, end: str) -> DataFrame:
@@ -29,7 +44,7 @@ def _renamed(links: DataFrame, names: DataFrame, end: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given links between nodes `a` and `b`, name each linked `node`'s `component` after one of its members."""
+    """Given links between numbered nodes `a` and `b`, name each linked `node`'s `component` after a member."""
     links = _tidy(links)
     steps = []
     while not links.isEmpty():

@@ -17,7 +17,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on columns that both sides have."""
+    """An inner, left, semi or anti join on columns that both sides have. Safe for a hot key on the left.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from a
+    shuffle. A plain join with an aggregate reuses the aggregate's shuffle and so cannot be split.
+    """
     theirs = {key: f"_their_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import distance_km, latitude_reach, longitude_reach, patch_of
-from airshed.operators.keys import first_per_key
+from airshed.operators.keys import first_per_key, join_on
 from airshed.sources.storage import stage
 
 _METRE_KM = 0.001
@@ -79,7 +79,7 @@ def _search_radii(sites: DataFrame, wanted: int, limit_km: float) -> DataFrame:
     )
     full = patches.groupBy("radius_km", "patch").agg(F.sum(F.size("ids")).alias("held")).where(F.col("held") >= wanted)
     return (
-        patches.join(full, ["radius_km", "patch"], "left_semi")
+        join_on(patches, full, ["radius_km", "patch"], "left_semi")
         .select("position", "radius_km")
         .union(sites.select("position", F.lit(limit_km)))
         .groupBy("position")
@@ -94,7 +94,8 @@ def nearest(points: DataFrame, k: int, limit_m: int) -> DataFrame:
     only searches as far as it must to be sure of `k` others, so a crowd is not paired with itself.
     """
     # No point needs more than the k + 1 lowest ids of any position: k others, and perhaps itself.
-    sites = stage(first_per_key(points, ["position"], ["id"], k + 1).groupBy("position").agg(F.collect_list("id").alias("ids")))
+    lowest_ids = first_per_key(points, ["position"], ["id"], k + 1)
+    sites = stage(lowest_ids.groupBy("position").agg(F.collect_list("id").alias("ids")))
     searches = stage(_search_radii(sites, k + 1, limit_m * _METRE_KM))
     radii_in_use = searches.agg(F.collect_set("radius_km")).scalar()
     targets = (
@@ -118,7 +119,7 @@ def nearest(points: DataFrame, k: int, limit_m: int) -> DataFrame:
     )
     others = F.slice(F.filter("closest", lambda each: each.other_id != F.col("id")), 1, k)
     return (
-        points.join(closest, "position")
+        join_on(points, closest, ["position"])
         .select("id", F.posexplode(others).alias("index", "other"))
         .select("id", (F.col("index") + 1).alias("rank"), "other.other_id", "other.distance_m")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.keys import join_on
+from airshed.sources.storage import stage
 
 # Each range is about 0.4% wide, so all doubles together fall into fewer than 400,000 of them.
 _RANGES_PER_E_FOLD = 256
@@ -24,19 +25,22 @@ def running_totals(histogram: DataFrame, keys: Sequence[str], value: str, counts
 
     `histogram` holds one row per group and value.
     """
-    ranged = histogram.withColumn("_range", _range_of(value))
+    up_to_value = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    within = stage(
+        histogram.withColumn("_range", _range_of(value)).withColumns(
+            {f"_{count}_within": F.sum(count).over(up_to_value) for count in counts}
+        )
+    )
+
     group = Window.partitionBy(*keys)
     up_to_range = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
-    subtotals = ranged.groupBy(*keys, "_range").agg(*(F.sum(count).alias(count) for count in counts))
+    subtotals = within.groupBy(*keys, "_range").agg(*(F.sum(count).alias(count) for count in counts))
     offsets = subtotals.select(
         *keys,
         "_range",
         *((F.sum(count).over(up_to_range) - F.col(count)).alias(f"_{count}_below") for count in counts),
         *(F.sum(count).over(group).alias(f"{count}_total") for count in counts),
     )
-
-    up_to_value = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumns({f"_{count}_within": F.sum(count).over(up_to_value) for count in counts})
     return join_on(within, offsets, [*keys, "_range"]).select(
         *histogram.columns,
         *((F.col(f"_{count}_below") + F.col(f"_{count}_within")).alias(f"{count}_up_to") for count in counts),

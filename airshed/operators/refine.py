@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY, parse_stamp, period_number, period_start, written_date
-from airshed.functions.values import any_of
+from airshed.functions.values import any_of, once
 from airshed.operators.keys import first_per_key
 from airshed.schemas import CITY, MEASUREMENT_PATHS, MEASUREMENTS, POSITION, READING_KEY
 
@@ -23,8 +23,7 @@ def flatten(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     `ingested_at` is the stamp's instant and `ingestion_date` its date as written; an unparsable
     stamp gives null in both.
     """
-    # A generator keeps the optimizer from parsing the stamp again for each later filter.
-    stamped = envelopes.withColumn("_instant", F.explode(F.array(parse_stamp("ingested_at"))))
+    stamped = envelopes.withColumn("_instant", once(parse_stamp("ingested_at")))
     return stamped.select(
         *CITY,
         *POSITION,

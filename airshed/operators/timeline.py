@@ -41,7 +41,7 @@ class Timeline:
         takes to reach `rows_per_slice`; finding those days costs one scan of the keys and times.
         """
         timed = readings.where(present(*keys, time)).select(
-            *keys, F.col(time).alias("at"), period_number(time, DAY).alias("day"), value.alias("value")
+            *keys, period_number(time, DAY).alias("day"), F.col(time).alias("at"), value.alias("value")
         )
         elapsed = F.unix_micros("at")
         span = F.ceil((F.max(elapsed) - F.min(elapsed) + 1) / F.ceil(F.count("*") / rows_per_slice))
@@ -49,12 +49,20 @@ class Timeline:
             timed.groupBy(*keys, "day")
             .agg(F.count("*").alias("rows"), span.alias("span"))
             .where(F.col("rows") > rows_per_slice)
+            .drop("rows")
         )
-        part = F.coalesce(F.call_function("div", elapsed, F.col("span")), F.lit(0))
+        rows = timed.join(crowded_days, [*keys, "day"], "left")
+        if not crowded_days.isEmpty():
+            # No cut in time can part copies of one instant, so they are merged before they are shuffled.
+            merged = rows.where(present("span")).groupBy(*keys, "day", "span", "at").agg(F.min("value").alias("value"))
+            rows = rows.where(F.col("span").isNull()).unionByName(merged)
+
+        lowest_first = Window.partitionBy(*keys, "day", "part").orderBy("at", F.asc_nulls_last("value"))
         points = (
-            timed.join(crowded_days, [*keys, "day"], "left")
-            .groupBy(*keys, "day", part.alias("part"), "at")
-            .agg(F.min("value").alias("value"))
+            rows.withColumn("part", F.coalesce(F.call_function("div", elapsed, F.col("span")), F.lit(0)))
+            .withColumn("repeated", F.col("at").eqNullSafe(F.lag("at").over(lowest_first)))
+            .where("NOT repeated")
+            .drop("span", "repeated")
         )
         return cls(points, keys)
 
@@ -119,7 +127,9 @@ class Timeline:
             .withColumn("changed", ~continues)
             .withColumn("run", F.count_if("changed").over(in_lane))
             .groupBy(*self.keys, "lane", "run", "value")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("length").alias("length"))
+            .agg(
+                F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("length").alias("length")
+            )
             .where(keep)
             .drop("lane", "run")
         )
@@ -155,11 +165,11 @@ class Timeline:
         """The points without a value, each with the `latest` earlier point that has one, if any."""
         known = F.when(F.col("value").isNotNull(), F.struct("at", "value"))
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, 0)
-        local = self.points.withColumns(
-            {
-                "latest": F.last(known, ignorenulls=True).over(so_far),
-                "closes_slice": F.lead("at").over(self._within_slice()).isNull(),
-            }
+        latest, closes_slice = F.last(known, ignorenulls=True), F.lead("at").over(self._within_slice()).isNull()
+        local = stage(
+            self.points.withColumns({"latest": latest.over(so_far), "closes_slice": closes_slice}).where(
+                "value IS NULL OR closes_slice"
+            )
         )
         seams = local.where("closes_slice").select(
             *self._slice, F.last("latest", ignorenulls=True).over(self._earlier_slices()).alias("carried")

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.keys import join_on
@@ -61,12 +61,12 @@ def publish_dates(lake: Lake, readings: DataFrame, run: Run, rules: Sequence[Rul
 def publish_passing_dates(
     gold: Table, readings: DataFrame, run: Run, rules: Sequence[Rule] = DEFAULT_RULES
 ) -> DataFrame:
-    """Gate each date on its own. Gold gets the dates that pass and is emptied for those that fail.
+    """Gate each date on its own, and replace Gold by the summaries of the dates that pass.
 
     Returns per date its rows, its missing and out-of-range cells, and whether it was `published`.
     """
 
-    def observed(check: str):
+    def observed(check: str) -> Column:
         return F.max(F.when(F.col("check_name") == check, F.col("observed")))
 
     verdicts = stage(
@@ -80,8 +80,7 @@ def publish_passing_dates(
         )
     )
     failing = partitions_of(verdicts.where("NOT published"), "ingestion_date")
-    passing = readings.where(~gold.in_partitions(failing))
-    gold.replace_partitions(_published(summarise_days(passing), run), clearing=failing)
+    rebuild(gold, readings.where(~gold.in_partitions(failing)), run)
     return verdicts
 
 

@@ -88,16 +88,16 @@ def rebuild_dates(lake: Lake, dates: Collection[date]) -> None:
     lake.silver.replace_partitions(refine_bronze(lake.bronze).where(F.col("ingestion_date").isin(*dates)))
 
 
-def repair(silver: Table, readings: DataFrame | None = None) -> None:
-    """Rewrite Silver with one reading per city and instant, from its own rows or from `readings`."""
-    silver.overwrite(deduplicate(silver.read() if readings is None else readings))
+def repair(readings: DataFrame, target: Table) -> None:
+    """Write the readings as a new Silver table with one per city and instant.
 
+    Silver may hold the only copy of a reading, so it is not rewritten in place. The old table stays
+    until its owner has pointed the lake at the new one.
+    """
+    target.create(deduplicate(readings))
 
-def quarantine(lake: Lake, readings: DataFrame | None = None, rules: Sequence[Rule] = DEFAULT_RULES) -> None:
-    """Split Silver's own rows, or `readings`, into valid ones for Silver and the rest for the quarantine.
 
-    The quarantine is written first, so a stop in between can repeat rows there but never loses one.
-    """
-    readings = lake.silver.read() if readings is None else readings
-    lake.quarantine.append(invalid_rows(readings, rules))
-    lake.silver.overwrite(valid_rows(readings, rules))
+def quarantine(readings: DataFrame, target: Lake, rules: Sequence[Rule] = DEFAULT_RULES) -> None:
+    """Split the readings between the new Silver of `target` and, with their `reasons`, its new quarantine."""
+    target.quarantine.create(invalid_rows(readings, rules))
+    target.silver.create(valid_rows(readings, rules), rebalance=False)

@@ -12,15 +12,21 @@ from airshed.sources.storage import stage
 
 
 def conflicting_repeats(silver: DataFrame) -> DataFrame:
-    """The keys that have rows which differ, with the number of versions and the columns they differ in."""
+    """The keys that have rows which differ, with the number of versions and the columns they differ in.
+
+    Few keys repeat at all. They are found by shuffling nothing but a hash of each key, and only their
+    rows are compared. Two keys that share a hash are merely compared for nothing.
+    """
     others = [name for name in silver.columns if name not in READING_KEY]
+    keyed = silver.where(present(*READING_KEY)).withColumn("key_hash", F.xxhash64(*READING_KEY))
+    repeated = stage(keyed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
     return (
-        silver.where(present(*READING_KEY))
+        keyed.join(repeated, "key_hash", "left_semi")
         .groupBy(*silver.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*READING_KEY)

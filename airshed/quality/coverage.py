@@ -2,12 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import HOUR, as_utc, micros, micros_between, period_number, utc_date
 from airshed.functions.values import FRESHNESS_LIMIT, nan_as_null, present
 from airshed.schemas import CITY, MEASUREMENTS
+from airshed.sources.storage import stage
 
 
 def _registered_cities(registry: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def _on_every_date(rows: DataFrame, dated: DataFrame, date: str) -> DataFrame:
 def completeness_per_city(silver: DataFrame) -> DataFrame:
     """Per city and column, how many values are null or NaN, and when one was last present."""
 
-    def tally(name: str):
+    def tally(name: str) -> Column:
         is_present = (nan_as_null(name) if name in MEASUREMENTS else F.col(name)).isNotNull()
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -63,7 +64,7 @@ def freshness_per_city(
 
 def volume_per_country(silver: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Each country's rows on each date against the median of its seven days before, empty days included."""
-    counts = (
+    counts = stage(
         silver.where(present("country", "ingestion_date"))
         .groupBy("country", "ingestion_date")
         .agg(F.count("*").alias("row_count"))
@@ -94,10 +95,10 @@ def hours_polled(silver: DataFrame, registry: DataFrame) -> DataFrame:
         utc_date("ingested_at").alias("poll_date"),
         F.pmod(period_number("ingested_at", HOUR), F.lit(24)).cast("int").alias("hour"),
     )
-    covered = polls.groupBy(*CITY, "poll_date").agg(F.expr("bit_or(shiftleft(1, hour))").alias("hour_bits"))
+    covered = stage(polls.groupBy(*CITY, "poll_date").agg(F.expr("bit_or(shiftleft(1, hour))").alias("hour_bits")))
     gaps = F.split(F.lpad(F.bin("hour_bits"), 24, "0"), "1")
     return (
-        _on_every_date(_registered_cities(registry), polls, "poll_date")
+        _on_every_date(_registered_cities(registry), covered, "poll_date")
         .join(covered, [*CITY, "poll_date"], "left")
         .fillna({"hour_bits": 0})
         .select(

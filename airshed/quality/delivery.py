@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import micros, micros_between, utc_date
-from airshed.functions.values import FRESHNESS_LIMIT, present
+from airshed.functions.values import FRESHNESS_LIMIT, once, present
 from airshed.operators.ranking import running_totals
 from airshed.operators.refine import flatten
 from airshed.sources.api import logged_error
@@ -29,7 +29,7 @@ def health_per_endpoint(responses: DataFrame) -> DataFrame:
 
     error = F.col("error")
     return (
-        responses.withColumn("error", F.explode(F.array(logged_error())))
+        responses.withColumn("error", once(logged_error()))
         .groupBy("run_id", "endpoint")
         .agg(
             F.count("*").alias("response_count"),

@@ -9,7 +9,7 @@ import re
 from importlib.resources import files
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The text of `sql/<name>.sql`, with each `${other}` in it replaced by that file as a subquery."""
     text = (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{reference_sql(other[1])})", text)
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{expected_sql(other[1])})", text)

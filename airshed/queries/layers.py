@@ -61,14 +61,14 @@ def replay_partition(spark: SparkSession, data_dir: str, dates: Collection[date]
 def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with one reading per city and instant again."""
     lake = empty_lake(spark)
-    silver.repair(lake.silver, read_table(spark, data_dir, "silver_history"))
+    silver.repair(read_table(spark, data_dir, "silver_history"), lake.silver)
     return lake.silver.read()
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's valid rows as Silver; the others, with the reasons they were set aside for."""
     lake = empty_lake(spark)
-    silver.quarantine(lake, read_table(spark, data_dir, "silver_history"))
+    silver.quarantine(read_table(spark, data_dir, "silver_history"), lake)
     return lake.quarantine.read()
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import is_json_object
+from airshed.functions.values import present
+from airshed.operators.keys import join_on
 from airshed.schemas import AIR_QUALITY_FIELDS, POSITION, WEATHER_FIELDS
 
 REQUEST_TIMEOUT = timedelta(seconds=15)
@@ -59,10 +61,9 @@ class LoggedSource:
     def answer(self, locations: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
         # A position that was asked for over and over shrinks to one row before the shuffle.
         response = F.struct("response_id", "elapsed_ms", "http_status", "body")
-        first_answers = self.responses.groupBy(*POLL_KEY).agg(
-            *(F.min(F.when(F.col("endpoint") == each.name, response)).alias(each.name) for each in endpoints)
-        )
-        return locations.join(first_answers, list(POLL_KEY), "left")
+        firsts = (F.min(F.when(F.col("endpoint") == each.name, response)).alias(each.name) for each in endpoints)
+        answers = self.responses.where(present(*POLL_KEY)).groupBy(*POLL_KEY).agg(*firsts)
+        return join_on(locations, answers, POLL_KEY, "left")
 
 
 def _requests_session() -> Any:

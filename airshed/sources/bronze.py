@@ -32,7 +32,7 @@ class BronzeFolder:
 
     def lines(self) -> DataFrame:
         """Every stored line as `envelope` and `run_date`. A filter on `run_date` skips whole folders."""
-        if not storage.has_match(self.spark, f"{self.path}/run_date=*"):
+        if not storage.count_matches(self.spark, self.path, "run_date=*"):
             return self.spark.createDataFrame([], _LINE_SCHEMA).limit(0)
         return self.spark.read.schema(_LINE_SCHEMA).text(self.path, lineSep="\n")
 

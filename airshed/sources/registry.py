@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.values import plausible, present
+from airshed.operators.keys import join_on
 from airshed.schemas import POSITION, REGISTRY
 
 ENTRY_FIELDS = ("name", "country", *POSITION)
@@ -66,7 +67,7 @@ def audit_registry(registry: DataFrame) -> DataFrame:
     """
     entries = as_registry(registry).withColumn("slug", slug("name"))
     first_copies = entries.groupBy(*ENTRY_FIELDS).agg(F.min("entry_id").alias("first_copy_id"))
-    owners = entries.groupBy("slug").agg(F.min("entry_id").alias("slug_owner_id"))
+    owners = entries.where(present("slug")).groupBy("slug").agg(F.min("entry_id").alias("slug_owner_id"))
     status = (
         F.when(~is_complete(), "missing_field")
         .when(~plausible(*POSITION), "bad_position")
@@ -74,8 +75,5 @@ def audit_registry(registry: DataFrame) -> DataFrame:
         .when(F.col("slug_owner_id") < F.col("entry_id"), "slug_taken")
         .otherwise("ok")
     )
-    return (
-        entries.join(first_copies, list(ENTRY_FIELDS), "left")
-        .join(owners, "slug", "left")
-        .select(*REGISTRY.names, "slug", status.alias("status"), "slug_owner_id")
-    )
+    compared = join_on(join_on(entries, first_copies, ENTRY_FIELDS, "left"), owners, ["slug"], "left")
+    return compared.select(*REGISTRY.names, "slug", status.alias("status"), "slug_owner_id")

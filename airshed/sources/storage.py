@@ -23,10 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of a folder match a glob pattern; 0 if there is no such folder."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return len(file_system.globStatus(location) or ())
 
 
 def _shared_root(spark: SparkSession) -> str:

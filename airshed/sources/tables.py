@@ -19,7 +19,7 @@ def _partition_name(value: Column) -> Column:
 
 
 def partitions_of(rows: DataFrame, column: str) -> set[str]:
-    """The names of the partitions that these rows would fall into."""
+    """The names of the partitions that these rows would fall into: one per date, however many rows it has."""
     return {name for (name,) in rows.select(column).distinct().select(_partition_name(F.col(column))).collect()}
 
 
@@ -39,8 +39,8 @@ def _timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
 class Table:
     """A table with one writer at a time.
 
-    Stored files are only touched once a write has been computed in full, so a failed job or a lost
-    executor leaves the table as it was. The final swap goes partition by partition.
+    Stored files are only touched once the new rows have been computed in full, so a failed job or a
+    lost executor leaves the table as it was. The final swap goes partition by partition.
     """
 
     spark: SparkSession
@@ -64,33 +64,42 @@ class Table:
         rows = self.spark.read.format(self.format).schema(self.schema).load(self.path).select(self.schema.names)
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
+    def create(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Write a new table. Raises if the folder exists.
+
+        Rows that come straight from another partitioned table need no `rebalance`, and so no shuffle.
+        """
+        self._write(self._rebalanced(rows) if rebalance else rows.to(self.schema), "errorifexists")
+
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows without looking at what is stored, and name the partitions that received some."""
-        return self._write(rows, "append")
+        return self._write_and_list(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, clearing: Collection[str] = ()) -> None:
-        """Replace each partition that `rows` has rows for. Those in `clearing` are emptied otherwise."""
-        written = self._write(rows, "overwrite")
-        for name in sorted(set(clearing) - written):
-            folder = f"{self.path}/{self.partition_by}={name}"
-            if storage.exists(self.spark, folder):
-                nothing = self.read().limit(0).drop(self.partition_by)
-                nothing.write.format(self.format).mode("overwrite").save(folder)
+    def replace_partitions(self, rows: DataFrame) -> set[str]:
+        """Replace each partition that `rows` has rows for, and name those. `rows` may come from this table."""
+        return self._write_and_list(rows, "overwrite")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        stored = partitions_of(self.read(), self.partition_by) if self.exists() else ()
-        self.replace_partitions(rows, clearing=stored)
-
-    def _write(self, rows: DataFrame, mode: str) -> set[str]:
-        # Rebalancing gives each partition few files, and spreads an oversized one over many tasks.
-        written = Observation()
-        balanced = (
-            rows.select(self.schema.names)
-            .hint("rebalance", self.partition_by)
-            .observe(written, F.collect_set(_partition_name(F.col(self.partition_by))).alias("partitions"))
-        )
-        writer = balanced.write.format(self.format).mode(mode).option("partitionOverwriteMode", "dynamic")
+        """Replace the whole table. This is for derived tables, which can be built again after a crash.
+
+        Swapping partitions in cannot drop one. In the rare case that a stored partition has no
+        successor, the table is written a second time by a plain overwrite, and is incomplete meanwhile.
+        """
+        written = self.replace_partitions(rows)
+        if storage.count_matches(self.spark, self.path, f"{self.partition_by}=*") > len(written):
+            self._write(storage.stage(self.read(written)), "overwrite", overwriting="static")
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        # This gives each partition few files, and spreads an oversized one over many tasks.
+        return rows.to(self.schema).hint("rebalance", self.partition_by)
+
+    def _write_and_list(self, rows: DataFrame, mode: str) -> set[str]:
+        seen, value = Observation(), F.col(self.partition_by)
+        measures = F.collect_set(value).cast("array<string>").alias("names"), F.count_if(value.isNull()).alias("nulls")
+        self._write(self._rebalanced(rows).observe(seen, *measures), mode)
+        return {*seen.get["names"], *([NULL_PARTITION] if seen.get["nulls"] else [])}
+
+    def _write(self, rows: DataFrame, mode: str, overwriting: str = "dynamic") -> None:
+        writer = rows.write.format(self.format).mode(mode).option("partitionOverwriteMode", overwriting)
         with _timestamps_with_statistics(rows.sparkSession):
             writer.partitionBy(self.partition_by).save(self.path)
-        return set(written.get["partitions"])

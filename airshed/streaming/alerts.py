@@ -125,12 +125,15 @@ class Silences(StreamJob):
         return spans.groupBy(*CITY, "day", period_number("first_at", self.gap)).agg(*_bounds())
 
     def _find_edges(self, spans: DataFrame) -> DataFrame:
-        """The slots with a silence before or after them. There are two per silence, and two per city."""
+        """The slots with a silence before or after them, and a row without a city for each day's clock."""
         falls_silent = _apart(F.col("last_at"), F.lead("first_at").over(_in_time_order()), self.gap)
+        clocks = spans.groupBy("day").agg(F.max("last_at").alias("last_at"))
         return (
-            self._slots(spans)
+            self._slots(spans.where(present(*CITY)))
             .withColumns({"resumes": _follows_a_gap(self.gap), "falls_silent": falls_silent})
             .where("resumes OR falls_silent")
+            .select(self.edges.schema.names)
+            .unionByName(clocks, allowMissingColumns=True)
         )
 
     def _pair_edges(self, edges: DataFrame) -> DataFrame:

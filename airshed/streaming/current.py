@@ -1,10 +1,11 @@
 """Tables with one current row per key: readings, city conditions and paired answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
 from airshed.functions.values import plausible, present
+from airshed.operators.keys import first_per_key
 from airshed.operators.refine import deduplicate, flatten, newest_first
 from airshed.operators.summaries import SNAPSHOT_MEASUREMENTS, classify_readings
 from airshed.schemas import CITY, READING_KEY, SILVER, extended
@@ -16,25 +17,34 @@ _ANSWER_COLUMNS = {"weather": WEATHER.name, "air": AIR_QUALITY.name}
 
 
 class SilverUpsert(StreamJob):
-    """Silver from a queue that resends and corrects readings. The message sent last wins, whole."""
+    """Silver from a queue that resends and corrects readings. The message sent last wins, whole.
+
+    A correction may spell its instant with another offset, and so under another date. The row that it
+    displaces then stays in its own partition, marked `superseded`; `results` leaves such rows out.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = extended(SILVER, message_id=LongType(), sent_at=TimestampType())
+        schema = extended(SILVER, message_id=LongType(), sent_at=TimestampType(), superseded=BooleanType())
         self.table = self._table("silver", schema, "ingestion_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flatten(stream, keep=["message_id", "sent_at"]).where(present(*READING_KEY, "temperature_c"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(readings: DataFrame) -> DataFrame:
-            return deduplicate(readings, newest_first())
-
+        newest = deduplicate(batch, newest_first()).withColumn("superseded", F.lit(False))
         # Offsets go up to 18 hours either way, so two spellings of an instant can be two dates apart.
-        upsert(self.table, batch, batch_id, newest, f"{self.folder}/pending", reach=range(-2, 3))
+        upsert(self.table, newest, batch_id, self._settle, f"{self.folder}/pending", reach=range(-2, 3))
 
     def results(self) -> DataFrame:
-        return self.table.read().drop("sent_at")
+        return self.table.read().where("NOT superseded").drop("sent_at", "superseded")
+
+    @staticmethod
+    def _settle(versions: DataFrame) -> DataFrame:
+        # A key has one stored row per date at most and one new row, so these groups are tiny.
+        per_date = first_per_key(versions.repartition(*READING_KEY), [*READING_KEY, "ingestion_date"], newest_first())
+        place = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy(*newest_first()))
+        return per_date.withColumn("superseded", place > 1)
 
 
 class LatestConditions(StreamJob):
@@ -84,10 +94,7 @@ class PayloadPairing(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def first_answers(polls: DataFrame) -> DataFrame:
-            return polls.groupBy(*POLL_KEY).agg(*(F.min(column).alias(column) for column in _ANSWER_COLUMNS))
-
-        upsert(self.table, batch, batch_id, first_answers, f"{self.folder}/pending")
+        upsert(self.table, self._first_answers(batch), batch_id, self._first_answers, f"{self.folder}/pending")
 
     def results(self) -> DataFrame:
         status = (
@@ -96,6 +103,12 @@ class PayloadPairing(StreamJob):
             .otherwise("paired")
         )
         answers = (
-            F.col(column)[part].alias(f"{column}_{part}") for part in ("response_id", "body") for column in _ANSWER_COLUMNS
+            F.col(column)[part].alias(f"{column}_{part}")
+            for part in ("response_id", "body")
+            for column in _ANSWER_COLUMNS
         )
         return self.table.read().select(*POLL_KEY, *answers, status.alias("status"))
+
+    @staticmethod
+    def _first_answers(polls: DataFrame) -> DataFrame:
+        return polls.groupBy(*POLL_KEY).agg(*(F.min(column).alias(column) for column in _ANSWER_COLUMNS))

@@ -20,16 +20,16 @@ def _shifted(partitions: Collection[str], days: Sequence[int]) -> set[str]:
 def upsert(
     table: Table, batch: DataFrame, batch_id: int, merge: Transformation, pending: str, reach: Sequence[int] = (0,)
 ) -> None:
-    """Merge a batch into the partitions of `table` that it touches.
+    """Merge a batch that has one row per key into the partitions of `table` that it touches.
 
-    `merge` reduces stored and new rows to one per key and must not mind seeing a row twice. `reach`
-    lists by how many days the partition of a key's stored row can differ from that of a new one.
+    `merge` settles stored and new rows of a key. It must not mind seeing a row twice, and must leave
+    every partition a row. `reach` lists by how many days a key's stored and new partitions can differ.
 
     The merged partitions are first written to the folder `pending`. If the job stops while swapping
     them in, its retry takes them from there and not from a table that may lack some.
     """
     if not table.exists():
-        table.replace_partitions(merge(batch))
+        table.replace_partitions(batch)
         return
     spark = table.spark
     touched = _shifted(partitions_of(batch, table.partition_by), reach)
@@ -38,8 +38,9 @@ def upsert(
     merged_folder = f"{pending}/batch_id={batch_id}"
     if not (storage.exists(spark, f"{pending}/_SUCCESS") and storage.exists(spark, merged_folder)):
         merged = merge(table.read(touched).unionByName(batch))
-        merged.withColumn("batch_id", F.lit(batch_id)).write.parquet(pending, "overwrite", partitionBy="batch_id")
-    table.replace_partitions(spark.read.schema(table.schema).parquet(merged_folder), clearing=touched)
+        writer = merged.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(pending, "overwrite", partitionBy="batch_id")
+    table.replace_partitions(spark.read.schema(table.schema).parquet(merged_folder))
 
 
 def log_and_summarise(
@@ -47,10 +48,11 @@ def log_and_summarise(
 ) -> None:
     """Append a batch to `log`, and work out afresh those dates of `table` that it can change.
 
-    `summarise` must ignore repeated log rows. `reach` lists the result dates that a log row bears on,
-    in days from its own. As the log only grows, a retry repairs whatever a stop has left undone.
+    `summarise` must ignore repeated log rows, and a date that once had a result must always have one.
+    `reach` lists the result dates that a log row bears on, in days from its own. As the log only
+    grows, a retry repairs whatever a stop has left undone.
     """
     changed = _shifted(log.append(batch), reach)
     if changed:
         needed = _shifted(changed, [-shift for shift in reach])
-        table.replace_partitions(summarise(log.read(needed)).where(table.in_partitions(changed)), clearing=changed)
+        table.replace_partitions(summarise(log.read(needed)).where(table.in_partitions(changed)))

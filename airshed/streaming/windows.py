@@ -24,7 +24,9 @@ class HourlyQuality(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         self.log = self._table(
-            "verdicts", "message_id bigint, sent_at timestamp, incomplete boolean, out_of_range boolean, day date", "day"
+            "verdicts",
+            "message_id bigint, sent_at timestamp, incomplete boolean, out_of_range boolean, day date",
+            "day",
         )
         self.table = self._table(
             "hours",
