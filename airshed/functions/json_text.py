@@ -37,6 +37,9 @@ _KIND_BY_FIRST_CHARACTER = {
 # Endings of the quoted words that Spark's parser would take for numbers.
 _QUOTED_NON_NUMBERS = ('NaN"', 'INF"', 'Infinity"')
 
+# What Spark's parser makes of a bare NaN in a text field, as an SQL literal.
+_REQUOTED_NAN = """'"NaN"'"""
+
 
 def _parse_framed(text: Column | str, schema: StructType) -> Column:
     # Spark stops reading after the first value. Inside a frame, trailing text breaks the frame.
@@ -144,6 +147,8 @@ def _with_numbers_checked(record: str, shape: str, schema: StructType) -> str:
             value = _with_numbers_checked(value, blanked, field.dataType)
         elif isinstance(field.dataType, DoubleType):
             value = f"if({blanked} = '0', {value}, NULL)"
+        else:
+            value = f"if({value} = {_REQUOTED_NAN} AND {blanked} = '0', 'NaN', {value})"
         return f"{value} AS `{field.name}`"
 
     return f"struct({', '.join(map(checked, schema))})"
@@ -163,6 +168,7 @@ def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
         "size(_parsed.frame) = 2 AND size(get(_parsed.frame, 0)) = 1 AND size(get(_parsed.frame, 1)) = 0",
         f"{record} IS NOT NULL",
         *(f"NOT contains(`{text}`, '{ending}')" for ending in _QUOTED_NON_NUMBERS),
+        *(f"NOT {record}.`{each.name}` <=> {_REQUOTED_NAN}" for each in schema if each.dataType == StringType()),
     ]
     second_look = _with_numbers_checked(record, "_shape", schema)
     return (

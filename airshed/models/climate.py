@@ -6,7 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import finite, plausible, present
+from airshed.functions.values import any_of, finite, plausible, present
 from airshed.schemas import CITY
 from airshed.sources.storage import stage
 
@@ -20,7 +20,8 @@ def cluster_climates(silver: DataFrame, clusters: int = 6, seed: int = 0) -> Dat
         .groupBy(*CITY)
         .agg(*(F.avg(measurement).alias(name) for name, measurement in _MEANS.items()))
     )
-    if cities.isEmpty():
+    # Spark's k-means fails on fewer than two different points.
+    if not cities.agg(any_of(F.min(name) < F.max(name) for name in _MEANS)).first()[0]:
         return cities.withColumn("cluster_id", F.lit(0))
     steps = [
         VectorAssembler(inputCols=list(_MEANS), outputCol="means"),

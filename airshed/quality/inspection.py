@@ -151,7 +151,7 @@ class _Inspection:
         values = F.array(*(measure.observed(F.col(f"_{slot}"), now) for measure, slot in self._slots.items()))
         return (
             measured.select(*by, values.alias("values"), F.inline(literal_array(tests, _TEST_COLUMNS)))
-            .withColumn("observed", F.expr("`values`[slot]"))
+            .withColumn("observed", F.get("values", "slot"))
             .selectExpr(
                 *by,
                 "position",
