@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 AQI_CATEGORIES = ("Good", "Moderate", "Unhealthy for Sensitive Groups", "Unhealthy", "Very Unhealthy")
 AQI_UPPER_BOUNDS = (50, 100, 150, 200)
 MODERATE_AQI_LIMIT = AQI_UPPER_BOUNDS[1]
+WORST_CATEGORY = AQI_CATEGORIES[-1]
 
 # Inclusive thresholds of extreme weather.
 HOT_C = 40
@@ -19,7 +20,7 @@ def aqi_band(aqi: Column) -> Column:
     return sum((aqi > bound).cast("int") for bound in AQI_UPPER_BOUNDS)
 
 
-def aqi_category(aqi: Column, missing: str = AQI_CATEGORIES[-1]) -> Column:
+def aqi_category(aqi: Column, missing: str = WORST_CATEGORY) -> Column:
     """The category of an index value. Null and NaN get `missing`, by default the worst category."""
     return F.when(aqi.isNull() | F.isnan(aqi), missing).otherwise(F.lit(list(AQI_CATEGORIES))[aqi_band(aqi)])
 

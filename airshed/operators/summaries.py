@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.exact import rounded_max, rounded_mean, rounded_min, rounded_sum
-from airshed.functions.signals import aqi_category, extreme_weather
+from airshed.functions.signals import WORST_CATEGORY, aqi_category, extreme_weather
 from airshed.functions.values import nan_as_null
 from airshed.schemas import CITY, CITY_DAY
 
@@ -27,14 +27,15 @@ def daily_measures(readings: DataFrame) -> DataFrame:
     )
 
 
-def summarise_days(readings: DataFrame) -> DataFrame:
+def summarise_days(readings: DataFrame, missing_aqi: str = WORST_CATEGORY) -> DataFrame:
     """Gold: the daily measures, and the two signals derived from their rounded values.
 
-    The extreme-weather flag is null if nothing known is extreme but something is unknown.
+    A day without an AQI gets the category `missing_aqi`. The extreme-weather flag is null if nothing
+    known is extreme but something is unknown.
     """
     extreme = extreme_weather(F.col("max_temp_c"), F.col("min_temp_c"), F.col("avg_wind_speed_kmh"))
     return daily_measures(readings).withColumns(
-        {"aqi_category": aqi_category(F.col("avg_us_aqi")), "extreme_weather_flag": extreme}
+        {"aqi_category": aqi_category(F.col("avg_us_aqi"), missing_aqi), "extreme_weather_flag": extreme}
     )
 
 

@@ -3,13 +3,15 @@
 A city that fails costs only its own envelope. A run in which every city fails still succeeds.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import append_members, set_text_member, single_line
+from airshed.functions.values import present
 from airshed.plans.lake import Lake
 from airshed.schemas import POSITION
 from airshed.sources.api import ENDPOINTS, Endpoint, Source, fetch
@@ -18,6 +20,8 @@ from airshed.sources.registry import as_registry, is_complete, slug
 from airshed.sources.runs import Run, each_run, runs_table
 from airshed.sources.storage import stage
 
+_log = logging.getLogger(__name__)
+
 LANDED = "landed"
 POLL_FAILURES = ("bad_entry", *(f"{endpoint.name}_failed" for endpoint in ENDPOINTS))
 REPLAY_FAILURES = ("bad_entry", "no_recording", "unreadable")
@@ -61,7 +65,7 @@ def replay(registry: DataFrame, recordings: DataFrame, run: Run) -> DataFrame:
     return (
         as_registry(registry)
         .select("*", slug("name").alias("slug"), each_run([run]))
-        .join(recorded_envelopes(recordings), "slug", "left")
+        .join(recorded_envelopes(recordings).select("slug", "file_name", "envelope"), "slug", "left")
         .withColumns({"outcome": outcome, "error": F.lit(None).cast("string")})
         .select(*_ATTEMPT_COLUMNS, "slug", F.when(F.col("outcome") == LANDED, restamped).alias("envelope"))
     )
@@ -107,9 +111,12 @@ class Ingestion:
 
 
 def _land(lake: Lake, attempts: DataFrame, runs: Sequence[Run], failures: Sequence[str]) -> Ingestion:
-    ingestion = Ingestion(stage(attempts), runs, failures)
+    tally = Observation()
+    counted = attempts.observe(tally, F.count("envelope").alias("written"), F.count("*").alias("requested"))
+    ingestion = Ingestion(stage(counted), runs, failures)
     lake.bronze.append(ingestion.landed())
     lake.skipped.append(ingestion.skipped())
+    _log.info("Landed %(written)d of %(requested)d requested envelopes", tally.get)
     return ingestion
 
 
@@ -130,6 +137,17 @@ def compact_files(recordings: DataFrame, path: str) -> DataFrame:
 
     Returns each file's `file_name` and `envelope`, which is null for a file that could not be read.
     """
-    files = stage(recorded_envelopes(recordings).drop("slug"))
+    files = stage(recorded_envelopes(recordings).select("file_name", "envelope"))
     files.select("envelope").dropna().hint("rebalance").write.text(path)
     return files
+
+
+def import_files(lake: Lake, recordings: DataFrame) -> DataFrame:
+    """Append an archive of `<run date>/<name>.json` files to Bronze, with their stamps as they are.
+
+    Returns the `folder` and `file_name` of each file that is unreadable or whose folder is no date.
+    """
+    files = stage(recorded_envelopes(recordings).withColumn("run_date", F.col("folder").try_cast("date")))
+    usable = present("envelope", "run_date")
+    lake.bronze.append(files.where(usable).hint("rebalance", "run_date"))
+    return files.where(~usable).select("folder", "file_name")

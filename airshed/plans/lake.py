@@ -3,25 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType, LongType, StringType
+from pyspark.sql.types import LongType, StringType
 
 from airshed.schemas import GOLD, QUALITY_REPORTS, SILVER, SKIPPED_ENTRIES, extended
 from airshed.sources.bronze import BronzeFolder
 from airshed.sources.tables import Table
 
-
-def silver_table(spark: SparkSession, path: str, **extra_columns: DataType) -> Table:
-    """A table of readings, partitioned by date."""
-    return Table(spark, path, extended(SILVER, **extra_columns), "ingestion_date")
-
-
-def gold_table(spark: SparkSession, path: str) -> Table:
-    """A table of daily summaries, partitioned by date.
-
-    `published_run_id` leads from a row to the quality report that let it through. It is null in rows
-    that were written without a gate.
-    """
-    return Table(spark, path, extended(GOLD, published_run_id=LongType()), "ingestion_date")
+# The run leads from a row to the quality report that let it through. It is null if there was no gate.
+_STORED_GOLD = extended(GOLD, published_run_id=LongType())
+_QUARANTINE = extended(SILVER, reasons=StringType())
 
 
 @dataclass(frozen=True)
@@ -43,13 +33,14 @@ class Lake:
         bronze: str | None = None,
         silver: str | None = None,
         gold: str | None = None,
+        table_format: str = "parquet",
     ) -> "Lake":
         """A lake in the folders under `root`, except for layers that are given a location of their own."""
         return cls(
             bronze=BronzeFolder(spark, bronze or f"{root}/bronze"),
-            silver=silver_table(spark, silver or f"{root}/silver"),
-            gold=gold_table(spark, gold or f"{root}/gold"),
-            skipped=Table(spark, f"{root}/skipped", SKIPPED_ENTRIES, "run_date"),
-            reports=Table(spark, f"{root}/reports", QUALITY_REPORTS, "run_date"),
-            quarantine=silver_table(spark, f"{root}/quarantine", reasons=StringType()),
+            silver=Table(spark, silver or f"{root}/silver", SILVER, "ingestion_date", table_format),
+            gold=Table(spark, gold or f"{root}/gold", _STORED_GOLD, "ingestion_date", table_format),
+            skipped=Table(spark, f"{root}/skipped", SKIPPED_ENTRIES, "run_date", table_format),
+            reports=Table(spark, f"{root}/reports", QUALITY_REPORTS, "run_date", table_format),
+            quarantine=Table(spark, f"{root}/quarantine", _QUARANTINE, "ingestion_date", table_format),
         )

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from airshed.sources.tables import Table
 _log = logging.getLogger(__name__)
 
 DriftMode = Literal["ignore", "lenient", "strict"]
+DRIFT_MODES = get_args(DriftMode)
 
 
 def refine_bronze(bronze: BronzeFolder, since: date | None = None, drift: DriftMode = "ignore") -> DataFrame:

@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from airshed.functions.literals import literal_table
-from airshed.functions.times import as_utc
 from airshed.quality.inspection import BLOCKING, REPORT_LINE, REPORT_TITLE, run_checks, run_checks_per_run
 from airshed.quality.row_checks import range_violations
 from airshed.quality.rules import CHECKS, DEFAULT_RULES, Rule
@@ -46,10 +45,15 @@ class QualityReport:
         """Nothing failed, not even with a warning."""
         return all(check.passed for check in self.checks)
 
+    @property
+    def blocking_failures(self) -> list[CheckOutcome]:
+        """The checks that stand in the way of publishing."""
+        return [check for check in self.checks if check.status == BLOCKING]
+
     @property
     def blocked(self) -> bool:
         """The data must not be published."""
-        return any(check.status == BLOCKING for check in self.checks)
+        return bool(self.blocking_failures)
 
     def __getitem__(self, check_name: str) -> CheckOutcome:
         return {check.check_name: check for check in self.checks}[check_name]
@@ -103,7 +107,8 @@ def reports_table(spark: SparkSession, reports: Mapping[Run, QualityReport]) ->
         {
             "run_id": run.run_id,
             "checked_at": run.stamp,
-            "run_date": as_utc(run.started_at).date().isoformat(),
+            "run_failed": report.blocked,
+            "run_date": run.date.isoformat(),
             **vars(check),
         }
         for run, report in reports.items()

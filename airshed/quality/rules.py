@@ -1,8 +1,10 @@
 """Quality rules, whether written in code, in a configuration mapping or in a table."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import timedelta
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -72,6 +74,11 @@ def rules_from_config(config: Mapping[str, Any]) -> list[Rule]:
     return [rule for section, setting in config.items() for rule in _SECTIONS[section](setting)]
 
 
+def rules_from_file(path: str) -> list[Rule]:
+    """`rules_from_config` for a local JSON file."""
+    return rules_from_config(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def rules_from_table(table: DataFrame) -> list[Rule]:
     """Rules from a table with one column per field of `Rule`. Raises if there are too many."""
     rows = table.select(*(field.name for field in fields(Rule))).orderBy("rule_id").take(MAX_RULES + 1)

@@ -8,8 +8,15 @@ in DuckDB's dialect, and the tests hold the two against each other.
 import re
 from importlib.resources import files
 
+_SQL_FOLDER = files(__name__) / "sql"
+
+
+def has_expected_sql(name: str) -> bool:
+    """Whether the query's result is also stated in SQL."""
+    return (_SQL_FOLDER / f"{name}.sql").is_file()
+
 
 def expected_sql(name: str) -> str:
     """The text of `sql/<name>.sql`, with each `${other}` in it replaced by that file as a subquery."""
-    text = (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{expected_sql(other[1])})", text)

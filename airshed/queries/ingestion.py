@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from airshed.functions.values import present
 from airshed.plans import ingest, snapshot
 from airshed.quality.delivery import health_per_endpoint
-from airshed.queries.lakes import empty_lake
+from airshed.queries.inputs import empty_lake, polling_inputs, replay_inputs
 from airshed.schemas import CITY, MEASUREMENT_PATHS, POSITION
-from airshed.sources.api import ENDPOINTS, LoggedSource, fetch
+from airshed.sources.api import ENDPOINTS, fetch
 from airshed.sources.bronze import parse_envelopes
 from airshed.sources.dataset import read_table
 from airshed.sources.recordings import match_recordings
 from airshed.sources.registry import audit_registry
-from airshed.sources.runs import Run, each_run, read_runs
+from airshed.sources.runs import Run, each_run
 from airshed.sources.storage import work_folder
 
 REPLAY_CLOCK = datetime(2026, 4, 7, 6, tzinfo=UTC)
@@ -23,19 +23,6 @@ REPLAY_CLOCK = datetime(2026, 4, 7, 6, tzinfo=UTC)
 _TEMPERATURE, _AQI = MEASUREMENT_PATHS["temperature_c"], MEASUREMENT_PATHS["us_aqi"]
 
 
-def polling_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LoggedSource, list[Run]]:
-    """The dataset's registry, its response log as the source of answers, and its poll runs."""
-    return (
-        read_table(spark, data_dir, "cities"),
-        LoggedSource(read_table(spark, data_dir, "api_responses")),
-        read_runs(read_table(spark, data_dir, "poll_runs")),
-    )
-
-
-def _replay_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "recordings")
-
-
 def city_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry entry with its slug, and whether it is incomplete, misplaced or collides with another."""
     return audit_registry(read_table(spark, data_dir, "cities"))
@@ -43,7 +30,7 @@ def city_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities can be replayed offline, which cannot, and which recordings belong to no city."""
-    return match_recordings(*_replay_inputs(spark, data_dir))
+    return match_recordings(*replay_inputs(spark, data_dir))
 
 
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +59,9 @@ def ingest_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_replay_run(spark: SparkSession, data_dir: str, now: datetime = REPLAY_CLOCK) -> DataFrame:
     """Land each entry's recording under a fresh stamp; each attempt's outcome and what its envelope says."""
-    attempts = ingest.ingest_replay(empty_lake(spark), *_replay_inputs(spark, data_dir), Run.at(now)).attempts
-    return parse_envelopes(attempts).select("entry_id", "slug", "outcome", *CITY, *POSITION, "ingested_at", _TEMPERATURE)
+    attempts = ingest.ingest_replay(empty_lake(spark), *replay_inputs(spark, data_dir), Run.at(now)).attempts
+    landed = parse_envelopes(attempts)
+    return landed.select("entry_id", "slug", "outcome", *CITY, *POSITION, "ingested_at", _TEMPERATURE)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +85,5 @@ def snapshot_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_replay_run(spark: SparkSession, data_dir: str, now: datetime = REPLAY_CLOCK) -> DataFrame:
     """Replay, gate and export the recorded cities; the exported readings, ranked by heat."""
     export_path = f"{work_folder(spark)}/snapshots"
-    exported = snapshot.snapshot_replay(empty_lake(spark), *_replay_inputs(spark, data_dir), Run.at(now), export_path)
+    exported = snapshot.snapshot_replay(empty_lake(spark), *replay_inputs(spark, data_dir), Run.at(now), export_path)
     return exported.ranked().drop("run_id")

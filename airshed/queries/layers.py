@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,7 @@ from airshed.operators.summaries import summarise_days
 from airshed.plans import gold, medallion, silver
 from airshed.quality.gate import GateBlocked
 from airshed.quality.row_checks import valid_rows
-from airshed.queries.ingestion import polling_inputs
-from airshed.queries.lakes import empty_lake, lake_with_bronze, lake_with_history
+from airshed.queries.inputs import HISTORY_CLOCK, empty_lake, lake_with_bronze, lake_with_history, polling_inputs
 from airshed.schemas import CITY, GOLD, POSITION
 from airshed.sources.csv_files import read_csv, write_csv
 from airshed.sources.dataset import read_table
@@ -22,7 +21,6 @@ from airshed.sources.storage import work_folder
 
 _log = logging.getLogger(__name__)
 
-HISTORY_CLOCK = datetime(2026, 3, 29, tzinfo=UTC)
 FAULTY_DATES = (date(2026, 3, 27), date(2026, 3, 28))
 
 

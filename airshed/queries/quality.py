@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.quality import consistency, coverage, delivery, inspection, plausibility, row_checks, structure
 from airshed.quality.rules import DEFAULT_RULES, rules_from_table
-from airshed.queries.layers import HISTORY_CLOCK
+from airshed.queries.inputs import HISTORY_CLOCK
 from airshed.sources.dataset import read_table, read_text_table
 
 RULE_SET_CLOCK = datetime(2026, 3, 29, 2, tzinfo=UTC)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.queries.lakes import lake_with_bronze
+from airshed.queries.inputs import lake_with_bronze
 from airshed.sources.dataset import stream_table
 from airshed.sources.storage import work_folder
 from airshed.streaming.alerts import ExtremeEpisodes, Silences

@@ -90,6 +90,7 @@ SKIPPED_ENTRIES = StructType(
 QUALITY_REPORTS = StructType(
     _fields(LongType(), "run_id")
     + _fields(TimestampType(), "checked_at")
+    + _fields(BooleanType(), "run_failed")
     + _fields(StringType(), "rule_set", "check_name")
     + _fields(BooleanType(), "passed", "blocking")
     + _fields(StringType(), "status")

@@ -10,19 +10,22 @@ _SUFFIX = ".json"
 
 
 def read_recordings(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder, or matching a glob, as rows of `file_name` and `content`."""
+    """The files in a folder, or matching a glob, as rows of their `folder`'s name, `file_name` and `content`."""
     files = spark.read.format("binaryFile").load(path)
     return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("content")
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("folder"),
+        F.split_part("path", F.lit("/"), F.lit(-1)).alias("file_name"),
+        F.col("content").cast("string").alias("content"),
     )
 
 
 def recorded_envelopes(recordings: DataFrame) -> DataFrame:
-    """Per `.json` file: `file_name`, `slug`, and its `envelope` on one line, null if it is unreadable."""
-    return recordings.where(F.col("file_name").endswith(_SUFFIX)).select(
-        "file_name",
-        F.left("file_name", F.length("file_name") - len(_SUFFIX)).alias("slug"),
-        F.when(is_json_object("content"), single_line("content")).alias("envelope"),
+    """The `.json` files with their `slug`, and their content as an `envelope` on one line or, if unreadable, null."""
+    return (
+        recordings.where(F.col("file_name").endswith(_SUFFIX))
+        .withColumn("slug", F.left("file_name", F.length("file_name") - len(_SUFFIX)))
+        .withColumn("envelope", F.when(is_json_object("content"), single_line("content")))
+        .drop("content")
     )
 
 

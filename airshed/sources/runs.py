@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ class Run:
         """The clock as it is written into envelopes: 2026-01-31T08:00:00.000000+00:00."""
         return as_utc(self.started_at).isoformat(timespec="microseconds")
 
+    @property
+    def date(self) -> date:
+        """The UTC date, which names the run's folders."""
+        return as_utc(self.started_at).date()
+
 
 def in_order(runs: Iterable[Run]) -> list[Run]:
     """The runs by start, then id."""
@@ -57,7 +62,7 @@ def _records(runs: Iterable[Run]) -> list[dict]:
             "run_number": number,
             "started_at": run.stamp,
             "stamp": run.stamp,
-            "run_date": as_utc(run.started_at).date().isoformat(),
+            "run_date": run.date.isoformat(),
         }
         for number, run in enumerate(in_order(runs))
     ]

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.operators.refine import refine_by_arrival
 from airshed.plans import gold, silver
@@ -26,6 +27,7 @@ class LakeRefresh(StreamJob):
     Each micro-batch adds its new keys to Silver, gates the valid rows of the dates it touches, keeps
     the report under its batch number, and replaces those dates in Gold. Invalid rows stay in Silver
     but are left out of the gate and of Gold, so one bad reading does not stop the stream for good.
+    After a blocked batch the next one covers all dates, so that Gold catches up on what was held back.
     """
 
     def __init__(
@@ -52,11 +54,15 @@ class LakeRefresh(StreamJob):
             self.lake.silver.append(silver.unstored(self.lake.silver, readings))
         finally:
             readings.unpersist()
+        due = self.lake.silver.read(None if self._follows_a_block(batch_id) else dates)
         try:
-            valid = valid_rows(self.lake.silver.read(dates), self.rules)
-            gold.publish_dates(self.lake, valid, Run(batch_id, self.clock()), self.rules)
+            gold.publish_dates(self.lake, valid_rows(due, self.rules), Run(batch_id, self.clock()), self.rules)
         except GateBlocked as blocked:
             _log.error("Batch %d leaves Gold as it was.\n%s", batch_id, blocked)
 
     def results(self) -> DataFrame:
         return gold.read_gold(self.lake.gold)
+
+    def _follows_a_block(self, batch_id: int) -> bool:
+        blocked_before = (F.col("run_id") == batch_id - 1) & F.col("run_failed")
+        return batch_id > 0 and not self.lake.reports.read().where(blocked_before).isEmpty()
