@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.geo import distance_km, latitude_reach, longitude_reach
+from airshed.functions.geo import distance_km, latitude_reach, longitude_reach, patch_of
 from airshed.functions.values import if_plausible, plausible, present
 from airshed.operators.keys import join_on
 from airshed.operators.proximity import nearest, pairs_within
@@ -20,6 +20,12 @@ from airshed.sources.storage import stage
 NEIGHBOURHOOD_KM = 50.0
 SITE = ["ingestion_date", "position"]
 
+# A neighbourhood covers a few dozen patches. While no patch has this many cities, its values fit in a row.
+CROWD = 5_000
+
+# The two middle places, counted from 1, among all but one of so many sorted values.
+_MIDDLES = {"lower": "greatest({} div 2, 1)", "upper": "({} + 1) div 2"}
+
 
 def placed_days(silver: DataFrame, value: Column) -> DataFrame:
     """One row per city and date, with the aggregate `value` and the smallest `position` it was polled at."""
@@ -46,43 +52,57 @@ def nearest_entries(registry: DataFrame, k: int = 5, limit_m: int = 100_000) ->
     return nearest(points, k, limit_m).toDF("entry_id", "neighbour_rank", "neighbour_id", "distance_m")
 
 
-def compare_with_neighbours(
-    silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM, tolerance_c: float = 5.0, min_neighbours: int = 3
-) -> DataFrame:
-    """Flag as `suspect` a daily mean temperature that is far from the exact median of its neighbours'.
-
-    A site sorts the values around it once, its own cities' included. Leaving one of them out moves
-    the middle by at most one place, so the values next to the middle serve every city of the site.
-    """
-    days = stage(_mean_temperatures(silver))
-    around = (
-        _around(days.select(SITE).distinct(), days.select(*SITE, "value"), radius_km)
-        .groupBy(*SITE, "value")
-        .agg(F.count("*").alias("cities"))
+def _middles_by_sorting(around: DataFrame) -> DataFrame:
+    """Per site, its `cities`, and the values at and after their `lower` and their `upper` middle."""
+    return (
+        around.groupBy(SITE)
+        .agg(F.count("*").alias("cities"), F.sort_array(F.collect_list("value")).alias("in_order"))
+        .withColumns({name: F.slice("in_order", F.expr(place.format("cities")), 2) for name, place in _MIDDLES.items()})
+        .drop("in_order")
     )
 
+
+def _middles_by_counting(around: DataFrame) -> DataFrame:
+    """The same as `_middles_by_sorting`, without gathering the values around a site in one place."""
+
     def at_and_after(place: str) -> Column:
-        values = (F.min(F.when(F.expr(f"cities_up_to >= {place} + {step}"), F.col("value"))) for step in (0, 1))
-        return F.array(*values)
+        reached = F.col("cities_up_to") - F.expr(place.format("cities_total"))
+        return F.array(*(F.min(F.when(reached >= step, F.col("value"))) for step in (0, 1)))
 
-    middles = (
-        running_totals(around, SITE, "value", ["cities"])
+    histogram = around.groupBy(*SITE, "value").agg(F.count("*").alias("cities"))
+    return (
+        running_totals(histogram, SITE, "value", ["cities"])
         .groupBy(SITE)
-        .agg(
-            (F.sum("cities") - 1).alias("neighbour_count"),
-            at_and_after("cities_total div 2").alias("lower"),
-            at_and_after("(cities_total + 1) div 2").alias("upper"),
-        )
+        .agg(F.sum("cities").alias("cities"), *(at_and_after(place).alias(name) for name, place in _MIDDLES.items()))
     )
 
+
+def compare_with_neighbours(
+    silver: DataFrame,
+    radius_km: float = NEIGHBOURHOOD_KM,
+    tolerance_c: float = 5.0,
+    min_neighbours: int = 3,
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Flag as `suspect` a daily mean temperature that is far from the exact median of its neighbours'.
+
+    A site finds the middle of the values around it once, its own cities' included. Leaving one of them
+    out moves the middle by at most one place, so the values next to it serve every city of the site.
+    """
+    days = stage(_mean_temperatures(silver))
+    around = _around(days.select(SITE).distinct(), days.select(*SITE, "value"), radius_km)
+    patches = days.groupBy("ingestion_date", patch_of(F.col("position"), F.lit(radius_km))).count()
+    find_middles = _middles_by_sorting if patches.where(F.col("count") >= crowd).isEmpty() else _middles_by_counting
+
     def without_own(middle: str) -> Column:
-        return F.when(F.col(middle)[0] < F.col("value"), F.col(middle)[0]).otherwise(F.col(middle)[1])
+        return F.when(F.get(middle, 0) < F.col("value"), F.get(middle, 0)).otherwise(F.get(middle, 1))
 
-    median = F.when(F.col("neighbour_count") >= min_neighbours, (without_own("lower") + without_own("upper")) / 2)
-    return join_on(days, middles, SITE).select(
+    neighbours = F.col("cities") - 1
+    median = F.when(neighbours >= min_neighbours, (without_own("lower") + without_own("upper")) / 2)
+    return join_on(days, find_middles(around), SITE).select(
         *CITY_DAY,
         F.col("value").alias("mean_temp_c"),
-        "neighbour_count",
+        neighbours.alias("neighbour_count"),
         median.alias("neighbour_median_c"),
         (F.round(F.abs(F.col("value") - median), 6) > tolerance_c).alias("suspect"),
     )

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.times import HOUR, micros, micros_between, period_number, period_start
-from airshed.functions.values import FRESHNESS_LIMIT, finite, if_amount, if_plausible, plausible, present
+from airshed.functions.times import HOUR, micros, micros_between, period_number, period_start, utc_date
+from airshed.functions.values import FRESHNESS_LIMIT, any_of, finite, if_amount, if_plausible, plausible, present
 from airshed.operators.timeline import Timeline
 from airshed.schemas import CITY, POSITION
+from airshed.sources.storage import stage
 
 _PARTICULATES = ("pm2_5", "pm10")
 
@@ -89,10 +90,23 @@ def carry_aqi_forward(silver: DataFrame, max_age: timedelta = FRESHNESS_LIMIT) -
     )
 
 
+def _possible_moves(silver: DataFrame) -> DataFrame:
+    """The positions of a city on each day that it moved, and only the first one of any other day.
+
+    Cities hardly ever move, so this takes two scans and leaves next to nothing to shuffle and sort.
+    """
+    city_day, sighting = [*CITY, "day"], ["ingested_at", *POSITION]
+    placed = silver.where(finite(*POSITION)).select(*CITY, utc_date("ingested_at").alias("day"), *sighting)
+    moved = any_of(F.min(name) != F.max(name) for name in POSITION)
+    days = stage(placed.groupBy(city_day).agg(*(F.min(name).alias(name) for name in sighting), moved.alias("moved")))
+    while_moving = placed.join(stage(days.where("moved").select(city_day)), city_day, "left_semi")
+    return stage(days.where("NOT moved").drop("moved").unionByName(while_moving))
+
+
 def position_versions(silver: DataFrame) -> DataFrame:
     """A versioned city table: the coordinates each city was polled at, from when and until when."""
     return (
-        Timeline.of(silver.where(finite(*POSITION)), F.struct(*POSITION))
+        Timeline.of(_possible_moves(silver), F.struct(*POSITION))
         .versions()
         .select(
             *CITY,

@@ -1,51 +1,27 @@
 """Strict checks and edits on JSON text that leave the text itself as it came.
 
 Throughout, a bare NaN is a number and the last of a repeated key counts.
-
-A *shape* is a JSON object with its numbers and strings blanked out. Millions of envelopes share a
-few hundred shapes, so questions about structure are asked once per shape, not once per line.
 """
 
 import json
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
-
-from airshed.functions.values import once
-
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_STRING = f'"{_STRING_BODY}"'
-_BARE_VALUE = r"[^\s,{}\[\]]++"
-
-# Group 1 is everything up to the next number or string value; group 2 is set if it is a string.
-_NEXT_VALUE = rf'\G((?:{_STRING}\s*+:|[\s,{{}}\[\]]|true|false|null)*+)(?:("){_STRING_BODY}"|{_BARE_VALUE})'
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# In a shape every number is 0 and every string is " 0". The space keeps them apart after Spark has
-# read both as text.
-_BLANKED_VALUE = "$1$2 0$2"
-_KIND_BY_FIRST_CHARACTER = {
-    "{": "object",
-    "[": "array",
-    " ": "string",
-    "0": "number",
-    "t": "boolean",
-    "f": "boolean",
-}
+# Patterns for the tokens of valid JSON: the inside of a string, a string, and any other plain value.
+STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+STRING = f'"{STRING_BODY}"'
+BARE_VALUE = r"[^\s,{}\[\]]++"
 
-# Endings of the quoted words that Spark's parser would take for numbers.
-_QUOTED_NON_NUMBERS = ('NaN"', 'INF"', 'Infinity"')
 
-# What Spark's parser makes of a bare NaN in a text field, as an SQL literal.
-_REQUOTED_NAN = """'"NaN"'"""
+def parse_framed(text: Column | str, schema: StructType) -> Column:
+    """Parse `{"frame": [[<text>], []]}` into a struct of `frame` and, after any complaint, `damaged`.
 
-
-def _parse_framed(text: Column | str, schema: StructType) -> Column:
-    # Spark stops reading after the first value. Inside a frame, trailing text breaks the frame.
-    frame = StructType(
-        [StructField("frame", ArrayType(ArrayType(schema))), StructField("damaged", StringType())]
-    )
+    On its own, Spark would stop reading after the first value. Here trailing text breaks the frame.
+    """
+    frame = StructType([StructField("frame", ArrayType(ArrayType(schema))), StructField("damaged", StringType())])
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
     return F.from_json(F.concat(F.lit('{"frame":[['), text, F.lit("],[]]}")), frame, options)
 
@@ -56,7 +32,7 @@ def _member_text(text: Column, key: str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON object; false, never null, for anything else."""
-    return _parse_framed(text, StructType()).eqNullSafe(_parse_framed(F.lit("{}"), StructType()))
+    return parse_framed(text, StructType()).eqNullSafe(parse_framed(F.lit("{}"), StructType()))
 
 
 def single_line(valid_json: Column | str) -> Column:
@@ -74,10 +50,10 @@ def set_text_member(valid_object: Column, key: str, value: str) -> Column:
     """The object with one top-level member set. Nested members of that name and all else are kept."""
     member = F.lit(f"{json.dumps(key)}:{json.dumps(value)}")
     key_pattern = rf"{re.escape(json.dumps(key))}\s*:"
-    old_member = rf"\A{key_pattern}\s*(?:{_STRING}|{_BARE_VALUE})"
+    old_member = rf"\A{key_pattern}\s*(?:{STRING}|{BARE_VALUE})"
 
     def add_piece(before: Column, piece: Column) -> Column:
-        syntax = F.regexp_replace(before, _STRING, "")
+        syntax = F.regexp_replace(before, STRING, "")
         depth = F.regexp_count(syntax, F.lit(r"\{")) - F.regexp_count(syntax, F.lit(r"\}"))
         replaced = F.concat(member, F.regexp_replace(piece, old_member, ""))
         return F.concat(before, F.when((depth == 1) & piece.rlike(old_member), replaced).otherwise(piece))
@@ -87,97 +63,3 @@ def set_text_member(valid_object: Column, key: str, value: str) -> Column:
 
     pieces = F.split(valid_object, rf"(?<!\\)(?={key_pattern})")
     return F.aggregate(pieces, F.lit(""), add_piece, append_unless_set)
-
-
-def shape_of(text: Column | str) -> Column:
-    """The shape of the text, or null if it is not one valid JSON object."""
-    return F.when(is_json_object(text), F.regexp_replace(text, _NEXT_VALUE, _BLANKED_VALUE))
-
-
-def _kind(blanked: Column) -> Column:
-    kinds = F.from_json(F.lit(json.dumps(_KIND_BY_FIRST_CHARACTER)), "map<string, string>")
-    return F.coalesce(kinds[F.substring(blanked, 1, 1)], F.lit("null"))
-
-
-def _last_of_each_key(members: Column) -> Column:
-    keys = F.map_keys(members)
-    entries = F.map_entries(members)
-    unrepeated = F.filter(entries, lambda entry, at: F.array_position(F.reverse(keys), entry.key) == F.size(keys) - at)
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(unrepeated)
-
-
-def fields_of(shape: Column) -> Column:
-    """A map from the path (an array of keys) of every field in a shape to the kind of its value.
-
-    Nested objects are entered to any depth, arrays are not. The object itself has the empty path.
-    """
-
-    def field(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    def children(parent: Column, members: Column) -> Column:
-        return F.transform(
-            _last_of_each_key(members), lambda child: field(F.array_append(parent.path, child.key), child.value)
-        )
-
-    def opened(parent: Column) -> Column:
-        # The one-element array binds the parsed members to a name, so that they are parsed once.
-        members = F.array(F.from_json(parent.value, "map<string, string>"))
-        inside = F.flatten(F.transform(members, lambda parsed: children(parent, parsed)))
-        emptied = field(parent.path, F.lit("{}"))
-        has_members = parent.value.startswith("{") & (parent.value != "{}")
-        return F.when(has_members, F.array_append(inside, emptied)).otherwise(F.array(parent))
-
-    def as_map(fields: Column) -> Column:
-        return F.map_from_arrays(fields.path, F.transform(fields.value, _kind))
-
-    root = F.array(field(F.array(), shape)).cast("array<struct<path: array<string>, value: string>>")
-    depth_bound = F.regexp_count(shape, F.lit(r":\s*\{")) + 1
-    return F.aggregate(
-        F.sequence(F.lit(1), depth_bound), root, lambda fields, _: F.flatten(F.transform(fields, opened)), as_map
-    )
-
-
-def _with_numbers_checked(record: str, shape: str, schema: StructType) -> str:
-    """SQL for the record, with null in each number field where the shape shows another kind of value."""
-
-    def checked(field: StructField) -> str:
-        value, blanked = f"{record}.`{field.name}`", f"from_json({shape}, '`{field.name}` string').`{field.name}`"
-        if isinstance(field.dataType, StructType):
-            value = _with_numbers_checked(value, blanked, field.dataType)
-        elif isinstance(field.dataType, DoubleType):
-            value = f"if({blanked} = '0', {value}, NULL)"
-        else:
-            value = f"if({value} = {_REQUOTED_NAN} AND {blanked} = '0', 'NaN', {value})"
-        return f"{value} AS `{field.name}`"
-
-    return f"struct({', '.join(map(checked, schema))})"
-
-
-def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Add a `readable` flag and the fields of `schema`, read from the JSON in column `text`.
-
-    A value of the wrong kind gives null in its own field only, and text that is not one valid object
-    gives null in all. Spark's JSON reader is laxer: it ignores what follows an object, spreads an array
-    over several rows and takes "NaN" in quotes for a number. A line that parses without complaint is
-    read once; only the rare doubtful line is looked at again, through its shape.
-    """
-    record = "get(get(_parsed.frame, 0), 0)"
-    spotless = [
-        "_parsed.damaged IS NULL",
-        "size(_parsed.frame) = 2 AND size(get(_parsed.frame, 0)) = 1 AND size(get(_parsed.frame, 1)) = 0",
-        f"{record} IS NOT NULL",
-        *(f"NOT contains(`{text}`, '{ending}')" for ending in _QUOTED_NON_NUMBERS),
-        *(f"NOT {record}.`{each.name}` <=> {_REQUOTED_NAN}" for each in schema if each.dataType == StringType()),
-    ]
-    second_look = _with_numbers_checked(record, "_shape", schema)
-    return (
-        rows.withColumn("_parsed", once(_parse_framed(text, schema)))
-        .withColumn("_spotless", F.expr(f"coalesce({' AND '.join(spotless)}, false)"))
-        .withColumn("_shape", once(F.when(F.expr("NOT _spotless"), shape_of(text))))
-        .select(
-            *rows.columns,
-            F.expr("_spotless OR _shape IS NOT NULL AS readable"),
-            F.expr(f"inline(array(CASE WHEN _spotless THEN {record} WHEN _shape IS NOT NULL THEN {second_look} END))"),
-        )
-    )

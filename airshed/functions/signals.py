@@ -1,5 +1,7 @@
 """The two signals derived from measurements: air-quality category and extreme weather."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ AQI_UPPER_BOUNDS = (50, 100, 150, 200)
 MODERATE_AQI_LIMIT = AQI_UPPER_BOUNDS[1]
 WORST_CATEGORY = AQI_CATEGORIES[-1]
 
+# Levels of the US AQI, and the concentrations in micrograms per cubic metre that reach them (EPA, 2012).
+AQI_LEVELS = (0, 50, 100, 150, 200, 300, 400, 500)
+AQI_BREAKPOINTS = {
+    "pm2_5": (0, 12.0, 35.4, 55.4, 150.4, 250.4, 350.4, 500.4),
+    "pm10": (0, 54, 154, 254, 354, 424, 504, 604),
+}
+
 # Inclusive thresholds of extreme weather.
 HOT_C = 40
 COLD_C = -20
@@ -25,6 +34,15 @@ def aqi_category(aqi: Column, missing: str = WORST_CATEGORY) -> Column:
     return F.when(aqi.isNull() | F.isnan(aqi), missing).otherwise(F.lit(list(AQI_CATEGORIES))[aqi_band(aqi)])
 
 
+def particulate_aqi(name: str) -> Column:
+    """The index that the concentration in column `pm2_5` or `pm10` stands for, linear between breakpoints."""
+    segments = zip(pairwise(AQI_BREAKPOINTS[name]), pairwise(AQI_LEVELS))
+    return sum(
+        F.expr(f"least(greatest({name} - {start}, 0) / ({end} - {start}), 1) * {high - low}")
+        for (start, end), (low, high) in segments
+    )
+
+
 def extreme_weather(highest_c: Column, lowest_c: Column, wind_kmh: Column) -> Column:
     """True if it was hot, cold or windy; otherwise null if one of the three is unknown."""
     return (highest_c >= HOT_C) | (lowest_c <= COLD_C) | (wind_kmh >= WINDY_KMH)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.keys import join_on
-from airshed.sources.storage import stage
 
 # Each range is about 0.4% wide, so all doubles together fall into fewer than 400,000 of them.
 _RANGES_PER_E_FOLD = 256
@@ -23,18 +22,16 @@ def _range_of(value: str) -> Column:
 def running_totals(histogram: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]) -> DataFrame:
     """For each column in `counts`, add `<count>_up_to` the row's value, inclusive, and `<count>_total`.
 
-    `histogram` holds one row per group and value.
+    `histogram` is an aggregate with one row per group and value, and no other columns than `counts`.
+    Both uses of it below then share one shuffle, and its input is read once.
     """
+    ranged = histogram.withColumn("_range", _range_of(value))
     up_to_value = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    within = stage(
-        histogram.withColumn("_range", _range_of(value)).withColumns(
-            {f"_{count}_within": F.sum(count).over(up_to_value) for count in counts}
-        )
-    )
+    within = ranged.withColumns({f"_{count}_within": F.sum(count).over(up_to_value) for count in counts})
 
     group = Window.partitionBy(*keys)
     up_to_range = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
-    subtotals = within.groupBy(*keys, "_range").agg(*(F.sum(count).alias(count) for count in counts))
+    subtotals = ranged.groupBy(*keys, "_range").agg(*(F.sum(count).alias(count) for count in counts))
     offsets = subtotals.select(
         *keys,
         "_range",

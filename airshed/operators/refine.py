@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import DAY, parse_stamp, period_number, period_start, written_date
 from airshed.functions.values import any_of, once
 from airshed.operators.keys import first_per_key
-from airshed.schemas import CITY, MEASUREMENT_PATHS, MEASUREMENTS, POSITION, READING_KEY
+from airshed.schemas import CITY, MEASUREMENT_PATHS, MEASUREMENTS, POSITION
 
 # Repeats are ordered by everything outside the key, so which one is kept never depends on row order.
 REPEAT_ORDER = (*MEASUREMENTS, "country", *POSITION, "ingestion_date")
@@ -46,7 +46,8 @@ def newest_first() -> list[Column]:
 
 def deduplicate(readings: DataFrame, order: Sequence[Column | str] = REPEAT_ORDER) -> DataFrame:
     """One reading per city and instant: the smallest in `order`, with nulls first and NaN last."""
-    return first_per_key(readings, READING_KEY, order)
+    # Sorting on the instant before the city settles most comparisons without looking at text.
+    return first_per_key(readings, ["ingested_at", "city"], order)
 
 
 def refine(envelopes: DataFrame) -> DataFrame:

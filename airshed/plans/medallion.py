@@ -6,18 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import as_utc
-from airshed.operators.keys import join_on
-from airshed.operators.refine import refine_by_arrival
+from airshed.operators.refine import refine
 from airshed.plans import gold, silver
 from airshed.plans.ingest import ingest_live
 from airshed.plans.lake import Lake
 from airshed.quality.gate import QualityReport, inspect_runs
 from airshed.quality.rules import DEFAULT_RULES, Rule
-from airshed.schemas import READING_KEY
 from airshed.sources.api import Source
 from airshed.sources.bronze import parse_envelopes
-from airshed.sources.runs import Run, in_order
+from airshed.sources.runs import Run, in_order, runs_table
 from airshed.sources.storage import stage
 from airshed.sources.tables import partitions_of
 
@@ -35,12 +32,30 @@ def transform_changes(lake: Lake, since: date | None = None, drift: silver.Drift
     return gold.upsert(lake, partitions_of(readings, "ingestion_date"))
 
 
-def _with_run_numbers(stored: DataFrame, polled: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Add to each stored reading the number of the first of these runs that would have seen it."""
-    during_runs = F.col("ingested_at").between(as_utc(runs[0].started_at), as_utc(runs[-1].started_at))
-    numbered = join_on(stored.where(during_runs), polled.select(*READING_KEY, "run_number"), READING_KEY, "left")
-    history = stored.where(~during_runs | F.col("ingested_at").isNull())
-    return numbered.unionByName(history, allowMissingColumns=True).fillna({"run_number": 0})
+def _split_at_repeated_clocks(runs: Sequence[Run]) -> list[list[Run]]:
+    stretches: list[list[Run]] = []
+    for run in in_order(runs):
+        if not stretches or stretches[-1][-1].stamp == run.stamp:
+            stretches.append([])
+        stretches[-1].append(run)
+    return stretches
+
+
+def _with_run_numbers(stored: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Add the number of the run that a reading is stamped by. Any other reading was there from the start."""
+    # `runs_table` bounds the number of runs.
+    clocks = runs_table(stored.sparkSession, runs).select(F.col("started_at").alias("ingested_at"), "run_number")
+    return stored.join(F.broadcast(clocks), "ingested_at", "left").fillna({"run_number": 0})
+
+
+def _gate_and_publish(lake: Lake, runs: Sequence[Run], rules: Sequence[Rule]) -> dict[Run, QualityReport]:
+    readings = _with_run_numbers(lake.silver.read(), runs)
+    reports = inspect_runs(readings, rules, runs, cumulative=True)
+    gold.record_reports(lake, reports)
+    passing = [number for number, run in enumerate(runs) if not reports[run].blocked]
+    if passing:
+        gold.rebuild(lake.gold, readings.where(F.col("run_number") <= passing[-1]), runs[passing[-1]])
+    return reports
 
 
 def run_cycles(
@@ -50,20 +65,12 @@ def run_cycles(
 
     A scheduler passes the current run. A backlog takes the same few Spark jobs as a single run, and
     ends as if its runs had gone one by one: each is judged on Silver as it would have found it, and
-    Gold is that of the last run that was not blocked. A blocked run keeps its Bronze and Silver rows.
+    Gold is that of the last run that was not blocked. A blocked run keeps its Bronze and Silver rows,
+    and its stored report is marked `run_failed`.
     """
-    runs = in_order(runs)
-    if not runs:
-        return {}
-    landed = ingest_live(lake, registry, source, runs).landed()
-    polled = stage(refine_by_arrival(parse_envelopes(landed), "run_number"))
-    lake.silver.append(silver.unstored(lake.silver, polled))
-
-    readings = _with_run_numbers(lake.silver.read(), polled, runs)
-    reports = inspect_runs(readings, rules, runs, cumulative=True)
-    gold.record_reports(lake, reports)
-
-    passing = [number for number, run in enumerate(runs) if not reports[run].blocked]
-    if passing:
-        gold.rebuild(lake.gold, readings.where(F.col("run_number") <= passing[-1]), runs[passing[-1]])
+    reports = {}
+    for stretch in _split_at_repeated_clocks(runs):
+        landed = ingest_live(lake, registry, source, stretch).landed()
+        silver.add_new(lake.silver, refine(parse_envelopes(landed)))
+        reports |= _gate_and_publish(lake, stretch, rules)
     return reports

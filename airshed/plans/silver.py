@@ -50,8 +50,13 @@ def unstored(silver: Table, readings: DataFrame) -> DataFrame:
     return without_keys_of(readings, on_days_of(silver.read(), readings), READING_KEY)
 
 
+def add_new(silver: Table, readings: DataFrame) -> None:
+    """Add the readings that are not stored yet. Stored rows never change."""
+    silver.append(unstored(silver, stage(readings)) if silver.exists() else readings)
+
+
 def merge(silver: Table, readings: DataFrame) -> DataFrame:
-    """Add the readings that are not stored yet, and return them. Stored rows never change."""
+    """Like `add_new`, and return the readings that were added."""
     added = stage(unstored(silver, stage(readings)))
     silver.append(added)
     return added
@@ -59,8 +64,7 @@ def merge(silver: Table, readings: DataFrame) -> DataFrame:
 
 def load(lake: Lake, since: date | None = None, drift: DriftMode = "ignore") -> None:
     """Add what is new in Bronze to Silver. Loading the same lines again adds nothing."""
-    readings = refine_bronze(lake.bronze, since, drift)
-    lake.silver.append(unstored(lake.silver, stage(readings)) if lake.silver.exists() else readings)
+    add_new(lake.silver, refine_bronze(lake.bronze, since, drift))
 
 
 def append_and_count(silver: Table, readings: DataFrame) -> DataFrame:

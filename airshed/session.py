@@ -1,4 +1,7 @@
-"""A Spark session for the command line. The library itself runs in whatever session it is given."""
+"""Session settings. The library runs in whatever session it is given; only the command line builds one."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +18,16 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "airshed") -> SparkSession.Builder:
     """A builder with the recommended settings. The master and all sizes are left to `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.json_text import parse_objects
+from airshed.operators.parsing import parse_objects
 from airshed.schemas import BRONZE
 from airshed.sources import storage
 

@@ -1,18 +1,25 @@
 """A stored table: a folder of columnar files with a declared schema, partitioned by one column."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.session import settings
 from airshed.sources import storage
 
 # Partitions are named by the text of their value. This is Spark's folder name for a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_WRITE_SETTINGS = {
+    # Spark's default INT96 timestamps have no min and max, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Opening a small file takes longer than filling it, so even few rows are written by several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
 
 def _partition_name(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
@@ -23,18 +30,6 @@ def partitions_of(rows: DataFrame, column: str) -> set[str]:
     return {name for (name,) in rows.select(column).distinct().select(_partition_name(F.col(column))).collect()}
 
 
-@contextmanager
-def _timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
-    # Spark's default INT96 timestamps have no min and max, so a filter on time could skip nothing.
-    setting = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table with one writer at a time.
@@ -101,5 +96,5 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, overwriting: str = "dynamic") -> None:
         writer = rows.write.format(self.format).mode(mode).option("partitionOverwriteMode", overwriting)
-        with _timestamps_with_statistics(rows.sparkSession):
+        with settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.partitionBy(self.partition_by).save(self.path)

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from airshed.analytics.clipping import clip_temperatures
+from airshed.analytics.neighbours import compare_with_neighbours
 from airshed.queries import expected_sql
 from airshed.queries.catalog import QUERIES
+from airshed.sources.dataset import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import later, listed, readings
 
@@ -42,6 +44,11 @@ def test_map_queries_match_their_sql_on_an_awkward_map(spark, awkward_map, name)
     assert_matches_sql(QUERIES[name](spark, awkward_map), expected_sql(name), awkward_map)
 
 
+def test_medians_in_a_crowd_are_as_exact_as_elsewhere(spark, awkward_map):
+    compared = compare_with_neighbours(read_table(spark, awkward_map, "silver_history"), crowd=10)
+    assert_matches_sql(compared, expected_sql("neighbour_check"), awkward_map)
+
+
 def test_clipping_in_passes_equals_clipping_within_a_row(spark):
     chance = random.Random(10)
     values = [round(chance.uniform(5, 15), 1) for _ in range(200)] + [1e2, 1e4, 1e6]

@@ -9,8 +9,9 @@ import pytest
 
 from airshed.queries import analytics
 from airshed.schemas import MEASUREMENTS
+from airshed.session import settings
 from tests.datasets import read_rows
-from tests.samples import listed, records, settings
+from tests.samples import listed, records
 
 
 @pytest.fixture(scope="module", params=["data", "odd_data"])

@@ -160,6 +160,13 @@ def test_a_backlog_of_cycles_ends_like_the_same_cycles_one_by_one(spark, lake, t
         assert_same_rows(getattr(stepwise, table).read(), getattr(lake, table).read())
 
 
+def test_two_cycles_with_one_clock_are_judged_apart(spark, lake):
+    source = logged(spark, answers(1, 1, 20.0), answers(2, 1, 10.0), answers(2, 2, 999.0))
+    reports = medallion.run_cycles(lake, registry(spark, "a", "b"), source, [Run(1, NOON), Run(2, NOON)])
+    assert [report.blocked for report in reports.values()] == [False, True]
+    assert listed(lake.gold.read(), "city", "avg_temp_c", "published_run_id") == [("a", 20.0, 1)]
+
+
 def test_a_cycle_that_is_retried_doubles_no_reading(spark, lake, monkeypatch):
     inputs = registry(spark, "a"), logged(spark, answers(1, 1)), hourly_runs(1)
     with monkeypatch.context() as patch, pytest.raises(Stop):

@@ -13,7 +13,8 @@ from airshed.operators.keys import join_on, mark_keys_of, without_keys_of
 from airshed.operators.proximity import nearest, pairs_within
 from airshed.operators.ranking import rank_descending, running_totals
 from airshed.operators.timeline import Timeline
-from tests.samples import frame, later, listed, settings
+from airshed.session import settings
+from tests.samples import frame, later, listed
 
 POINTS = "id bigint, position struct<latitude: double, longitude: double>"
 

@@ -4,8 +4,8 @@ import pytest
 
 from airshed.queries import expected_sql, has_expected_sql
 from airshed.queries.catalog import QUERIES
+from airshed.session import settings
 from tests.comparison import assert_matches_sql
-from tests.samples import settings
 
 STATED = [name for name in QUERIES if has_expected_sql(name)]
 UNSTATED = [name for name in QUERIES if not has_expected_sql(name)]

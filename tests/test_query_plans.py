@@ -8,8 +8,9 @@ from airshed.operators.refine import deduplicate
 from airshed.operators.summaries import summarise_days
 from airshed.plans import silver
 from airshed.queries import quality
+from airshed.session import settings
 from airshed.sources.dataset import read_table
-from tests.samples import TODAY, envelope, land, readings, settings
+from tests.samples import TODAY, envelope, land, readings
 
 
 def plan_of(rows: DataFrame, capsys) -> str:

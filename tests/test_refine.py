@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime
 
 from airshed.operators.refine import deduplicate, flatten, on_days_of, refine
 from airshed.schemas import BRONZE, SILVER
-from tests.samples import NAN, NOON, TODAY, envelope, frame, later, listed, reading, readings, records, settings
+from airshed.session import settings
+from tests.samples import NAN, NOON, TODAY, envelope, frame, later, listed, reading, readings, records
 
 
 def test_flattening_renames_the_nested_measurements(spark):
