@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.exact import rounded_max, rounded_mean, rounded_min
 from airshed.functions.signals import COLD_C, HOT_C, WINDY_KMH, aqi_band, extreme_weather
-from airshed.functions.times import week_start
-from airshed.functions.values import finite, if_plausible, plausible, present
+from airshed.functions.times import HOUR, period_number, week_start
+from airshed.functions.values import finite, if_amount, if_plausible, plausible, present
 from airshed.operators.keys import first_per_key
 from airshed.operators.refine import flatten, newest_first
 from airshed.schemas import CITY, CITY_DAY
@@ -143,6 +143,33 @@ def unusual_temperatures(silver: DataFrame, baseline_days: int = 14, min_days: i
     )
 
 
+def weigh_by_hour(silver: DataFrame) -> DataFrame:
+    """Each city-day's mean temperature and rainfall taken per reading, as Gold does, and per clock hour.
+
+    An hour that was polled ten times counts tenfold in Gold's mean, and its rain is added ten times.
+    """
+    rain = if_amount("precipitation_mm")
+    return (
+        _with_plausible_temperature(silver.where(present("ingested_at")))
+        .groupBy(*CITY_DAY, period_number("ingested_at", HOUR))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("temperature_c").alias("temperature"),
+            F.sum(rain).alias("rain_sum"),
+            F.avg(rain).alias("rain"),
+        )
+        .groupBy(*CITY_DAY)
+        .agg(
+            F.sum("readings").alias("reading_count"),
+            F.count("*").alias("hour_count"),
+            (F.sum(F.col("temperature") * F.col("readings")) / F.sum("readings")).alias("temp_by_reading_c"),
+            F.avg("temperature").alias("temp_by_hour_c"),
+            F.sum("rain_sum").alias("rain_by_reading_mm"),
+            F.sum("rain").alias("rain_by_hour_mm"),
+        )
+    )
+
+
 def prevailing_weather(feed: DataFrame) -> DataFrame:
     """Each city's most frequent and most severe weather code per day, after corrections.
 
@@ -151,7 +178,7 @@ def prevailing_weather(feed: DataFrame) -> DataFrame:
     coded = feed.withColumn("code", F.col("weather_raw.current.weather_code")).where(finite("code"))
     messages = flatten(coded, keep=["code", "sent_at", "message_id"]).where(present(*CITY, "ingested_at"))
     return (
-        first_per_key(messages, [*CITY, "ingested_at"], newest_first())
+        first_per_key(messages, ["ingested_at", *CITY], newest_first())
         .groupBy(*CITY_DAY, "code")
         .count()
         .groupBy(*CITY_DAY)

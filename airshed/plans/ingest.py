@@ -89,6 +89,28 @@ def count_outcomes(attempts: DataFrame, runs: Sequence[Run], failures: Sequence[
     return schedule.join(counts, "run_id", "left").fillna(0)
 
 
+def failure_streaks(attempts: DataFrame) -> DataFrame:
+    """Per entry that was ever skipped: in how many runs, in how many in a row, and why the last time.
+
+    No run fails over a city, so this is where one that is broken for good differs from a flaky one.
+    """
+    number, landed = F.col("run_number"), F.col("outcome") == LANDED
+    last_landed = F.max(F.when(landed, number)).over(Window.partitionBy("entry_id").orderBy(number))
+    return (
+        attempts.withColumn("streak", number - F.coalesce(last_landed, F.lit(-1)))
+        .groupBy("entry_id", "name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(~landed).alias("skipped_runs"),
+            F.max("streak").alias("longest_streak"),
+            F.max_by("streak", number).alias("current_streak"),
+            *(F.max_by(name, F.when(~landed, number)).alias(f"last_{name}") for name in ("outcome", "error")),
+            F.max_by("run_id", F.when(landed, number)).alias("last_landed_run_id"),
+        )
+        .where(F.col("skipped_runs") > 0)
+    )
+
+
 @dataclass(frozen=True)
 class Ingestion:
     """What one call ingested. Reading `attempts` again does not ask the source again."""

@@ -1,15 +1,17 @@
-"""Audits of how data arrives: how the endpoints answer, and how late the queue delivers."""
+"""Audits of how data arrives: how the endpoints answer, how old that is, and how late the queue delivers."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airshed.functions.times import micros, micros_between, utc_date
+from airshed.functions.times import micros, micros_between, parse_stamp, utc_date
 from airshed.functions.values import FRESHNESS_LIMIT, once, present
+from airshed.operators.parsing import parse_objects
 from airshed.operators.ranking import running_totals
 from airshed.operators.refine import flatten
-from airshed.sources.api import logged_error
+from airshed.sources.api import ENDPOINTS, logged_error
 
 _ERROR_COLUMNS = {
     "timeout": "timeouts",
@@ -74,3 +76,33 @@ def lateness_per_country(feed: DataFrame, limit: timedelta = FRESHNESS_LIMIT) ->
             F.max(delay).alias("max_delay_micros"),
         )
     )
+
+
+def lag_per_endpoint(lines: DataFrame, limit: timedelta = FRESHNESS_LIMIT) -> DataFrame:
+    """Per run date and endpoint, how old the source's own observations already were when they were polled.
+
+    Silver keeps only the time of the poll, so a source that serves old data still looks fresh there.
+    Lines without a readable stamp do not count.
+    """
+
+    def lag(endpoint: str) -> Column:
+        # The source leaves out the seconds.
+        observed = F.regexp_replace(f"{endpoint}_raw.current.time", r"T\d\d:\d\d\z", "$0:00")
+        return micros_between(parse_stamp(observed), "polled_at").alias(endpoint)
+
+    names = [endpoint.name for endpoint in ENDPOINTS]
+    payloads = ", ".join(f"{name}_raw struct<current: struct<time: string>>" for name in names)
+    return (
+        parse_objects(lines, "envelope", StructType.fromDDL(f"ingested_at string, {payloads}"))
+        .withColumn("polled_at", once(parse_stamp("ingested_at")))
+        .where(present("polled_at"))
+        .unpivot("run_date", [lag(name) for name in names], "endpoint", "lag")
+        .groupBy("run_date", "endpoint")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("lag").isNull()).alias("untimed_count"),
+            F.count_if(F.col("lag") < 0).alias("ahead_count"),
+            F.count_if(F.col("lag") > micros(limit)).alias("stale_count"),
+            F.max("lag").alias("max_lag_micros"),
+        )
+    )

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.signals import AQI_BREAKPOINTS, aqi_band, particulate_aqi
 from airshed.functions.times import micros, micros_between
-from airshed.functions.values import FRESHNESS_LIMIT, finite, nan_as_null, plausible, present
+from airshed.functions.values import FRESHNESS_LIMIT, all_of, finite, if_amount, nan_as_null, plausible, present
 from airshed.operators.ranking import running_totals
 from airshed.operators.timeline import Timeline
 from airshed.schemas import CITY, MEASUREMENTS
@@ -81,3 +82,24 @@ def drift_per_day(silver: DataFrame, baseline_days: int = 7) -> DataFrame:
         )
         .where(F.col("distance").isNotNull())
     )
+
+
+def aqi_against_particulates(silver: DataFrame) -> DataFrame:
+    """Per city, how far the reported AQI is from the index that the same reading's particulates imply.
+
+    Other pollutants can only raise the index. So a reading is `understated`, and certainly at odds with
+    itself, if its reported category is better than the implied one.
+    """
+    reported, implied = F.col("us_aqi"), F.col("implied")
+    comparable = present(*CITY) & plausible("us_aqi") & all_of(if_amount(name).isNotNull() for name in AQI_BREAKPOINTS)
+    return (
+        silver.where(comparable)
+        .withColumn("implied", F.greatest(*map(particulate_aqi, AQI_BREAKPOINTS)))
+        .groupBy(*CITY)
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg(reported - implied).alias("mean_difference"),
+            F.max(F.abs(reported - implied)).alias("largest_difference"),
+            F.count_if(aqi_band(reported) < aqi_band(implied)).alias("understated_count"),
+        )
+    )

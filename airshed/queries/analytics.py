@@ -32,6 +32,11 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.unusual_temperatures(read_table(spark, data_dir, "silver_history"))
 
 
+def polling_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much uneven polling shifts each city's daily mean temperature and inflates its rainfall."""
+    return daily.weigh_by_hour(read_table(spark, data_dir, "silver_history"))
+
+
 def daily_weather_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's prevailing and worst weather condition per day, from the feed."""
     return daily.prevailing_weather(read_table(spark, data_dir, "bronze_feed"))

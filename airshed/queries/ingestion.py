@@ -70,6 +70,11 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.count_outcomes(ingest.poll(registry, source, runs), runs, ingest.POLL_FAILURES)
 
 
+def failing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that runs have skipped, with their streaks of failures, to tell broken ones from flaky ones."""
+    return ingest.failure_streaks(ingest.poll(*polling_inputs(spark, data_dir)))
+
+
 def envelope_files_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the one-envelope files into JSON Lines; each file's line, if it is readable, and what that holds."""
     files = ingest.compact_files(read_table(spark, data_dir, "recordings"), f"{work_folder(spark)}/lines")

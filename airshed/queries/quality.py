@@ -95,3 +95,13 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each country's readings reach the queue, and so how long a day's Gold keeps changing."""
     return delivery.lateness_per_country(read_table(spark, data_dir, "bronze_feed"))
+
+
+def observation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each endpoint's observations already were when polled, which fresh stamps hide."""
+    return delivery.lag_per_endpoint(read_text_table(spark, data_dir, "bronze_lines"))
+
+
+def aqi_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each city's reported AQI, on which Gold's category rests, agrees with its own particulates."""
+    return plausibility.aqi_against_particulates(read_table(spark, data_dir, "silver_history"))
