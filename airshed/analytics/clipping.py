@@ -56,8 +56,8 @@ def _clip_in_rows(counts: DataFrame) -> DataFrame:
     bins, end = F.col("bins"), F.col("end")
     clipped = F.aggregate(F.sequence(F.lit(1), F.size(bins)), _described(bins, F.lit(0)), clip)
     return (
-        counts.groupBy(*CITY, "total")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "n"))).alias("bins"))
+        counts.groupBy(*CITY)
+        .agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("value", "n"))).alias("bins"))
         .withColumn("end", clipped)
         .select(
             *CITY,
@@ -103,12 +103,14 @@ def clip_temperatures(silver: DataFrame, max_values_per_row: int = MAX_VALUES_PE
         .groupBy(*CITY, F.col("temperature_c").alias("value"))
         .agg(F.count("*").alias("n"))
     )
-    sizes = stage(
-        counts.groupBy(*CITY).agg(F.sum("n").alias("total"), (F.count("*") <= max_values_per_row).alias("fits"))
+    oversized = stage(
+        counts.groupBy(*CITY)
+        .agg(F.sum("n").alias("total"), F.count("*").alias("values"))
+        .where(F.col("values") > max_values_per_row)
     )
-    clipped = _clip_in_rows(counts.join(sizes.where("fits"), list(CITY)))
-    if not sizes.where("NOT fits").isEmpty():
-        clipped = clipped.unionByName(_clip_in_passes(counts.join(sizes.where("NOT fits"), list(CITY))))
+    clipped = _clip_in_rows(counts.join(oversized, list(CITY), "left_anti"))
+    if not oversized.isEmpty():
+        clipped = clipped.unionByName(_clip_in_passes(counts.join(oversized, list(CITY))))
     return clipped.selectExpr(
         *CITY,
         "n AS kept_count",

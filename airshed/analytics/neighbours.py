@@ -1,16 +1,18 @@
 """Comparing, filling and mapping each city's days from the cities around it.
 
-A *site* is a position on a date. Distances are only ever taken between sites, so cities that share
-a position add nothing to the search.
+A *site* is a position on a date. Searches start from sites, so cities that share a position share
+one search. Where cities are crowded, sites in turn share most of theirs; see `operators.crowds`.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.geo import distance_km, latitude_reach, longitude_reach, patch_of
+from airshed.functions.geo import distance_km, latitude_reach, longitude_reach
 from airshed.functions.values import if_plausible, plausible, present
+from airshed.operators.crowds import CROWD, condense_within, has_crowd
 from airshed.operators.keys import join_on
 from airshed.operators.proximity import nearest, pairs_within
 from airshed.operators.ranking import running_totals
@@ -18,10 +20,8 @@ from airshed.schemas import CITY_DAY, POSITION
 from airshed.sources.storage import stage
 
 NEIGHBOURHOOD_KM = 50.0
-SITE = ["ingestion_date", "position"]
-
-# A neighbourhood covers a few dozen patches. While no patch has this many cities, its values fit in a row.
-CROWD = 5_000
+DATE = ["ingestion_date"]
+SITE = [*DATE, "position"]
 
 # The two middle places, counted from 1, among all but one of so many sorted values.
 _MIDDLES = {"lower": "greatest({} div 2, 1)", "upper": "({} + 1) div 2"}
@@ -40,10 +40,6 @@ def _mean_temperatures(silver: DataFrame) -> DataFrame:
     return placed_days(silver.where(plausible("temperature_c")), F.avg("temperature_c"))
 
 
-def _around(sites: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
-    return pairs_within(sites, others.withColumnRenamed("position", "other"), radius_km, ["ingestion_date"])
-
-
 def nearest_entries(registry: DataFrame, k: int = 5, limit_m: int = 100_000) -> DataFrame:
     """Each entry's `k` nearest other entries within `limit_m`, by whole metres and then by id."""
     points = registry.where(plausible(*POSITION)).select(
@@ -52,31 +48,49 @@ def nearest_entries(registry: DataFrame, k: int = 5, limit_m: int = 100_000) ->
     return nearest(points, k, limit_m).toDF("entry_id", "neighbour_rank", "neighbour_id", "distance_m")
 
 
-def _middles_by_sorting(around: DataFrame) -> DataFrame:
-    """Per site, its `cities`, and the values at and after their `lower` and their `upper` middle."""
+def _middles(sites: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """Per site, the `cities` in range, and their values at and after the `lower` and the `upper` middle."""
     return (
-        around.groupBy(SITE)
+        pairs_within(sites, others, radius_km, DATE)
+        .groupBy(SITE)
         .agg(F.count("*").alias("cities"), F.sort_array(F.collect_list("value")).alias("in_order"))
         .withColumns({name: F.slice("in_order", F.expr(place.format("cities")), 2) for name, place in _MIDDLES.items()})
         .drop("in_order")
     )
 
 
-def _middles_by_counting(around: DataFrame) -> DataFrame:
-    """The same as `_middles_by_sorting`, without gathering the values around a site in one place."""
+def _ranked(counted: DataFrame, keys: list[str]) -> DataFrame:
+    histogram = counted.groupBy(*keys, "value").agg(F.sum("cities").alias("cities"))
+    return running_totals(histogram, keys, "value", ["cities"])
 
-    def at_and_after(place: str) -> Column:
-        reached = F.col("cities_up_to") - F.expr(place.format("cities_total"))
-        return F.array(*(F.min(F.when(reached >= step, F.col("value"))) for step in (0, 1)))
 
-    histogram = around.groupBy(*SITE, "value").agg(F.count("*").alias("cities"))
+def _keep_near_middle(settled: DataFrame, undecided: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep of the values that cannot end up in the middle only how many lie below it and above it."""
+    leeway = F.coalesce("count", F.lit(0)) + 4
+    value = (
+        F.when(2 * F.col("cities_up_to") < F.col("cities_total") - leeway, -math.inf)
+        .when(2 * (F.col("cities_up_to") - F.col("cities")) > F.col("cities_total") + leeway, math.inf)
+        .otherwise(F.col("value"))
+    )
     return (
-        running_totals(histogram, SITE, "value", ["cities"])
-        .groupBy(SITE)
-        .agg(F.sum("cities").alias("cities"), *(at_and_after(place).alias(name) for name, place in _MIDDLES.items()))
+        join_on(_ranked(settled, keys), undecided.groupBy(keys).count(), keys, "left")
+        .groupBy(*keys, value.alias("value"))
+        .agg(F.sum("cities").alias("cities"))
     )
 
 
+def _middles_in_crowds(sites: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """The same as `_middles`, without pairing a crowd with itself or gathering its values in one place."""
+
+    def at_and_after(place: str) -> Column:
+        beyond = F.col("cities_up_to") - F.expr(place.format("cities_total"))
+        return F.array(*(F.min(F.when(beyond >= step, F.col("value"))) for step in (0, 1)))
+
+    around = condense_within(sites, others.withColumn("cities", F.lit(1)), radius_km, DATE, _keep_near_middle)
+    middles = (at_and_after(place).alias(name) for name, place in _MIDDLES.items())
+    return _ranked(stage(around), SITE).groupBy(SITE).agg(F.sum("cities").alias("cities"), *middles)
+
+
 def compare_with_neighbours(
     silver: DataFrame,
     radius_km: float = NEIGHBOURHOOD_KM,
@@ -90,16 +104,16 @@ def compare_with_neighbours(
     out moves the middle by at most one place, so the values next to it serve every city of the site.
     """
     days = stage(_mean_temperatures(silver))
-    around = _around(days.select(SITE).distinct(), days.select(*SITE, "value"), radius_km)
-    patches = days.groupBy("ingestion_date", patch_of(F.col("position"), F.lit(radius_km))).count()
-    find_middles = _middles_by_sorting if patches.where(F.col("count") >= crowd).isEmpty() else _middles_by_counting
+    find_middles = _middles_in_crowds if has_crowd(days, radius_km, DATE, crowd) else _middles
+    others = days.selectExpr(*DATE, "position AS other", "value")
+    middles = find_middles(days.select(SITE).distinct(), others, radius_km)
 
     def without_own(middle: str) -> Column:
         return F.when(F.get(middle, 0) < F.col("value"), F.get(middle, 0)).otherwise(F.get(middle, 1))
 
     neighbours = F.col("cities") - 1
     median = F.when(neighbours >= min_neighbours, (without_own("lower") + without_own("upper")) / 2)
-    return join_on(days, find_middles(around), SITE).select(
+    return join_on(days, middles, SITE).select(
         *CITY_DAY,
         F.col("value").alias("mean_temp_c"),
         neighbours.alias("neighbour_count"),
@@ -143,36 +157,34 @@ def interpolate_grid(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM, nod
     )
 
 
-def spread_aqi(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
+def _add_up(sources: DataFrame, keys: list[str]) -> DataFrame:
+    return sources.groupBy(keys).agg(F.sum("aqi_sum").alias("aqi_sum"), F.sum("cities").alias("cities"))
+
+
+def spread_aqi(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM, crowd: int = CROWD) -> DataFrame:
     """Fill the days of cities without an AQI, in waves that spread outward from the cities that have one.
 
     In each wave, a city without a value takes the mean of its neighbours that had one before. Those
-    can only be of the wave just gone, so each wave is one join of that wave with the links.
+    can only be of the wave just gone, so each wave searches only that one from the gaps that are left.
     """
     days = stage(placed_days(silver, F.avg(if_plausible("us_aqi"))))
-    lacking = days.where(F.col("value").isNull())
-    gaps = lacking.groupBy(SITE).agg(F.count("*").alias("lacking"))
-    measured = (
-        days.where(present("value")).groupBy(SITE).agg(F.count("*").alias("cities"), F.avg("value").alias("value"))
-    )
+    crowded = has_crowd(days, radius_km, DATE, crowd)
 
-    def fill_from(sources: DataFrame, number: int) -> DataFrame:
-        return stage(
-            sources.groupBy(*SITE, "lacking").agg(
-                (F.sum(F.col("value") * F.col("cities")) / F.sum("cities")).alias("filled_us_aqi"),
-                F.lit(number).alias("fill_round"),
-                F.sum("cities").alias("source_count"),
-            )
-        )
+    def sources_around(gaps: DataFrame, front: DataFrame) -> DataFrame:
+        others = front.withColumnRenamed("position", "other")
+        if crowded:
+            return condense_within(gaps, others, radius_km, DATE, lambda settled, _, keys: _add_up(settled, keys))
+        return pairs_within(gaps, others, radius_km, DATE)
 
-    waves = [fill_from(_around(gaps, measured, radius_km), 1)]
-    links = stage(_around(gaps.join(waves[0], SITE, "left_anti"), gaps.select(SITE), radius_km).drop("distance_km"))
-    while not waves[-1].isEmpty():
-        front = waves[-1].withColumnsRenamed({"position": "other", "lacking": "cities", "filled_us_aqi": "value"})
-        # Links go both ways, so a neighbour of this wave that is filled is of this wave or the one before.
-        recent = reduce(DataFrame.union, waves[-2:]).select(SITE)
-        reached = links.join(front, ["ingestion_date", "other"]).join(recent, SITE, "left_anti")
-        waves.append(fill_from(reached, len(waves) + 1))
-    return lacking.join(reduce(DataFrame.union, waves), SITE, "left").select(
-        *CITY_DAY, "filled_us_aqi", "fill_round", "source_count"
-    )
+    lacking = days.where(F.col("value").isNull())
+    gaps = lacking.groupBy(SITE).agg(F.count("*").alias("lacking"))
+    front = days.where(present("value")).selectExpr(*SITE, "value AS aqi_sum", "1L AS cities")
+    waves = []
+    while not waves or not front.isEmpty():
+        reached = sources_around(gaps, front).unionByName(gaps, allowMissingColumns=True)
+        sites = stage(_add_up(reached, gaps.columns)).withColumn("filled_us_aqi", F.col("aqi_sum") / F.col("cities"))
+        waves.append(sites.where(present("cities")).withColumn("fill_round", F.lit(len(waves) + 1)))
+        gaps = sites.where(F.col("cities").isNull()).select(gaps.columns)
+        front = waves[-1].selectExpr(*SITE, "filled_us_aqi * lacking AS aqi_sum", "lacking AS cities")
+    filled = lacking.join(reduce(DataFrame.union, waves), SITE, "left")
+    return filled.selectExpr(*CITY_DAY, "filled_us_aqi", "fill_round", "cities AS source_count")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.analytics.neighbours import NEIGHBOURHOOD_KM, placed_days
 from airshed.functions.exact import rounded_mean
-from airshed.functions.geo import arc_km, cartesian_km, distance_km, patch_of
+from airshed.functions.geo import distance_km, patch_of, spread_km
 from airshed.functions.signals import MODERATE_AQI_LIMIT
 from airshed.functions.values import plausible
 from airshed.operators.components import connected_components
@@ -26,11 +26,10 @@ def _blocks(members: DataFrame) -> DataFrame:
 
     The blocks of one patch on consecutive dates are linked for certain, so they are one node already.
     """
-    extents = (F.pow(F.max(axis) - F.min(axis), 2) for axis in cartesian_km(F.col("position")))
     stay = F.unix_date("ingestion_date") - F.row_number().over(Window.partitionBy("patch").orderBy("ingestion_date"))
     return (
         members.groupBy(_BLOCK)
-        .agg(F.min("position").alias("position"), arc_km(F.sqrt(sum(extents))).alias("spread_km"))
+        .agg(F.min("position").alias("position"), spread_km(F.col("position")).alias("spread_km"))
         .withColumn("stay", stay)
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("node", F.min("node").over(Window.partitionBy("patch", "stay")))

@@ -30,21 +30,25 @@ def longitude_reach(latitude: Column, radius_km: Column) -> Column:
     return F.when(F.abs(latitude) + reach < 90, F.degrees(F.asin(F.least(sine, F.lit(1.0))))).otherwise(180.0)
 
 
-def cartesian_km(position: Column) -> tuple[Column, Column, Column]:
+def _cartesian_km(position: Column) -> tuple[Column, Column, Column]:
     """The position as x, y and z from the Earth's centre, where poles and date line are nothing special."""
     latitude, longitude = F.radians(position.latitude), F.radians(position.longitude)
     from_axis = EARTH_RADIUS_KM * F.cos(latitude)
     return from_axis * F.cos(longitude), from_axis * F.sin(longitude), EARTH_RADIUS_KM * F.sin(latitude)
 
 
-def arc_km(chord_km: Column) -> Column:
-    """An upper bound on the distance over the surface between points this far apart in space."""
-    return 2 * EARTH_RADIUS_KM * _MARGIN * F.asin(F.least(chord_km / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
+def spread_km(position: Column) -> Column:
+    """Aggregate: an upper bound on the distance between any two of the positions; 0 if all are equal."""
+    chord = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in _cartesian_km(position)))
+    return 2 * EARTH_RADIUS_KM * _MARGIN * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
 
 
-def patch_of(position: Column, diameter_km: Column) -> Column:
-    """A key such that any two positions that share it are at most `diameter_km` apart."""
+def patch_of(position: Column, diameter_km: Column, parts: int = 1) -> Column:
+    """A key such that any two positions that share it are at most `diameter_km / parts` apart.
+
+    If `parts` is a power of two, each of these smaller patches lies within one of the whole ones.
+    """
     chord = 2 * EARTH_RADIUS_KM * F.sin(diameter_km / (2 * EARTH_RADIUS_KM))
-    side = chord / (3**0.5 * _MARGIN)
-    x, y, z = (F.floor(axis / side) for axis in cartesian_km(position))
+    side = chord / (3**0.5 * _MARGIN * parts)
+    x, y, z = (F.floor(axis / side) for axis in _cartesian_km(position))
     return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))

@@ -5,70 +5,73 @@ PM10 follows PM2.5 and that humidity falls as it gets warmer, and a reading that
 out by Mahalanobis distance. A reading that lacks measurements is judged on the ones it has.
 """
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import if_amount, if_plausible
-from airshed.models.linear import mean_products
+from airshed.functions.literals import literal_table
+from airshed.functions.values import if_amount, if_plausible, present
 from airshed.quality.row_checks import valid_rows
 from airshed.schemas import CITY, MEASUREMENTS
 from airshed.sources.storage import stage
 
 ANOMALY_THRESHOLD = 4.0
 
-_DEPARTURES = [f"{name}_departure" for name in MEASUREMENTS]
+# In the formulas below, measurements go by their number.
+_NUMBERS = range(len(MEASUREMENTS))
+_PAIRS = list(combinations_with_replacement(_NUMBERS, 2))
 _SYMMETRIC_MEASUREMENTS = ("temperature_c", "humidity_pct")
 
-# No direction counts as narrower than this share of a measurement's own variance.
-_LEAST_EIGENVALUE = 0.01
+# Each variance is raised by this share, so that no relation between measurements counts as perfect.
+_SLACK = 0.01
 
 
-def _with_departures(silver: DataFrame) -> DataFrame:
-    """Add each measurement minus its city's mean. Skewed ones are compared as logarithms."""
+def _with_levels(silver: DataFrame) -> DataFrame:
+    """Add each measurement as `level_<number>`. Skewed ones are taken as logarithms."""
     levels = {
-        departure: if_plausible(name) if name in _SYMMETRIC_MEASUREMENTS else F.log(if_amount(name) + 1)
-        for name, departure in zip(MEASUREMENTS, _DEPARTURES)
+        f"level_{i}": if_plausible(name) if name in _SYMMETRIC_MEASUREMENTS else F.log(if_amount(name) + 1)
+        for i, name in enumerate(MEASUREMENTS)
     }
     readings = valid_rows(silver).select(*CITY, "ingested_at", *MEASUREMENTS)
-    means = stage(readings.groupBy(*CITY).agg(*(F.avg(level).alias(name) for name, level in levels.items())))
-    return readings.join(means, list(CITY)).withColumns({name: level - F.col(name) for name, level in levels.items()})
+    return readings.withColumns(levels).withColumn("complete", present(*levels))
 
 
-def _learn_covariance(departures: DataFrame) -> np.ndarray:
-    # Pairs are averaged over different rows, so the matrix has to be made positive definite.
-    covariance = mean_products(departures, _DEPARTURES)
-    deviations = np.sqrt(np.maximum(np.diag(covariance), 1e-6))
-    scale = np.outer(deviations, deviations)
-    eigenvalues, axes = np.linalg.eigh(covariance / scale)
-    return axes @ np.diag(np.maximum(eigenvalues, _LEAST_EIGENVALUE)) @ axes.T * scale
+def _describe_cities(readings: DataFrame) -> DataFrame:
+    """Per city, the mean of each level, and how its complete readings scatter about their own mean."""
 
+    def total(term: str) -> str:
+        return f"sum(CASE WHEN complete THEN {term} END)"
 
-def _precision_per_pattern(covariance: np.ndarray) -> np.ndarray:
-    """The inverse covariance of each subset of the measurements, indexed by the subset's bits."""
-    size = len(covariance)
-    precisions = np.zeros((2**size, size, size))
-    for pattern, precision in enumerate(precisions):
-        held = [index for index in range(size) if pattern >> index & 1]
-        precision[np.ix_(held, held)] = np.linalg.inv(covariance[np.ix_(held, held)])
-    return precisions
+    def scatter(one: str, other: str) -> str:
+        return f"{total(f'{one} * {other}')} - {total(one)} * {total(other)} / {total('1')}"
 
+    return readings.groupBy(*CITY).agg(
+        F.expr(f"{total('1')} AS complete_count"),
+        *(F.expr(f"avg(level_{i}) AS mean_{i}") for i in _NUMBERS),
+        *(F.expr(f"{scatter(f'level_{i}', f'level_{j}')} AS scatter_{i}_{j}") for i, j in _PAIRS),
+    )
 
-def _verdict(covariance: np.ndarray) -> Column:
-    """A struct of the row's `score` and the index of its `oddest` measurement."""
-    precisions = _precision_per_pattern(covariance)
 
-    @F.pandas_udf("score double, oddest int")
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        held, departures = rows.notna().to_numpy(), rows.fillna(0.0).to_numpy()
-        precision = precisions[held @ (1 << np.arange(held.shape[1]))]
-        pulls = np.einsum("rij,rj->ri", precision, departures)
-        surprises = pulls**2 / np.where(held, np.einsum("rii->ri", precision), np.inf)
-        distances = np.abs(np.einsum("ri,ri->r", pulls, departures))
-        return pd.DataFrame({"score": np.sqrt(distances / held.sum(axis=1)), "oddest": surprises.argmax(axis=1)})
+def _pooled_covariance(cities: DataFrame) -> np.ndarray:
+    """The covariance within cities. A measurement that was never seen to vary gets a variance of one."""
+    pooled = cities.selectExpr(*(f"sum(scatter_{i}_{j}) / sum(complete_count)" for i, j in _PAIRS)).first()
+    covariance = np.zeros((len(_NUMBERS), len(_NUMBERS)))
+    for (i, j), value in zip(_PAIRS, pooled):
+        covariance[i, j] = covariance[j, i] = value or 0.0
+    variances = np.diag(covariance)
+    return covariance + np.diag(np.where(variances > 1e-9, variances * _SLACK, 1.0))
 
-    return judge(F.struct(*_DEPARTURES))
+
+def _precision_per_pattern(covariance: np.ndarray) -> Iterator[dict]:
+    """The inverse covariance of each subset of the measurements, under the subset's bits as `pattern`."""
+    for pattern in range(2 ** len(_NUMBERS)):
+        held = [i for i in _NUMBERS if pattern >> i & 1]
+        precision = np.zeros_like(covariance)
+        precision[np.ix_(held, held)] = np.linalg.inv(covariance[np.ix_(held, held)])
+        yield {"pattern": pattern, **{f"precision_{i}_{j}": precision[i, j] for i, j in _PAIRS}}
 
 
 def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -77,12 +80,34 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     `anomaly_score` is the Mahalanobis distance per measurement present, about 1 for an ordinary
     reading. `oddest_measurement` is the one that is furthest from what the others would predict.
     """
-    departures = _with_departures(silver)
-    return departures.withColumn("verdict", _verdict(_learn_covariance(departures))).select(
-        *CITY,
-        "ingested_at",
-        *MEASUREMENTS,
-        F.col("verdict.score").alias("anomaly_score"),
-        F.lit(list(MEASUREMENTS))[F.col("verdict.oddest")].alias("oddest_measurement"),
-        (F.col("verdict.score") > threshold).alias("is_anomaly"),
+    readings = _with_levels(silver)
+    cities = stage(_describe_cities(readings))
+    precisions = literal_table(
+        silver.sparkSession,
+        _precision_per_pattern(_pooled_covariance(cities)),
+        ", ".join(["pattern int", *(f"precision_{i}_{j} double" for i, j in _PAIRS)]),
+    )
+
+    def pull(i: int) -> str:
+        return " + ".join(f"precision_{min(i, j)}_{max(i, j)} * departure_{j}" for j in _NUMBERS)
+
+    pattern = " + ".join(f"if(level_{i} IS NULL, 0, {1 << i})" for i in _NUMBERS)
+    squared_distance = " + ".join(f"pull_{i} * departure_{i}" for i in _NUMBERS)
+    greatest = f"greatest({', '.join(f'surprise_{i}' for i in _NUMBERS)})"
+    names = " ".join(f"WHEN surprise_{i} THEN '{name}'" for i, name in enumerate(MEASUREMENTS))
+    return (
+        readings.join(cities, list(CITY))
+        .withColumn("pattern", F.expr(pattern))
+        .join(F.broadcast(precisions), "pattern", "left")
+        .withColumns({f"departure_{i}": F.expr(f"coalesce(level_{i} - mean_{i}, 0)") for i in _NUMBERS})
+        .withColumns({f"pull_{i}": F.expr(pull(i)) for i in _NUMBERS})
+        .withColumns({f"surprise_{i}": F.expr(f"pull_{i} * pull_{i} / nullif(precision_{i}_{i}, 0)") for i in _NUMBERS})
+        .selectExpr(
+            *CITY,
+            "ingested_at",
+            *MEASUREMENTS,
+            f"sqrt(abs({squared_distance}) / bit_count(pattern)) AS anomaly_score",
+            f"CASE {greatest} {names} END AS oddest_measurement",
+        )
+        .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def mean_products(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+def _mean_products(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """The matrix of the mean product of every two columns, from one aggregate. Without rows it is all zeros."""
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     means = rows.selectExpr(*(f"avg(`{columns[row]}` * `{columns[column]}`)" for row, column in pairs)).first()
@@ -34,7 +34,7 @@ def fit_value(training: DataFrame, features: Sequence[str], label: str, weight:
     """
     scale = F.sqrt(weight) if weight else F.lit(1.0)
     scaled = training.select(scale.alias("one"), *((scale * F.col(name)).alias(name) for name in (*features, label)))
-    products = mean_products(scaled, scaled.columns)
+    products = _mean_products(scaled, scaled.columns)
     intercept, *weights = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-10)[0]
     return _weighted_sum(features, weights, intercept)
 

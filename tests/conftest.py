@@ -17,6 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "2g",
+        # Small pages and a small nursery keep the JVM from claiming memory that these inputs never need.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

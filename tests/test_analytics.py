@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airshed.analytics.clipping import clip_temperatures
-from airshed.analytics.neighbours import compare_with_neighbours
+from airshed.analytics.neighbours import compare_with_neighbours, spread_aqi
 from airshed.queries import expected_sql
 from airshed.queries.catalog import QUERIES
 from airshed.sources.dataset import read_table
@@ -44,9 +44,10 @@ def test_map_queries_match_their_sql_on_an_awkward_map(spark, awkward_map, name)
     assert_matches_sql(QUERIES[name](spark, awkward_map), expected_sql(name), awkward_map)
 
 
-def test_medians_in_a_crowd_are_as_exact_as_elsewhere(spark, awkward_map):
-    compared = compare_with_neighbours(read_table(spark, awkward_map, "silver_history"), crowd=10)
-    assert_matches_sql(compared, expected_sql("neighbour_check"), awkward_map)
+@pytest.mark.parametrize("analysis", [compare_with_neighbours, spread_aqi])
+def test_the_way_for_crowds_gives_what_pairing_gives(spark, awkward_map, analysis):
+    without_chain = read_table(spark, awkward_map, "silver_history").where("latitude != 0")
+    assert_same_rows(analysis(without_chain, crowd=10), analysis(without_chain))
 
 
 def test_clipping_in_passes_equals_clipping_within_a_row(spark):
