@@ -14,6 +14,7 @@ from airshed.functions.geo import distance_km, patch_of, spread_km
 from airshed.functions.signals import MODERATE_AQI_LIMIT
 from airshed.functions.values import plausible
 from airshed.operators.components import connected_components
+from airshed.operators.keys import join_on
 from airshed.operators.proximity import pairs_within
 from airshed.schemas import CITY_DAY
 from airshed.sources.storage import stage
@@ -29,7 +30,12 @@ def _blocks(members: DataFrame) -> DataFrame:
     stay = F.unix_date("ingestion_date") - F.row_number().over(Window.partitionBy("patch").orderBy("ingestion_date"))
     return (
         members.groupBy(_BLOCK)
-        .agg(F.min("position").alias("position"), spread_km(F.col("position")).alias("spread_km"))
+        .agg(
+            F.min("position").alias("position"),
+            spread_km(F.col("position")).alias("spread_km"),
+            F.expr("min(struct(ingestion_date AS event_date, city AS event_city, country AS event_country)) AS first"),
+            F.count("*").alias("size"),
+        )
         .withColumn("stay", stay)
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("node", F.min("node").over(Window.partitionBy("patch", "stay")))
@@ -37,6 +43,7 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, blocks: DataFrame, radius_km: float) -> DataFrame:
+    """The nodes `a` and `b` of any two blocks, at most a day apart, that have members within the radius."""
     same_or_next_day = F.explode(F.array("ingestion_date", F.date_add("ingestion_date", 1)))
     others = blocks.select(*_BLOCK, "position", "spread_km", "node").toDF(
         "other_date", "other_patch", "other", "other_spread_km", "b"
@@ -73,14 +80,11 @@ def group_into_events(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) ->
     )
     blocks = stage(_blocks(members))
     components = connected_components(_links(members, blocks, radius_km))
-    events_of_blocks = stage(
-        blocks.join(components, "node", "left").select(*_BLOCK, F.coalesce("component", "node").alias("event"))
-    )
-    labelled = members.join(events_of_blocks, _BLOCK)
-    first_member = F.expr("struct(ingestion_date AS event_date, city AS event_city, country AS event_country)")
+    labelled = blocks.join(components, "node", "left").withColumn("event", F.coalesce("component", "node"))
     events = labelled.groupBy("event").agg(
-        F.min(first_member).alias("first"),
-        F.count("*").alias("event_size"),
+        F.min("first").alias("first"),
+        F.sum("size").alias("event_size"),
         F.max("ingestion_date").alias("event_last_date"),
     )
-    return labelled.join(stage(events), "event").select(*CITY_DAY, "first.*", "event_size", "event_last_date")
+    events_of_blocks = join_on(labelled.select(*_BLOCK, "event"), events, ["event"])
+    return members.join(events_of_blocks, _BLOCK).select(*CITY_DAY, "first.*", "event_size", "event_last_date")

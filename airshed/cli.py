@@ -28,7 +28,7 @@ _OPTIONS = {
     "--bronze": {"help": "location of Bronze (default: <lake>/bronze)"},
     "--silver": {"help": "location of Silver (default: <lake>/silver)"},
     "--gold": {"help": "location of Gold (default: <lake>/gold)"},
-    "--format": {"default": "parquet", "help": "file format of the tables (default: %(default)s)"},
+    "--format": {"choices": ("parquet", "orc"), "default": "parquet", "help": "file format of the tables"},
     "--at": {"type": datetime.fromisoformat, "help": "the run's clock (default: now); repeat it to retry a run"},
     "--run-id": {"type": int, "help": "the run's number (default: its clock in seconds since 1970)"},
     "--registry": {"required": True, "help": "the cities to poll, as YAML, CSV or Parquet"},

@@ -22,20 +22,27 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 
 def _new_names(links: DataFrame, step: int) -> DataFrame:
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each node with the lowest-hashing name that any batch of links offers it, as its `component`."""
+
+    def lowest_reachable(pairs: np.ndarray, size: int) -> np.ndarray:
+        root = np.arange(size)
+        while (root[pairs[:, 0]] != root[pairs[:, 1]]).any():
+            # Hang the higher root of each pair under the lower, then point everything straight at its root.
+            np.minimum.at(root, root[pairs].max(axis=1), root[pairs].min(axis=1))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
+    def offer_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            nodes = batch.to_numpy().ravel()
-            # This hash is one-to-one, so numbering the distinct lots numbers the distinct nodes.
-            lots = pd.util.hash_array(nodes + step).view(np.int64)
-            lots, first_seen, ends = np.unique(lots, return_index=True, return_inverse=True)
-            nodes, ends, root = nodes[first_seen], ends.reshape(-1, 2), np.arange(len(lots))
-            while np.ptp(roots := root[ends], axis=1).any():
-                np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-                while (root[root] != root).any():
-                    root = root[root]
+            ends = batch.to_numpy().ravel()
+            # This hash is one-to-one, so numbering the distinct lots in order numbers the distinct nodes.
+            drawn = pd.util.hash_array(ends + step).view(np.int64)
+            lots, first_seen, numbered = np.unique(drawn, return_index=True, return_inverse=True)
+            nodes, root = ends[first_seen], lowest_reachable(numbered.reshape(-1, 2), len(lots))
             yield pd.DataFrame({"node": nodes, "name": nodes[root], "lot": lots[root]})
 
-    offers = links.orderBy("a", "b").mapInPandas(contract, "node bigint, name bigint, lot bigint")
+    offers = links.orderBy("a", "b").mapInPandas(offer_names, "node bigint, name bigint, lot bigint")
     return stage(offers.groupBy("node").agg(F.min_by("name", "lot").alias("component")))
 
 

@@ -17,7 +17,7 @@ from airshed.operators.proximity import pairs_within
 from airshed.sources.storage import stage
 
 # A circle covers a few dozen patches. While no patch has this many points, pairing them all is cheap.
-CROWD = 500
+CROWD = 1_000
 
 _PARTS_PER_AXIS = 4
 

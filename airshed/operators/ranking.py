@@ -22,8 +22,8 @@ def _range_of(value: str) -> Column:
 def running_totals(histogram: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]) -> DataFrame:
     """For each column in `counts`, add `<count>_up_to` the row's value, inclusive, and `<count>_total`.
 
-    `histogram` is an aggregate with one row per group and value, and no other columns than `counts`.
-    Both uses of it below then share one shuffle, and its input is read once.
+    `histogram` holds one row per group and value. It is used twice, so it should come from staged rows
+    or from a shuffle that Spark can reuse.
     """
     ranged = histogram.withColumn("_range", _range_of(value))
     up_to_value = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)

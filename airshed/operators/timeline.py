@@ -16,7 +16,7 @@ from airshed.functions.values import present
 from airshed.schemas import CITY
 from airshed.sources.storage import stage
 
-ROWS_PER_SLICE = 2_000_000
+ROWS_PER_SLICE = 200_000
 
 
 @dataclass(frozen=True)

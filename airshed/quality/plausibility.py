@@ -11,6 +11,7 @@ from airshed.functions.values import FRESHNESS_LIMIT, all_of, finite, if_amount,
 from airshed.operators.ranking import running_totals
 from airshed.operators.timeline import Timeline
 from airshed.schemas import CITY, MEASUREMENTS
+from airshed.sources.storage import stage
 
 _WEATHER_STATE = ("temperature_c", "humidity_pct", "wind_speed_kmh")
 
@@ -54,7 +55,7 @@ def drift_per_day(silver: DataFrame, baseline_days: int = 7) -> DataFrame:
     baseline they belong to.
     """
     group = ["ingestion_date", "column_name"]
-    counted = (
+    counted = stage(
         silver.where(present("ingestion_date"))
         .unpivot("ingestion_date", list(MEASUREMENTS), "column_name", "value")
         .where(finite("value"))

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airshed.sources.storage import require_only
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -21,10 +23,13 @@ def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None
     """Export the rows, replacing the earlier export. Files follow the rows' order by name.
 
     With `folder_per`, each value of that column gets an export of its own, and others are kept.
+    Without it, a folder that holds anything but an export is refused.
     """
     writer = rows.write.mode("overwrite").options(**_DIALECT)
     if folder_per:
         writer = writer.partitionBy(folder_per).option("partitionOverwriteMode", "dynamic")
+    else:
+        require_only(rows.sparkSession, path, "part-*.csv")
     writer.csv(path)
 
 

@@ -1,6 +1,5 @@
 """Folders on whichever file system the cluster uses, and working space for intermediate results."""
 
-import re
 import tempfile
 import uuid
 
@@ -29,12 +28,21 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def require_only(spark: SparkSession, folder: str, *patterns: str) -> None:
+    """Raise unless all that a folder holds matches a pattern, so that overwriting it harms nothing else."""
+    expected = ",".join([*patterns, "_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc"])
+    has_others = count_matches(spark, folder, "*") > count_matches(spark, folder, f"{{{expected}}}")
+    file_system, location = _locate(spark, folder)
+    if has_others or file_system.isFile(location):
+        raise FileExistsError(f"{folder} is not just a folder of {', '.join(patterns)}, so it is not overwritten")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-"))
     return context.getCheckpointDir()

@@ -82,6 +82,7 @@ class Table:
         """
         written = self.replace_partitions(rows)
         if storage.count_matches(self.spark, self.path, f"{self.partition_by}=*") > len(written):
+            storage.require_only(self.spark, self.path, f"{self.partition_by}=*")
             self._write(storage.stage(self.read(written)), "overwrite", overwriting="static")
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from airshed.schemas import CITY
 from airshed.streaming.job import StreamJob
 from airshed.streaming.sinks import log_and_summarise
 
+_EXTREME_READING = "city string, country string, ingested_at timestamp, temperature_c double, wind_kmh double, day date"
 _SPAN = "city string, country string, first_at timestamp, last_at timestamp"
 _EPISODE = f"{_SPAN}, reading_count bigint, max_temp_c double, min_temp_c double, max_wind_kmh double, day date"
 
@@ -40,14 +41,6 @@ def _bounds() -> list[Column]:
     return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
 
-def _peaks() -> list[Column]:
-    return [
-        F.max("max_temp_c").alias("max_temp_c"),
-        F.min("min_temp_c").alias("min_temp_c"),
-        F.max("max_wind_kmh").alias("max_wind_kmh"),
-    ]
-
-
 class ExtremeEpisodes(StreamJob):
     """One alert per run of a city's extreme readings that each follow within `gap` of the one before.
 
@@ -57,9 +50,9 @@ class ExtremeEpisodes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = FRESHNESS_LIMIT):
         super().__init__(spark, folder)
         self.gap = gap
-        self.log, self.slots, self.table = (
-            self._table(name, _EPISODE, "day") for name in ("extreme_readings", "slots", "episodes")
-        )
+        self.log = self._table("extreme_readings", _EXTREME_READING, "day")
+        self.slots = self._table("slots", _EPISODE, "day")
+        self.table = self._table("episodes", _EPISODE, "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         temperature, wind, instant = F.col("temperature_c"), if_finite("wind_speed_kmh"), F.col("ingested_at")
@@ -67,8 +60,7 @@ class ExtremeEpisodes(StreamJob):
             flatten(stream)
             .where(present(*CITY, "ingested_at") & plausible("temperature_c"))
             .where(extreme_weather(temperature, temperature, wind))
-            .select(*CITY, instant, instant, F.lit(1).cast("long"), temperature, temperature, wind, utc_date(instant))
-            .toDF(*self.log.schema.names)
+            .select(*CITY, instant, temperature, wind.alias("wind_kmh"), utc_date(instant).alias("day"))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,8 +71,13 @@ class ExtremeEpisodes(StreamJob):
         return self.table.read().drop("day")
 
     def _summarise_slots(self, readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*CITY, "day", period_number("first_at", self.gap)).agg(
-            *_bounds(), F.count_distinct("first_at").alias("reading_count"), *_peaks()
+        return readings.groupBy(*CITY, "day", period_number("ingested_at", self.gap)).agg(
+            F.min("ingested_at").alias("first_at"),
+            F.max("ingested_at").alias("last_at"),
+            F.count_distinct("ingested_at").alias("reading_count"),
+            F.max("temperature_c").alias("max_temp_c"),
+            F.min("temperature_c").alias("min_temp_c"),
+            F.max("wind_kmh").alias("max_wind_kmh"),
         )
 
     def _join_slots(self, slots: DataFrame) -> DataFrame:
@@ -88,7 +85,12 @@ class ExtremeEpisodes(StreamJob):
             slots.withColumn("starts", _follows_a_gap(self.gap))
             .withColumn("episode", F.count_if("starts").over(_in_time_order()))
             .groupBy(*CITY, "episode")
-            .agg(*_bounds(), F.sum("reading_count").alias("reading_count"), *_peaks(), F.min("day").alias("day"))
+            .agg(
+                *_bounds(),
+                F.sum("reading_count").alias("reading_count"),
+                *(F.max(name).alias(name) for name in ("max_temp_c", "max_wind_kmh")),
+                *(F.min(name).alias(name) for name in ("min_temp_c", "day")),
+            )
         )
 
 
@@ -111,7 +113,8 @@ class Silences(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*CITY, "sent_at", "sent_at", utc_date("sent_at")).toDF(*self.log.schema.names)
+        sent = F.col("sent_at")
+        return stream.select(*CITY, sent.alias("first_at"), sent.alias("last_at"), utc_date(sent).alias("day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = math.ceil(self.gap / DAY)

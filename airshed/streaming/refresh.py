@@ -46,14 +46,7 @@ class LakeRefresh(StreamJob):
         return parse_envelopes(stream).drop("envelope")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # If an executor takes part of this cache with it, that part is read from Bronze again.
-        readings = refine_by_arrival(batch, "run_date").persist()
-        try:
-            # These are the dates of the whole batch, not of its new rows, of which a retry has none.
-            dates = partitions_of(readings, "ingestion_date")
-            self.lake.silver.append(silver.unstored(self.lake.silver, readings))
-        finally:
-            readings.unpersist()
+        dates = self._load(refine_by_arrival(batch, "run_date"))
         due = self.lake.silver.read(None if self._follows_a_block(batch_id) else dates)
         try:
             gold.publish_dates(self.lake, valid_rows(due, self.rules), Run(batch_id, self.clock()), self.rules)
@@ -63,6 +56,19 @@ class LakeRefresh(StreamJob):
     def results(self) -> DataFrame:
         return gold.read_gold(self.lake.gold)
 
+    def _load(self, readings: DataFrame) -> set[str]:
+        """Add the new readings to Silver. Name the dates of all of them, since in a retry none is new."""
+        table = self.lake.silver
+        if not table.exists():
+            return table.append(readings)
+        # If an executor takes part of this cache with it, that part is read from Bronze again.
+        readings.persist()
+        try:
+            table.append(silver.unstored(table, readings))
+            return partitions_of(readings, table.partition_by)
+        finally:
+            readings.unpersist()
+
     def _follows_a_block(self, batch_id: int) -> bool:
         blocked_before = (F.col("run_id") == batch_id - 1) & F.col("run_failed")
         return batch_id > 0 and not self.lake.reports.read().where(blocked_before).isEmpty()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from airshed.operators.refine import deduplicate
 from airshed.operators.summaries import summarise_days
 from airshed.plans import silver
+from airshed.quality.rules import DEFAULT_RULES
 from airshed.queries import quality
 from airshed.session import settings
 from airshed.sources.dataset import read_table
@@ -21,7 +22,7 @@ def plan_of(rows: DataFrame, capsys) -> str:
 
 def test_the_gate_scans_once_and_only_the_columns_that_have_rules(spark, small_data, capsys):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(quality.quality_gate(spark, small_data), capsys))
-    assert re.findall(r"(\w+):", columns) == ["city", "country", "ingested_at", "temperature_c", "humidity_pct", "us_aqi"]
+    assert set(re.findall(r"(\w+):", columns)) == {rule.column_name for rule in DEFAULT_RULES if rule.column_name}
 
 
 def test_all_rule_sets_share_one_scan(spark, small_data, capsys):

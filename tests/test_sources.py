@@ -98,7 +98,8 @@ def test_live_requests_name_position_fields_and_zone_and_fail_one_by_one(spark):
 
     fetched = storage.stage(fetch(registry(spark, *"abc"), HttpSource(2, open_session)))
     for endpoint in ENDPOINTS:
-        assert listed(fetched, "entry_id", f"{endpoint.name}.error") == [(1, None), (2, "connection"), (3, "http_error")]
+        errors = listed(fetched, "entry_id", f"{endpoint.name}.error")
+        assert errors == [(1, None), (2, "connection"), (3, "http_error")]
         url = listed(fetched, F.get_json_object(f"{endpoint.name}.payload", "$.url"))[-1]
         assert url.startswith(f"{endpoint.url}?")
         assert parse_qs(urlsplit(url).query) == {
@@ -128,6 +129,15 @@ def test_text_nulls_and_numbers_survive_csv(spark, tmp_path):
     assert sorted(seen) == sorted(name or "" for name in names)
 
 
+def test_an_export_overwrites_nothing_but_an_earlier_export(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(target))
+    assert notes.read_text() == "keep"
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_a_table_is_appended_to_replaced_in_parts_and_overwritten(spark, tmp_path, file_format):
     table = Table(spark, str(tmp_path / "table"), SILVER, "ingestion_date", file_format)
