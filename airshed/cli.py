@@ -142,7 +142,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace some dates of Silver by what Bronze holds for them."""
-    silver.rebuild_dates(_lake(spark, args), args.dates)
+    silver.rebuild_dates(_lake(spark, args), args.dates, args.since)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,7 +169,7 @@ _COMMANDS = {
     "cycle": (_cycle, [*_LAKE, *_RUN, *_POLLING, "--rules"]),
     "snapshot": (_snapshot, [*_LAKE, *_RUN, *_POLLING, "--recordings", "--rules", "--to"]),
     "refresh": (_refresh, [*_LAKE, "--rules", "--every"]),
-    "rebuild": (_rebuild, [*_LAKE, "--dates"]),
+    "rebuild": (_rebuild, [*_LAKE, "--dates", "--since"]),
     "export": (_export, [*_LAKE, "--to"]),
     "query": (_query, ["name", "--data", "--output"]),
 }

@@ -9,6 +9,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# Offsets go up to 18 hours either way, so two spellings of one instant can be this many dates apart.
+SPELLING_REACH = range(-2, 3)
+
 # The accepted subset of ISO 8601. A plain cast would also take "2026", "12:30" or named zones.
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"

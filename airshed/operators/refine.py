@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import DAY, parse_stamp, period_number, period_start, written_date
+from airshed.functions.times import DAY, parse_stamp, period_number, written_date
 from airshed.functions.values import any_of, once
 from airshed.operators.keys import first_per_key
 from airshed.schemas import CITY, MEASUREMENT_PATHS, MEASUREMENTS, POSITION
@@ -66,20 +66,23 @@ def refine_by_arrival(envelopes: DataFrame, arrival: str) -> DataFrame:
     return deduplicate(with_temperature(flatten(envelopes, keep=[arrival])), order=[arrival, *REPEAT_ORDER])
 
 
-def on_days_of(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def at_times_of(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """The stored rows that could share a key with one of the readings, judging by their time alone.
 
     The filter reaches the files' statistics, so an hourly load skips nearly all of a long history.
     It is on the instant and not on the partition, because a key counts wherever it was filed.
     """
-    found = readings.select(period_number("ingested_at", DAY)).distinct().collect()
-    days = sorted(day for (day,) in found if day is not None)
-    by_width = sorted(range(1, len(days)), key=lambda index: days[index - 1] - days[index])
-    cuts = sorted(index for index in by_width[: _MAX_TIME_RANGES - 1] if days[index] - days[index - 1] > 1)
-
-    instant = F.col("ingested_at")
-    ranges = [instant.isNull()] if len(days) < len(found) else []
-    for start, stop in pairwise([0, *cuts, len(days)] if days else []):
-        first, after_last = (period_start(F.lit(day), DAY) for day in (days[start], days[stop - 1] + 1))
-        ranges.append((instant >= first) & (instant < after_last))
+    instant, elapsed = F.col("ingested_at"), F.unix_micros("ingested_at")
+    per_day = readings.groupBy(period_number(instant, DAY)).agg(F.min(elapsed), F.max(elapsed)).collect()
+    spans = sorted((first, last) for day, first, last in per_day if day is not None)
+    ranges = [instant.between(*map(F.timestamp_micros, map(F.lit, span))) for span in _bridged(spans)]
+    if len(spans) < len(per_day):
+        ranges.append(instant.isNull())
     return stored.where(any_of(ranges))
+
+
+def _bridged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few spans that cover these sorted ones, with only the widest gaps left open."""
+    widest_first = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
+    cuts = [0, *sorted(widest_first[: _MAX_TIME_RANGES - 1]), len(spans)]
+    return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise(cuts) if start < stop]

@@ -8,8 +8,9 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.times import DAY, utc_date
 from airshed.operators.keys import without_keys_of
-from airshed.operators.refine import deduplicate, on_days_of, refine
+from airshed.operators.refine import at_times_of, deduplicate, refine
 from airshed.plans.lake import Lake
 from airshed.quality.row_checks import invalid_rows, valid_rows
 from airshed.quality.rules import DEFAULT_RULES, Rule
@@ -40,14 +41,14 @@ def refine_bronze(bronze: BronzeFolder, since: date | None = None, drift: DriftM
     return refine(parse_envelopes(lines))
 
 
-def unstored(silver: Table, readings: DataFrame) -> DataFrame:
-    """The readings whose city and instant are not in Silver yet, under any date.
+def unstored(silver: Table, readings: DataFrame, dates: Collection[str] | None = None) -> DataFrame:
+    """The readings whose city and instant are not in Silver yet, under any date or under one of `dates`.
 
     The readings are evaluated twice, so stage them first if they are costly to compute.
     """
     if not silver.exists():
         return readings
-    return without_keys_of(readings, on_days_of(silver.read(), readings), READING_KEY)
+    return without_keys_of(readings, at_times_of(silver.read(dates), readings), READING_KEY)
 
 
 def add_new(silver: Table, readings: DataFrame) -> None:
@@ -85,12 +86,16 @@ def append_and_count(silver: Table, readings: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_dates(lake: Lake, dates: Collection[date]) -> None:
+def rebuild_dates(lake: Lake, dates: Collection[date], since: date | None = None) -> None:
     """Replace these dates of Silver by what Bronze holds for them, and touch no other date.
 
-    All of Bronze is read, since lines land late. A date for which it holds nothing is left as it is.
+    Lines land late, so all of Bronze is read, or all from `since` on. A date for which it holds nothing
+    is left as it is.
     """
-    lake.silver.replace_partitions(refine_bronze(lake.bronze).where(F.col("ingestion_date").isin(*dates)))
+    # This follows from the dates, but as a condition on the key it applies before repeats are shuffled.
+    near = utc_date("ingested_at").isin([each + shift * DAY for each in dates for shift in (-1, 0, 1)])
+    chosen = near & F.col("ingestion_date").isin(list(dates))
+    lake.silver.replace_partitions(refine_bronze(lake.bronze, since).where(chosen))
 
 
 def repair(readings: DataFrame, target: Table) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import present
 from airshed.operators.keys import mark_keys_of
-from airshed.operators.refine import REPEAT_ORDER, deduplicate, flatten, on_days_of, with_temperature
+from airshed.operators.refine import REPEAT_ORDER, at_times_of, deduplicate, flatten, with_temperature
 from airshed.schemas import MEASUREMENTS, READING_KEY
 from airshed.sources.bronze import parse_envelopes
 from airshed.sources.storage import stage
@@ -53,7 +53,7 @@ def reconcile(lines: DataFrame, silver: DataFrame) -> DataFrame:
         F.count("temperature_c").alias("usable"),
     )
 
-    stored = on_days_of(silver, readings)
+    stored = at_times_of(silver, readings)
     kept = deduplicate(with_temperature(readings), order=[*REPEAT_ORDER, "line_id"])
     kept = mark_keys_of(kept, stored, READING_KEY, "has_key")
     kept = mark_keys_of(kept, stored, [*READING_KEY, *MEASUREMENTS], "has_values")

@@ -22,10 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries of a folder match a glob pattern; 0 if there is no such folder."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return len(file_system.globStatus(location) or ())
+    return len(_glob(spark, folder, pattern))
+
+
+def list_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of the entries that `count_matches` counts."""
+    return [entry.getPath().toString() for entry in _glob(spark, folder, pattern)]
 
 
 def require_only(spark: SparkSession, folder: str, *patterns: str) -> None:

@@ -1,8 +1,9 @@
 """A stored table: a folder of columnar files with a declared schema, partitioned by one column."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +31,16 @@ def partitions_of(rows: DataFrame, column: str) -> set[str]:
     return {name for (name,) in rows.select(column).distinct().select(_partition_name(F.col(column))).collect()}
 
 
+def shifted(partitions: Collection[str], days: Iterable[int]) -> set[str]:
+    """The names of the date partitions that lie so many days from these."""
+    # NumPy's calendar does not end with the year 9999, which faulty stamps are fond of.
+    return {
+        str(np.datetime64(name) + shift) if shift and name != NULL_PARTITION else name
+        for shift in days
+        for name in partitions
+    }
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with one writer at a time.
@@ -53,11 +64,14 @@ class Table:
         return _partition_name(F.col(self.partition_by)).isin(sorted(partitions))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions. A table that does not exist yet is empty."""
-        if not self.exists():
+        """All rows, or only the named partitions without listing others. A table that does not exist is empty."""
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = storage.list_matches(self.spark, self.path, f"{self.partition_by}={{{','.join(partitions)}}}")
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.format(self.format).schema(self.schema).load(self.path).select(self.schema.names)
-        return rows if partitions is None else rows.where(self.in_partitions(partitions))
+        return self.spark.read.load(folders, self.format, self.schema, basePath=self.path).select(self.schema.names)
 
     def create(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Write a new table. Raises if the folder exists.

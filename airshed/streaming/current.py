@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
+from airshed.functions.times import SPELLING_REACH
 from airshed.functions.values import plausible, present
 from airshed.operators.keys import first_per_key
 from airshed.operators.refine import deduplicate, flatten, newest_first
@@ -33,8 +34,7 @@ class SilverUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         newest = deduplicate(batch, newest_first()).withColumn("superseded", F.lit(False))
-        # Offsets go up to 18 hours either way, so two spellings of an instant can be two dates apart.
-        upsert(self.table, newest, batch_id, self._settle, f"{self.folder}/pending", reach=range(-2, 3))
+        upsert(self.table, newest, batch_id, self._settle, f"{self.folder}/pending", reach=SPELLING_REACH)
 
     def results(self) -> DataFrame:
         return self.table.read().where("NOT superseded").drop("sent_at", "superseded")

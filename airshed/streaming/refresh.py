@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.times import SPELLING_REACH
 from airshed.operators.refine import refine_by_arrival
 from airshed.plans import gold, silver
 from airshed.plans.lake import Lake
@@ -15,7 +16,7 @@ from airshed.quality.row_checks import valid_rows
 from airshed.quality.rules import DEFAULT_RULES, Rule
 from airshed.sources.bronze import parse_envelopes
 from airshed.sources.runs import Run
-from airshed.sources.tables import partitions_of
+from airshed.sources.tables import partitions_of, shifted
 from airshed.streaming.job import StreamJob
 
 _log = logging.getLogger(__name__)
@@ -28,6 +29,8 @@ class LakeRefresh(StreamJob):
     the report under its batch number, and replaces those dates in Gold. Invalid rows stay in Silver
     but are left out of the gate and of Gold, so one bad reading does not stop the stream for good.
     After a blocked batch the next one covers all dates, so that Gold catches up on what was held back.
+
+    Unlike a batch load, it looks for a stored key only under the dates that its stamp could spell.
     """
 
     def __init__(
@@ -64,8 +67,9 @@ class LakeRefresh(StreamJob):
         # If an executor takes part of this cache with it, that part is read from Bronze again.
         readings.persist()
         try:
-            table.append(silver.unstored(table, readings))
-            return partitions_of(readings, table.partition_by)
+            dates = partitions_of(readings, table.partition_by)
+            table.append(silver.unstored(table, readings, shifted(dates, SPELLING_REACH)))
+            return dates
         finally:
             readings.unpersist()
 

@@ -1,22 +1,16 @@
 """Two ways to apply a micro-batch to stored tables such that applying it again does no harm."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.sources import storage
-from airshed.sources.tables import Table, partitions_of
+from airshed.sources.tables import Table, partitions_of, shifted
 
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-def _shifted(partitions: Collection[str], days: Sequence[int]) -> set[str]:
-    # NumPy's calendar does not end with the year 9999, which faulty stamps are fond of.
-    return {str(np.datetime64(name) + shift) if shift else name for name in partitions for shift in days}
-
-
 def upsert(
     table: Table, batch: DataFrame, batch_id: int, merge: Transformation, pending: str, reach: Sequence[int] = (0,)
 ) -> None:
@@ -32,7 +26,7 @@ def upsert(
         table.replace_partitions(batch)
         return
     spark = table.spark
-    touched = _shifted(partitions_of(batch, table.partition_by), reach)
+    touched = shifted(partitions_of(batch, table.partition_by), reach)
     if not touched:
         return
     merged_folder = f"{pending}/batch_id={batch_id}"
@@ -52,7 +46,7 @@ def log_and_summarise(
     `reach` lists the result dates that a log row bears on, in days from its own. As the log only
     grows, a retry repairs whatever a stop has left undone.
     """
-    changed = _shifted(log.append(batch), reach)
+    changed = shifted(log.append(batch), reach)
     if changed:
-        needed = _shifted(changed, [-shift for shift in reach])
+        needed = shifted(changed, [-shift for shift in reach])
         table.replace_partitions(summarise(log.read(needed)).where(table.in_partitions(changed)))

@@ -11,7 +11,8 @@ from airshed.quality.rules import DEFAULT_RULES
 from airshed.queries import quality
 from airshed.session import settings
 from airshed.sources.dataset import read_table
-from tests.samples import TODAY, envelope, land, readings
+from airshed.sources.tables import Table
+from tests.samples import TODAY, envelope, land, later, readings
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -54,6 +55,15 @@ def test_a_merge_reads_only_the_keys_of_the_days_that_it_touches(spark, lake, ca
     assert "ReadSchema: struct<city:string,ingested_at:timestamp>" in plan
 
 
-def test_reading_some_dates_prunes_the_others(spark, lake, capsys):
-    lake.silver.append(readings(spark, {}))
-    assert re.search(r"PartitionFilters: \[.*2026-03-10", plan_of(lake.silver.read([str(TODAY)]), capsys))
+def test_reading_some_dates_does_not_even_list_the_others(spark, lake):
+    lake.silver.append(readings(spark, {}, {"ingested_at": later(days=1)}))
+    (file,) = lake.silver.read([str(TODAY), "2020-01-01"]).inputFiles()
+    assert f"ingestion_date={TODAY}" in file
+
+
+def test_rebuilding_a_date_shuffles_only_the_readings_around_it(lake, capsys, monkeypatch):
+    land(lake, envelope())
+    plans = []
+    monkeypatch.setattr(Table, "replace_partitions", lambda _, rows: plans.append(plan_of(rows, capsys)))
+    silver.rebuild_dates(lake, [TODAY])
+    assert "2026-03-09" in plans[0].split("Exchange")[-1]

@@ -3,7 +3,7 @@
 import random
 from datetime import UTC, date, datetime
 
-from airshed.operators.refine import deduplicate, flatten, on_days_of, refine
+from airshed.operators.refine import at_times_of, deduplicate, flatten, refine
 from airshed.schemas import BRONZE, SILVER
 from airshed.session import settings
 from tests.samples import NAN, NOON, TODAY, envelope, frame, later, listed, reading, readings, records
@@ -55,6 +55,6 @@ def test_the_key_is_the_exact_city_and_the_instant_with_null_as_a_value(spark):
 def test_narrowing_by_time_keeps_every_row_that_could_match(spark):
     stored = readings(spark, {"ingested_at": None}, *({"ingested_at": later(days=day)} for day in range(200)))
     instants = [later(days=day) for day in random.Random(1).sample(range(200), 40)]
-    narrowed = on_days_of(stored, readings(spark, *({"ingested_at": each} for each in [None, *instants])))
+    narrowed = at_times_of(stored, readings(spark, *({"ingested_at": each} for each in [None, *instants])))
     assert {None, *instants} <= set(listed(narrowed, "ingested_at"))
-    assert listed(on_days_of(stored, readings(spark, {})), "ingested_at") == [NOON]
+    assert listed(at_times_of(stored, readings(spark, {})), "ingested_at") == [NOON]

@@ -123,6 +123,13 @@ def test_a_lake_follows_bronze_through_restarts_a_crash_and_repeated_files(spark
     assert listed(lake.reports.read().select("run_id").distinct(), "run_id") == [0, 1, 2]
 
 
+def test_a_refresh_knows_a_stored_instant_under_another_spelling_or_without_a_stamp(lake, tmp_path):
+    for stamp in ("2026-03-11T02:00:00+14:00", "2026-03-09T23:00:00-13:00"):
+        land(lake, envelope(at=stamp), envelope(at=None))
+        LakeRefresh(lake, str(tmp_path / "state")).catch_up(lake.bronze.arriving_lines())
+    assert listed(lake.silver.read(), "ingested_at", "ingestion_date") == [(None, None), (NOON, date(2026, 3, 11))]
+
+
 def test_a_scheduled_refresh_publishes_only_once_the_gate_passes(lake, tmp_path):
     rules = [*DEFAULT_RULES, Rule("row_count", threshold=2)]
     land(lake, envelope("a", at=later(days=-1)), envelope("invalid", temperature=999.0))
