@@ -8,67 +8,51 @@ however densely the cities lie.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.analytics.neighbours import NEIGHBOURHOOD_KM, placed_days
+from airshed.analytics.neighbours import DATE, NEIGHBOURHOOD_KM, placed_days
 from airshed.functions.exact import rounded_mean
-from airshed.functions.geo import distance_km, patch_of, spread_km
+from airshed.functions.geo import patch_of
 from airshed.functions.signals import MODERATE_AQI_LIMIT
 from airshed.functions.values import plausible
 from airshed.operators.components import connected_components
+from airshed.operators.crowds import CROWD, condense_within, has_crowd
 from airshed.operators.keys import join_on
 from airshed.operators.proximity import pairs_within
 from airshed.schemas import CITY_DAY
 from airshed.sources.storage import stage
 
-_BLOCK = ["ingestion_date", "patch"]
+_BLOCK = [*DATE, "patch"]
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Each block with one of its positions, how far its others can be from that, and its graph `node`.
+    """Each block with its `first` member, its `size` and its graph `node`.
 
     The blocks of one patch on consecutive dates are linked for certain, so they are one node already.
     """
+    member = F.expr("struct(ingestion_date AS event_date, city AS event_city, country AS event_country)")
     stay = F.unix_date("ingestion_date") - F.row_number().over(Window.partitionBy("patch").orderBy("ingestion_date"))
     return (
         members.groupBy(_BLOCK)
-        .agg(
-            F.min("position").alias("position"),
-            spread_km(F.col("position")).alias("spread_km"),
-            F.expr("min(struct(ingestion_date AS event_date, city AS event_city, country AS event_country)) AS first"),
-            F.count("*").alias("size"),
-        )
+        .agg(F.min(member).alias("first"), F.count("*").alias("size"))
         .withColumn("stay", stay)
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("node", F.min("node").over(Window.partitionBy("patch", "stay")))
     )
 
 
-def _links(members: DataFrame, blocks: DataFrame, radius_km: float) -> DataFrame:
+def _links(members: DataFrame, blocks: DataFrame, radius_km: float, crowd: int) -> DataFrame:
     """The nodes `a` and `b` of any two blocks, at most a day apart, that have members within the radius."""
-    same_or_next_day = F.explode(F.array("ingestion_date", F.date_add("ingestion_date", 1)))
-    others = blocks.select(*_BLOCK, "position", "spread_km", "node").toDF(
-        "other_date", "other_patch", "other", "other_spread_km", "b"
-    )
-    closest_km = F.col("distance_km") - F.col("spread_km") - F.col("other_spread_km")
-    near = stage(
-        pairs_within(blocks.withColumn("other_date", same_or_next_day), others, 3 * radius_km, ["other_date"])
-        .withColumnRenamed("node", "a")
-        .where((F.col("a") != F.col("b")) & (closest_km <= radius_km))
-    )
-
-    # Mostly the two sample positions settle it. Only where they do not are the others compared.
-    settled = F.col("distance_km") <= radius_km
-    sites = members.select(*_BLOCK, "position").distinct()
-    far_sites = sites.toDF("far_date", "far_patch", "far")
-    touches = [
-        F.col("far_date") == F.col("other_date"),
-        F.col("far_patch") == F.col("other_patch"),
-        distance_km(F.col("position"), F.col("far")) <= radius_km,
-    ]
-    confirmed = near.where(~settled).drop("position").join(sites, _BLOCK).join(far_sites, touches, "left_semi")
-    return near.where(settled).select("a", "b").union(confirmed.select("a", "b"))
+    sites = members.select(*_BLOCK, "position").distinct().join(blocks, _BLOCK)
+    others = sites.selectExpr(*DATE, "position AS other", "node AS b")
+    same_or_next_day = "explode(array(ingestion_date, ingestion_date + 1)) AS ingestion_date"
+    places = sites.selectExpr(same_or_next_day, "position", "node AS a")
+    if has_crowd(members, radius_km, DATE, crowd):
+        linked = condense_within(stage(places), others, radius_km, DATE, lambda settled, *_: settled.distinct())
+    else:
+        linked = pairs_within(places, others, radius_km, DATE)
+    return linked.select("a", "b")
 
 
-def group_into_events(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
+def group_into_events(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM, crowd: int = CROWD) -> DataFrame:
     """Each city-day whose mean AQI is worse than moderate, with its event's first member, size and end.
 
     Two such days are linked if they are at most one day and `radius_km` apart.
@@ -78,8 +62,9 @@ def group_into_events(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) ->
         .where(F.col("value") > MODERATE_AQI_LIMIT)
         .select(*CITY_DAY, "position", patch_of(F.col("position"), F.lit(radius_km)).alias("patch"))
     )
+    # Staging also fixes the node numbers, which a second evaluation might hand out differently.
     blocks = stage(_blocks(members))
-    components = connected_components(_links(members, blocks, radius_km))
+    components = connected_components(_links(members, blocks, radius_km, crowd))
     labelled = blocks.join(components, "node", "left").withColumn("event", F.coalesce("component", "node"))
     events = labelled.groupBy("event").agg(
         F.min("first").alias("first"),

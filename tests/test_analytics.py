@@ -7,6 +7,7 @@ import pytest
 
 from airshed.analytics.clipping import clip_temperatures
 from airshed.analytics.neighbours import compare_with_neighbours, spread_aqi
+from airshed.analytics.pollution import group_into_events
 from airshed.queries import expected_sql
 from airshed.queries.catalog import QUERIES
 from airshed.sources.dataset import read_table
@@ -44,7 +45,7 @@ def test_map_queries_match_their_sql_on_an_awkward_map(spark, awkward_map, name)
     assert_matches_sql(QUERIES[name](spark, awkward_map), expected_sql(name), awkward_map)
 
 
-@pytest.mark.parametrize("analysis", [compare_with_neighbours, spread_aqi])
+@pytest.mark.parametrize("analysis", [compare_with_neighbours, spread_aqi, group_into_events])
 def test_the_way_for_crowds_gives_what_pairing_gives(spark, awkward_map, analysis):
     without_chain = read_table(spark, awkward_map, "silver_history").where("latitude != 0")
     assert_same_rows(analysis(without_chain, crowd=10), analysis(without_chain))
