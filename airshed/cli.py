@@ -43,6 +43,7 @@ _OPTIONS = {
     "--per-date": {"action": "store_true", "help": "gate each date on its own and publish those that pass"},
     "--every": {"type": float, "metavar": "MINUTES", "help": "keep running at this interval (default: run once)"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "dates of Silver"},
+    "--new-lake": {"required": True, "help": "folder for the copy; the old lake stays as it is"},
     "--files": {"required": True, "help": "glob of <run date>/<name>.json files"},
     "--to": {"required": True, "help": "folder for the CSV files"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -145,6 +146,17 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     silver.rebuild_dates(_lake(spark, args), args.dates, args.since)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy Silver into a new lake, with one reading per city and instant."""
+    silver.repair(_lake(spark, args).silver.read(), Lake.at(spark, args.new_lake, table_format=args.format).silver)
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy Silver into a new lake, with the rows that break a rule set aside."""
+    target = Lake.at(spark, args.new_lake, table_format=args.format)
+    silver.quarantine(_lake(spark, args).silver.read(), target, args.rules)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export stored Gold as CSV."""
     write_csv(gold.read_gold(_lake(spark, args).gold), args.to)
@@ -170,6 +182,8 @@ _COMMANDS = {
     "snapshot": (_snapshot, [*_LAKE, *_RUN, *_POLLING, "--recordings", "--rules", "--to"]),
     "refresh": (_refresh, [*_LAKE, "--rules", "--every"]),
     "rebuild": (_rebuild, [*_LAKE, "--dates", "--since"]),
+    "repair": (_repair, [*_LAKE, "--new-lake"]),
+    "quarantine": (_quarantine, [*_LAKE, "--new-lake", "--rules"]),
     "export": (_export, [*_LAKE, "--to"]),
     "query": (_query, ["name", "--data", "--output"]),
 }

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from airshed.cli import main
-from tests.samples import NOON, answers, envelope, land, later, listed, logged
+from airshed.plans.lake import Lake
+from tests.samples import NOON, answers, envelope, land, later, listed, logged, readings
 
 CLOCK = f"--at={NOON.isoformat()}"
 
@@ -68,6 +69,15 @@ def test_an_imported_archive_is_transformed_refreshed_and_rebuilt(run, lake):
     assert listed(lake.gold.read(), "city") == listed(lake.silver.read(), "city") == ["Aldwick", "Brackwater"]
 
 
+def test_repair_and_quarantine_leave_the_old_lake_alone(spark, run, lake, tmp_path):
+    lake.silver.append(readings(spark, {}, {}, {"city": None}))
+    assert run("repair", "--new-lake={tmp}/repaired") == run("quarantine", "--new-lake={tmp}/sorted") == 0
+    repaired, sorted_out = (Lake.at(spark, str(tmp_path / name)) for name in ("repaired", "sorted"))
+    assert listed(repaired.silver.read(), "city") == [None, "Aldwick"]
+    assert listed(sorted_out.quarantine.read(), "reasons") == ["missing_city"]
+    assert lake.silver.read().count() == 3
+
+
 def test_a_query_writes_its_result(spark, small_data, tmp_path):
     assert main(["query", "quality_gate", f"--data={small_data}", f"--output={tmp_path}/result"]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5
