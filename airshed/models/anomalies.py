@@ -5,11 +5,10 @@ PM10 follows PM2.5 and that humidity falls as it gets warmer, and a reading that
 out by Mahalanobis distance. A reading that lacks measurements is judged on the ones it has.
 """
 
-from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.literals import literal_table
@@ -65,13 +64,22 @@ def _pooled_covariance(cities: DataFrame) -> np.ndarray:
     return covariance + np.diag(np.where(variances > 1e-9, variances * _SLACK, 1.0))
 
 
-def _precision_per_pattern(covariance: np.ndarray) -> Iterator[dict]:
-    """The inverse covariance of each subset of the measurements, under the subset's bits as `pattern`."""
+def _model_per_pattern(spark: SparkSession, covariance: np.ndarray) -> DataFrame:
+    """One row for each subset of the measurements, with the subset's bits as its `pattern`.
+
+    It holds their inverse covariance, and the `variance` that each has left once the others are known.
+    """
+    models = []
     for pattern in range(2 ** len(_NUMBERS)):
         held = [i for i in _NUMBERS if pattern >> i & 1]
         precision = np.zeros_like(covariance)
         precision[np.ix_(held, held)] = np.linalg.inv(covariance[np.ix_(held, held)])
-        yield {"pattern": pattern, **{f"precision_{i}_{j}": precision[i, j] for i, j in _PAIRS}}
+        terms = {f"precision_{i}_{j}": precision[i, j] for i, j in _PAIRS}
+        terms |= {f"variance_{i}": 1 / precision[i, i] for i in held}
+        models.append({"pattern": pattern, **terms})
+    columns = ", ".join(["pattern int", *(f"{name} double" for name in terms)])
+    # Columns that cannot be null also keep the generated code small enough for the JVM to compile.
+    return literal_table(spark, models, columns).fillna(0.0)
 
 
 def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -82,32 +90,28 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     """
     readings = _with_levels(silver)
     cities = stage(_describe_cities(readings))
-    precisions = literal_table(
-        silver.sparkSession,
-        _precision_per_pattern(_pooled_covariance(cities)),
-        ", ".join(["pattern int", *(f"precision_{i}_{j} double" for i, j in _PAIRS)]),
-    )
+    models = _model_per_pattern(silver.sparkSession, _pooled_covariance(cities))
 
     def pull(i: int) -> str:
         return " + ".join(f"precision_{min(i, j)}_{max(i, j)} * departure_{j}" for j in _NUMBERS)
 
-    pattern = " + ".join(f"if(level_{i} IS NULL, 0, {1 << i})" for i in _NUMBERS)
+    pattern = " | ".join(f"if(level_{i} IS NULL, 0, {1 << i})" for i in _NUMBERS)
     squared_distance = " + ".join(f"pull_{i} * departure_{i}" for i in _NUMBERS)
-    greatest = f"greatest({', '.join(f'surprise_{i}' for i in _NUMBERS)})"
     names = " ".join(f"WHEN surprise_{i} THEN '{name}'" for i, name in enumerate(MEASUREMENTS))
     return (
-        readings.join(cities, list(CITY))
-        .withColumn("pattern", F.expr(pattern))
-        .join(F.broadcast(precisions), "pattern", "left")
+        readings.withColumn("pattern", F.expr(pattern))
+        .join(cities, list(CITY))
+        .join(F.broadcast(models), "pattern")
         .withColumns({f"departure_{i}": F.expr(f"coalesce(level_{i} - mean_{i}, 0)") for i in _NUMBERS})
         .withColumns({f"pull_{i}": F.expr(pull(i)) for i in _NUMBERS})
-        .withColumns({f"surprise_{i}": F.expr(f"pull_{i} * pull_{i} / nullif(precision_{i}_{i}, 0)") for i in _NUMBERS})
+        .withColumns({f"surprise_{i}": F.expr(f"pull_{i} * pull_{i} * variance_{i}") for i in _NUMBERS})
+        .withColumn("greatest_surprise", F.greatest(*(f"surprise_{i}" for i in _NUMBERS)))
         .selectExpr(
             *CITY,
             "ingested_at",
             *MEASUREMENTS,
             f"sqrt(abs({squared_distance}) / bit_count(pattern)) AS anomaly_score",
-            f"CASE {greatest} {names} END AS oddest_measurement",
+            f"CASE greatest_surprise {names} END AS oddest_measurement",
         )
         .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
     )

@@ -97,29 +97,39 @@ class Timeline:
         )
         return mended.where(keep).select(*self.points.columns, "previous", "next")
 
-    def runs(self, keep: Column) -> DataFrame:
-        """The stretches of equal `value` for which `keep` holds, given `first_at`, `last_at` and `length`."""
-        in_slice = self._within_slice()
-        changed = ~F.col("value").eqNullSafe(F.lag("value").over(in_slice))
-        pieces = (
-            self.points.withColumns(
-                {
-                    "changed": changed,
-                    "opens_slice": F.lag("at").over(in_slice).isNull(),
-                    "closes_slice": F.lead("at").over(in_slice).isNull(),
-                }
-            )
-            .withColumn("run", F.count_if("changed").over(in_slice))
-            .groupBy(*self._slice, "run", "value")
-            .agg(
-                F.min("at").alias("first_at"),
-                F.max("at").alias("last_at"),
-                F.count("*").alias("length"),
-                F.max("opens_slice").alias("opens_slice"),
-                F.max("closes_slice").alias("closes_slice"),
+    def _pieces_of_runs(self) -> DataFrame:
+        """The stretches of equal `value` within each slice, except single points away from its edges."""
+        in_slice, starts = self._within_slice(), F.col("starts")
+        marked = self.points.withColumns(
+            {
+                "place": F.row_number().over(in_slice),
+                "starts": ~F.col("value").eqNullSafe(F.lag("value").over(in_slice)),
+                "ends": ~F.col("value").eqNullSafe(F.lead("value").over(in_slice)),
+                "closes_slice": F.lead("at").over(in_slice).isNull(),
+            }
+        )
+
+        def at_start(name: str) -> Column:
+            return F.when(starts, F.col(name)).otherwise(F.lag(name).over(in_slice))
+
+        return (
+            marked.where("starts != ends OR place = 1 OR closes_slice")
+            .withColumns({"first_at": at_start("at"), "first_place": at_start("place")})
+            .where("ends")
+            .selectExpr(
+                *self._slice,
+                "value",
+                "first_at",
+                "at AS last_at",
+                "place - first_place + 1 AS length",
+                "first_place = 1 AS opens_slice",
+                "closes_slice",
             )
         )
 
+    def runs(self, keep: Column) -> DataFrame:
+        """The stretches of a repeated `value` for which `keep` holds, given `first_at`, `last_at` and `length`."""
+        pieces, keep = self._pieces_of_runs(), keep & (F.col("length") > 1)
         in_lane = Window.partitionBy(*self.keys, "lane").orderBy("first_at")
         continues = F.col("opens_slice") & F.col("value").eqNullSafe(F.lag("value").over(in_lane))
         return (

@@ -223,7 +223,7 @@ def run_checks_per_run(rows: DataFrame, rules: Sequence[Rule], runs: Sequence[Ru
     """
     inspection = _Inspection(rows, rules, every_check=True)
     measured = runs_table(rows.sparkSession, runs).join(inspection.measure(["run_number"]), "run_number", "left")
-    if cumulative:
+    if cumulative and len(runs) > 1:
         # This window sees one row per run, and `runs_table` bounds the number of runs.
         measured = inspection.accumulate(measured, Window.orderBy("run_number"))
     return _per_check(inspection.judge(measured, F.col("started_at"), ["run_id"]), ["run_id"])

@@ -7,17 +7,18 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 from airshed.functions.times import SPELLING_REACH
 from airshed.functions.values import plausible, present
 from airshed.operators.keys import first_per_key
-from airshed.operators.refine import deduplicate, flatten, newest_first
+from airshed.operators.refine import at_times_of, deduplicate, flatten, newest_first
 from airshed.operators.summaries import SNAPSHOT_MEASUREMENTS, classify_readings
 from airshed.schemas import CITY, READING_KEY, SILVER, extended
 from airshed.sources.api import AIR_QUALITY, POLL_KEY, WEATHER, logged_error
+from airshed.sources.tables import shifted
 from airshed.streaming.job import StreamJob
-from airshed.streaming.sinks import upsert
+from airshed.streaming.sinks import UpsertJob
 
 _ANSWER_COLUMNS = {"weather": WEATHER.name, "air": AIR_QUALITY.name}
 
 
-class SilverUpsert(StreamJob):
+class SilverUpsert(UpsertJob):
     """Silver from a queue that resends and corrects readings. The message sent last wins, whole.
 
     A correction may spell its instant with another offset, and so under another date. The row that it
@@ -32,20 +33,23 @@ class SilverUpsert(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flatten(stream, keep=["message_id", "sent_at"]).where(present(*READING_KEY, "temperature_c"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        newest = deduplicate(batch, newest_first()).withColumn("superseded", F.lit(False))
-        upsert(self.table, newest, batch_id, self._settle, f"{self.folder}/pending", reach=SPELLING_REACH)
+    def one_per_key(self, batch: DataFrame) -> DataFrame:
+        return deduplicate(batch, newest_first()).withColumn("superseded", F.lit(False))
 
-    def results(self) -> DataFrame:
-        return self.table.read().where("NOT superseded").drop("sent_at", "superseded")
+    def touched_partitions(self, new: DataFrame) -> set[str]:
+        dates = super().touched_partitions(new)
+        nearby = at_times_of(self.table.read(shifted(dates, SPELLING_REACH) - dates), new)
+        return dates | super().touched_partitions(nearby.join(new, list(READING_KEY), "left_semi"))
 
-    @staticmethod
-    def _settle(versions: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
         # A key has one stored row per date at most and one new row, so these groups are tiny.
-        per_date = first_per_key(versions.repartition(*READING_KEY), [*READING_KEY, "ingestion_date"], newest_first())
+        per_date = first_per_key(rows.repartition(*READING_KEY), [*READING_KEY, "ingestion_date"], newest_first())
         place = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy(*newest_first()))
         return per_date.withColumn("superseded", place > 1)
 
+    def results(self) -> DataFrame:
+        return self.table.read().where("NOT superseded").drop("sent_at", "superseded")
+
 
 class LatestConditions(StreamJob):
     """Each city's newest plausible reading, classified. A late, older reading changes nothing.
@@ -78,7 +82,7 @@ class LatestConditions(StreamJob):
         return self.table.read()
 
 
-class PayloadPairing(StreamJob):
+class PayloadPairing(UpsertJob):
     """The first good answer of each endpoint to each poll, side by side, however far apart they arrive."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -93,8 +97,11 @@ class PayloadPairing(StreamJob):
             *POLL_KEY, *(F.when(endpoint == name, answer).alias(column) for column, name in _ANSWER_COLUMNS.items())
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.table, self._first_answers(batch), batch_id, self._first_answers, f"{self.folder}/pending")
+    def one_per_key(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*POLL_KEY).agg(*(F.min(column).alias(column) for column in _ANSWER_COLUMNS))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return self.one_per_key(rows)
 
     def results(self) -> DataFrame:
         status = (
@@ -108,7 +115,3 @@ class PayloadPairing(StreamJob):
             for column in _ANSWER_COLUMNS
         )
         return self.table.read().select(*POLL_KEY, *answers, status.alias("status"))
-
-    @staticmethod
-    def _first_answers(polls: DataFrame) -> DataFrame:
-        return polls.groupBy(*POLL_KEY).agg(*(F.min(column).alias(column) for column in _ANSWER_COLUMNS))

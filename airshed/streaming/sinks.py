@@ -1,5 +1,6 @@
 """Two ways to apply a micro-batch to stored tables such that applying it again does no harm."""
 
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,38 +8,53 @@ from pyspark.sql import functions as F
 
 from airshed.sources import storage
 from airshed.sources.tables import Table, partitions_of, shifted
+from airshed.streaming.job import StreamJob
 
-Transformation = Callable[[DataFrame], DataFrame]
 
+class UpsertJob(StreamJob):
+    """Merges each batch into the partitions of `table` that it touches.
 
-def upsert(
-    table: Table, batch: DataFrame, batch_id: int, merge: Transformation, pending: str, reach: Sequence[int] = (0,)
-) -> None:
-    """Merge a batch that has one row per key into the partitions of `table` that it touches.
-
-    `merge` settles stored and new rows of a key. It must not mind seeing a row twice, and must leave
-    every partition a row. `reach` lists by how many days a key's stored and new partitions can differ.
-
-    The merged partitions are first written to the folder `pending`. If the job stops while swapping
+    The merged partitions are first written to a folder of their own. If the job stops while swapping
     them in, its retry takes them from there and not from a table that may lack some.
     """
-    if not table.exists():
-        table.replace_partitions(batch)
-        return
-    spark = table.spark
-    touched = shifted(partitions_of(batch, table.partition_by), reach)
-    if not touched:
-        return
-    merged_folder = f"{pending}/batch_id={batch_id}"
-    if not (storage.exists(spark, f"{pending}/_SUCCESS") and storage.exists(spark, merged_folder)):
-        merged = merge(table.read(touched).unionByName(batch))
-        writer = merged.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
-        writer.parquet(pending, "overwrite", partitionBy="batch_id")
-    table.replace_partitions(spark.read.schema(table.schema).parquet(merged_folder))
+
+    table: Table
+
+    @abstractmethod
+    def one_per_key(self, batch: DataFrame) -> DataFrame:
+        """The batch as rows of the table, at most one per key."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Settle each key's stored and new rows. A row may come twice, and every partition must keep one."""
+
+    def touched_partitions(self, new: DataFrame) -> set[str]:
+        """The partitions that these rows can change."""
+        return partitions_of(new, self.table.partition_by)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.one_per_key(batch)
+        if not self.table.exists():
+            self.table.replace_partitions(new)
+        elif touched := self.touched_partitions(new):
+            merged = self.merge(self.table.read(touched).unionByName(new))
+            self.table.replace_partitions(self._written_ahead(merged, batch_id))
+
+    def _written_ahead(self, merged: DataFrame, batch_id: int) -> DataFrame:
+        pending = f"{self.folder}/pending"
+        own_folder = f"{pending}/batch_id={batch_id}"
+        if not all(storage.exists(self.spark, path) for path in (own_folder, f"{pending}/_SUCCESS")):
+            writer = merged.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
+            writer.parquet(pending, "overwrite", partitionBy="batch_id")
+        return self.spark.read.schema(self.table.schema).parquet(own_folder)
 
 
 def log_and_summarise(
-    log: Table, batch: DataFrame, summarise: Transformation, table: Table, reach: Sequence[int] = (0,)
+    log: Table,
+    batch: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    table: Table,
+    reach: Sequence[int] = (0,),
 ) -> None:
     """Append a batch to `log`, and work out afresh those dates of `table` that it can change.
 

@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
+from airshed.analytics.correlation import correlate_with_particles
+from airshed.models.anomalies import score_readings
 from airshed.operators.refine import deduplicate
 from airshed.operators.summaries import summarise_days
 from airshed.plans import silver
@@ -67,3 +70,10 @@ def test_rebuilding_a_date_shuffles_only_the_readings_around_it(lake, capsys, mo
     monkeypatch.setattr(Table, "replace_partitions", lambda _, rows: plans.append(plan_of(rows, capsys)))
     silver.rebuild_dates(lake, [TODAY])
     assert "2026-03-09" in plans[0].split("Exchange")[-1]
+
+
+@pytest.mark.parametrize("widest", [summarise_days, score_readings, correlate_with_particles])
+def test_the_widest_expressions_stay_small_enough_for_the_jvm_to_compile(spark, small_data, capsys, widest):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        widest(read_table(spark, small_data, "silver_history")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000

@@ -18,7 +18,7 @@ from airshed.streaming.current import LatestConditions, PayloadPairing, SilverUp
 from airshed.streaming.refresh import LakeRefresh
 from airshed.streaming.windows import HourlyQuality, SlidingAqi
 from tests.comparison import assert_matches_sql
-from tests.samples import NOON, envelope, frame, land, later, listed
+from tests.samples import NOON, envelope, frame, land, later, listed, stored_files
 
 JOBS = {
     "stream_silver_upsert": (SilverUpsert, "bronze_feed"),
@@ -87,6 +87,25 @@ def test_a_correction_under_another_date_displaces_the_reading(spark, tmp_path,
     assert listed(results, "ingestion_date", "temperature_c", "us_aqi") == [(date(2026, 3, 11), 2.0, None)]
 
 
+def test_an_upsert_rewrites_only_the_dates_that_it_changes(spark, tmp_path, deliver):
+    job = SilverUpsert(spark, str(tmp_path / "state"))
+    job.catch_up(deliver((NOON, envelope(at=later(days=-1)))))
+    yesterday = stored_files(job.table.path)
+    job.catch_up(deliver((NOON, envelope())))
+    assert yesterday.items() < stored_files(job.table.path).items()
+
+
+def test_an_upsert_that_stops_in_the_middle_of_its_swap_loses_no_stored_row(spark, tmp_path, deliver):
+    folder = str(tmp_path / "state")
+    SilverUpsert(spark, folder).catch_up(deliver((NOON, envelope("a"))))
+    stream = deliver((NOON, envelope("b")))
+    crash_after_storing(SilverUpsert(spark, folder), stream)
+
+    job = SilverUpsert(spark, folder)
+    job.table.replace_partitions(job.table.read().where("city = 'b'"))
+    assert listed(job.catch_up(stream), "city") == ["a", "b"]
+
+
 def test_a_late_reading_joins_two_episodes_across_midnight(spark, tmp_path, deliver):
     def heat(hours):
         return NOON, envelope(at=later(hours=hours), temperature=45.0)
