@@ -74,7 +74,7 @@ def at_times_of(stored: DataFrame, readings: DataFrame) -> DataFrame:
     instant, elapsed = F.col("ingested_at"), F.unix_micros("ingested_at")
     per_day = readings.groupBy(period_number(instant, DAY)).agg(F.min(elapsed), F.max(elapsed)).collect()
     spans = sorted((first, last) for day, first, last in per_day if day is not None)
-    ranges = [instant.between(*map(F.timestamp_micros, map(F.lit, span))) for span in _bridged(spans)]
+    ranges = [instant.between(*(F.timestamp_micros(F.lit(end)) for end in span)) for span in _bridged(spans)]
     if len(spans) < len(per_day):
         ranges.append(instant.isNull())
     return stored.where(any_of(ranges))

@@ -34,7 +34,8 @@ class _Count:
     condition: str
 
     def of(self, rows: DataFrame) -> Column:
-        return F.expr(f"count_if({self.condition})")
+        # Spark would gather all `count_if` conditions in one method, which soon gets too large to compile.
+        return F.expr(f"count(CASE WHEN {self.condition} THEN 1 END)")
 
     def accumulated(self, measured: Column, window: WindowSpec) -> Column:
         return F.sum(measured).over(window)

@@ -15,7 +15,7 @@ from airshed.functions.values import FRESHNESS_LIMIT, PLAUSIBLE_RANGES
 CHECKS = ("completeness", "schema", "value_ranges", "freshness", "row_count")
 
 # Rules become expressions of one query plan, so their number has to stay that of a configuration.
-MAX_RULES = 10_000
+MAX_RULES = 1_000
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Bronze: raw envelopes as JSON Lines, in one folder per run date. It is only ever appended to."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,13 @@ from airshed.operators.parsing import parse_objects
 from airshed.schemas import BRONZE
 from airshed.sources import storage
 
+_log = logging.getLogger(__name__)
+
 _LINE_SCHEMA = "envelope string, run_date date"
 
+# A compressed file is read by a single task, so this bounds the work that any one of them can be left with.
+_LINES_PER_FILE = 100_000
+
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Add Bronze's declared fields and a `readable` flag to rows that hold an `envelope` text."""
@@ -19,20 +25,23 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BronzeFolder:
-    """The folder that holds the `run_date=YYYY-MM-DD` folders."""
+    """The folder that holds the `run_date=YYYY-MM-DD` folders. Their files may differ in `compression`."""
 
     spark: SparkSession
     path: str
+    compression: str = "lz4"
 
     def append(self, lines: DataFrame) -> None:
         """Land each `envelope` under its `run_date`, beside whatever earlier runs left there."""
         # A tab is legal and illegal in JSON exactly where a line feed is, so no verdict changes.
         one_line = F.replace("envelope", F.lit("\n"), F.lit("\t")).alias("envelope")
-        lines.select(one_line, "run_date").write.mode("append").partitionBy("run_date").text(self.path)
+        writer = lines.select(one_line, "run_date").write.option("maxRecordsPerFile", _LINES_PER_FILE)
+        writer.mode("append").partitionBy("run_date").text(self.path, self.compression)
 
     def lines(self) -> DataFrame:
         """Every stored line as `envelope` and `run_date`. A filter on `run_date` skips whole folders."""
         if not storage.count_matches(self.spark, self.path, "run_date=*"):
+            _log.warning("Bronze is empty: %s has no run_date=<date> folders", self.path)
             return self.spark.createDataFrame([], _LINE_SCHEMA).limit(0)
         return self.spark.read.schema(_LINE_SCHEMA).text(self.path, lineSep="\n")
 

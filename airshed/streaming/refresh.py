@@ -28,7 +28,7 @@ class LakeRefresh(StreamJob):
     Each micro-batch adds its new keys to Silver, gates the valid rows of the dates it touches, keeps
     the report under its batch number, and replaces those dates in Gold. Invalid rows stay in Silver
     but are left out of the gate and of Gold, so one bad reading does not stop the stream for good.
-    After a blocked batch the next one covers all dates, so that Gold catches up on what was held back.
+    The first batch, and one after a blocked batch, covers all dates, so that Gold catches up with Silver.
 
     Unlike a batch load, it looks for a stored key only under the dates that its stamp could spell.
     """
@@ -50,7 +50,7 @@ class LakeRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = self._load(refine_by_arrival(batch, "run_date"))
-        due = self.lake.silver.read(None if self._follows_a_block(batch_id) else dates)
+        due = self.lake.silver.read(None if self._gold_may_lag(batch_id) else dates)
         try:
             gold.publish_dates(self.lake, valid_rows(due, self.rules), Run(batch_id, self.clock()), self.rules)
         except GateBlocked as blocked:
@@ -73,6 +73,6 @@ class LakeRefresh(StreamJob):
         finally:
             readings.unpersist()
 
-    def _follows_a_block(self, batch_id: int) -> bool:
+    def _gold_may_lag(self, batch_id: int) -> bool:
         blocked_before = (F.col("run_id") == batch_id - 1) & F.col("run_failed")
-        return batch_id > 0 and not self.lake.reports.read().where(blocked_before).isEmpty()
+        return batch_id == 0 or not self.lake.reports.read().where(blocked_before).isEmpty()

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +64,13 @@ def test_a_load_can_skip_old_folders(lake):
     assert listed(lake.silver.read(), "city") == ["new"]
 
 
+def test_plain_files_from_another_writer_are_loaded_too(lake):
+    land(lake, envelope("ours"))
+    Path(lake.bronze.path, f"run_date={TODAY}", "theirs.json").write_text(json.dumps(envelope("theirs")) + "\r\n")
+    silver.load(lake)
+    assert listed(lake.silver.read(), "city") == ["ours", "theirs"]
+
+
 def test_drift_stops_a_strict_load_and_is_logged_by_a_lenient_one(lake, caplog):
     land(lake, envelope("a"), envelope("b", temperature="18.0"))
     with pytest.raises(SchemaDriftError) as raised:

@@ -18,7 +18,7 @@ from airshed.streaming.current import LatestConditions, PayloadPairing, SilverUp
 from airshed.streaming.refresh import LakeRefresh
 from airshed.streaming.windows import HourlyQuality, SlidingAqi
 from tests.comparison import assert_matches_sql
-from tests.samples import NOON, envelope, frame, land, later, listed, stored_files
+from tests.samples import NOON, envelope, frame, land, later, listed, readings, stored_files
 
 JOBS = {
     "stream_silver_upsert": (SilverUpsert, "bronze_feed"),
@@ -142,6 +142,13 @@ def test_a_lake_follows_bronze_through_restarts_a_crash_and_repeated_files(spark
     assert listed(lake.reports.read().select("run_id").distinct(), "run_id") == [0, 1, 2]
 
 
+def test_the_first_refresh_also_publishes_what_silver_already_held(spark, lake, tmp_path):
+    lake.silver.append(readings(spark, {"city": "inherited", "ingested_at": later(days=-9)}))
+    land(lake, envelope("new"))
+    published = LakeRefresh(lake, str(tmp_path / "state")).catch_up(lake.bronze.arriving_lines())
+    assert listed(published, "city") == ["inherited", "new"]
+
+
 def test_a_refresh_knows_a_stored_instant_under_another_spelling_or_without_a_stamp(lake, tmp_path):
     for stamp in ("2026-03-11T02:00:00+14:00", "2026-03-09T23:00:00-13:00"):
         land(lake, envelope(at=stamp), envelope(at=None))
