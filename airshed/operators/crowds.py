@@ -3,7 +3,7 @@
 Places are taken in clumps. A point that is in range of all of a clump, or of none of it, is settled
 for the whole clump at once. Only the points near the rim of its reach are passed on to its smaller
 clumps, until none is left. The result is exact, and a crowd that is small against the radius takes
-time in proportion to its size, not to its square.
+time in proportion to its size, not to its square. A wider one has more rim and costs more.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +16,8 @@ from airshed.functions.geo import distance_km, patch_of, spread_km
 from airshed.operators.proximity import pairs_within
 from airshed.sources.storage import stage
 
-# A circle covers a few dozen patches. While no patch has this many points, pairing them all is cheap.
-CROWD = 1_000
+# A circle covers a few dozen patches. While no patch has this many points, pairing them is the faster way.
+CROWD = 2_500
 
 _PARTS_PER_AXIS = 4
 
