@@ -207,7 +207,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("airshed").setLevel(logging.INFO)
     try:
         args.job(session_builder().getOrCreate(), args)
-    except (GateBlocked, SchemaDriftError, RegistryError) as refusal:
+    except (GateBlocked, SchemaDriftError, RegistryError, FileExistsError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

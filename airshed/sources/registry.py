@@ -32,9 +32,12 @@ def is_complete() -> Column:
 
 
 def as_registry(entries: DataFrame) -> DataFrame:
-    """The entries with the registry's types. Raises `RegistryError` unless the columns are exactly its own."""
+    """The entries with the registry's types. Raises `RegistryError` unless the columns are exactly its own.
+
+    A mistyped value becomes null, and so costs only its own entry.
+    """
     _require_exactly(entries.columns, REGISTRY.names, "registry columns")
-    return entries.select(*(F.col(field.name).cast(field.dataType) for field in REGISTRY))
+    return entries.select(*(F.col(field.name).try_cast(field.dataType) for field in REGISTRY))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:

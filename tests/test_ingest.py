@@ -8,6 +8,7 @@ from pathlib import Path
 from airshed.plans import ingest
 from airshed.sources.api import AIR_QUALITY, WEATHER
 from airshed.sources.recordings import read_recordings
+from airshed.sources.registry import read_registry
 from airshed.sources.runs import Run
 from tests.samples import NOON, TODAY, answers, envelope, hourly_runs, later, listed, logged, registry, stored_files
 
@@ -56,6 +57,13 @@ def test_a_failing_city_costs_only_its_own_envelope(spark, lake, caplog):
     assert "1 of 4" in caplog.text
 
 
+def test_a_mistyped_coordinate_costs_only_its_own_entry(spark, lake, tmp_path):
+    (tmp_path / "cities.csv").write_text("entry_id,name,country,latitude,longitude\n1,a,XA,1,4\n2,b,XA,2 N,4\n")
+    cities = read_registry(spark, str(tmp_path / "cities.csv"))
+    ingestion = ingest.ingest_live(lake, cities, logged(spark, answers(1, 1), answers(1, 2)), hourly_runs(1))
+    assert listed(ingestion.attempts, "name", "outcome") == [("a", "landed"), ("b", "bad_entry")]
+
+
 def test_a_run_in_which_every_city_fails_succeeds(spark, lake):
     ingestion = ingest.ingest_live(lake, registry(spark, "a", "b"), logged(spark), hourly_runs(1))
     assert listed(ingestion.summary(), "written", "requested") == [(0, 2)]
