@@ -29,11 +29,11 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every run of 50 words that occurred earlier, and drop the documents of which that leaves nothing."""
-    cut = remove_repeats(docs, window=50)
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("rest")), window=50)
     is_changed = F.col("n_removed") > 0
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    left = cut.where(~is_changed | (F.col("n_removed") < F.col("n_words")))
-    return left.withColumn("n_chars", n_chars).drop("n_words", "n_removed")
+    rest = F.col("rest").withField("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("rest.n_chars")))
+    left = cut.where(~is_changed | (F.col("n_removed") < F.col("n_words"))).withColumn("rest", rest)
+    return left.select(*(name if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
