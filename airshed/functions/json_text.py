@@ -5,25 +5,35 @@ Throughout, a bare NaN is a number and the last of a repeated key counts.
 
 import json
 import re
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from airshed.functions.values import any_of
+
 # Patterns for the tokens of valid JSON: the inside of a string, a string, and any other plain value.
 STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 STRING = f'"{STRING_BODY}"'
 BARE_VALUE = r"[^\s,{}\[\]]++"
 
+# Spark's parser reads these as numbers, as it does NaN. JSON has no such words.
+INFINITIES = ("Infinity", "INF")
+_BARE_INFINITY = rf'\A(?:[^"I]++|{STRING})*+I'
+
+# The keys of the frame around a text. No text can know them, and so none can close the frame or open another.
+FRAME, SEAL = (f"{name}_{secrets.token_hex(6)}" for name in ("frame", "seal"))
+
 
 def parse_framed(text: Column | str, schema: StructType) -> Column:
-    """Parse `{"frame": [[<text>], []]}` into a struct of `frame` and, after any complaint, `damaged`.
+    """Parse `{<FRAME>: [[<text>]], <SEAL>: true}` into a struct of these two and, after any complaint, `damaged`.
 
     On its own, Spark would stop reading after the first value. Here trailing text breaks the frame.
     """
-    frame = StructType([StructField("frame", ArrayType(ArrayType(schema))), StructField("damaged", StringType())])
+    frame = StructType().add(FRAME, ArrayType(ArrayType(schema))).add(SEAL, "boolean").add("damaged", "string")
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
-    return F.from_json(F.concat(F.lit('{"frame":[['), text, F.lit("],[]]}")), frame, options)
+    return F.from_json(F.concat(F.lit(f'{{"{FRAME}":[['), text, F.lit(f']],"{SEAL}":true}}')), frame, options)
 
 
 def _member_text(text: Column, key: str) -> Column:
@@ -32,7 +42,9 @@ def _member_text(text: Column, key: str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON object; false, never null, for anything else."""
-    return parse_framed(text, StructType()).eqNullSafe(parse_framed(F.lit("{}"), StructType()))
+    is_suspect = any_of(F.contains(text, F.lit(word)) for word in INFINITIES)
+    is_one_object = parse_framed(text, StructType()).eqNullSafe(parse_framed(F.lit("{}"), StructType()))
+    return is_one_object & ~(is_suspect & F.regexp_like(text, F.lit(_BARE_INFINITY)))
 
 
 def single_line(valid_json: Column | str) -> Column:

@@ -1,34 +1,42 @@
 """Reading JSON text into typed columns, more strictly than Spark's JSON reader does.
 
-That reader ignores what follows an object, spreads an array over several rows, takes "NaN" in quotes
-for a number, and falls back on the earlier value of a repeated key. Here a line that parses without
-complaint is read once, and only the rare doubtful line is looked at again, through its shape.
+That reader ignores what follows an object, spreads an array over several rows, takes a bare Infinity
+or "NaN" in quotes for a number, and falls back on the earlier value of a repeated key. Here a line that
+parses without complaint is read once, and only the rare doubtful line is looked at again, through its shape.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from airshed.functions.json_shapes import shape_of
-from airshed.functions.json_text import parse_framed
+from airshed.functions.json_text import FRAME, INFINITIES, SEAL, parse_framed
 from airshed.functions.values import once
 
-_RECORD = "get(get(_parsed.frame, 0), 0)"
-
-# Endings of the quoted words that Spark's parser would take for numbers.
-_QUOTED_NON_NUMBERS = ('NaN"', 'INF"', 'Infinity"')
+_RECORD = f"get(get(_parsed.{FRAME}, 0), 0)"
 
 # What Spark's parser makes of a bare NaN in a text field, as an SQL literal.
 _REQUOTED_NAN = """'"NaN"'"""
 
 
+def _numbers(record: str, schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _numbers(f"{record}.`{field.name}`", field.dataType)
+        elif isinstance(field.dataType, DoubleType):
+            yield f"{record}.`{field.name}`"
+
+
 def _is_spotless(text: str, schema: StructType) -> str:
     """SQL for whether the parsed record can be taken as it is."""
     conditions = [
         "_parsed.damaged IS NULL",
-        "size(_parsed.frame) = 2 AND size(get(_parsed.frame, 0)) = 1 AND size(get(_parsed.frame, 1)) = 0",
+        f"_parsed.{SEAL} AND size(_parsed.{FRAME}) = 1 AND size(get(_parsed.{FRAME}, 0)) = 1",
         f"{_RECORD} IS NOT NULL",
-        *(f"NOT contains(`{text}`, '{ending}')" for ending in _QUOTED_NON_NUMBERS),
+        *(f"NOT contains(`{text}`, '{word}')" for word in INFINITIES),
+        *(f"coalesce(abs({number}), 0) < double('inf')" for number in _numbers(_RECORD, schema)),
         *(f"NOT {_RECORD}.`{field.name}` <=> {_REQUOTED_NAN}" for field in schema if field.dataType == StringType()),
     ]
     return f"coalesce({' AND '.join(conditions)}, false)"

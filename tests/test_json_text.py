@@ -15,9 +15,11 @@ from airshed.sources.bronze import parse_envelopes
 from tests.samples import NAN, TODAY, envelope, evaluate, frame, listed, records
 
 OBJECTS = ["{}", ' {"a": NaN}\t', '{\n  "a": [1, {"b": null}]\r\n}', '{"a": "}\\"{", "a": 1e400}', '{"": "\\u00e9"}']
+OBJECTS += ['{"INF": "\\"Infinity"}']
 NOT_OBJECTS = [
     *(None, "", " ", "null", "1", '"{}"', "[]", "[{}]", "{", '{"a": 1', '{"a": 1,}', "{'a': 1}", "{a: 1}"),
     *("{} {}", "{},{}", "{}]", "{} x", '{"a": 01}', '{"a": nan}', '{"a": "\n"}', '{"a": "\\x"}', "{}],[{}"),
+    *('{"a": Infinity}', '{"latitude": -Infinity}', '{"a": ["\\"", +INF]}', "{}],[]]} junk", "{}]]} junk"),
 ]
 VALUES = [None, True, 7, -2.5, NAN, "12.5", "NaN", "", [1.0], {}, {"current": 3}, {"current": {"us_aqi": "9"}}]
 
@@ -62,6 +64,12 @@ def test_only_one_whole_object_counts_as_an_object(spark):
     assert dict(listed(parse_envelopes(lines_of(spark, texts)), "envelope", "readable")) == expected
 
 
+def test_a_quoted_non_number_is_null_however_it_is_spelled(spark):
+    escaped = [word.replace(letter, f"\\u{ord(letter):04x}") for word, letter in (("NaN", "a"), ("Infinity", "y"))]
+    texts = [f'{{"latitude": "{word}", "longitude": 4}}' for word in ["NaN", "-INF", *escaped]]
+    assert listed(parse_envelopes(lines_of(spark, texts)), "readable", "latitude", "longitude") == [(True, None, 4.0)] * 4
+
+
 def test_damage_costs_only_the_field_that_it_is_in(spark):
     for row in records(parse_envelopes(lines_of(spark, damaged_envelopes(600)))):
         assert read_by_hand(row, BRONZE) == read_by_hand(loads_or_none(row["envelope"]), BRONZE), row["envelope"]
