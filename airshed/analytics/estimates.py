@@ -19,7 +19,8 @@ _QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 _SKETCH_BITS = 16
 
 # A row's place in its file tells copies apart, and is the same on any cluster and in any retry.
-_PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
+# A task gives its files the same name in every date's folder, so the date is part of the place.
+_PLACE_IN_FILE = ("ingestion_date", "_metadata.file_name", "_metadata.row_index")
 
 
 def quantiles_per_country(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -102,7 +103,7 @@ def sample_violations(
 ) -> DataFrame:
     """The share of rows that break the completeness and the range rules, in one repeatable sample.
 
-    `stored` must be read straight from Parquet files, since a row is drawn by its place in its file.
+    `stored` must be Silver as read from its Parquet files, since a row is drawn by its place in its file.
     """
     lot = F.xxhash64(*_PLACE_IN_FILE, F.lit(seed)) / 2.0**64 + 0.5
     drawn = lot < fraction

@@ -18,6 +18,9 @@ AQI_BREAKPOINTS = {
     "pm10": (0, 54, 154, 254, 354, 424, 504, 604),
 }
 
+# The decimals to which each concentration is truncated before it is looked up.
+_AQI_DECIMALS = {"pm2_5": 1, "pm10": 0}
+
 # Inclusive thresholds of extreme weather.
 HOT_C = 40
 COLD_C = -20
@@ -35,12 +38,18 @@ def aqi_category(aqi: Column, missing: str = WORST_CATEGORY) -> Column:
 
 
 def particulate_aqi(name: str) -> Column:
-    """The index that the concentration in column `pm2_5` or `pm10` stands for, linear between breakpoints."""
-    segments = zip(pairwise(AQI_BREAKPOINTS[name]), pairwise(AQI_LEVELS))
-    return sum(
-        F.expr(f"least(greatest({name} - {start}, 0) / ({end} - {start}), 1) * {high - low}")
-        for (start, end), (low, high) in segments
-    )
+    """The index that the concentration in column `pm2_5` or `pm10` stands for, by the EPA's method.
+
+    The concentration is truncated, placed linearly within its band, and the index is rounded, halves up.
+    Each band but the first begins one step of concentration, and one of the index, above the band before.
+    """
+    scale = 10 ** _AQI_DECIMALS[name]
+    bounds = [(round(bound * scale), level) for bound, level in zip(AQI_BREAKPOINTS[name], AQI_LEVELS)]
+    steps, index = F.floor(F.least(F.col(name) * scale, F.lit(bounds[-1][0]))), F.lit(None)
+    for (start, low), (end, high) in pairwise([(-1, -1), *bounds[1:]]):
+        within = F.floor((steps - start - 1) * (high - low - 1) / (end - start - 1) + 0.5)
+        index = F.when(steps > start, low + 1 + within).otherwise(index)
+    return index
 
 
 def extreme_weather(highest_c: Column, lowest_c: Column, wind_kmh: Column) -> Column:

@@ -88,8 +88,8 @@ def drift_per_day(silver: DataFrame, baseline_days: int = 7) -> DataFrame:
 def aqi_against_particulates(silver: DataFrame) -> DataFrame:
     """Per city, how far the reported AQI is from the index that the same reading's particulates imply.
 
-    Other pollutants can only raise the index. So a reading is `understated`, and certainly at odds with
-    itself, if its reported category is better than the implied one.
+    Other pollutants can only raise the index. So a reading counts as `understated` if its reported category
+    is better than the implied one. That is a hint and no proof, as the index is defined on 24-hour means.
     """
     reported, implied = F.col("us_aqi"), F.col("implied")
     comparable = present(*CITY) & plausible("us_aqi") & all_of(if_amount(name).isNotNull() for name in AQI_BREAKPOINTS)

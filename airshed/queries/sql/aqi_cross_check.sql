@@ -1,19 +1,20 @@
 WITH compared AS (
-    SELECT city, country, us_aqi, greatest(
-        CASE WHEN pm2_5 <= 12 THEN pm2_5 / 12 * 50
-             WHEN pm2_5 <= 35.4 THEN 100 - (35.4 - pm2_5) / 23.4 * 50
-             WHEN pm2_5 <= 55.4 THEN 150 - (55.4 - pm2_5) / 20 * 50
-             WHEN pm2_5 <= 150.4 THEN 200 - (150.4 - pm2_5) / 95 * 50
-             WHEN pm2_5 <= 350.4 THEN 400 - (350.4 - pm2_5)
-             WHEN pm2_5 <= 500.4 THEN 500 - (500.4 - pm2_5) / 150 * 100
-             ELSE 500 END,
-        CASE WHEN pm10 <= 54 THEN pm10 / 54 * 50
-             WHEN pm10 <= 354 THEN 200 - (354 - pm10) / 2
-             WHEN pm10 <= 424 THEN 300 - (424 - pm10) / 70 * 100
-             WHEN pm10 <= 504 THEN 400 - (504 - pm10) / 80 * 100
-             WHEN pm10 <= 604 THEN 500 - (604 - pm10)
-             ELSE 500 END
-    ) AS implied
+    SELECT city, country, us_aqi, floor(least(pm2_5, 500.4) * 10) AS tenths, floor(least(pm10, 604)) AS whole, round(greatest(
+        CASE WHEN tenths <= 120 THEN tenths * 50 / 120
+             WHEN tenths <= 354 THEN 51 + (tenths - 121) * 49 / 233
+             WHEN tenths <= 554 THEN 101 + (tenths - 355) * 49 / 199
+             WHEN tenths <= 1504 THEN 151 + (tenths - 555) * 49 / 949
+             WHEN tenths <= 2504 THEN 201 + (tenths - 1505) * 99 / 999
+             WHEN tenths <= 3504 THEN 301 + (tenths - 2505) * 99 / 999
+             ELSE 401 + (tenths - 3505) * 99 / 1499 END,
+        CASE WHEN whole <= 54 THEN whole * 50 / 54
+             WHEN whole <= 154 THEN 51 + (whole - 55) * 49 / 99
+             WHEN whole <= 254 THEN 101 + (whole - 155) * 49 / 99
+             WHEN whole <= 354 THEN 151 + (whole - 255) * 49 / 99
+             WHEN whole <= 424 THEN 201 + (whole - 355) * 99 / 69
+             WHEN whole <= 504 THEN 301 + (whole - 425) * 99 / 79
+             ELSE 401 + (whole - 505) END
+    )) AS implied
     FROM silver_history
     WHERE city IS NOT NULL AND country IS NOT NULL AND us_aqi BETWEEN 0 AND 500
       AND isfinite(pm2_5) AND pm2_5 >= 0 AND isfinite(pm10) AND pm10 >= 0

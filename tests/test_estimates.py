@@ -6,12 +6,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from airshed.analytics.estimates import sample_violations
 from airshed.queries import analytics
 from airshed.schemas import MEASUREMENTS
 from airshed.session import settings
 from tests.datasets import read_rows
-from tests.samples import listed, records
+from tests.samples import listed, readings, records
 
 
 @pytest.fixture(scope="module", params=["data", "odd_data"])
@@ -83,3 +85,12 @@ def test_the_sample_is_a_fair_tenth_and_the_same_however_the_table_is_split(spar
     ]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         assert sample() == drawn
+
+
+def test_the_sample_keeps_its_bound_when_every_date_has_a_file_of_the_same_name(spark, lake):
+    copies = readings(spark, {}).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    lake.silver.create(copies.withColumn("ingestion_date", F.date_add("ingestion_date", F.col("copy") % 60)), False)
+    assert len({file.rpartition("/")[2] for file in lake.silver.read().inputFiles()}) == 1
+    stored = lake.silver.read()
+    for seed in range(12):
+        assert abs(sample_violations(stored, seed=seed).first().sample_rows - 6_000) <= 5 * math.sqrt(6_000) + 5
