@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.sources.storage import stage
+from airshed.sources.storage import release, stage
 
 
 def _tidy(links: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = []
     while not links.isEmpty():
         names = _new_names(links, len(steps))
-        links = _tidy(_renamed(_renamed(links, names, "a"), names, "b"))
+        contracted, links = links, _tidy(_renamed(_renamed(links, names, "a"), names, "b"))
+        release(contracted)
         steps.append(names)
 
     final = links.toDF("node", "component").limit(0)

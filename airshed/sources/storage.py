@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default a file stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# What Spark's writers leave beside the data.
+_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
+
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+class LayoutError(ValueError):
+    """A folder holds files, but not where a job would find them."""
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,15 +50,30 @@ def list_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in _glob(spark, folder, pattern)]
 
 
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or () if entry.isDirectory()]
+
+
+def holds_others(spark: SparkSession, folder: str, *patterns: str) -> bool:
+    """Whether a folder holds anything besides the entries that match a pattern and Spark's own markers."""
+    expected = ",".join([*patterns, *_BOOKKEEPING])
+    return count_matches(spark, folder, "*") > count_matches(spark, folder, f"{{{expected}}}")
+
+
 def require_only(spark: SparkSession, folder: str, *patterns: str) -> None:
     """Raise unless all that a folder holds matches a pattern, so that overwriting it harms nothing else."""
-    expected = ",".join([*patterns, "_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc"])
-    has_others = count_matches(spark, folder, "*") > count_matches(spark, folder, f"{{{expected}}}")
     file_system, location = _locate(spark, folder)
-    if has_others or file_system.isFile(location):
+    if holds_others(spark, folder, *patterns) or file_system.isFile(location):
         raise FileExistsError(f"{folder} is not just a folder of {', '.join(patterns)}, so it is not overwritten")
 
 
+@cache
+def _local_root() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="airshed-")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -53,8 +81,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def work_folder(spark: SparkSession) -> str:
@@ -75,4 +102,57 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = work_folder(spark)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[stored] = path
+    return stored
+
+
+def release(*finished: DataFrame) -> None:
+    """Free the folders that `stage` made for these results. Any other DataFrame is left alone."""
+    for rows in finished:
+        if path := _staged_folders.pop(rows, None):
+            file_system, location = _locate(rows.sparkSession, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block."""
+    stored = stage(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
+class Parts:
+    """A table in working space that grows part by part. Its plan is one scan however many there are."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = work_folder(spark)
+        self.count = 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store one more part, and read it back."""
+        path = f"{self._folder}/{self.count}"
+        rows.write.parquet(path)
+        self._reader = self._spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        self.count += 1
+        return self._reader.parquet(path)
+
+    def read(self) -> DataFrame:
+        """All parts, of which there must be at least one."""
+        return self._reader.parquet(self._folder)
+
+
+def concatenated(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more parts. All but the last are stored as they come, so that their plans do not pile up."""
+    parts, earlier = iter(parts), None
+    latest = next(parts)
+    for following in parts:
+        earlier = earlier or Parts(latest.sparkSession)
+        earlier.add(latest)
+        latest = following
+    return earlier.read().union(latest) if earlier else latest

@@ -8,19 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.session import settings
 from airshed.sources import storage
 
 # Partitions are named by the text of their value. This is Spark's folder name for a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_WRITE_SETTINGS = {
-    # Spark's default INT96 timestamps have no min and max, so a filter on time could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Opening a small file takes longer than filling it, so even few rows are written by several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
-
 
 def _partition_name(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
@@ -73,6 +65,15 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.load(folders, self.format, self.schema, basePath=self.path).select(self.schema.names)
 
+    def files(self) -> DataFrame:
+        """For each partition, how many data `files` it has and their `bytes`. No file is opened."""
+        value = F.col(self.partition_by).cast(self.schema[self.partition_by].dataType).alias(self.partition_by)
+        if storage.count_matches(self.spark, self.path, f"{self.partition_by}=*"):
+            stored = self.spark.read.load(self.path, "binaryFile")
+        else:
+            stored = self.read([]).withColumn("length", F.lit(0))
+        return stored.groupBy(value).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
     def create(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Write a new table. Raises if the folder exists.
 
@@ -80,6 +81,11 @@ class Table:
         """
         self._write(self._rebalanced(rows) if rebalance else rows.to(self.schema), "errorifexists")
 
+    def recreate(self, rows: DataFrame) -> None:
+        """Write the table anew, without a shuffle. It is incomplete meanwhile, and `rows` must not come from it."""
+        storage.require_only(self.spark, self.path, f"{self.partition_by}=*")
+        self._write(rows.to(self.schema), "overwrite", overwriting="static")
+
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows without looking at what is stored, and name the partitions that received some."""
         return self._write_and_list(rows, "append")
@@ -88,6 +94,26 @@ class Table:
         """Replace each partition that `rows` has rows for, and name those. `rows` may come from this table."""
         return self._write_and_list(rows, "overwrite")
 
+    def replace_as_dealt(self, rows: DataFrame) -> None:
+        """Like `replace_partitions`, but each task writes the rows that it has, one file per partition."""
+        self._write(rows.to(self.schema), "overwrite")
+
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Like `replace_partitions`, and those of the named partitions that `rows` has nothing for end up empty."""
+        for name in set(partitions) - self.replace_partitions(rows):
+            folder = f"{self.path}/{self.partition_by}={name}"
+            if storage.exists(self.spark, folder):
+                storage.require_only(self.spark, folder, "part-*")
+                self.read([]).drop(self.partition_by).write.save(folder, self.format, "overwrite")
+
+    def replace_where(self, partitions: Collection[str], outdated: Column, rows: DataFrame) -> None:
+        """Put `rows` in the place of the `outdated` rows of these partitions. If there are none, just append."""
+        stored = self.read(partitions)
+        if stored.where(outdated).isEmpty():
+            self.append(rows)
+        else:
+            self.replace(partitions, stored.where(~outdated).union(rows.to(self.schema)))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. This is for derived tables, which can be built again after a crash.
 
@@ -96,8 +122,8 @@ class Table:
         """
         written = self.replace_partitions(rows)
         if storage.count_matches(self.spark, self.path, f"{self.partition_by}=*") > len(written):
-            storage.require_only(self.spark, self.path, f"{self.partition_by}=*")
-            self._write(storage.stage(self.read(written)), "overwrite", overwriting="static")
+            with storage.staged(self.read(written)) as current:
+                self.recreate(current)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # This gives each partition few files, and spreads an oversized one over many tasks.
@@ -111,5 +137,4 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, overwriting: str = "dynamic") -> None:
         writer = rows.write.format(self.format).mode(mode).option("partitionOverwriteMode", overwriting)
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.partitionBy(self.partition_by).save(self.path)
+        writer.partitionBy(self.partition_by).save(self.path)

@@ -36,14 +36,20 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
