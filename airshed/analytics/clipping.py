@@ -3,16 +3,20 @@
 Clipping only ever cuts off the two ends, so what is left of a city is an interval. Readings are
 counted per distinct value, and a city's few hundred counts are clipped to the end inside one row.
 A city with too many distinct values for a row is clipped by one distributed pass per step instead.
+Both ways take their arithmetic from `_Spread`, so which is used changes no result.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.values import finite, present
+from airshed.operators.keys import join_on
 from airshed.schemas import CITY
-from airshed.sources.storage import stage
+from airshed.sources.storage import Parts, release, stage
 
 MAX_VALUES_PER_ROW = 100_000
 
@@ -20,80 +24,87 @@ _SIGMAS = 3
 _TOLERANCE = 0.000001
 
 
-def _is_outlier(value: Column, mean: Column, deviation: Column) -> Column:
-    return F.nanvl(F.abs(value - mean) - _SIGMAS * deviation, F.lit(0.0)) > _TOLERANCE
+class _Spread(NamedTuple):
+    """What is left of a city: `n` values from `low` to `high`.
 
+    Sums are taken in units of the largest value, so that none overflows however wild the values are.
+    """
 
-def _described(bins: Column, steps: Column) -> Column:
-    """A struct of the bins, their count, mean and deviation (by Welford's method) and the steps taken."""
+    n: Column
+    low: Column
+    high: Column
+
+    @property
+    def unit(self) -> Column:
+        return F.greatest(F.abs(self.low), F.abs(self.high), F.lit(1.0))
+
+    def mean_term(self, value: Column, times: Column) -> Column:
+        return value / self.unit * (times / self.n)
 
-    def moments(count: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(count.alias("n"), mean.alias("mean"), squares.alias("squares"))
+    def variance_term(self, value: Column, times: Column, mean: Column) -> Column:
+        return F.pow(value / self.unit - mean, 2) * (times / self.n)
 
-    def add(so_far: Column, each: Column) -> Column:
-        offset, share = each.value - so_far.mean, each.n / (so_far.n + each.n)
-        return moments(
-            so_far.n + each.n, so_far.mean + offset * share, so_far.squares + so_far.n * share * offset * offset
-        )
+    def is_outlier(self, value: Column, mean: Column, variance: Column) -> Column:
+        return F.abs(value / self.unit - mean) - _SIGMAS * F.sqrt(variance) > _TOLERANCE / self.unit
 
-    def finish(total: Column) -> Column:
-        deviation = F.sqrt(total.squares / total.n)
-        fields = {"bins": bins, "n": total.n, "mean": total.mean, "deviation": deviation, "steps": steps}
+
+def _described(bins: Column, steps: Column) -> Column:
+    """A struct of the sorted bins, the fields of their `_Spread`, their mean and variance, and the steps taken."""
+
+    def with_sum(state: Column, name: str, term: Callable[[_Spread, Column], Column]) -> Column:
+        spread = _Spread(state.n, state.low, state.high)
+        return state.withField(name, F.aggregate(state.bins, F.lit(0.0), lambda so_far, each: so_far + term(spread, each)))
+
+    def counted(bins: Column) -> Column:
+        n = F.aggregate(bins.times, F.lit(0).cast("long"), lambda so_far, times: so_far + times)
+        fields = {"bins": bins, "n": n, "low": bins[0].value, "high": F.element_at(bins, -1).value, "steps": steps}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return F.aggregate(bins, moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0)), add, finish)
+    def with_mean(state: Column) -> Column:
+        return with_sum(state, "mean", lambda spread, each: spread.mean_term(each.value, each.times))
+
+    def with_variance(state: Column) -> Column:
+        return with_sum(state, "variance", lambda spread, each: spread.variance_term(each.value, each.times, state.mean))
+
+    # The one-element array binds each step's result to a name, so that it is worked out once.
+    return reduce(F.transform, [counted, with_mean, with_variance], F.array(bins))[0]
 
 
 def _clip_in_rows(counts: DataFrame) -> DataFrame:
     def clip(state: Column, step: Column) -> Column:
         def stays(each: Column) -> Column:
-            return ~_is_outlier(each.value, state.mean, state.deviation)
+            return ~_Spread(state.n, state.low, state.high).is_outlier(each.value, state.mean, state.variance)
 
         goes_on = (state.steps == step - 1) & ~F.forall(state.bins, stays)
         return F.when(goes_on, _described(F.filter(state.bins, stays), step)).otherwise(state)
 
     # Each step but the last discards a bin, so there cannot be more steps than bins.
-    bins, end = F.col("bins"), F.col("end")
+    bins = F.col("bins")
     clipped = F.aggregate(F.sequence(F.lit(1), F.size(bins)), _described(bins, F.lit(0)), clip)
     return (
         counts.groupBy(*CITY)
-        .agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("value", "n"))).alias("bins"))
-        .withColumn("end", clipped)
-        .select(
-            *CITY,
-            "total",
-            "end.n",
-            "end.mean",
-            "end.deviation",
-            F.array_min(end.bins.value).alias("low"),
-            F.array_max(end.bins.value).alias("high"),
-            "end.steps",
-        )
+        .agg(F.sum("times").alias("total"), F.sort_array(F.collect_list(F.struct("value", "times"))).alias("bins"))
+        .select(*CITY, "total", F.inline(F.array(clipped)))
+        .drop("bins")
     )
 
 
 def _clip_in_passes(counts: DataFrame) -> DataFrame:
-    value, mean, deviation = F.col("value"), F.col("mean"), F.col("deviation")
-    has_outlier = _is_outlier(F.col("low"), mean, deviation) | _is_outlier(F.col("high"), mean, deviation)
-    finished = []
-    while not finished or not counts.isEmpty():
-        means = counts.groupBy(*CITY).agg((F.sum(value * F.col("n")) / F.sum("n")).alias("mean"))
-        described = stage(
-            counts.join(stage(means), list(CITY))
-            .groupBy(*CITY, "total", "mean")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sqrt(F.sum(F.pow(value - mean, 2) * F.col("n")) / F.sum("n")).alias("deviation"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
-        )
-        finished.append(described.where(~has_outlier).withColumn("steps", F.lit(len(finished))))
-        going_on = described.where(has_outlier).select(*CITY, "mean", "deviation")
-        counts = stage(
-            counts.join(going_on, list(CITY)).where(~_is_outlier(value, mean, deviation)).select(counts.columns)
-        )
-    return reduce(DataFrame.unionByName, finished)
+    value, times, mean, variance = map(F.col, ("value", "times", "mean", "variance"))
+    spread = _Spread(*map(F.col, _Spread._fields))
+    sums = {"mean": spread.mean_term(value, times), "variance": spread.variance_term(value, times, mean)}
+    has_outlier = spread.is_outlier(spread.low, mean, variance) | spread.is_outlier(spread.high, mean, variance)
+    steps = Parts(counts.sparkSession)
+    while not steps.count or not counts.isEmpty():
+        cities = counts.groupBy(*CITY, "total").agg(F.sum(times), F.min(value), F.max(value))
+        cities = cities.toDF(*CITY, "total", *_Spread._fields)
+        for name, term in sums.items():
+            cities = join_on(counts, cities, [*CITY, "total"]).groupBy(cities.columns).agg(F.sum(term).alias(name))
+        going_on = steps.add(cities.withColumn("steps", F.lit(steps.count))).where(has_outlier)
+        staying = join_on(counts, going_on, [*CITY, "total"]).where(~spread.is_outlier(value, mean, variance))
+        used, counts = counts, stage(staying.select(counts.columns))
+        release(used)
+    return steps.read().where(~has_outlier)
 
 
 def clip_temperatures(silver: DataFrame, max_values_per_row: int = MAX_VALUES_PER_ROW) -> DataFrame:
@@ -101,22 +112,23 @@ def clip_temperatures(silver: DataFrame, max_values_per_row: int = MAX_VALUES_PE
     counts = stage(
         silver.where(present(*CITY) & finite("temperature_c"))
         .groupBy(*CITY, F.col("temperature_c").alias("value"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("times"))
     )
     oversized = stage(
         counts.groupBy(*CITY)
-        .agg(F.sum("n").alias("total"), F.count("*").alias("values"))
+        .agg(F.sum("times").alias("total"), F.count("*").alias("values"))
         .where(F.col("values") > max_values_per_row)
     )
     clipped = _clip_in_rows(counts.join(oversized, list(CITY), "left_anti"))
     if not oversized.isEmpty():
         clipped = clipped.unionByName(_clip_in_passes(counts.join(oversized, list(CITY))))
-    return clipped.selectExpr(
+    unit = _Spread(*map(F.col, _Spread._fields)).unit
+    return clipped.withColumns({"mean_c": F.col("mean") * unit, "std_c": F.sqrt("variance") * unit}).selectExpr(
         *CITY,
         "n AS kept_count",
         "total - n AS discarded_count",
-        "mean AS mean_c",
-        "deviation AS std_c",
+        "mean_c",
+        "std_c",
         "low AS low_c",
         "high AS high_c",
         "steps AS round_count",

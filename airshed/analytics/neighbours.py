@@ -5,19 +5,19 @@ one search. Where cities are crowded, sites in turn share most of theirs; see `o
 """
 
 import math
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import distance_km, latitude_reach, longitude_reach
 from airshed.functions.values import if_plausible, plausible, present
-from airshed.operators.crowds import CROWD, condense_within, has_crowd
+from airshed.operators.crowds import CROWD, Crowds, condense_within
 from airshed.operators.keys import join_on
 from airshed.operators.proximity import nearest, pairs_within
 from airshed.operators.ranking import running_totals
 from airshed.schemas import CITY_DAY, POSITION
-from airshed.sources.storage import stage
+from airshed.sources.storage import Parts, stage
 
 NEIGHBOURHOOD_KM = 50.0
 DATE = ["ingestion_date"]
@@ -104,9 +104,9 @@ def compare_with_neighbours(
     out moves the middle by at most one place, so the values next to it serve every city of the site.
     """
     days = stage(_mean_temperatures(silver))
-    find_middles = _middles_in_crowds if has_crowd(days, radius_km, DATE, crowd) else _middles
-    others = days.selectExpr(*DATE, "position AS other", "value")
-    middles = find_middles(days.select(SITE).distinct(), others, radius_km)
+    sites, others = days.select(SITE).distinct(), days.selectExpr(*DATE, "position AS other", "value")
+    ways = (partial(way, others=others, radius_km=radius_km) for way in (_middles, _middles_in_crowds))
+    middles = Crowds(sites, days, radius_km, DATE, crowd).search(sites, *ways)
 
     def without_own(middle: str) -> Column:
         return F.when(F.get(middle, 0) < F.col("value"), F.get(middle, 0)).otherwise(F.get(middle, 1))
@@ -165,26 +165,30 @@ def spread_aqi(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM, crowd: in
     """Fill the days of cities without an AQI, in waves that spread outward from the cities that have one.
 
     In each wave, a city without a value takes the mean of its neighbours that had one before. Those
-    can only be of the wave just gone, so each wave searches only that one from the gaps that are left.
+    can only be of the wave just gone, so each wave searches only the cells around that one, and stores
+    only its own fills. Any filled site that it meets there is of one of the last two waves.
     """
     days = stage(placed_days(silver, F.avg(if_plausible("us_aqi"))))
-    crowded = has_crowd(days, radius_km, DATE, crowd)
-
-    def sources_around(gaps: DataFrame, front: DataFrame) -> DataFrame:
-        others = front.withColumnRenamed("position", "other")
-        if crowded:
-            return condense_within(gaps, others, radius_km, DATE, lambda settled, _, keys: _add_up(settled, keys))
-        return pairs_within(gaps, others, radius_km, DATE)
-
     lacking = days.where(F.col("value").isNull())
-    gaps = lacking.groupBy(SITE).agg(F.count("*").alias("lacking"))
-    front = days.where(present("value")).selectExpr(*SITE, "value AS aqi_sum", "1L AS cities")
-    waves = []
-    while not waves or not front.isEmpty():
-        reached = sources_around(gaps, front).unionByName(gaps, allowMissingColumns=True)
-        sites = stage(_add_up(reached, gaps.columns)).withColumn("filled_us_aqi", F.col("aqi_sum") / F.col("cities"))
-        waves.append(sites.where(present("cities")).withColumn("fill_round", F.lit(len(waves) + 1)))
-        gaps = sites.where(F.col("cities").isNull()).select(gaps.columns)
-        front = waves[-1].selectExpr(*SITE, "filled_us_aqi * lacking AS aqi_sum", "lacking AS cities")
-    filled = lacking.join(reduce(DataFrame.union, waves), SITE, "left")
+    gaps = stage(lacking.groupBy(SITE).agg(F.count("*").alias("lacking")))
+    crowds = Crowds(gaps, days, radius_km, DATE, crowd)
+
+    def reached_from(front: DataFrame, unfilled: DataFrame) -> DataFrame:
+        def in_pairs(places: DataFrame) -> DataFrame:
+            return _add_up(pairs_within(places, front, radius_km, DATE), gaps.columns)
+
+        def in_clumps(places: DataFrame) -> DataFrame:
+            sums = condense_within(places, front, radius_km, DATE, lambda settled, _, keys: _add_up(settled, keys))
+            return _add_up(sums, gaps.columns)
+
+        return crowds.search(unfilled, in_pairs, in_clumps)
+
+    front = days.where(present("value")).selectExpr(*DATE, "position AS other", "value AS aqi_sum", "1L AS cities")
+    waves, unfilled, previous = Parts(silver.sparkSession), gaps, gaps.limit(0)
+    while not waves.count or not front.isEmpty():
+        fills = {"filled_us_aqi": F.col("aqi_sum") / F.col("cities"), "fill_round": F.lit(waves.count + 1)}
+        wave = waves.add(reached_from(front, unfilled).withColumns(fills))
+        front = wave.selectExpr(*DATE, "position AS other", "filled_us_aqi * lacking AS aqi_sum", "lacking AS cities")
+        unfilled, previous = gaps.join(wave.select(SITE).union(previous.select(SITE)), SITE, "left_anti"), wave
+    filled = lacking.join(waves.read(), SITE, "left")
     return filled.selectExpr(*CITY_DAY, "filled_us_aqi", "fill_round", "cities AS source_count")

@@ -14,7 +14,7 @@ from airshed.functions.geo import patch_of
 from airshed.functions.signals import MODERATE_AQI_LIMIT
 from airshed.functions.values import plausible
 from airshed.operators.components import connected_components
-from airshed.operators.crowds import CROWD, condense_within, has_crowd
+from airshed.operators.crowds import CROWD, Crowds, condense_within
 from airshed.operators.keys import join_on
 from airshed.operators.proximity import pairs_within
 from airshed.schemas import CITY_DAY
@@ -41,15 +41,18 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, blocks: DataFrame, radius_km: float, crowd: int) -> DataFrame:
     """The nodes `a` and `b` of any two blocks, at most a day apart, that have members within the radius."""
-    sites = members.select(*_BLOCK, "position").distinct().join(blocks, _BLOCK)
+    sites = stage(members.select(*_BLOCK, "position").distinct().join(blocks.select(*_BLOCK, "node"), _BLOCK))
     others = sites.selectExpr(*DATE, "position AS other", "node AS b")
     same_or_next_day = "explode(array(ingestion_date, ingestion_date + 1)) AS ingestion_date"
     places = sites.selectExpr(same_or_next_day, "position", "node AS a")
-    if has_crowd(members, radius_km, DATE, crowd):
-        linked = condense_within(stage(places), others, radius_km, DATE, lambda settled, *_: settled.distinct())
-    else:
-        linked = pairs_within(places, others, radius_km, DATE)
-    return linked.select("a", "b")
+
+    def in_pairs(places: DataFrame) -> DataFrame:
+        return pairs_within(places, others, radius_km, DATE).select("a", "b")
+
+    def in_clumps(places: DataFrame) -> DataFrame:
+        return condense_within(places, others, radius_km, DATE, lambda settled, *_: settled.distinct()).select("a", "b")
+
+    return Crowds(places, sites, radius_km, DATE, crowd).search(places, in_pairs, in_clumps)
 
 
 def group_into_events(silver: DataFrame, radius_km: float = NEIGHBOURHOOD_KM, crowd: int = CROWD) -> DataFrame:

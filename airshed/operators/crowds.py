@@ -13,21 +13,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import distance_km, patch_of, spread_km
-from airshed.operators.proximity import pairs_within
-from airshed.sources.storage import stage
+from airshed.operators.proximity import crowded_places, pairs_within
+from airshed.sources.storage import release, stage
 
-# A circle covers a few dozen patches. While no patch has this many points, pairing them is the faster way.
-CROWD = 2_500
+# Up to this many points in a map cell, pairing them is the faster way. A place looks up about four cells.
+CROWD = 12_000
 
 _PARTS_PER_AXIS = 4
 
 Condense = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+Search = Callable[[DataFrame], DataFrame]
 
 
-def has_crowd(points: DataFrame, radius_km: float, sharing: Sequence[str], size: int = CROWD) -> bool:
-    """Whether a patch as wide as the radius holds the `position` of `size` rows that agree in `sharing`."""
-    patches = points.groupBy(*sharing, patch_of(F.col("position"), F.lit(radius_km))).count()
-    return not patches.where(F.col("count") >= size).isEmpty()
+class Crowds:
+    """The places that lie near a crowd of points. Only these are taken in clumps; all others are simply paired."""
+
+    def __init__(self, places: DataFrame, points: DataFrame, radius_km: float, sharing: Sequence[str], size: int):
+        self._places = stage(crowded_places(places, points, radius_km, sharing, size))
+        self._exist = not self._places.isEmpty()
+
+    def search(self, places: DataFrame, in_pairs: Search, in_clumps: Search) -> DataFrame:
+        """The results for some of the places, each by the way that suits it. Both ways must give the same columns."""
+        if not self._exist:
+            return in_pairs(places)
+        crowded, sparse = (places.join(self._places, self._places.columns, how) for how in ("left_semi", "left_anti"))
+        return in_pairs(sparse).unionByName(in_clumps(stage(crowded)))
 
 
 def condense_within(
@@ -53,15 +63,17 @@ def condense_within(
         return rows.withColumnRenamed("clump", "parent").join(smaller, [*sharing, "parent"])
 
     near = pairs_within(clumps(1), others, radius_km * (1 + 1 / _PARTS_PER_AXIS), sharing)
-    inherited = near.limit(0)
+    inherited, finished = near.limit(0), []
     for level in count(1):
         in_range = (distance + spread <= radius_km).alias("in_range")
         near = stage(near.where(distance - spread <= radius_km).select(*columns, "other", in_range))
         undecided = near.where("NOT in_range").drop("in_range")
         settled = near.where("in_range").select(columns).union(inherited.select(columns))
         settled = stage(condense(settled, undecided, keys))
+        release(*finished)
         if undecided.isEmpty():
+            release(near)
             return places.withColumn("clump", clump(level)).join(settled, keys).drop("clump")
         smaller = clumps(level + 1)
-        inherited = handed_down(settled, smaller)
+        inherited, finished = handed_down(settled, smaller), [near, settled, smaller]
         near = handed_down(undecided, smaller).withColumn("distance_km", distance_km(position, F.col("other")))

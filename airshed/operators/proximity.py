@@ -15,6 +15,10 @@ from airshed.sources.storage import stage
 
 _METRE_KM = 0.001
 _RADIUS_STEP = 8
+_CELL = ["_band", "_column"]
+
+# A cell's places are paired with its points in groups of about this many.
+_PLACES_PER_SALT = 128
 
 
 def _columns_in_band(band: Column, height: Column) -> Column:
@@ -57,18 +61,34 @@ def pairs_within(
     """Join each `position` of `places` to each `other` of `others` in range, adding `distance_km`.
 
     Both must agree in the columns `sharing`. A place is looked up in the four or so cells that its
-    circle overlaps. A radius given as a column must depend on `sharing` alone.
+    circle overlaps. Each cell is salted by the number of places that look it up, so a dense one is spread
+    over many tasks. A radius given as a column must depend on `sharing` alone.
     """
-    radius_km, position, other = F.lit(radius_km), F.col("position"), F.col("other")
+    radius_km, position, other, cell = F.lit(radius_km), F.col("position"), F.col("other"), [*sharing, *_CELL]
+    lookups = _in_cells_around(places, position, radius_km)
+    salts = lookups.groupBy(cell).agg(F.ceil(F.count("*") / _PLACES_PER_SALT).alias("_salts"))
+    asking = join_on(lookups, salts, cell).withColumn("_salt", F.pmod(F.xxhash64(position), "_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    answering = join_on(_in_own_cell(others, other, radius_km), salts, cell).withColumn("_salt", every_salt)
+    # Few bytes can make very many pairs, which a broadcast would leave to as few tasks as read them.
     return (
-        _in_cells_around(places, position, radius_km)
-        .join(_in_own_cell(others, other, radius_km), [*sharing, "_band", "_column"])
+        asking.join(answering.hint("merge"), [*cell, "_salt"])
         .withColumn("distance_km", distance_km(position, other))
         .where(F.col("distance_km") <= radius_km)
-        .drop("_band", "_column")
+        .drop(*_CELL, "_salts", "_salt")
     )
 
 
+def crowded_places(
+    places: DataFrame, points: DataFrame, radius_km: float, sharing: Sequence[str], size: int
+) -> DataFrame:
+    """The distinct places for which `pairs_within` would look up a cell with `size` or more of the points."""
+    radius, position, cell = F.lit(radius_km), F.col("position"), [*sharing, *_CELL]
+    crowds = _in_own_cell(points, position, radius).groupBy(cell).count().where(F.col("count") >= size)
+    lookups = _in_cells_around(places.select(*sharing, position), position, radius)
+    return join_on(lookups, crowds, cell, "left_semi").drop(*_CELL).distinct()
+
+
 def _search_radii(sites: DataFrame, wanted: int, limit_km: float) -> DataFrame:
     """Each site's `radius_km`: the smallest patch around it that holds `wanted` ids, else the limit."""
     diameters = [limit_km / _RADIUS_STEP]

@@ -48,7 +48,7 @@ def test_map_queries_match_their_sql_on_an_awkward_map(spark, awkward_map, name)
 @pytest.mark.parametrize("analysis", [compare_with_neighbours, spread_aqi, group_into_events])
 def test_the_way_for_crowds_gives_what_pairing_gives(spark, awkward_map, analysis):
     without_chain = read_table(spark, awkward_map, "silver_history").where("latitude != 0")
-    assert_same_rows(analysis(without_chain, crowd=10), analysis(without_chain))
+    assert_same_rows(analysis(without_chain, crowd=60), analysis(without_chain))
 
 
 def test_clipping_in_passes_equals_clipping_within_a_row(spark):
@@ -58,3 +58,10 @@ def test_clipping_in_passes_equals_clipping_within_a_row(spark):
     clipped = clip_temperatures(rows)
     assert listed(clipped, "city", "discarded_count", "round_count") == [("Aldwick", 3, 3), ("single", 0, 0)]
     assert_same_rows(clip_temperatures(rows, max_values_per_row=10), clipped)
+
+
+@pytest.mark.parametrize("max_values_per_row", [1, 100])
+def test_clipping_discards_values_whose_sum_would_overflow(spark, max_values_per_row):
+    rows = readings(spark, *({"temperature_c": value} for value in [9.0, 11.0] * 30 + [1e308] * 2))
+    clipped = listed(clip_temperatures(rows, max_values_per_row), "discarded_count", "mean_c", "std_c", "round_count")
+    assert clipped == [(2, pytest.approx(10.0), pytest.approx(1.0), 1)]
