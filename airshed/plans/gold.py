@@ -12,7 +12,7 @@ from airshed.quality.gate import GateBlocked, QualityReport, inspect, reports_ta
 from airshed.quality.inspection import BLOCKING, run_checks
 from airshed.quality.rules import DEFAULT_RULES, Rule
 from airshed.schemas import CITY_DAY, GOLD
-from airshed.sources.runs import Run
+from airshed.sources.runs import Run, each_run, record_for_runs
 from airshed.sources.storage import stage
 from airshed.sources.tables import Table, partitions_of
 
@@ -27,8 +27,8 @@ def read_gold(gold: Table) -> DataFrame:
 
 
 def record_reports(lake: Lake, reports: Mapping[Run, QualityReport]) -> None:
-    """Keep the reports, passed or not."""
-    lake.reports.append(reports_table(lake.reports.spark, reports))
+    """Keep the reports, passed or not. That of a retried run replaces the first."""
+    record_for_runs(lake.reports, reports, reports_table(lake.reports.spark, reports))
 
 
 def rebuild(gold: Table, readings: DataFrame, run: Run | None = None) -> None:
@@ -36,34 +36,27 @@ def rebuild(gold: Table, readings: DataFrame, run: Run | None = None) -> None:
     gold.overwrite(_published(summarise_days(readings), run))
 
 
-def _pass_gate(lake: Lake, readings: DataFrame, run: Run, rules: Sequence[Rule]) -> QualityReport:
-    report = inspect(readings, rules, run.started_at)
-    record_reports(lake, {run: report})
-    if report.blocked:
-        raise GateBlocked(report)
-    return report
+def rebuild_dates(gold: Table, readings: DataFrame, run: Run) -> None:
+    """Like `rebuild`, for readings that make up some whole dates. Gold's other dates stay."""
+    gold.replace_partitions(_published(summarise_days(readings), run))
 
 
 def publish(lake: Lake, readings: DataFrame, run: Run, rules: Sequence[Rule] = DEFAULT_RULES) -> QualityReport:
     """Gate the readings, keep the report, and only then rebuild Gold. Raises `GateBlocked` otherwise."""
-    report = _pass_gate(lake, readings, run, rules)
+    report = inspect(readings, rules, run.started_at)
+    record_reports(lake, {run: report})
+    if report.blocked:
+        raise GateBlocked(report)
     rebuild(lake.gold, readings, run)
     return report
 
 
-def publish_dates(lake: Lake, readings: DataFrame, run: Run, rules: Sequence[Rule] = DEFAULT_RULES) -> QualityReport:
-    """Like `publish`, for readings that make up some whole dates. Gold's other dates stay."""
-    report = _pass_gate(lake, readings, run, rules)
-    lake.gold.replace_partitions(_published(summarise_days(readings), run))
-    return report
-
-
 def publish_passing_dates(
-    gold: Table, readings: DataFrame, run: Run, rules: Sequence[Rule] = DEFAULT_RULES
+    lake: Lake, readings: DataFrame, run: Run, rules: Sequence[Rule] = DEFAULT_RULES
 ) -> DataFrame:
     """Gate each date on its own, and replace Gold by the summaries of the dates that pass.
 
-    Returns per date its rows, its missing and out-of-range cells, and whether it was `published`.
+    Stores and returns per date its rows, its missing and out-of-range cells, and whether it was `published`.
     """
 
     def observed(check: str) -> Column:
@@ -79,8 +72,9 @@ def publish_passing_dates(
             F.bool_and(F.col("status") != BLOCKING).alias("published"),
         )
     )
+    record_for_runs(lake.date_verdicts, [run], verdicts.select("*", each_run([run])))
     failing = partitions_of(verdicts.where("NOT published"), "ingestion_date")
-    rebuild(gold, readings.where(~gold.in_partitions(failing)), run)
+    rebuild(lake.gold, readings.where(~lake.gold.in_partitions(failing)), run)
     return verdicts
 
 

@@ -4,21 +4,20 @@ A city that fails costs only its own envelope. A run in which every city fails s
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import append_members, set_text_member, single_line
-from airshed.functions.values import present
 from airshed.plans.lake import Lake
 from airshed.schemas import POSITION
-from airshed.sources.api import ENDPOINTS, Endpoint, Source, fetch
+from airshed.sources.api import ENDPOINTS, Endpoint, Source, fetch_in_runs
 from airshed.sources.recordings import recorded_envelopes
 from airshed.sources.registry import as_registry, is_complete, slug
-from airshed.sources.runs import Run, each_run, runs_table
-from airshed.sources.storage import stage
+from airshed.sources.runs import RUNS_PER_PART, Run, each_run, in_parts, record_for_runs, runs_table
+from airshed.sources.storage import concatenated, stage
 
 _log = logging.getLogger(__name__)
 
@@ -26,7 +25,8 @@ LANDED = "landed"
 POLL_FAILURES = ("bad_entry", *(f"{endpoint.name}_failed" for endpoint in ENDPOINTS))
 REPLAY_FAILURES = ("bad_entry", "no_recording", "unreadable")
 
-_ATTEMPT_COLUMNS = ("run_id", "run_number", "stamp", "run_date", "entry_id", "name", "outcome", "error")
+_ATTEMPT_COLUMNS = ("run_id", "run_number", "stamp", "run_date", "entry_id", "name", "outcome", "failure.*")
+_FAILURE = "struct<endpoint: string, error: string, http_status: int, detail: string>"
 
 
 def _envelope(endpoints: Sequence[Endpoint]) -> Column:
@@ -39,18 +39,40 @@ def _envelope(endpoints: Sequence[Endpoint]) -> Column:
     return append_members(F.to_json(header), F.concat_ws(",", *payloads))
 
 
+def _without_request(detail: Column) -> Column:
+    """The failure of an attempt that asked no endpoint."""
+    return F.struct(F.lit(None), F.lit(None), F.lit(None), detail).cast(_FAILURE)
+
+
+def _lacking_fields() -> Column:
+    lacking = (F.when(F.col(name).isNull(), name) for name in ("name", "country", *POSITION))
+    return F.concat(F.lit("the registry entry lacks "), F.concat_ws(", ", *lacking))
+
+
+def _attempts(answered: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    outcome, failure = F.when(~is_complete(), "bad_entry"), F.when(~is_complete(), _without_request(_lacking_fields()))
+    for endpoint in endpoints:
+        result = F.col(endpoint.name)
+        described = F.struct(F.lit(endpoint.name), result.error, result.http_status, result.detail).cast(_FAILURE)
+        outcome = outcome.when(result.error.isNotNull(), f"{endpoint.name}_failed")
+        failure = failure.when(result.error.isNotNull(), described)
+    return answered.withColumns({"outcome": outcome.otherwise(LANDED), "failure": failure}).select(
+        *_ATTEMPT_COLUMNS, F.when(F.col("outcome") == LANDED, _envelope(endpoints)).alias("envelope")
+    )
+
+
 def poll(
-    registry: DataFrame, source: Source, runs: Sequence[Run], endpoints: Sequence[Endpoint] = ENDPOINTS
+    registry: DataFrame, source: Source, runs: Iterable[Run], endpoints: Sequence[Endpoint] = ENDPOINTS
 ) -> DataFrame:
-    """One attempt per run and entry, with its `outcome` and, if every endpoint answered, its `envelope`."""
-    answered = fetch(as_registry(registry).select("*", each_run(runs)), source, endpoints)
-    outcome = F.when(~is_complete(), "bad_entry")
-    for endpoint in endpoints:
-        outcome = outcome.when(F.col(endpoint.name).error.isNotNull(), f"{endpoint.name}_failed")
-    first_error = F.coalesce(*(F.col(endpoint.name).error for endpoint in endpoints))
-    return answered.withColumns(
-        {"outcome": outcome.otherwise(LANDED), "error": F.when(is_complete(), first_error)}
-    ).select(*_ATTEMPT_COLUMNS, F.when(F.col("outcome") == LANDED, _envelope(endpoints)).alias("envelope"))
+    """One attempt per run and entry, with its `outcome` and, if every endpoint answered, its `envelope`.
+
+    Otherwise it has a `detail`, and the `endpoint`, `error` and `http_status` of the first request that failed.
+    """
+    entries = as_registry(registry)
+    return concatenated(
+        _attempts(fetch_in_runs(entries, source, part, endpoints, number * RUNS_PER_PART), endpoints)
+        for number, part in enumerate(in_parts(runs))
+    )
 
 
 def replay(registry: DataFrame, recordings: DataFrame, run: Run) -> DataFrame:
@@ -61,17 +83,22 @@ def replay(registry: DataFrame, recordings: DataFrame, run: Run) -> DataFrame:
         .when(F.col("envelope").isNull(), "unreadable")
         .otherwise(LANDED)
     )
+    detail = (
+        F.when(~is_complete(), _lacking_fields())
+        .when(F.col("file_name").isNull(), F.concat(F.lit("no file is named after "), "slug"))
+        .when(F.col("envelope").isNull(), F.concat("file_name", F.lit(" is not one valid JSON object")))
+    )
     restamped = set_text_member(F.col("envelope"), "ingested_at", run.stamp)
     return (
         as_registry(registry)
         .select("*", slug("name").alias("slug"), each_run([run]))
         .join(recorded_envelopes(recordings).select("slug", "file_name", "envelope"), "slug", "left")
-        .withColumns({"outcome": outcome, "error": F.lit(None).cast("string")})
+        .withColumns({"outcome": outcome, "failure": _without_request(detail)})
         .select(*_ATTEMPT_COLUMNS, "slug", F.when(F.col("outcome") == LANDED, restamped).alias("envelope"))
     )
 
 
-def count_outcomes(attempts: DataFrame, runs: Sequence[Run], failures: Sequence[str]) -> DataFrame:
+def count_outcomes(attempts: DataFrame, schedule: DataFrame, failures: Sequence[str]) -> DataFrame:
     """Per run: entries `requested` and `written`, each kind of failure, and entries lost since the run before."""
     outcome = F.col("outcome")
     outcome_before = F.lag(outcome).over(Window.partitionBy("entry_id").orderBy("run_number"))
@@ -85,8 +112,7 @@ def count_outcomes(attempts: DataFrame, runs: Sequence[Run], failures: Sequence[
             F.count_if("lost").alias("newly_skipped"),
         )
     )
-    schedule = runs_table(attempts.sparkSession, runs).select("run_id", "started_at")
-    return schedule.join(counts, "run_id", "left").fillna(0)
+    return schedule.select("run_id", "started_at").join(counts, "run_id", "left").fillna(0)
 
 
 def failure_streaks(attempts: DataFrame) -> DataFrame:
@@ -129,7 +155,7 @@ class Ingestion:
 
     def summary(self) -> DataFrame:
         """Cities written against cities requested, per run."""
-        return count_outcomes(self.attempts, self.runs, self.failures)
+        return count_outcomes(self.attempts, runs_table(self.attempts.sparkSession, self.runs), self.failures)
 
 
 def _land(lake: Lake, attempts: DataFrame, runs: Sequence[Run], failures: Sequence[str]) -> Ingestion:
@@ -137,7 +163,7 @@ def _land(lake: Lake, attempts: DataFrame, runs: Sequence[Run], failures: Sequen
     counted = attempts.observe(tally, F.count("envelope").alias("written"), F.count("*").alias("requested"))
     ingestion = Ingestion(stage(counted), runs, failures)
     lake.bronze.append(ingestion.landed())
-    lake.skipped.append(ingestion.skipped())
+    record_for_runs(lake.skipped, runs, ingestion.skipped())
     _log.info("Landed %(written)d of %(requested)d requested envelopes", tally.get)
     return ingestion
 
@@ -149,6 +175,11 @@ def ingest_live(
     return _land(lake, poll(registry, source, runs, endpoints), runs, POLL_FAILURES)
 
 
+def ingest_backlog(lake: Lake, registry: DataFrame, source: Source, runs: Iterable[Run]) -> DataFrame:
+    """`ingest_live` for any number of runs, part by part. Returns all their attempts."""
+    return concatenated(ingest_live(lake, registry, source, part).attempts.drop("run_number") for part in in_parts(runs))
+
+
 def ingest_replay(lake: Lake, registry: DataFrame, recordings: DataFrame, run: Run) -> Ingestion:
     """Like `ingest_live`, but offline: each entry's recording is landed under a fresh stamp."""
     return _land(lake, replay(registry, recordings, run), [run], REPLAY_FAILURES)
@@ -162,14 +193,3 @@ def compact_files(recordings: DataFrame, path: str) -> DataFrame:
     files = stage(recorded_envelopes(recordings).select("file_name", "envelope"))
     files.select("envelope").dropna().hint("rebalance").write.text(path)
     return files
-
-
-def import_files(lake: Lake, recordings: DataFrame) -> DataFrame:
-    """Append an archive of `<run date>/<name>.json` files to Bronze, with their stamps as they are.
-
-    Returns the `folder` and `file_name` of each file that is unreadable or whose folder is no date.
-    """
-    files = stage(recorded_envelopes(recordings).withColumn("run_date", F.col("folder").try_cast("date")))
-    usable = present("envelope", "run_date")
-    lake.bronze.append(files.where(usable).hint("rebalance", "run_date"))
-    return files.where(~usable).select("folder", "file_name")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import LongType, StringType
 
-from airshed.schemas import GOLD, QUALITY_REPORTS, SILVER, SKIPPED_ENTRIES, extended
+from airshed.schemas import DATE_VERDICTS, FILE_OUTCOMES, GOLD, QUALITY_REPORTS, SILVER, SKIPPED_ENTRIES, extended
 from airshed.sources.bronze import BronzeFolder
 from airshed.sources.tables import Table
 
@@ -16,14 +16,16 @@ _QUARANTINE = extended(SILVER, reasons=StringType())
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers, and the tables that record what was skipped, checked and set aside."""
+    """The three layers, and the tables that record what was skipped, checked, set aside and imported."""
 
     bronze: BronzeFolder
     silver: Table
     gold: Table
     skipped: Table
     reports: Table
+    date_verdicts: Table
     quarantine: Table
+    files: Table
 
     @classmethod
     def at(
@@ -42,5 +44,7 @@ class Lake:
             gold=Table(spark, gold or f"{root}/gold", _STORED_GOLD, "ingestion_date", table_format),
             skipped=Table(spark, f"{root}/skipped", SKIPPED_ENTRIES, "run_date", table_format),
             reports=Table(spark, f"{root}/reports", QUALITY_REPORTS, "run_date", table_format),
+            date_verdicts=Table(spark, f"{root}/date_verdicts", DATE_VERDICTS, "run_date", table_format),
             quarantine=Table(spark, f"{root}/quarantine", _QUARANTINE, "ingestion_date", table_format),
+            files=Table(spark, f"{root}/files", FILE_OUTCOMES, "run_date", table_format),
         )

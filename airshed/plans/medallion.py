@@ -1,11 +1,13 @@
 """The jobs that go through several layers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.times import as_utc
 from airshed.operators.refine import refine
 from airshed.plans import gold, silver
 from airshed.plans.ingest import ingest_live
@@ -14,7 +16,7 @@ from airshed.quality.gate import QualityReport, inspect_runs
 from airshed.quality.rules import DEFAULT_RULES, Rule
 from airshed.sources.api import Source
 from airshed.sources.bronze import parse_envelopes
-from airshed.sources.runs import Run, in_order, runs_table
+from airshed.sources.runs import Run, in_parts, runs_table
 from airshed.sources.storage import stage
 from airshed.sources.tables import partitions_of
 
@@ -32,45 +34,60 @@ def transform_changes(lake: Lake, since: date | None = None, drift: silver.Drift
     return gold.upsert(lake, partitions_of(readings, "ingestion_date"))
 
 
-def _split_at_repeated_clocks(runs: Sequence[Run]) -> list[list[Run]]:
-    stretches: list[list[Run]] = []
-    for run in in_order(runs):
-        if not stretches or stretches[-1][-1].stamp == run.stamp:
-            stretches.append([])
-        stretches[-1].append(run)
-    return stretches
+def _split_at_repeated_clocks(part: Sequence[Run]) -> list[Sequence[Run]]:
+    cuts = [number for number, run in enumerate(part) if number == 0 or part[number - 1].stamp == run.stamp]
+    return [part[start:end] for start, end in pairwise([*cuts, len(part)])]
 
 
-def _with_run_numbers(stored: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Add the number of the run that a reading is stamped by. Any other reading was there from the start."""
-    # `runs_table` bounds the number of runs.
-    clocks = runs_table(stored.sparkSession, runs).select(F.col("started_at").alias("ingested_at"), "run_number")
-    return stored.join(F.broadcast(clocks), "ingested_at", "left").fillna({"run_number": 0})
+def _with_run_numbers(stored: DataFrame, stretch: Sequence[Run]) -> DataFrame:
+    """Add the number of the run that a reading is stamped by. It is null for one that was there before them."""
+    # A stretch has at most `RUNS_PER_PART` runs.
+    clocks = runs_table(stored.sparkSession, stretch).select(F.col("started_at").alias("ingested_at"), "run_number")
+    return stored.join(F.broadcast(clocks), "ingested_at", "left")
 
 
-def _gate_and_publish(lake: Lake, runs: Sequence[Run], rules: Sequence[Rule]) -> dict[Run, QualityReport]:
-    readings = _with_run_numbers(lake.silver.read(), runs)
-    reports = inspect_runs(readings, rules, runs, cumulative=True)
-    gold.record_reports(lake, reports)
-    passing = [number for number, run in enumerate(runs) if not reports[run].blocked]
+def _reported_as_new(lake: Lake, run: Run) -> dict[tuple, int]:
+    """The new violations of the earlier runs that share this run's clock, and so its stamp."""
+    same_clock = (F.col("checked_at") == as_utc(run.started_at)) & (F.col("run_id") < run.run_id)
+    stored = lake.reports.read([str(run.date)]).where(same_clock)
+    counts = stored.select("rule_set", "check_name", F.posexplode("violations.new_count").alias("place", "new"))
+    return {row[:-1]: row[-1] for row in counts.groupBy("rule_set", "check_name", "place").sum("new").collect()}
+
+
+def _publish_last_passing(lake: Lake, readings: DataFrame, reports: dict[Run, QualityReport]) -> None:
+    passing = [(number, run) for number, run in enumerate(reports) if not reports[run].blocked]
     if passing:
-        gold.rebuild(lake.gold, readings.where(F.col("run_number") <= passing[-1]), runs[passing[-1]])
-    return reports
+        number, run = passing[-1]
+        gold.rebuild(lake.gold, readings.where(F.coalesce("run_number", F.lit(0)) <= number), run)
+
+
+def _run_part(
+    lake: Lake, registry: DataFrame, source: Source, part: Sequence[Run], rules: Sequence[Rule]
+) -> dict[Run, QualityReport]:
+    all_reports = {}
+    for stretch in _split_at_repeated_clocks(part):
+        landed = ingest_live(lake, registry, source, stretch).landed()
+        silver.add_new(lake.silver, refine(parse_envelopes(landed)))
+        readings = _with_run_numbers(lake.silver.read(), stretch)
+        reports = inspect_runs(readings, rules, stretch, cumulative=True)
+        if (first := reports[stretch[0]]).blocked:
+            reports[stretch[0]] = first.discounting(_reported_as_new(lake, stretch[0]))
+        gold.record_reports(lake, reports)
+        _publish_last_passing(lake, readings, reports)
+        all_reports |= reports
+    return all_reports
 
 
 def run_cycles(
-    lake: Lake, registry: DataFrame, source: Source, runs: Sequence[Run], rules: Sequence[Rule] = DEFAULT_RULES
+    lake: Lake, registry: DataFrame, source: Source, runs: Iterable[Run], rules: Sequence[Rule] = DEFAULT_RULES
 ) -> dict[Run, QualityReport]:
     """The hourly job: ingest, load Silver, gate all of Silver, and publish Gold unless it is blocked.
 
-    A scheduler passes the current run. A backlog takes the same few Spark jobs as a single run, and
-    ends as if its runs had gone one by one: each is judged on Silver as it would have found it, and
-    Gold is that of the last run that was not blocked. A blocked run keeps its Bronze and Silver rows,
-    and its stored report is marked `run_failed`.
+    A scheduler passes the current run. Each part of a backlog takes the same few Spark jobs as a single
+    run, and ends as if its runs had gone one by one: each is judged on Silver as it would have found it,
+    and Gold is that of the last run that was not blocked. A blocked run keeps its Bronze and Silver rows,
+    and its stored report is marked `run_failed`. Returns the reports of the last part; the lake has all.
     """
-    reports = {}
-    for stretch in _split_at_repeated_clocks(runs):
-        landed = ingest_live(lake, registry, source, stretch).landed()
-        silver.add_new(lake.silver, refine(parse_envelopes(landed)))
-        reports |= _gate_and_publish(lake, stretch, rules)
+    for part in in_parts(runs):
+        reports = _run_part(lake, registry, source, part, rules)
     return reports

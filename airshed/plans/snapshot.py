@@ -3,7 +3,7 @@
 Unlike Silver, a snapshot drops and merges nothing, so a missing temperature reaches the gate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,8 +22,8 @@ from airshed.sources.api import Source
 from airshed.sources.bronze import parse_envelopes
 from airshed.sources.csv_files import write_csv
 from airshed.sources.recordings import recorded_entries
-from airshed.sources.runs import Run
-from airshed.sources.storage import stage
+from airshed.sources.runs import Run, among, in_parts
+from airshed.sources.storage import concatenated, stage
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,8 @@ def _gate_and_export(lake: Lake, ingestion: Ingestion, export_path: str, rules:
     reports = inspect_runs(readings, rules, ingestion.runs, cumulative=False)
     record_reports(lake, reports)
 
-    passing = [run.run_id for run, report in reports.items() if not report.blocked]
-    classified = classify_readings(readings.where(F.col("run_id").isin(passing)))
+    passing = [run for run, report in reports.items() if not report.blocked]
+    classified = classify_readings(readings.where(among(passing)))
     if passing:
         # Sorting by the entry as well lets one very common temperature spread over several files.
         hottest_first = classified.orderBy("run_id", F.desc(nan_as_null("temperature_c")), "entry_id")
@@ -65,6 +65,19 @@ def snapshot_live(
     return _gate_and_export(lake, ingest_live(lake, registry, source, runs), export_path, rules)
 
 
+def snapshot_backlog(
+    lake: Lake,
+    registry: DataFrame,
+    source: Source,
+    runs: Iterable[Run],
+    export_path: str,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> DataFrame:
+    """`snapshot_live` for any number of runs, part by part. Returns all that was exported, ranked."""
+    parts = (snapshot_live(lake, registry, source, part, export_path, rules) for part in in_parts(runs))
+    return concatenated(snapshots.ranked() for snapshots in parts)
+
+
 def snapshot_replay(
     lake: Lake,
     registry: DataFrame,

@@ -2,19 +2,38 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.functions.literals import literal_table
 from airshed.quality.inspection import BLOCKING, REPORT_LINE, REPORT_TITLE, run_checks, run_checks_per_run
-from airshed.quality.row_checks import range_violations
+from airshed.quality.row_checks import EXAMPLES, offenders, violations
 from airshed.quality.rules import CHECKS, DEFAULT_RULES, Rule
 from airshed.schemas import QUALITY_REPORTS
 from airshed.sources.runs import Run, in_order
 
 
+@dataclass(frozen=True)
+class Violations:
+    """The rows that break one completeness or range rule, and the smallest city names among them.
+
+    `new_count` of them are stamped by the run that was judged.
+    """
+
+    column_name: str
+    violation_count: int = 0
+    new_count: int = 0
+    example_cities: tuple[str, ...] = ()
+
+    def including(self, count: int, examples: Iterable[str], are_new: bool) -> "Violations":
+        """These and some more rows."""
+        smallest = tuple(sorted([*self.example_cities, *examples])[:EXAMPLES])
+        return Violations(self.column_name, self.violation_count + count, count if are_new else 0, smallest)
+
+
 @dataclass(frozen=True)
 class CheckOutcome:
     """The verdict of one check of one rule set."""
@@ -26,6 +45,7 @@ class CheckOutcome:
     status: str
     observed: int | None
     details: str
+    violations: tuple[Violations, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -33,12 +53,30 @@ class QualityReport:
     """The outcomes of all five checks. `str` gives the report as text."""
 
     checks: tuple[CheckOutcome, ...]
+    rows_checked: int
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Row]) -> "QualityReport":
-        """The report made of collected rows of `run_checks`."""
-        outcomes = (CheckOutcome(*(row[field.name] for field in fields(CheckOutcome))) for row in rows)
-        return cls(tuple(sorted(outcomes, key=lambda check: (check.rule_set, CHECKS.index(check.check_name)))))
+    def from_rows(cls, rows: Sequence[Row], found: Mapping[Rule, Violations]) -> "QualityReport":
+        """The report made of collected rows of `run_checks`, and of the violations of single rules."""
+
+        def outcome(row: Row) -> CheckOutcome:
+            check = row.rule_set, row.check_name
+            own = tuple(broken for rule, broken in found.items() if (rule.rule_set, rule.check_name) == check)
+            return CheckOutcome(*check, row.passed, row.blocking, row.status, row.observed, row.details, own)
+
+        ordered = sorted(rows, key=lambda row: (row.rule_set, CHECKS.index(row.check_name)))
+        return cls(tuple(map(outcome, ordered)), rows[0].rows_checked)
+
+    def discounting(self, counted: Mapping[tuple, int]) -> "QualityReport":
+        """This report with fewer violations taken as new. They are given by rule set, check and place within it."""
+
+        def discounted(check: CheckOutcome) -> Iterable[Violations]:
+            for place, rule in enumerate(check.violations):
+                known = counted.get((check.rule_set, check.check_name, place), 0)
+                yield replace(rule, new_count=rule.new_count - known)
+
+        checks = (replace(check, violations=tuple(discounted(check))) for check in self.checks)
+        return replace(self, checks=tuple(checks))
 
     @property
     def passed(self) -> bool:
@@ -60,7 +98,13 @@ class QualityReport:
 
     def __str__(self) -> str:
         lines = (REPORT_LINE % (check.status, check.check_name, check.details) for check in self.checks)
-        return "\n".join([REPORT_TITLE % ("PASS" if self.passed else "FAIL"), *lines])
+        hints = (
+            f"  {rule.column_name} fails {check.check_name} in {list(rule.example_cities)}"
+            for check in self.checks
+            for rule in check.violations
+            if rule.example_cities
+        )
+        return "\n".join([REPORT_TITLE % ("PASS" if self.passed else "FAIL"), *lines, *hints])
 
 
 class GateBlocked(Exception):
@@ -69,36 +113,69 @@ class GateBlocked(Exception):
     `report` holds every check's outcome, and `examples` some offending cities per column out of range.
     """
 
-    def __init__(self, report: QualityReport, examples: Mapping[str, list[str]] | None = None):
+    def __init__(self, report: QualityReport):
         self.report = report
-        self.examples = dict(examples or {})
-        hints = (f"{column} is out of range in {labels}" for column, labels in self.examples.items())
-        super().__init__("\n".join([str(report), *hints]))
+        ranges = (rule for check in report.checks if check.check_name == "value_ranges" for rule in check.violations)
+        self.examples = {rule.column_name: list(rule.example_cities) for rule in ranges if rule.example_cities}
+        super().__init__(str(report))
+
+
+class _Offences:
+    """Who breaks which rule, by `run_number`. The rows are read again only if their outcomes show a violation."""
+
+    def __init__(self, rows: DataFrame, rules: Sequence[Rule], outcomes: Iterable[Row]):
+        conditions = violations(rows, rules)
+        any_broken = any(row.check_name in ("completeness", "value_ranges") and row.observed for row in outcomes)
+        found = offenders(rows, list(conditions.values()), ["run_number"]).collect() if any_broken else []
+        self._found = {(row.rule, row.run_number): (row["count"], row.examples) for row in found}
+        self.inherited = self.after({rule: Violations(rule.column_name) for rule in conditions}, None)
+
+    def after(self, known: Mapping[Rule, Violations], run_number: int | None) -> dict[Rule, Violations]:
+        """What is known once the rows of one more run, or those of none, are taken into account."""
+        return {
+            rule: so_far.including(*self._found.get((place, run_number), (0, ())), are_new=run_number is not None)
+            for place, (rule, so_far) in enumerate(known.items())
+        }
+
+
+def report_on(rows: DataFrame, rules: Sequence[Rule], checks: DataFrame) -> QualityReport:
+    """The report made of the rows' `checks`, with the offending cities if there are any."""
+    outcomes = checks.collect()
+    offences = _Offences(rows.withColumn("run_number", F.lit(None).cast("int")), rules, outcomes)
+    return QualityReport.from_rows(outcomes, offences.inherited)
 
 
 def inspect(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, now: datetime | None = None) -> QualityReport:
-    """Run all five checks in one pass over the rows. Only their five outcomes are collected."""
-    return QualityReport.from_rows(run_checks(rows, rules, now or datetime.now(UTC)).collect())
+    """Run all five checks in one pass over the rows. Only if some rows break a rule does a second pass name them."""
+    return report_on(rows, rules, run_checks(rows, rules, now or datetime.now(UTC)))
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, now: datetime | None = None) -> QualityReport:
     """Like `inspect`, but raise `GateBlocked` on a blocking failure. A warning raises nothing."""
     report = inspect(rows, rules, now)
-    if not report.blocked:
-        return report
-    out_of_range = any(check.check_name == "value_ranges" and check.observed for check in report.checks)
-    broken = range_violations(rows, rules).where("NOT passed").collect() if out_of_range else []
-    raise GateBlocked(report, {rule.column_name: rule.examples for rule in broken if rule.examples})
+    if report.blocked:
+        raise GateBlocked(report)
+    return report
 
 
 def inspect_runs(
     rows: DataFrame, rules: Sequence[Rule], runs: Sequence[Run], cumulative: bool
 ) -> dict[Run, QualityReport]:
-    """A report for each run, in order, from one pass over rows that carry a `run_number`."""
-    outcomes = defaultdict(list)
-    for outcome in run_checks_per_run(rows, rules, runs, cumulative).collect():
-        outcomes[outcome.run_id].append(outcome)
-    return {run: QualityReport.from_rows(outcomes[run.run_id]) for run in in_order(runs)}
+    """`inspect` for each run, in order, on rows that carry a `run_number`.
+
+    With `cumulative`, a run also answers for the rows of earlier runs, and for those whose number is null.
+    """
+    outcomes = run_checks_per_run(rows.fillna({"run_number": 0}), rules, runs, cumulative).collect()
+    by_run = defaultdict(list)
+    for outcome in outcomes:
+        by_run[outcome.run_id].append(outcome)
+
+    offences = _Offences(rows, rules, outcomes)
+    reports, found = {}, offences.inherited
+    for number, run in enumerate(in_order(runs)):
+        found = offences.after(found if cumulative else offences.inherited, number)
+        reports[run] = QualityReport.from_rows(by_run[run.run_id], found)
+    return reports
 
 
 def reports_table(spark: SparkSession, reports: Mapping[Run, QualityReport]) -> DataFrame:
@@ -109,7 +186,8 @@ def reports_table(spark: SparkSession, reports: Mapping[Run, QualityReport]) ->
             "checked_at": run.stamp,
             "run_failed": report.blocked,
             "run_date": run.date.isoformat(),
-            **vars(check),
+            "rows_checked": report.rows_checked,
+            **asdict(check),
         }
         for run, report in reports.items()
         for check in report.checks

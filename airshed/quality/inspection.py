@@ -37,8 +37,8 @@ class _Count:
         # Spark would gather all `count_if` conditions in one method, which soon gets too large to compile.
         return F.expr(f"count(CASE WHEN {self.condition} THEN 1 END)")
 
-    def accumulated(self, measured: Column, window: WindowSpec) -> Column:
-        return F.sum(measured).over(window)
+    def combined(self, measured: Column) -> Column:
+        return F.sum(measured)
 
     def observed(self, measured: Column, now: Column) -> Column:
         return F.coalesce(measured, F.lit(0))
@@ -55,8 +55,8 @@ class _Age:
         is_instant = rows.schema[self.column_name].dataType.typeName() == "timestamp"
         return F.max(column if is_instant else parse_stamp(column.cast("string")))
 
-    def accumulated(self, measured: Column, window: WindowSpec) -> Column:
-        return F.max(measured).over(window)
+    def combined(self, measured: Column) -> Column:
+        return F.max(measured)
 
     def observed(self, measured: Column, now: Column) -> Column:
         return F.unix_micros(now) - F.unix_micros(measured)
@@ -114,10 +114,10 @@ def _test_for(rule: Rule, kind: str | None) -> _Test:
     return _Test(subject, measure=_Count(broken), at_most=0)
 
 
-class _Inspection:
+class Inspection:
     """Rules matched against the columns of one table."""
 
-    def __init__(self, rows: DataFrame, rules: Sequence[Rule], every_check: bool):
+    def __init__(self, rows: DataFrame, rules: Sequence[Rule], every_check: bool = True):
         kinds = column_kinds(rows.schema)
         self._rows = rows
         self._tests = [(rule, _test_for(rule, kinds.get(rule.column_name))) for rule in rules]
@@ -137,11 +137,17 @@ class _Inspection:
         taken = (measure.of(self._rows).alias(f"_{slot}") for measure, slot in self._slots.items())
         return self._rows.groupBy(*by).agg(*taken)
 
+    def _combined(self) -> dict[str, Column]:
+        return {f"_{slot}": measure.combined(F.col(f"_{slot}")) for measure, slot in self._slots.items()}
+
     def accumulate(self, measured: DataFrame, window: WindowSpec) -> DataFrame:
         """Widen each group's measures to cover all the groups in its window."""
-        return measured.withColumns(
-            {f"_{slot}": measure.accumulated(F.col(f"_{slot}"), window) for measure, slot in self._slots.items()}
-        )
+        return measured.withColumns({name: combined.over(window) for name, combined in self._combined().items()})
+
+    def check_total(self, measured: DataFrame, now: datetime) -> DataFrame:
+        """What `run_checks` gives for all the rows of several groups, from their measures alone."""
+        total = measured.agg(*(combined.alias(name) for name, combined in self._combined().items()))
+        return per_check(self.judge(total, F.lit(as_utc(now))))
 
     def judge(self, measured: DataFrame, now: Column, by: Sequence[str] = ()) -> DataFrame:
         """One row per group and rule."""
@@ -159,6 +165,7 @@ class _Inspection:
                 "rule_id",
                 "rule_set",
                 "check_name",
+                "`values`[0] AS rows_checked",
                 "observed",
                 "coalesce(observed >= at_least, observed <= at_most, holds) AS passed",
                 "NOT (only_warns AND `values`[0] > 0) AS blocking",
@@ -176,7 +183,8 @@ def _joined_in_order(position: Column, text: Column, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text")))).text, separator)
 
 
-def _per_check(verdicts: DataFrame, by: Sequence[str]) -> DataFrame:
+def per_check(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum up the verdicts on single rules for each group, rule set and check."""
     check, failed, position = F.col("check_name"), ~F.col("passed"), F.col("position")
     observed = (
         F.when(check == "schema", F.count_if(failed))
@@ -195,6 +203,7 @@ def _per_check(verdicts: DataFrame, by: Sequence[str]) -> DataFrame:
             status.alias("status"),
             observed.alias("observed"),
             F.regexp_replace(details, r"\R", " ").alias("details"),
+            F.max("rows_checked").alias("rows_checked"),
         )
     )
 
@@ -204,8 +213,8 @@ def judge_rules(rows: DataFrame, rules: Sequence[Rule], now: datetime) -> DataFr
 
     A rule that cannot be evaluated fails, except that a range rule on an absent column passes.
     """
-    inspection = _Inspection(rows, rules, every_check=False)
-    return inspection.judge(inspection.measure(), F.lit(as_utc(now))).drop("position")
+    inspection = Inspection(rows, rules, every_check=False)
+    return inspection.judge(inspection.measure(), F.lit(as_utc(now))).drop("position", "rows_checked")
 
 
 def run_checks(rows: DataFrame, rules: Sequence[Rule], now: datetime, by: Sequence[str] = ()) -> DataFrame:
@@ -213,8 +222,8 @@ def run_checks(rows: DataFrame, rules: Sequence[Rule], now: datetime, by: Sequen
 
     Every failure is blocking, except that stale data in a table that has rows only warns.
     """
-    inspection = _Inspection(rows, rules, every_check=True)
-    return _per_check(inspection.judge(inspection.measure(by), F.lit(as_utc(now)), by), by)
+    inspection = Inspection(rows, rules)
+    return per_check(inspection.judge(inspection.measure(by), F.lit(as_utc(now)), by), by)
 
 
 def run_checks_per_run(rows: DataFrame, rules: Sequence[Rule], runs: Sequence[Run], cumulative: bool) -> DataFrame:
@@ -222,31 +231,9 @@ def run_checks_per_run(rows: DataFrame, rules: Sequence[Rule], runs: Sequence[Ru
 
     With `cumulative`, a run is judged on the rows of all earlier runs as well as its own.
     """
-    inspection = _Inspection(rows, rules, every_check=True)
+    inspection = Inspection(rows, rules)
     measured = runs_table(rows.sparkSession, runs).join(inspection.measure(["run_number"]), "run_number", "left")
     if cumulative and len(runs) > 1:
-        # This window sees one row per run, and `runs_table` bounds the number of runs.
+        # This window sees one row for each of the runs that the caller listed.
         measured = inspection.accumulate(measured, Window.orderBy("run_number"))
-    return _per_check(inspection.judge(measured, F.col("started_at"), ["run_id"]), ["run_id"])
-
-
-def report_rule_sets(rows: DataFrame, rules: Sequence[Rule], now: datetime) -> DataFrame:
-    """One row per rule set: each check's status, the overall verdict, and the report as text.
-
-    A warning fails the report, but only a blocking failure makes it `blocked`.
-    """
-    check, passed = F.col("check_name"), F.bool_and("passed")
-    title = F.format_string(REPORT_TITLE, F.when(passed, "PASS").otherwise("FAIL"))
-    line = F.format_string(REPORT_LINE, "status", "check_name", "details")
-    lines = _joined_in_order(F.array_position(F.lit(list(CHECKS)), check), line, "\n")
-    return (
-        run_checks(rows, rules, now)
-        .where(F.lit(bool(rules)))
-        .groupBy("rule_set")
-        .agg(
-            *(F.max(F.when(check == name, F.col("status"))).alias(f"{name}_status") for name in CHECKS),
-            passed.alias("passed"),
-            F.bool_or(F.col("status") == BLOCKING).alias("blocked"),
-            F.concat_ws("\n", title, lines).alias("summary"),
-        )
-    )
+    return per_check(inspection.judge(measured, F.col("started_at"), ["run_id"]), ["run_id"])

@@ -9,9 +9,12 @@ from pyspark.sql import types as T
 
 from airshed.functions.literals import literal_table
 from airshed.functions.values import any_of
-from airshed.operators.keys import first_per_key
+from airshed.operators.keys import first_per_key, join_on
 from airshed.quality.rules import DEFAULT_RULES, Rule
 
+# So many offending rows are named for each rule.
+EXAMPLES = 5
+
 # The names by which schema rules refer to column types.
 _KINDS = (
     ((T.FloatType, T.DoubleType), "floating"),
@@ -86,8 +89,36 @@ def invalid_rows(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     return rows.where(breaks(rows, rules)).withColumn("reasons", F.concat_ws(",", *reasons))
 
 
+def _label(rows: DataFrame, label: str) -> Column:
+    return (F.col(label) if label in rows.columns else F.lit(None)).cast("string").alias("label")
+
+
+def _smallest_labels(per_label: DataFrame, keys: Sequence[str], examples: int) -> DataFrame:
+    """Each group's smallest labels as `examples`, each as often as its `count` says."""
+    repeated = F.array_repeat("label", F.least("count", F.lit(examples)).cast("int"))
+    return (
+        first_per_key(per_label, keys, [F.asc_nulls_last("label")], examples)
+        .groupBy(*keys)
+        .agg(F.slice(F.sort_array(F.array_compact(F.flatten(F.collect_list(repeated)))), 1, examples).alias("examples"))
+    )
+
+
+def offenders(rows: DataFrame, conditions: Sequence[Column], by: Sequence[str] = (), label: str = "city") -> DataFrame:
+    """For each group and each `rule` that it breaks, by its place in `conditions`: the rows' `count`, and `examples`."""
+    keys = ["rule", *by]
+    per_label = (
+        rows.where(any_of(conditions))
+        .select(*by, _label(rows, label), F.posexplode(F.array(*conditions)).alias("rule", "broken"))
+        .where("broken")
+        .groupBy(*keys, "label")
+        .count()
+    )
+    totals = per_label.groupBy(*keys).agg(F.sum("count").alias("count"))
+    return join_on(totals, _smallest_labels(per_label, keys, EXAMPLES), keys)
+
+
 def range_violations(
-    rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, label: str = "city", examples: int = 5
+    rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, label: str = "city", examples: int = EXAMPLES
 ) -> DataFrame:
     """Per range rule, how many values lie below and above it, and the smallest labels of such rows.
 
@@ -105,10 +136,9 @@ def range_violations(
             for rule, broken in ranges.items()
         )
     )
-    name = F.col(label) if label in rows.columns else F.lit(None)
     per_label = (
         rows.where(any_of(ranges.values()))
-        .select(name.cast("string").alias("label"), F.posexplode(sides).alias("rule", "side"))
+        .select(_label(rows, label), F.posexplode(sides).alias("rule", "side"))
         .where(F.col("side").isNotNull())
         .groupBy("rule", "side", "label")
         .count()
@@ -116,15 +146,9 @@ def range_violations(
     totals = per_label.groupBy("rule").agg(
         *(F.sum(F.when(F.col("side") == side, F.col("count"))).alias(f"{side}_count") for side in ("below", "above"))
     )
-    repeated = F.array_repeat("label", F.least("count", F.lit(examples)).cast("int"))
-    smallest = (
-        first_per_key(per_label, ["rule"], [F.asc_nulls_last("label")], examples)
-        .groupBy("rule")
-        .agg(F.slice(F.sort_array(F.array_compact(F.flatten(F.collect_list(repeated)))), 1, examples).alias("examples"))
-    )
     return (
         listed.join(totals, "rule", "left")
-        .join(smallest, "rule", "left")
+        .join(_smallest_labels(per_label, ["rule"], examples), "rule", "left")
         .fillna(0, ["below_count", "above_count"])
         .select(
             "column_name",

@@ -1,22 +1,17 @@
-"""Quality rules, whether written in code, in a configuration mapping or in a table."""
+"""Quality rules, whether written in code or in a configuration file. For tables of them, see `rule_tables`."""
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
-
 from airshed.functions.values import FRESHNESS_LIMIT, PLAUSIBLE_RANGES
 
 # The five checks, in the order in which reports list them.
 CHECKS = ("completeness", "schema", "value_ranges", "freshness", "row_count")
 
-# Rules become expressions of one query plan, so their number has to stay that of a configuration.
-MAX_RULES = 1_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -77,11 +72,3 @@ def rules_from_config(config: Mapping[str, Any]) -> list[Rule]:
 def rules_from_file(path: str) -> list[Rule]:
     """`rules_from_config` for a local JSON file."""
     return rules_from_config(json.loads(Path(path).read_text(encoding="utf-8")))
-
-
-def rules_from_table(table: DataFrame) -> list[Rule]:
-    """Rules from a table with one column per field of `Rule`. Raises if there are too many."""
-    rows = table.select(*(field.name for field in fields(Rule))).orderBy("rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules at once; evaluate some of the rule sets at a time")
-    return [Rule(*row) for row in rows]

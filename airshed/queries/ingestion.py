@@ -9,13 +9,13 @@ from airshed.plans import ingest, snapshot
 from airshed.quality.delivery import health_per_endpoint
 from airshed.queries.inputs import empty_lake, polling_inputs, replay_inputs
 from airshed.schemas import CITY, MEASUREMENT_PATHS, POSITION
-from airshed.sources.api import ENDPOINTS, fetch
+from airshed.sources.api import ENDPOINTS, fetch_in_runs
 from airshed.sources.bronze import parse_envelopes
 from airshed.sources.dataset import read_table
 from airshed.sources.recordings import match_recordings
 from airshed.sources.registry import audit_registry
-from airshed.sources.runs import Run, each_run
-from airshed.sources.storage import work_folder
+from airshed.sources.runs import Run, in_parts
+from airshed.sources.storage import concatenated, work_folder
 
 REPLAY_CLOCK = datetime(2026, 4, 7, 6, tzinfo=UTC)
 
@@ -35,11 +35,11 @@ def recording_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload or the error that each run gets from each endpoint for each entry with coordinates."""
     registry, source, runs = polling_inputs(spark, data_dir)
-    locations = registry.where(present(*POSITION)).select("entry_id", *POSITION, each_run(runs))
+    locations = registry.where(present(*POSITION)).select("entry_id", *POSITION)
     return (
-        fetch(locations, source)
+        concatenated(fetch_in_runs(locations, source, part) for part in in_parts(runs))
         .unpivot(["run_id", "entry_id"], [endpoint.name for endpoint in ENDPOINTS], "endpoint", "result")
-        .select("run_id", "entry_id", "endpoint", "result.*")
+        .select("run_id", "entry_id", "endpoint", "result.payload", "result.error")
     )
 
 
@@ -50,7 +50,7 @@ def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll every entry in every run and land the envelopes; each attempt's outcome and two landed values."""
-    attempts = ingest.ingest_live(empty_lake(spark), *polling_inputs(spark, data_dir)).attempts
+    attempts = ingest.ingest_backlog(empty_lake(spark), *polling_inputs(spark, data_dir))
     return parse_envelopes(attempts).selectExpr(
         "run_id", "entry_id", "name AS city", "outcome", "stamp AS ingested_at", "run_date", _TEMPERATURE, _AQI
     )
@@ -65,8 +65,17 @@ def ingest_replay_run(spark: SparkSession, data_dir: str, now: datetime = REPLAY
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the cities written against those requested, why others were skipped, and how many newly so."""
-    registry, source, runs = polling_inputs(spark, data_dir)
-    return ingest.count_outcomes(ingest.poll(registry, source, runs), runs, ingest.POLL_FAILURES)
+    attempts = ingest.poll(*polling_inputs(spark, data_dir))
+    return ingest.count_outcomes(attempts, read_table(spark, data_dir, "poll_runs"), ingest.POLL_FAILURES)
+
+
+def skip_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every run; the stored log of skipped entries, which tells rate limits, faults and bad entries apart."""
+    lake = empty_lake(spark)
+    ingest.ingest_backlog(lake, *polling_inputs(spark, data_dir))
+    return lake.skipped.read().selectExpr(
+        "run_id", "entry_id", "name AS city", "endpoint", "coalesce(error, outcome) AS cause", "http_status", "detail"
+    )
 
 
 def failing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +92,7 @@ def envelope_files_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll, gate and export each run on its own; the exported readings, ranked by heat within their run."""
     export_path = f"{work_folder(spark)}/snapshots"
-    return snapshot.snapshot_live(empty_lake(spark), *polling_inputs(spark, data_dir), export_path).ranked()
+    return snapshot.snapshot_backlog(empty_lake(spark), *polling_inputs(spark, data_dir), export_path)
 
 
 def snapshot_replay_run(spark: SparkSession, data_dir: str, now: datetime = REPLAY_CLOCK) -> DataFrame:

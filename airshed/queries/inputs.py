@@ -1,5 +1,6 @@
 """A dataset's tables in the form that the jobs take: as a lake, a source of answers, or a clock."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from airshed.sources.storage import work_folder
 HISTORY_CLOCK = datetime(2026, 3, 29, tzinfo=UTC)
 
 
-def polling_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LoggedSource, list[Run]]:
+def polling_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LoggedSource, Iterator[Run]]:
     """The dataset's registry, its response log as the source of answers, and its poll runs."""
     return (
         read_table(spark, data_dir, "cities"),

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.quality import consistency, coverage, delivery, inspection, plausibility, row_checks, structure
-from airshed.quality.rules import DEFAULT_RULES, rules_from_table
+from airshed.quality.rule_tables import judge_rule_table, report_rule_sets
+from airshed.quality.rules import DEFAULT_RULES
 from airshed.queries.inputs import HISTORY_CLOCK
 from airshed.sources.dataset import read_table, read_text_table
 
@@ -14,19 +15,20 @@ RULE_SET_CLOCK = datetime(2026, 3, 29, 2, tzinfo=UTC)
 
 def quality_gate(spark: SparkSession, data_dir: str, now: datetime = HISTORY_CLOCK) -> DataFrame:
     """The five default checks on the whole history, as rows even if the gate would block."""
-    return inspection.run_checks(read_table(spark, data_dir, "silver_history"), DEFAULT_RULES, now).drop("rule_set")
+    checks = inspection.run_checks(read_table(spark, data_dir, "silver_history"), DEFAULT_RULES, now)
+    return checks.drop("rule_set", "rows_checked")
 
 
 def rule_set_results(spark: SparkSession, data_dir: str, now: datetime = RULE_SET_CLOCK) -> DataFrame:
     """The verdict on the history of every rule that the teams keep in `quality_rules`."""
-    rules = rules_from_table(read_table(spark, data_dir, "quality_rules"))
-    return inspection.judge_rules(read_table(spark, data_dir, "silver_history"), rules, now).drop("details")
+    rules = read_table(spark, data_dir, "quality_rules")
+    return judge_rule_table(read_table(spark, data_dir, "silver_history"), rules, now).drop("details")
 
 
 def quality_report(spark: SparkSession, data_dir: str, now: datetime = RULE_SET_CLOCK) -> DataFrame:
     """Each team's overall verdict on the history, with a report that people can read."""
-    rules = rules_from_table(read_table(spark, data_dir, "quality_rules"))
-    return inspection.report_rule_sets(read_table(spark, data_dir, "silver_history"), rules, now)
+    rules = read_table(spark, data_dir, "quality_rules")
+    return report_rule_sets(read_table(spark, data_dir, "silver_history"), rules, now)
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,4 @@
-WITH unchecked AS (
-    SELECT * FROM ${polled_readings}
-    WHERE temperature_c IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY city, ingested_at
-        ORDER BY run_id, temperature_c, humidity_pct NULLS FIRST, wind_speed_kmh NULLS FIRST,
-                 precipitation_mm NULLS FIRST, pm2_5 NULLS FIRST, pm10 NULLS FIRST, us_aqi NULLS FIRST,
-                 country, latitude, longitude
-    ) = 1
-), silver AS ${readings_with_faults},
+WITH silver AS ${cycled_readings},
 last_passed AS (
     SELECT run.run_id, run.started_at
     FROM poll_runs AS run JOIN silver ON (silver.ingested_at, silver.run_id) <= (run.started_at, run.run_id)

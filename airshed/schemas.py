@@ -1,10 +1,12 @@
 """Declared schemas and keys of the three layers. Nothing in the library infers a schema from JSON."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -83,18 +85,38 @@ GOLD = StructType(
 
 SKIPPED_ENTRIES = StructType(
     _fields(LongType(), "run_id", "entry_id")
-    + _fields(StringType(), "name", "outcome", "error")
+    + _fields(StringType(), "name", "outcome", "endpoint", "error")
+    + _fields(IntegerType(), "http_status")
+    + _fields(StringType(), "detail")
     + _fields(DateType(), "run_date")
 )
 
+_RULE_VIOLATIONS = StructType(
+    _fields(StringType(), "column_name")
+    + _fields(LongType(), "violation_count", "new_count")
+    + _fields(ArrayType(StringType()), "example_cities")
+)
+
 QUALITY_REPORTS = StructType(
     _fields(LongType(), "run_id")
     + _fields(TimestampType(), "checked_at")
     + _fields(BooleanType(), "run_failed")
+    + _fields(LongType(), "rows_checked")
     + _fields(StringType(), "rule_set", "check_name")
     + _fields(BooleanType(), "passed", "blocking")
     + _fields(StringType(), "status")
     + _fields(LongType(), "observed")
     + _fields(StringType(), "details")
+    + _fields(ArrayType(_RULE_VIOLATIONS), "violations")
+    + _fields(DateType(), "run_date")
+)
+
+DATE_VERDICTS = StructType(
+    _fields(LongType(), "run_id")
+    + _fields(DateType(), "ingestion_date")
+    + _fields(LongType(), "row_count", "missing_cells", "out_of_range_cells")
+    + _fields(BooleanType(), "published")
     + _fields(DateType(), "run_date")
 )
+
+FILE_OUTCOMES = StructType(_fields(StringType(), "folder", "file_name", "outcome") + _fields(DateType(), "run_date"))

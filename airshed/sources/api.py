@@ -15,10 +15,14 @@ from airshed.functions.json_text import is_json_object
 from airshed.functions.values import present
 from airshed.operators.keys import join_on
 from airshed.schemas import AIR_QUALITY_FIELDS, POSITION, WEATHER_FIELDS
+from airshed.sources.runs import Run, among, each_run
 
 REQUEST_TIMEOUT = timedelta(seconds=15)
 POLL_KEY = ("run_id", *POSITION)
 
+# So much of an unusable body is quoted in the description of its error.
+_EXCERPT_LENGTH = 200
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -48,6 +52,9 @@ ENDPOINTS = (WEATHER, AIR_QUALITY)
 class Source(Protocol):
     """Something that answers requests: the network, or a log of what it once said."""
 
+    def during(self, runs: Sequence[Run]) -> "Source":
+        """The same source, ready for requests of these runs only."""
+
     def answer(self, locations: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
         """Add a column per endpoint, named after it, with `elapsed_ms`, `http_status` and `body`."""
 
@@ -58,6 +65,9 @@ class LoggedSource:
 
     responses: DataFrame
 
+    def during(self, runs: Sequence[Run]) -> "LoggedSource":
+        return LoggedSource(self.responses.where(among(runs)))
+
     def answer(self, locations: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
         # A position that was asked for over and over shrinks to one row before the shuffle.
         response = F.struct("response_id", "elapsed_ms", "http_status", "body")
@@ -96,6 +106,9 @@ class HttpSource:
     connections: int = 8
     open_session: Callable[[], Any] = _requests_session
 
+    def during(self, runs: Sequence[Run]) -> "HttpSource":
+        return self
+
     def answer(self, locations: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
         open_session = self.open_session
 
@@ -128,9 +141,20 @@ def logged_error() -> Column:
     return response_error(F.struct("elapsed_ms", "http_status", "body"))
 
 
+def _error_detail(response: Column, error: Column) -> Column:
+    """What went wrong, in words. Where no status came, the body holds the transport's own message, if any."""
+    excerpt = F.nullif(F.left(F.trim(response.body), F.lit(_EXCERPT_LENGTH)), F.lit(""))
+    said = F.when(response.http_status.isNull(), response.body).otherwise(excerpt)
+    status = F.coalesce(F.concat(F.lit("HTTP "), response.http_status), F.lit("no answer"))
+    timed = F.concat_ws(" ", status, F.concat(F.lit("after "), response.elapsed_ms, F.lit(" ms")))
+    return F.when(error.isNotNull(), F.concat_ws(": ", timed, said))
+
+
 def fetch(locations: DataFrame, source: Source, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
     """Add a column per endpoint that holds either the untouched `payload` or an `error`.
 
+    It also holds the answer's `http_status`, and with an error its `detail`.
+
     With a live source every action on the result asks again, so store it before using it twice.
     """
     names = [endpoint.name for endpoint in endpoints]
@@ -140,6 +164,22 @@ def fetch(locations: DataFrame, source: Source, endpoints: Sequence[Endpoint] =
 
     def result(name: str) -> Column:
         error = F.col(f"{name}_error")
-        return F.struct(F.when(error.isNull(), F.col(name).body).alias("payload"), error.alias("error"))
+        return F.struct(
+            F.when(error.isNull(), F.col(name).body).alias("payload"),
+            error.alias("error"),
+            F.col(name).http_status.alias("http_status"),
+            _error_detail(F.col(name), error).alias("detail"),
+        )
 
     return judged.select(*locations.columns, *(result(name).alias(name) for name in names))
+
+
+def fetch_in_runs(
+    locations: DataFrame,
+    source: Source,
+    runs: Sequence[Run],
+    endpoints: Sequence[Endpoint] = ENDPOINTS,
+    first_number: int = 0,
+) -> DataFrame:
+    """`fetch` for every location in each of the runs, which are numbered from `first_number` on."""
+    return fetch(locations.select("*", each_run(runs, first_number)), source.during(runs), endpoints)

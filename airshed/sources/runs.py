@@ -1,6 +1,6 @@
 """Poll runs. A run has one clock, so a retried task or job stamps its readings the same again."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from airshed.functions.literals import literal_array, literal_table
 from airshed.functions.times import EPOCH, as_utc
+from airshed.operators.paging import paged, parts_of
+from airshed.sources.tables import Table
 
-# Runs travel inside the query plan. This is more than a year of hourly runs in a single call.
-MAX_RUNS = 10_000
+# Runs travel inside the query plan, so a longer backlog is worked through in parts of this many.
+RUNS_PER_PART = 2_500
 
 _COLUMNS = "run_id bigint, run_number int, started_at timestamp, stamp string, run_date date"
 
@@ -42,20 +44,35 @@ class Run:
 def in_order(runs: Iterable[Run]) -> list[Run]:
     """The runs by start, then id."""
     ordered = sorted(runs, key=lambda run: (as_utc(run.started_at), run.run_id))
-    if len(ordered) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs at once; work through the backlog in parts")
     if len({run.run_id for run in ordered}) < len(ordered):
         raise ValueError("two runs share a run_id")
     return ordered
 
 
-def read_runs(schedule: DataFrame) -> list[Run]:
-    """The runs listed in a table of `run_id` and `started_at`. Raises if there are too many."""
-    listed = schedule.select("run_id", F.unix_micros("started_at")).take(MAX_RUNS + 1)
-    return in_order(Run(run_id, EPOCH + timedelta(microseconds=start)) for run_id, start in listed)
+def read_runs(schedule: DataFrame) -> Iterator[Run]:
+    """The runs listed in a table of `run_id` and `started_at`, in order. They are fetched as they are needed."""
+    listed = schedule.select(F.unix_micros("started_at").alias("start"), "run_id")
+    for start, run_id in paged(listed, listed.columns, RUNS_PER_PART):
+        yield Run(run_id, EPOCH + timedelta(microseconds=start))
 
 
-def _records(runs: Iterable[Run]) -> list[dict]:
+def in_parts(runs: Iterable[Run]) -> Iterator[list[Run]]:
+    """A backlog in one or more parts, in order. An iterator must be in order already, as that of `read_runs` is."""
+    return parts_of(in_order(runs) if isinstance(runs, Collection) else runs, RUNS_PER_PART)
+
+
+def record_for_runs(log: Table, runs: Collection[Run], rows: DataFrame) -> None:
+    """Store what these runs have to report, in place of whatever an earlier attempt at them stored."""
+    log.replace_where({str(run.date) for run in runs}, among(runs), rows)
+
+
+def among(runs: Iterable[Run]) -> Column:
+    """The condition that a row's `run_id` is that of one of the runs."""
+    ids = ", ".join(f"{run.run_id:d}L" for run in runs)
+    return F.expr(f"run_id IN ({ids})" if ids else "false")
+
+
+def _records(runs: Iterable[Run], first_number: int = 0) -> list[dict]:
     return [
         {
             "run_id": run.run_id,
@@ -64,13 +81,13 @@ def _records(runs: Iterable[Run]) -> list[dict]:
             "stamp": run.stamp,
             "run_date": run.date.isoformat(),
         }
-        for number, run in enumerate(in_order(runs))
+        for number, run in enumerate(in_order(runs), first_number)
     ]
 
 
-def each_run(runs: Iterable[Run]) -> Column:
+def each_run(runs: Iterable[Run], first_number: int = 0) -> Column:
     """A generator that repeats a row once per run, with the columns of `runs_table`."""
-    return F.inline(literal_array(_records(runs), _COLUMNS))
+    return F.inline(literal_array(_records(runs, first_number), _COLUMNS))
 
 
 def runs_table(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:

@@ -1,23 +1,28 @@
 """Keeping Silver, the quality reports and Gold current as Bronze files arrive."""
 
 import logging
+import zlib
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import SPELLING_REACH
+from airshed.functions.times import utc_date
+from airshed.operators.keys import join_on
 from airshed.operators.refine import refine_by_arrival
 from airshed.plans import gold, silver
 from airshed.plans.lake import Lake
-from airshed.quality.gate import GateBlocked
-from airshed.quality.row_checks import valid_rows
+from airshed.quality.gate import QualityReport, report_on
+from airshed.quality.inspection import Inspection
+from airshed.quality.row_checks import breaks, valid_rows
 from airshed.quality.rules import DEFAULT_RULES, Rule
 from airshed.sources.bronze import parse_envelopes
 from airshed.sources.runs import Run
-from airshed.sources.tables import partitions_of, shifted
+from airshed.sources.storage import staged
+from airshed.sources.tables import partitions_of
 from airshed.streaming.job import StreamJob
+from airshed.streaming.sinks import BatchStore
 
 _log = logging.getLogger(__name__)
 
@@ -25,12 +30,13 @@ _log = logging.getLogger(__name__)
 class LakeRefresh(StreamJob):
     """Feeds a lake from `lake.bronze.arriving_lines()`.
 
-    Each micro-batch adds its new keys to Silver, gates the valid rows of the dates it touches, keeps
-    the report under its batch number, and replaces those dates in Gold. Invalid rows stay in Silver
-    but are left out of the gate and of Gold, so one bad reading does not stop the stream for good.
-    The first batch, and one after a blocked batch, covers all dates, so that Gold catches up with Silver.
+    Each micro-batch adds its new keys to Silver, gates all valid rows of Silver, keeps the report under
+    its batch number, and unless that is blocked brings Gold up to date. Invalid rows stay in Silver but
+    are left out of the gate and of Gold, so one bad reading does not stop the stream for good.
 
-    Unlike a batch load, it looks for a stored key only under the dates that its stamp could spell.
+    The gate's measures are kept per date and add up, so a batch reads only the dates that it touches.
+    All of Silver is measured in the first batch and whenever the rules change. From then on the job takes
+    itself for Silver's only writer; after any other has changed it, start over in a new `folder`.
     """
 
     def __init__(
@@ -44,35 +50,57 @@ class LakeRefresh(StreamJob):
         self.lake = lake
         self.rules = rules
         self.clock = clock
+        self.tallies = BatchStore(self.spark, f"{folder}/tallies-{zlib.crc32(repr(list(rules)).encode()):x}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_envelopes(stream).drop("envelope")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self._load(refine_by_arrival(batch, "run_date"))
-        due = self.lake.silver.read(None if self._gold_may_lag(batch_id) else dates)
-        try:
-            gold.publish_dates(self.lake, valid_rows(due, self.rules), Run(batch_id, self.clock()), self.rules)
-        except GateBlocked as blocked:
-            _log.error("Batch %d leaves Gold as it was.\n%s", batch_id, blocked)
+        run, table, before = Run(batch_id, self.clock()), self.lake.silver, self.tallies.read(batch_id - 1)
+        dates = self._load(refine_by_arrival(batch, "run_date"), before)
+        if before is None:
+            tallies = self._tally(table.read())
+        else:
+            still_due = F.col("due") & F.lit(self._report(before, run).blocked)
+            others = before.where(~table.in_partitions(dates)).withColumn("due", still_due)
+            tallies = others.unionByName(self._tally(table.read(dates)))
+        tallies = self.tallies.write(batch_id, tallies.hint("rebalance"))
+
+        report = self._report(tallies, run)
+        gold.record_reports(self.lake, {run: report})
+        if report.blocked:
+            _log.error("Batch %d leaves Gold as it was.\n%s", batch_id, report)
+        else:
+            due = table.read(before and partitions_of(tallies.where("due"), table.partition_by))
+            gold.rebuild_dates(self.lake.gold, valid_rows(due, self.rules), run)
 
     def results(self) -> DataFrame:
         return gold.read_gold(self.lake.gold)
 
-    def _load(self, readings: DataFrame) -> set[str]:
-        """Add the new readings to Silver. Name the dates of all of them, since in a retry none is new."""
+    def _load(self, readings: DataFrame, tallies: DataFrame | None) -> set[str]:
+        """Add the new readings to Silver. Name the dates of all of them, since in a retry none is new.
+
+        A stored key counts wherever it was filed. The tallies tell which dates hold instants of the same days.
+        """
         table = self.lake.silver
         if not table.exists():
             return table.append(readings)
-        # If an executor takes part of this cache with it, that part is read from Bronze again.
-        readings.persist()
-        try:
-            dates = partitions_of(readings, table.partition_by)
-            table.append(silver.unstored(table, readings, shifted(dates, SPELLING_REACH)))
-            return dates
-        finally:
-            readings.unpersist()
-
-    def _gold_may_lag(self, batch_id: int) -> bool:
-        blocked_before = (F.col("run_id") == batch_id - 1) & F.col("run_failed")
-        return batch_id == 0 or not self.lake.reports.read().where(blocked_before).isEmpty()
+        with staged(readings) as new:
+            dates, searched = partitions_of(new, table.partition_by), None
+            if tallies is not None:
+                days = new.select(utc_date("ingested_at").alias("utc_day")).distinct()
+                searched = dates | partitions_of(join_on(tallies, days, ["utc_day"], "left_semi"), table.partition_by)
+            table.append(silver.unstored(table, new, searched))
+        return dates
+
+    def _tally(self, stored: DataFrame) -> DataFrame:
+        """The gate's measures for each date, UTC day and validity. All are `due` to be published."""
+        marked = stored.withColumns({"utc_day": utc_date("ingested_at"), "valid": ~breaks(stored, self.rules)})
+        measured = Inspection(marked, self.rules).measure([self.lake.silver.partition_by, "utc_day", "valid"])
+        return measured.withColumn("due", F.lit(True))
+
+    def _report(self, tallies: DataFrame, run: Run) -> QualityReport:
+        # Valid rows break no rule, so there are no offenders to look for.
+        no_rows = self.lake.silver.read([])
+        checks = Inspection(no_rows, self.rules).check_total(tallies.where("valid"), run.started_at)
+        return report_on(no_rows, self.rules, checks)

@@ -148,10 +148,11 @@ def test_a_blocked_attempt_keeps_its_report_and_leaves_gold_alone(spark, lake):
 
 def test_a_date_that_no_longer_passes_leaves_gold(spark, lake):
     good = [{}, {"ingested_at": later(days=1)}]
-    gold.publish_passing_dates(lake.gold, readings(spark, *good), Run.at(NOON))
-    verdicts = gold.publish_passing_dates(lake.gold, readings(spark, *good, {"city": None}), Run.at(NOON))
+    gold.publish_passing_dates(lake, readings(spark, *good), Run.at(NOON))
+    verdicts = gold.publish_passing_dates(lake, readings(spark, *good, {"city": None}), Run.at(NOON))
     assert listed(verdicts, "ingestion_date", "published") == [(TODAY, False), (TOMORROW, True)]
     assert listed(lake.gold.read(), "ingestion_date") == [TOMORROW]
+    assert_same_rows(lake.date_verdicts.read().select(verdicts.columns), verdicts)
 
 
 def test_a_backlog_of_cycles_ends_like_the_same_cycles_one_by_one(spark, lake, tmp_path):
@@ -184,6 +185,24 @@ def test_a_cycle_that_is_retried_doubles_no_reading(spark, lake, monkeypatch):
     medallion.run_cycles(lake, *inputs)
     assert lake.bronze.lines().count() == 2
     assert listed(lake.gold.read(), "reading_count") == [1]
+    assert lake.reports.read().count() == 5
+
+
+def test_each_stored_report_names_the_offenders_so_far_and_counts_the_new_ones(spark, lake):
+    wild = [answers(run_id, entry_id, 999.0) for run_id, entry_id in ((2, 3), (2, 4), (3, 2), (4, 1), (4, 3), (4, 4))]
+    inputs = registry(spark, *"abcd"), logged(spark, answers(1, 1), *wild)
+    medallion.run_cycles(lake, *inputs, [Run(1, NOON), Run(2, later(hours=1)), Run(3, later(hours=1))])
+    (report,) = medallion.run_cycles(lake, *inputs, [Run(4, later(hours=2))]).values()
+    assert "temperature_c fails value_ranges in ['a', 'b', 'c', 'c', 'd']" in str(GateBlocked(report))
+
+    ranges = lake.reports.read().where("check_name = 'value_ranges'").selectExpr("*", "inline(violations)")
+    columns = ["run_id", "rows_checked", "violation_count", "new_count", "example_cities"]
+    assert listed(ranges.where("column_name = 'temperature_c'"), *columns) == [
+        (1, 1, 0, 0, []),
+        (2, 3, 2, 2, ["c", "d"]),
+        (3, 4, 3, 1, ["b", "c", "d"]),
+        (4, 7, 6, 3, ["a", "b", "c", "c", "d"]),
+    ]
 
 
 def test_a_snapshot_exports_each_passing_run_hottest_first(spark, lake, tmp_path):

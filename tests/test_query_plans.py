@@ -10,12 +10,14 @@ from airshed.models.anomalies import score_readings
 from airshed.operators.refine import deduplicate
 from airshed.operators.summaries import summarise_days
 from airshed.plans import silver
+from airshed.plans.ingest import poll
 from airshed.quality.rules import DEFAULT_RULES
 from airshed.queries import quality
+from airshed.queries.inputs import polling_inputs
 from airshed.session import settings
 from airshed.sources.dataset import read_table
 from airshed.sources.tables import Table
-from tests.samples import TODAY, envelope, land, later, readings
+from tests.samples import TODAY, envelope, hourly_runs, land, later, readings
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -30,7 +32,12 @@ def test_the_gate_scans_once_and_only_the_columns_that_have_rules(spark, small_d
 
 
 def test_all_rule_sets_share_one_scan(spark, small_data, capsys):
-    assert plan_of(quality.quality_report(spark, small_data), capsys).count("FileScan") == 1
+    assert plan_of(quality.quality_report(spark, small_data), capsys).count("silver_history.parquet") == 1
+
+
+def test_a_run_reads_only_its_own_responses(spark, small_data, capsys):
+    registry, source, _ = polling_inputs(spark, small_data)
+    assert re.search(r"PushedFilters: \[.*EqualTo\(run_id,1\)", plan_of(poll(registry, source, hourly_runs(1)), capsys))
 
 
 def test_days_are_aggregated_before_their_only_shuffle(spark, small_data, capsys):
