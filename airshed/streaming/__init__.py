@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 A reading counts however late it comes, so no job sets a watermark. What would grow without end in a
-state store is kept in date-partitioned tables instead, of which a micro-batch reads only the dates
+state store is kept in partitioned tables instead, of which a micro-batch reads only the dates or hours
 it touches. Every job can be stopped at any point and started again on the same state folder.
 """

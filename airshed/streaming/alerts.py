@@ -1,46 +1,56 @@
 """Alerts that span any length of time: episodes of extreme weather, and silences.
 
-Both cut time into slots as long as the gap that matters. No such gap fits inside a slot, so a slot
-shrinks to its first and last instant, and even the busiest city has only a few rows per day. A
-micro-batch redoes the slots of the days it touches; the alerts are then read off the stored slots.
+Both cut a micro-batch into slots as long as the gap that matters. No such gap fits inside a slot, so a slot
+shrinks to its first and last instant, and even the busiest city has only a few rows per day. The slots are
+then worked into the stored alerts that they touch. Alerts are filed under the day on which they end, so
+those that were over before the batch's messages are not even read.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.signals import extreme_weather
-from airshed.functions.times import DAY, micros, micros_between, period_number, utc_date
+from airshed.functions.times import micros, micros_between, period_number, utc_date
 from airshed.functions.values import FRESHNESS_LIMIT, if_finite, plausible, present
-from airshed.operators.refine import flatten
+from airshed.operators.keys import mark_keys_of
+from airshed.operators.refine import at_times_of, flatten
 from airshed.schemas import CITY
+from airshed.sources.storage import staged
+from airshed.sources.tables import Table
 from airshed.streaming.job import StreamJob
-from airshed.streaming.sinks import log_and_summarise
+from airshed.streaming.sinks import BatchStore, Revision, exchanged, revise
 
-_EXTREME_READING = "city string, country string, ingested_at timestamp, temperature_c double, wind_kmh double, day date"
-_SPAN = "city string, country string, first_at timestamp, last_at timestamp"
-_EPISODE = f"{_SPAN}, reading_count bigint, max_temp_c double, min_temp_c double, max_wind_kmh double, day date"
+_EXTREME_INSTANT = "city string, country string, ingested_at timestamp, batch_id bigint, day date"
+_EPISODE = (
+    "city string, country string, first_at timestamp, last_at timestamp, reading_count bigint, max_temp_c double, "
+    "min_temp_c double, max_wind_kmh double, day date"
+)
+_SILENCE = "city string, country string, last_heard_at timestamp, resumed_at timestamp, silent_micros bigint, day date"
 
 
-def _in_time_order() -> WindowSpec:
-    return Window.partitionBy(*CITY).orderBy("first_at")
-
-
-def _apart(earlier: Column, later: Column, gap: timedelta) -> Column:
-    """More than `gap` lies between the two instants, or one of them does not exist."""
-    return F.coalesce(micros_between(earlier, later) > micros(gap), F.lit(True))
-
-
-def _follows_a_gap(gap: timedelta) -> Column:
-    return _apart(F.lag("last_at").over(_in_time_order()), F.col("first_at"), gap)
+def _earlier_spans() -> WindowSpec:
+    return Window.partitionBy(*CITY).orderBy("first_at").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _bounds() -> list[Column]:
     return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
 
+def _touched(alerts: Table, start: str, end: str, slots: DataFrame, margin: timedelta) -> DataFrame:
+    """The stored alerts that come within `margin` of the time that their city's slots span."""
+    since, until = F.unix_micros(F.min("first_at")) - micros(margin), F.unix_micros(F.max("last_at")) + micros(margin)
+    earliest, latest = (F.timestamp_micros(F.lit(edge).cast("long")) for edge in slots.agg(since, until).first())
+    return (
+        alerts.read()
+        .where((F.col("day") >= utc_date(earliest)) & (F.col(start) <= latest))
+        .join(slots.groupBy(*CITY).agg(since.alias("since"), until.alias("until")), list(CITY))
+        .where((F.unix_micros(end) >= F.col("since")) & (F.unix_micros(start) <= F.col("until")))
+        .select(alerts.schema.names)
+    )
+
+
 class ExtremeEpisodes(StreamJob):
     """One alert per run of a city's extreme readings that each follow within `gap` of the one before.
 
@@ -50,8 +60,7 @@ class ExtremeEpisodes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = FRESHNESS_LIMIT):
         super().__init__(spark, folder)
         self.gap = gap
-        self.log = self._table("extreme_readings", _EXTREME_READING, "day")
-        self.slots = self._table("slots", _EPISODE, "day")
+        self.instants = self._table("extreme_instants", _EXTREME_INSTANT, "day")
         self.table = self._table("episodes", _EPISODE, "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -64,88 +73,97 @@ class ExtremeEpisodes(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log_and_summarise(self.log, batch, self._summarise_slots, self.slots)
-        self.table.overwrite(self._join_slots(self.slots.read()))
+        instant = [*CITY, "ingested_at"]
+        with staged(batch.distinct()) as readings:
+            days = self.instants.append(readings.withColumn("batch_id", F.lit(batch_id)))
+            earlier = at_times_of(self.instants.read(days), readings).where(F.col("batch_id") < batch_id)
+            with staged(self._slots(mark_keys_of(readings, earlier, instant, "counted"))) as slots:
+                revise(self.table, batch_id, lambda: self._joined(slots))
 
     def results(self) -> DataFrame:
         return self.table.read().drop("day")
 
-    def _summarise_slots(self, readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*CITY, "day", period_number("ingested_at", self.gap)).agg(
+    def _slots(self, readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*CITY, period_number("ingested_at", self.gap).alias("slot")).agg(
             F.min("ingested_at").alias("first_at"),
             F.max("ingested_at").alias("last_at"),
-            F.count_distinct("ingested_at").alias("reading_count"),
+            F.count_distinct(F.when(~F.col("counted"), F.col("ingested_at"))).alias("reading_count"),
             F.max("temperature_c").alias("max_temp_c"),
             F.min("temperature_c").alias("min_temp_c"),
             F.max("wind_kmh").alias("max_wind_kmh"),
         )
 
-    def _join_slots(self, slots: DataFrame) -> DataFrame:
-        return (
-            slots.withColumn("starts", _follows_a_gap(self.gap))
-            .withColumn("episode", F.count_if("starts").over(_in_time_order()))
+    def _joined(self, slots: DataFrame) -> Revision:
+        touched = _touched(self.table, "first_at", "last_at", slots, self.gap)
+        calm = micros_between(F.max("last_at").over(_earlier_spans()), "first_at")
+        episodes = (
+            touched.drop("day")
+            .unionByName(slots.drop("slot"))
+            .withColumn("starts", calm > micros(self.gap))
+            .withColumn("episode", F.count_if("starts").over(Window.partitionBy(*CITY).orderBy("first_at")))
             .groupBy(*CITY, "episode")
             .agg(
                 *_bounds(),
                 F.sum("reading_count").alias("reading_count"),
                 *(F.max(name).alias(name) for name in ("max_temp_c", "max_wind_kmh")),
-                *(F.min(name).alias(name) for name in ("min_temp_c", "day")),
+                F.min("min_temp_c").alias("min_temp_c"),
             )
         )
+        return exchanged(self.table, touched, episodes.withColumn("day", utc_date("last_at")))
 
 
 class Silences(StreamJob):
     """The times a city sent nothing for longer than `gap`, the ongoing ones with a null `resumed_at`.
 
     The clock is the newest `sent_at` of the whole feed. A late message can shorten or split a silence.
+    Ongoing silences grow with the clock, so they are kept apart, beside each city's first and last message.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = FRESHNESS_LIMIT):
         super().__init__(spark, folder)
         self.gap = gap
-        self.log = self._table("slots", f"{_SPAN}, day date", "day")
-        self.edges = self._table("edges", f"{_SPAN}, falls_silent boolean, day date", "day")
-        self.table = self._table(
-            "silences",
-            "city string, country string, last_heard_at timestamp, resumed_at timestamp, silent_micros bigint, "
-            "state string",
-            "state",
-        )
+        self.heard = BatchStore(spark, f"{folder}/heard")
+        self.table = self._table("ended_silences", _SILENCE, "day")
+        self.ongoing = self._table("ongoing_silences", _SILENCE, "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sent = F.col("sent_at")
-        return stream.select(*CITY, sent.alias("first_at"), sent.alias("last_at"), utc_date(sent).alias("day"))
+        return stream.selectExpr(*CITY, "sent_at AS first_at", "sent_at AS last_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = math.ceil(self.gap / DAY)
-        log_and_summarise(self.log, self._slots(batch), self._find_edges, self.edges, reach=range(-days, days + 1))
-        self.table.overwrite(self._pair_edges(self.edges.read()))
+        per_slot = batch.groupBy(*CITY, period_number("first_at", self.gap)).agg(*_bounds())
+        with staged(per_slot.select(batch.columns)) as slots:
+            before = self.heard.read(batch_id - 1) or slots.limit(0)
+            revise(self.table, batch_id, lambda: self._interrupted(slots.where(present(*CITY)), before))
+            heard = self.heard.write(batch_id, before.union(slots).groupBy(*CITY).agg(*_bounds()))
+        clock = heard.agg(F.max("last_at")).scalar()
+        last_words = heard.where(present(*CITY)).withColumnRenamed("last_at", "last_heard_at")
+        self.ongoing.overwrite(self._long_enough(last_words, clock).withColumn("resumed_at", F.lit(None)))
 
     def results(self) -> DataFrame:
-        return self.table.read().drop("state")
-
-    def _slots(self, spans: DataFrame) -> DataFrame:
-        return spans.groupBy(*CITY, "day", period_number("first_at", self.gap)).agg(*_bounds())
-
-    def _find_edges(self, spans: DataFrame) -> DataFrame:
-        """The slots with a silence before or after them, and a row without a city for each day's clock."""
-        falls_silent = _apart(F.col("last_at"), F.lead("first_at").over(_in_time_order()), self.gap)
-        clocks = spans.groupBy("day").agg(F.max("last_at").alias("last_at"))
-        return (
-            self._slots(spans.where(present(*CITY)))
-            .withColumns({"resumes": _follows_a_gap(self.gap), "falls_silent": falls_silent})
-            .where("resumes OR falls_silent")
-            .select(self.edges.schema.names)
-            .unionByName(clocks, allowMissingColumns=True)
-        )
-
-    def _pair_edges(self, edges: DataFrame) -> DataFrame:
-        clock = edges.agg(F.max("last_at")).scalar()
-        return (
-            edges.where(present(*CITY))
-            .withColumn("resumed_at", F.lead("first_at").over(_in_time_order()))
-            .withColumn("silent_micros", micros_between("last_at", F.coalesce("resumed_at", clock)))
-            .where(F.col("falls_silent") & (F.col("silent_micros") > micros(self.gap)))
-            .withColumnRenamed("last_at", "last_heard_at")
-            .withColumn("state", F.when(F.col("resumed_at").isNull(), "ongoing").otherwise("ended"))
+        return self.table.read().union(self.ongoing.read()).drop("day")
+
+    def _long_enough(self, pauses: DataFrame, end: Column) -> DataFrame:
+        measured = pauses.withColumns({"silent_micros": micros_between("last_heard_at", end), "day": utc_date(end)})
+        return measured.where(F.col("silent_micros") > micros(self.gap))
+
+    def _interrupted(self, slots: DataFrame, heard: DataFrame) -> Revision:
+        """Cut the slots out of the stored silences, and out of the time before and after all of a city's messages."""
+
+        def edges(rows: DataFrame, wakes: str, falls_silent: str) -> DataFrame:
+            both = f"stack(2, {wakes}, {wakes}, 1, {falls_silent}, {falls_silent}, -1) AS (first_at, last_at, awake)"
+            return rows.selectExpr(*CITY, both)
+
+        touched = _touched(self.table, "last_heard_at", "resumed_at", slots, timedelta())
+        pauses = (
+            slots.withColumn("awake", F.lit(0))
+            .union(edges(touched, "resumed_at", "last_heard_at"))
+            .union(edges(heard.join(slots.select(*CITY), list(CITY), "left_semi"), "first_at", "last_at"))
+            .select(
+                *CITY,
+                F.max("last_at").over(_earlier_spans()).alias("last_heard_at"),
+                F.col("first_at").alias("resumed_at"),
+                F.sum("awake").over(_earlier_spans()).alias("awake"),
+            )
+            .where(F.col("awake") == 0)
         )
+        return exchanged(self.table, touched, self._long_enough(pauses, F.col("resumed_at")))

@@ -1,54 +1,59 @@
 """Tables with one current row per key: readings, city conditions and paired answers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
 from airshed.functions.times import SPELLING_REACH
 from airshed.functions.values import plausible, present
-from airshed.operators.keys import first_per_key
+from airshed.operators.keys import without_keys_of
 from airshed.operators.refine import at_times_of, deduplicate, flatten, newest_first
 from airshed.operators.summaries import SNAPSHOT_MEASUREMENTS, classify_readings
 from airshed.schemas import CITY, READING_KEY, SILVER, extended
 from airshed.sources.api import AIR_QUALITY, POLL_KEY, WEATHER, logged_error
-from airshed.sources.tables import shifted
+from airshed.sources.storage import staged
+from airshed.sources.tables import partitions_of, shifted
 from airshed.streaming.job import StreamJob
-from airshed.streaming.sinks import UpsertJob
+from airshed.streaming.sinks import Revision, revise
 
 _ANSWER_COLUMNS = {"weather": WEATHER.name, "air": AIR_QUALITY.name}
 
 
-class SilverUpsert(UpsertJob):
+class SilverUpsert(StreamJob):
     """Silver from a queue that resends and corrects readings. The message sent last wins, whole.
 
-    A correction may spell its instant with another offset, and so under another date. The row that it
-    displaces then stays in its own partition, marked `superseded`; `results` leaves such rows out.
+    A batch first removes the stored rows that it corrects, which may lie under another date if their instant was
+    spelled with another offset. It then appends the keys that are not stored. So new keys rewrite no file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = extended(SILVER, message_id=LongType(), sent_at=TimestampType(), superseded=BooleanType())
+        schema = extended(SILVER, message_id=LongType(), sent_at=TimestampType())
         self.table = self._table("silver", schema, "ingestion_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flatten(stream, keep=["message_id", "sent_at"]).where(present(*READING_KEY, "temperature_c"))
 
-    def one_per_key(self, batch: DataFrame) -> DataFrame:
-        return deduplicate(batch, newest_first()).withColumn("superseded", F.lit(False))
-
-    def touched_partitions(self, new: DataFrame) -> set[str]:
-        dates = super().touched_partitions(new)
-        nearby = at_times_of(self.table.read(shifted(dates, SPELLING_REACH) - dates), new)
-        return dates | super().touched_partitions(nearby.join(new, list(READING_KEY), "left_semi"))
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        # A key has one stored row per date at most and one new row, so these groups are tiny.
-        per_date = first_per_key(rows.repartition(*READING_KEY), [*READING_KEY, "ingestion_date"], newest_first())
-        place = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy(*newest_first()))
-        return per_date.withColumn("superseded", place > 1)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        newest = deduplicate(batch, newest_first())
+        if not self.table.exists():
+            self.table.append(newest)
+            return
+        with staged(newest) as new:
+            nearby = shifted(partitions_of(new, self.table.partition_by), SPELLING_REACH)
+            revise(self.table, batch_id, lambda: self._without_corrected(new, nearby))
+            self.table.append(without_keys_of(new, at_times_of(self.table.read(nearby), new), READING_KEY))
 
     def results(self) -> DataFrame:
-        return self.table.read().where("NOT superseded").drop("sent_at", "superseded")
+        return self.table.read().drop("sent_at")
+
+    def _without_corrected(self, new: DataFrame, nearby: set[str]) -> Revision:
+        key, version = F.struct(*READING_KEY), F.struct("sent_at", "message_id")
+        sent = new.select(key.alias("key"), version.alias("version"))
+        is_corrected = (key == F.col("key")) & (version < F.col("version"))
+        corrected = at_times_of(self.table.read(nearby), new).join(sent, is_corrected, "left_semi")
+        dates = partitions_of(corrected, self.table.partition_by)
+        return dates, self.table.read(dates).join(sent, is_corrected, "left_anti")
 
 
 class LatestConditions(StreamJob):
@@ -82,7 +87,7 @@ class LatestConditions(StreamJob):
         return self.table.read()
 
 
-class PayloadPairing(UpsertJob):
+class PayloadPairing(StreamJob):
     """The first good answer of each endpoint to each poll, side by side, however far apart they arrive."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -97,11 +102,13 @@ class PayloadPairing(UpsertJob):
             *POLL_KEY, *(F.when(endpoint == name, answer).alias(column) for column, name in _ANSWER_COLUMNS.items())
         )
 
-    def one_per_key(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*POLL_KEY).agg(*(F.min(column).alias(column) for column in _ANSWER_COLUMNS))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def merged() -> Revision:
+            runs = partitions_of(batch, self.table.partition_by)
+            answers = self.table.read(runs).unionByName(batch).groupBy(*POLL_KEY)
+            return runs, answers.agg(*(F.min(column).alias(column) for column in _ANSWER_COLUMNS))
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return self.one_per_key(rows)
+        revise(self.table, batch_id, merged)
 
     def results(self) -> DataFrame:
         status = (

@@ -1,52 +1,72 @@
-"""Two ways to apply a micro-batch to stored tables such that applying it again does no harm."""
+"""Ways to apply a micro-batch to stored tables such that applying it again does no harm."""
 
-from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.literals import literal_table
+from airshed.operators.keys import without_keys_of
 from airshed.sources import storage
-from airshed.sources.tables import Table, partitions_of, shifted
-from airshed.streaming.job import StreamJob
+from airshed.sources.tables import Table, partitions_of
 
+# Some partitions of a table, and all the rows that they are to hold.
+Revision = tuple[Collection[str], DataFrame]
 
-class UpsertJob(StreamJob):
-    """Merges each batch into the partitions of `table` that it touches.
 
-    The merged partitions are first written to a folder of their own. If the job stops while swapping
-    them in, its retry takes them from there and not from a table that may lack some.
-    """
+@dataclass(frozen=True)
+class BatchStore:
+    """Keeps the rows that the last two micro-batches left, so that a retry finds what its first attempt found."""
+
+    spark: SparkSession
+    folder: str
+
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.folder}/{batch_id % 2}"
 
-    table: Table
+    def read(self, batch_id: int) -> DataFrame | None:
+        """The rows of a batch, or None unless it has stored some in full."""
+        own_folder = f"{self._slot(batch_id)}/batch_id={batch_id}"
+        is_whole = all(storage.exists(self.spark, path) for path in (own_folder, f"{self._slot(batch_id)}/_SUCCESS"))
+        return self.spark.read.parquet(own_folder) if is_whole else None
 
-    @abstractmethod
-    def one_per_key(self, batch: DataFrame) -> DataFrame:
-        """The batch as rows of the table, at most one per key."""
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch, and read them back."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        writer = numbered.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._slot(batch_id), "overwrite", partitionBy="batch_id")
+        return self.spark.read.schema(numbered.schema).parquet(self._slot(batch_id)).drop("batch_id")
 
-    @abstractmethod
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Settle each key's stored and new rows. A row may come twice, and every partition must keep one."""
 
-    def touched_partitions(self, new: DataFrame) -> set[str]:
-        """The partitions that these rows can change."""
-        return partitions_of(new, self.table.partition_by)
+def revise(table: Table, batch_id: int, work_out: Callable[[], Revision]) -> None:
+    """Replace some partitions by rows that are worked out from the table as the batch before left it.
+
+    They are first written to a folder of their own. If the job stops while swapping them in, its retry
+    takes them from there and not from a table that is half changed.
+    """
+    pending = BatchStore(table.spark, f"{table.path}-pending")
+    revised = pending.read(batch_id)
+    if revised is None:
+        partitions, rows = work_out()
+        if not partitions:
+            return
+        # A placeholder stands for each partition, since one may be left without rows.
+        names = literal_table(table.spark, ({"name": name} for name in partitions), "name string")
+        value = F.col("name").try_cast(table.schema[table.partition_by].dataType).alias(table.partition_by)
+        real = rows.to(table.schema).withColumn("is_real", F.lit(True))
+        revised = pending.write(batch_id, real.unionByName(names.select(value), allowMissingColumns=True))
+    else:
+        partitions = partitions_of(revised, table.partition_by)
+    table.replace(partitions, revised.where("is_real"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.one_per_key(batch)
-        if not self.table.exists():
-            self.table.replace_partitions(new)
-        elif touched := self.touched_partitions(new):
-            merged = self.merge(self.table.read(touched).unionByName(new))
-            self.table.replace_partitions(self._written_ahead(merged, batch_id))
 
-    def _written_ahead(self, merged: DataFrame, batch_id: int) -> DataFrame:
-        pending = f"{self.folder}/pending"
-        own_folder = f"{pending}/batch_id={batch_id}"
-        if not all(storage.exists(self.spark, path) for path in (own_folder, f"{pending}/_SUCCESS")):
-            writer = merged.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
-            writer.parquet(pending, "overwrite", partitionBy="batch_id")
-        return self.spark.read.schema(self.table.schema).parquet(own_folder)
+def exchanged(table: Table, outdated: DataFrame, current: DataFrame) -> Revision:
+    """The revision that puts `current` rows in the place of `outdated` ones. Rows that are both change nothing."""
+    columns = table.schema.names
+    gone, new = without_keys_of(outdated, current, columns), without_keys_of(current, outdated, columns)
+    changed = partitions_of(gone.select(columns).union(new.select(columns)), table.partition_by)
+    return changed, without_keys_of(table.read(changed), gone, columns).union(new.select(columns))
 
 
 def log_and_summarise(
@@ -56,13 +76,13 @@ def log_and_summarise(
     table: Table,
     reach: Sequence[int] = (0,),
 ) -> None:
-    """Append a batch to `log`, and work out afresh those dates of `table` that it can change.
+    """Append a batch to `log`, and work out afresh those periods of `table` that it can change.
 
-    `summarise` must ignore repeated log rows, and a date that once had a result must always have one.
-    `reach` lists the result dates that a log row bears on, in days from its own. As the log only
-    grows, a retry repairs whatever a stop has left undone.
+    Both are partitioned by the number of a period. `summarise` must ignore repeated log rows, and a period
+    that once had a result must always have one. `reach` lists the periods that a log row bears on, counted
+    from its own. As the log only grows, a retry repairs whatever a stop has left undone.
     """
-    changed = shifted(log.append(batch), reach)
+    changed = {str(int(period) + shift) for period in log.append(batch) for shift in reach}
     if changed:
-        needed = shifted(changed, [-shift for shift in reach])
+        needed = {str(int(period) - shift) for period in changed for shift in reach}
         table.replace_partitions(summarise(log.read(needed)).where(table.in_partitions(changed)))

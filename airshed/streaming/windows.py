@@ -1,4 +1,7 @@
-"""Figures per window of time that stay right however late or often a message is delivered."""
+"""Figures per window of time that stay right however late or often a message is delivered.
+
+Their tables are partitioned by the hour, counted from 1970, so a late message redoes only the hours around it.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.exact import rounded_mean
 from airshed.functions.signals import aqi_category
-from airshed.functions.times import utc_date
+from airshed.functions.times import HOUR, period_number
 from airshed.functions.values import plausible, present
 from airshed.operators.refine import flatten
 from airshed.quality.row_checks import breaks
@@ -25,14 +28,14 @@ class HourlyQuality(StreamJob):
         self.rules = rules
         self.log = self._table(
             "verdicts",
-            "message_id bigint, sent_at timestamp, incomplete boolean, out_of_range boolean, day date",
-            "day",
+            "message_id bigint, sent_at timestamp, incomplete boolean, out_of_range boolean, hour bigint",
+            "hour",
         )
         self.table = self._table(
             "hours",
             "hour_start timestamp, message_count bigint, incomplete_count bigint, out_of_range_count bigint, "
-            "passed boolean, day date",
-            "day",
+            "passed boolean, hour bigint",
+            "hour",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,20 +45,20 @@ class HourlyQuality(StreamJob):
             "sent_at",
             breaks(readings, self.rules, "completeness").alias("incomplete"),
             breaks(readings, self.rules, "value_ranges").alias("out_of_range"),
-            utc_date("sent_at").alias("day"),
+            period_number("sent_at", HOUR).alias("hour"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log_and_summarise(self.log, batch, self._count_per_hour, self.table)
 
     def results(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("hour")
 
     @staticmethod
     def _count_per_hour(verdicts: DataFrame) -> DataFrame:
         return (
             verdicts.distinct()
-            .groupBy("day", F.window("sent_at", "1 hour").start.alias("hour_start"))
+            .groupBy("hour", F.window("sent_at", "1 hour").start.alias("hour_start"))
             .agg(
                 F.count("*").alias("message_count"),
                 F.count_if("incomplete").alias("incomplete_count"),
@@ -71,28 +74,28 @@ class SlidingAqi(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.log = self._table(
-            "readings", "city string, country string, ingested_at timestamp, us_aqi double, day date", "day"
+            "readings", "city string, country string, ingested_at timestamp, us_aqi double, hour bigint", "hour"
         )
         self.table = self._table(
             "windows",
             "city string, country string, window_start timestamp, reading_count bigint, max_us_aqi double, "
-            "avg_us_aqi double, aqi_category string, day date",
-            "day",
+            "avg_us_aqi double, aqi_category string, hour bigint",
+            "hour",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             flatten(stream)
             .where(present(*CITY, "ingested_at") & plausible("us_aqi"))
-            .select(*CITY, "ingested_at", "us_aqi", utc_date("ingested_at").alias("day"))
+            .select(*CITY, "ingested_at", "us_aqi", period_number("ingested_at", HOUR).alias("hour"))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A reading soon after midnight also lies in windows that started the day before.
-        log_and_summarise(self.log, batch, self._summarise_windows, self.table, reach=(-1, 0))
+        # A reading also lies in the windows that started in the two hours before its own.
+        log_and_summarise(self.log, batch, self._summarise_windows, self.table, reach=(-2, -1, 0))
 
     def results(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("hour")
 
     @staticmethod
     def _summarise_windows(readings: DataFrame) -> DataFrame:
@@ -104,5 +107,6 @@ class SlidingAqi(StreamJob):
                 F.max("us_aqi").alias("max_us_aqi"),
                 rounded_mean("us_aqi", 0).alias("avg_us_aqi"),
             )
-            .withColumns({"aqi_category": aqi_category(F.col("avg_us_aqi")), "day": utc_date("window_start")})
+            .withColumn("aqi_category", aqi_category(F.col("avg_us_aqi")))
+            .withColumn("hour", period_number("window_start", HOUR))
         )

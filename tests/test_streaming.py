@@ -9,15 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from airshed.plans.lake import Lake
+from airshed.quality.gate import inspect, reports_table
+from airshed.quality.row_checks import valid_rows
 from airshed.quality.rules import DEFAULT_RULES, Rule
 from airshed.queries import expected_sql
 from airshed.schemas import FEED
 from airshed.sources.dataset import read_table, stream_table
+from airshed.sources.runs import Run
 from airshed.streaming.alerts import ExtremeEpisodes, Silences
 from airshed.streaming.current import LatestConditions, PayloadPairing, SilverUpsert
 from airshed.streaming.refresh import LakeRefresh
 from airshed.streaming.windows import HourlyQuality, SlidingAqi
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import NOON, envelope, frame, land, later, listed, readings, stored_files
 
 JOBS = {
@@ -82,28 +86,44 @@ def test_late_repeated_and_interrupted_deliveries_change_nothing(spark, odd_data
 def test_a_correction_under_another_date_displaces_the_reading(spark, tmp_path, deliver):
     job = SilverUpsert(spark, str(tmp_path / "state"))
     job.catch_up(deliver((NOON, envelope(temperature=1.0))))
-    job.catch_up(deliver((later(hours=2), envelope(at="2026-03-11T01:00:00+13:00", temperature=2.0, aqi=None))))
-    results = job.catch_up(deliver((later(hours=1), envelope(temperature=3.0))))
-    assert listed(results, "ingestion_date", "temperature_c", "us_aqi") == [(date(2026, 3, 11), 2.0, None)]
+    corrected = deliver((later(hours=2), envelope(at="2026-03-11T01:00:00+13:00", temperature=2.0, aqi=None)))
+    crash_after_storing(SilverUpsert(spark, job.folder), corrected)
+    job.catch_up(deliver((later(hours=1), envelope(temperature=3.0))))
+    stored = Lake.at(spark, job.folder).silver.read()
+    assert listed(stored, "ingestion_date", "temperature_c", "us_aqi") == [(date(2026, 3, 11), 2.0, None)]
 
 
-def test_an_upsert_rewrites_only_the_dates_that_it_changes(spark, tmp_path, deliver):
+def test_an_upsert_rewrites_only_the_dates_in_which_it_corrects_a_reading(spark, tmp_path, deliver):
     job = SilverUpsert(spark, str(tmp_path / "state"))
-    job.catch_up(deliver((NOON, envelope(at=later(days=-1)))))
-    yesterday = stored_files(job.table.path)
-    job.catch_up(deliver((NOON, envelope())))
-    assert yesterday.items() < stored_files(job.table.path).items()
+    job.catch_up(deliver((NOON, envelope(at=later(days=-1))), (NOON, envelope())))
+    yesterday, today = stored_files(job.table.path).items()
+    job.catch_up(deliver((NOON, envelope("new")), (later(hours=-1), envelope(temperature=0.0))))
+    assert {yesterday, today} < stored_files(job.table.path).items()
+    job.catch_up(deliver((later(hours=1), envelope(temperature=1.0))))
+    assert {yesterday, today} & stored_files(job.table.path).items() == {yesterday}
 
 
 def test_an_upsert_that_stops_in_the_middle_of_its_swap_loses_no_stored_row(spark, tmp_path, deliver):
     folder = str(tmp_path / "state")
-    SilverUpsert(spark, folder).catch_up(deliver((NOON, envelope("a"))))
-    stream = deliver((NOON, envelope("b")))
+    SilverUpsert(spark, folder).catch_up(deliver((NOON, envelope("a")), (NOON, envelope("b"))))
+    stream = deliver((later(hours=1), envelope("b", temperature=1.0)), (NOON, envelope("c")))
     crash_after_storing(SilverUpsert(spark, folder), stream)
 
     job = SilverUpsert(spark, folder)
-    job.table.replace_partitions(job.table.read().where("city = 'b'"))
-    assert listed(job.catch_up(stream), "city") == ["a", "b"]
+    job.table.replace([str(NOON.date())], job.table.read([]))
+    assert listed(job.catch_up(stream), "city", "temperature_c") == [("a", 18.0), ("b", 1.0), ("c", 18.0)]
+
+
+@pytest.mark.parametrize(("job", "rewritten"), [(ExtremeEpisodes, 1), (Silences, 1), (HourlyQuality, 1), (SlidingAqi, 3)])
+def test_one_late_message_leaves_the_rest_of_a_month_untouched(spark, tmp_path, deliver, job, rewritten):
+    def heat(**span):
+        return later(**span), envelope(at=later(**span), temperature=45.0)
+
+    job = job(spark, str(tmp_path / "state"))
+    job.catch_up(deliver(*(heat(days=day) for day in range(30))))
+    month = stored_files(job.table.path).items()
+    job.catch_up(deliver(heat(days=12, minutes=5)))
+    assert len(month) >= 29 and len(month - stored_files(job.table.path).items()) == rewritten
 
 
 def test_a_late_reading_joins_two_episodes_across_midnight(spark, tmp_path, deliver):
@@ -139,7 +159,34 @@ def test_a_lake_follows_bronze_through_restarts_a_crash_and_repeated_files(spark
         else:
             results = job.catch_up(lake.bronze.arriving_lines())
     assert_matches_sql(results, expected_sql("incremental_refresh"), small_data)
-    assert listed(lake.reports.read().select("run_id").distinct(), "run_id") == [0, 1, 2]
+    assert listed(lake.reports.read(), "run_id") == sorted([0, 1, 2] * 5)
+
+
+def test_every_refresh_is_judged_on_all_valid_silver(lake, tmp_path):
+    rules = [*DEFAULT_RULES, Rule("row_count", threshold=2)]
+    batches = [
+        [envelope("a"), envelope("b"), envelope("invalid", temperature=999.0)],
+        ['{"city": "cut off on purpose'],
+        [envelope("late", at=later(days=-3))],
+        [envelope("c", at=later(days=1))],
+    ]
+    for number, lines in enumerate(batches):
+        land(lake, *lines)
+        published = LakeRefresh(lake, str(tmp_path / "state"), rules, lambda: NOON).catch_up(lake.bronze.arriving_lines())
+        expected = inspect(valid_rows(lake.silver.read(), rules), rules, NOON)
+        stored = lake.reports.read().where(F.col("run_id") == number)
+        assert expected.passed
+        assert_same_rows(stored, reports_table(lake.reports.spark, {Run(number, NOON): expected}))
+    assert listed(published, "city", "reading_count") == [("a", 1), ("b", 1), ("c", 1), ("late", 1)]
+    assert listed(lake.gold.read(), "published_run_id") == [0, 0, 2, 3]
+
+
+def test_a_refresh_knows_a_stored_key_that_was_filed_under_a_distant_date(spark, lake, tmp_path):
+    lake.silver.append(readings(spark, {"ingestion_date": date(2020, 1, 1)}))
+    for city in ("other", "Aldwick"):
+        land(lake, envelope(city))
+        LakeRefresh(lake, str(tmp_path / "state")).catch_up(lake.bronze.arriving_lines())
+    assert listed(lake.silver.read(), "city") == ["Aldwick", "other"]
 
 
 def test_the_first_refresh_also_publishes_what_silver_already_held(spark, lake, tmp_path):
