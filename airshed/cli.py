@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from airshed.plans import gold, ingest, medallion, silver, snapshot
+from airshed.plans import archive, gold, ingest, medallion, silver, snapshot, upkeep
 from airshed.plans.lake import Lake
 from airshed.quality.gate import GateBlocked, QualityReport, enforce
 from airshed.quality.row_checks import valid_rows
@@ -21,6 +21,7 @@ from airshed.sources.csv_files import write_csv
 from airshed.sources.recordings import read_recordings
 from airshed.sources.registry import RegistryError, read_registry
 from airshed.sources.runs import Run
+from airshed.sources.storage import LayoutError
 from airshed.streaming.refresh import LakeRefresh
 
 _OPTIONS = {
@@ -45,6 +46,9 @@ _OPTIONS = {
     "--dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "dates of Silver"},
     "--new-lake": {"required": True, "help": "folder for the copy; the old lake stays as it is"},
     "--files": {"required": True, "help": "glob of <run date>/<name>.json files"},
+    "--archive": {"required": True, "help": "folder that holds <run date>/<name>.json files"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "the first date that is not finished"},
+    "--file-mib": {"type": int, "default": upkeep.TARGET_FILE_BYTES >> 20, "help": "target size of a file"},
     "--to": {"required": True, "help": "folder for the CSV files"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
     "--data": {"required": True, "help": "folder that holds the input tables"},
@@ -55,6 +59,13 @@ _RUN = ("--at", "--run-id")
 _POLLING = ("--registry", "--connections", "--responses")
 
 
+class DatesRefused(Exception):
+    """The gate kept some dates out of Gold."""
+
+
+_REFUSALS = (GateBlocked, DatesRefused, SchemaDriftError, RegistryError, LayoutError, FileExistsError, FileNotFoundError)
+
+
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake.at(spark, args.lake, args.bronze, args.silver, args.gold, args.format)
 
@@ -86,8 +97,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add an archive of one-envelope JSON files to Bronze, and show the files that could not be used."""
-    ingest.import_files(_lake(spark, args), read_recordings(spark, args.files)).show(truncate=False)
+    """Add an archive of one-envelope JSON files to Bronze. Every file's outcome is kept in <lake>/files."""
+    archive.import_files(_lake(spark, args), read_recordings(spark, args.files)).groupBy("outcome").count().show()
+
+
+def _transform_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build Silver and Gold from such an archive where it lies. Every file's outcome is kept in <lake>/files."""
+    archive.transform_archive(_lake(spark, args), args.archive).groupBy("outcome").count().show()
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,8 +127,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = _lake(spark, args)
     readings = valid_rows(lake.silver.read(), args.rules) if args.valid_only else lake.silver.read()
     if args.per_date:
-        verdicts = gold.publish_passing_dates(lake.gold, readings, _run(args), args.rules)
-        verdicts.orderBy("published", "ingestion_date").show()
+        verdicts = gold.publish_passing_dates(lake, readings, _run(args), args.rules)
+        if refused := verdicts.where("NOT published").count():
+            raise DatesRefused(f"{refused} of {verdicts.count()} dates were refused; see {lake.date_verdicts.path}")
     else:
         print(gold.publish(lake, readings, _run(args), args.rules))
 
@@ -146,6 +163,17 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     silver.rebuild_dates(_lake(spark, args), args.dates, args.since)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of Silver's finished dates, changing no row."""
+    upkeep.compact(_lake(spark, args).silver, args.before, args.file_mib << 20)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the weather code to stored Silver, from Bronze."""
+    lake = _lake(spark, args)
+    upkeep.backfill_weather_code(lake.bronze, lake.silver)
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy Silver into a new lake, with one reading per city and instant."""
     silver.repair(_lake(spark, args).silver.read(), Lake.at(spark, args.new_lake, table_format=args.format).silver)
@@ -175,6 +203,7 @@ _COMMANDS = {
     "ingest": (_ingest, [*_LAKE, *_RUN, *_POLLING, "--recordings"]),
     "import-files": (_import_files, [*_LAKE, "--files"]),
     "transform": (_transform, [*_LAKE, "--since", "--drift", "--upsert"]),
+    "transform-archive": (_transform_archive, [*_LAKE, "--archive"]),
     "load": (_load, [*_LAKE, "--since", "--drift"]),
     "gate": (_gate, [*_LAKE, "--at", "--rules"]),
     "publish": (_publish, [*_LAKE, *_RUN, "--rules", "--valid-only", "--per-date"]),
@@ -182,6 +211,8 @@ _COMMANDS = {
     "snapshot": (_snapshot, [*_LAKE, *_RUN, *_POLLING, "--recordings", "--rules", "--to"]),
     "refresh": (_refresh, [*_LAKE, "--rules", "--every"]),
     "rebuild": (_rebuild, [*_LAKE, "--dates", "--since"]),
+    "compact": (_compact, [*_LAKE, "--before", "--file-mib"]),
+    "backfill": (_backfill, _LAKE),
     "repair": (_repair, [*_LAKE, "--new-lake"]),
     "quarantine": (_quarantine, [*_LAKE, "--new-lake", "--rules"]),
     "export": (_export, [*_LAKE, "--to"]),
@@ -207,7 +238,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("airshed").setLevel(logging.INFO)
     try:
         args.job(session_builder().getOrCreate(), args)
-    except (GateBlocked, SchemaDriftError, RegistryError, FileExistsError) as refusal:
+    except _REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

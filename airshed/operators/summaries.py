@@ -1,5 +1,7 @@
 """From Silver readings to what people look at: daily summaries and classified snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ SIGNALS = ("aqi_category", "extreme_weather_flag")
 SNAPSHOT_COLUMNS = (*CITY, *SNAPSHOT_MEASUREMENTS, *SIGNALS)
 
 
-def daily_measures(readings: DataFrame) -> DataFrame:
+def daily_measures(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rounded means, extremes, rainfall and the number of readings per city, country and date."""
-    return readings.groupBy(*CITY_DAY).agg(
+    return readings.groupBy(*CITY_DAY, *by).agg(
         rounded_mean("temperature_c", 1).alias("avg_temp_c"),
         rounded_max("temperature_c", 1).alias("max_temp_c"),
         rounded_min("temperature_c", 1).alias("min_temp_c"),
@@ -27,14 +29,14 @@ def daily_measures(readings: DataFrame) -> DataFrame:
     )
 
 
-def summarise_days(readings: DataFrame, missing_aqi: str = WORST_CATEGORY) -> DataFrame:
+def summarise_days(readings: DataFrame, missing_aqi: str = WORST_CATEGORY, by: Sequence[str] = ()) -> DataFrame:
     """Gold: the daily measures, and the two signals derived from their rounded values.
 
     A day without an AQI gets the category `missing_aqi`. The extreme-weather flag is null if nothing
-    known is extreme but something is unknown.
+    known is extreme but something is unknown. Columns named in `by` divide the days further.
     """
     extreme = extreme_weather(F.col("max_temp_c"), F.col("min_temp_c"), F.col("avg_wind_speed_kmh"))
-    return daily_measures(readings).withColumns(
+    return daily_measures(readings, by).withColumns(
         {"aqi_category": aqi_category(F.col("avg_us_aqi"), missing_aqi), "extreme_weather_flag": extreme}
     )
 

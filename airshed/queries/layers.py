@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from airshed.operators.keys import join_on
 from airshed.operators.summaries import summarise_days
-from airshed.plans import gold, medallion, silver
+from airshed.plans import gold, medallion, silver, upkeep
+from airshed.plans.history import GoldHistory
 from airshed.quality.gate import GateBlocked
 from airshed.quality.row_checks import valid_rows
 from airshed.queries.inputs import HISTORY_CLOCK, empty_lake, lake_with_bronze, lake_with_history, polling_inputs
@@ -70,6 +71,12 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.quarantine.read()
 
 
+def silver_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the stored history by the weather code that Bronze still has; all of Silver afterwards."""
+    lake = lake_with_history(spark, data_dir)
+    return upkeep.backfill_weather_code(lake.bronze, lake.silver).read()
+
+
 def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Gold from the history: each city's daily weather and air, AQI category and extreme-weather flag."""
     lake = empty_lake(spark)
@@ -98,6 +105,13 @@ def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.transform_changes(lake)
 
 
+def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each Gold row that daily publications from the feed go through, with the dates it held."""
+    history = GoldHistory.at(spark, f"{work_folder(spark)}/history")
+    history.create_from_feed(read_table(spark, data_dir, "bronze_feed"))
+    return history.table.read()
+
+
 def gated_publish(spark: SparkSession, data_dir: str, now: datetime = HISTORY_CLOCK) -> DataFrame:
     """Try to publish the history's valid rows and then all of it; Gold, with the attempt that wrote it."""
     lake, history = empty_lake(spark), read_table(spark, data_dir, "silver_history")
@@ -112,7 +126,7 @@ def gated_publish(spark: SparkSession, data_dir: str, now: datetime = HISTORY_CL
 def daily_gated_publish(spark: SparkSession, data_dir: str, now: datetime = HISTORY_CLOCK) -> DataFrame:
     """Publish Gold for each date of the history that passes the gate on its own; the verdict per date."""
     lake = empty_lake(spark)
-    verdicts = gold.publish_passing_dates(lake.gold, read_table(spark, data_dir, "silver_history"), Run.at(now))
+    verdicts = gold.publish_passing_dates(lake, read_table(spark, data_dir, "silver_history"), Run.at(now))
     stored = lake.gold.read().groupBy("ingestion_date").agg(F.count("*").alias("gold_rows"))
     return join_on(verdicts, stored, ["ingestion_date"], "left").fillna({"gold_rows": 0})
 
@@ -122,3 +136,19 @@ def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = empty_lake(spark)
     medallion.run_cycles(lake, *polling_inputs(spark, data_dir))
     return lake.gold.read()
+
+
+def gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly job for every poll run; per run and row rule, the stored violations and offending cities."""
+    lake = empty_lake(spark)
+    medallion.run_cycles(lake, *polling_inputs(spark, data_dir))
+    return lake.reports.read().select("*", F.inline("violations")).select(
+        "run_id",
+        "check_name",
+        "column_name",
+        F.col("rows_checked").alias("silver_rows"),
+        "violation_count",
+        "new_count",
+        "example_cities",
+        F.col("run_failed").alias("blocked"),
+    )

@@ -39,8 +39,13 @@ class BronzeFolder:
         writer.mode("append").partitionBy("run_date").text(self.path, self.compression)
 
     def lines(self) -> DataFrame:
-        """Every stored line as `envelope` and `run_date`. A filter on `run_date` skips whole folders."""
+        """Every stored line as `envelope` and `run_date`. A filter on `run_date` skips whole folders.
+
+        Raises `LayoutError` if the folder holds something, but nothing under a run date.
+        """
         if not storage.count_matches(self.spark, self.path, "run_date=*"):
+            if storage.holds_others(self.spark, self.path):
+                raise storage.LayoutError(f"{self.path} is not Bronze: it has no run_date=<date> folders")
             _log.warning("Bronze is empty: %s has no run_date=<date> folders", self.path)
             return self.spark.createDataFrame([], _LINE_SCHEMA).limit(0)
         return self.spark.read.schema(_LINE_SCHEMA).text(self.path, lineSep="\n")

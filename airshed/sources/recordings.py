@@ -5,25 +5,27 @@ from pyspark.sql import functions as F
 
 from airshed.functions.json_text import is_json_object, single_line
 from airshed.sources.registry import slug
+from airshed.sources.small_files import read_small_files
+from airshed.sources.storage import list_folders
 
-_SUFFIX = ".json"
+SUFFIX = ".json"
 
 
 def read_recordings(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder, or matching a glob, as rows of their `folder`'s name, `file_name` and `content`."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("folder"),
-        F.split_part("path", F.lit("/"), F.lit(-1)).alias("file_name"),
-        F.col("content").cast("string").alias("content"),
-    )
+    """Every file in a folder, or matching a glob, as a row of its `folder`, `file_name` and `content`."""
+    parent, _, names = path.rpartition("/")
+    if not names.endswith(SUFFIX) and (folders := list_folders(spark, path)):
+        return read_small_files(spark, folders)
+    if (names.endswith(SUFFIX) or "*" in names) and (folders := list_folders(spark, parent or ".")):
+        return read_small_files(spark, folders, names)
+    raise FileNotFoundError(f"no folder matches {path}")
 
 
 def recorded_envelopes(recordings: DataFrame) -> DataFrame:
     """The `.json` files with their `slug`, and their content as an `envelope` on one line or, if unreadable, null."""
     return (
-        recordings.where(F.col("file_name").endswith(_SUFFIX))
-        .withColumn("slug", F.left("file_name", F.length("file_name") - len(_SUFFIX)))
+        recordings.where(F.col("file_name").endswith(SUFFIX))
+        .withColumn("slug", F.left("file_name", F.length("file_name") - len(SUFFIX)))
         .withColumn("envelope", F.when(is_json_object("content"), single_line("content")))
         .drop("content")
     )

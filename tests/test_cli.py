@@ -69,6 +69,19 @@ def test_an_imported_archive_is_transformed_refreshed_and_rebuilt(run, lake):
     assert listed(lake.gold.read(), "city") == listed(lake.silver.read(), "city") == ["Aldwick", "Brackwater"]
 
 
+def test_an_archive_is_transformed_in_place_but_is_refused_as_bronze(run, lake):
+    assert run("transform", "--bronze={tmp}") == run("transform-archive", "--archive={tmp}/2026-03-10") == 1
+    assert run("transform-archive", "--archive={tmp}") == run("compact", "--before=2026-04-01") == run("backfill") == 0
+    assert listed(lake.gold.read(), "city") == listed(lake.silver.read(), "city") == ["Aldwick"]
+
+
+def test_refused_dates_exit_with_an_error_and_all_verdicts_are_kept(spark, run, lake, capsys):
+    lake.silver.append(readings(spark, {}, *({"ingested_at": later(days=-n), "city": None} for n in range(1, 23))))
+    assert run("publish", "--per-date", CLOCK) == 1
+    assert "22 of 23 dates were refused" in capsys.readouterr().err
+    assert listed(lake.date_verdicts.read(), "published") == [False] * 22 + [True]
+
+
 def test_repair_and_quarantine_leave_the_old_lake_alone(spark, run, lake, tmp_path):
     lake.silver.append(readings(spark, {}, {}, {"city": None}))
     assert run("repair", "--new-lake={tmp}/repaired") == run("quarantine", "--new-lake={tmp}/sorted") == 0

@@ -97,10 +97,31 @@ def test_compaction_puts_many_envelopes_in_one_file(spark, tmp_path):
     assert listed(files.where("envelope IS NULL"), "file_name") == ["cut.json"]
 
 
-def test_an_archive_of_indented_files_lands_under_its_own_dates(spark, lake, tmp_path):
-    contents = {"2026-03-09/a.json": envelope("a"), "2026-03-10/b.json": envelope("b")}
-    folder = write_files(tmp_path / "archive", contents | {"2026-03-10/cut.json": "{", "misc/c.json": envelope("c")})
-    unused = ingest.import_files(lake, read_recordings(spark, f"{folder}/*/*.json"))
-    assert landed(lake) == list(contents.values())
-    assert listed(lake.bronze.read(), "city", "run_date") == [("a", date(2026, 3, 9)), ("b", TODAY)]
-    assert listed(unused, "folder", "file_name") == [("2026-03-10", "cut.json"), ("misc", "c.json")]
+def test_empty_files_and_hidden_names_are_replayed_like_any_other(spark, lake, tmp_path):
+    folder = write_files(tmp_path / "with space", {"a.json": "", "_c.json": envelope("c"), ".d.json": envelope("d")})
+    ingest.ingest_replay(lake, registry(spark, "A", "_C", ".D"), read_recordings(spark, folder), Run.at(NOON))
+    assert listed(lake.bronze.read(), "city") == ["c", "d"]
+    assert listed(lake.skipped.read(), "outcome", "detail") == [("unreadable", "a.json is not one valid JSON object")]
+
+
+def test_the_log_tells_why_each_entry_was_skipped(spark, lake):
+    limited = answers(1, 1, http_status=429, body="slow down")
+    unreachable = answers(1, 2, http_status=None, body="ConnectionError('refused')")
+    source = logged(spark, limited, answers(1, 1), unreachable, answers(1, 3)[:1], answers(1, 4, elapsed_ms=15_001, body=""))
+    ingest.ingest_live(lake, registry(spark, *"abcd", None), source, hourly_runs(1))
+    assert listed(lake.skipped.read(), "entry_id", "endpoint", "error", "http_status", "detail") == [
+        (1, "weather", "http_error", 429, "HTTP 429 after 80 ms: slow down"),
+        (2, "weather", "connection", None, "no answer after 80 ms: ConnectionError('refused')"),
+        (3, "air_quality", "no_response", None, "no answer"),
+        (4, "weather", "timeout", 200, "HTTP 200 after 15001 ms"),
+        (5, None, None, None, "the registry entry lacks name"),
+    ]
+
+
+def test_a_retried_run_replaces_its_own_skips_only(spark, lake):
+    cities, (first, second) = registry(spark, "a"), hourly_runs(2)
+    for runs in ([first, second], [first]):
+        ingest.ingest_live(lake, cities, logged(spark), runs)
+    assert listed(lake.skipped.read(), "run_id") == [1, 2]
+    ingest.ingest_live(lake, cities, logged(spark, answers(1, 1), answers(2, 1)), [first, second])
+    assert lake.skipped.read().isEmpty()
