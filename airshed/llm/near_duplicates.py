@@ -20,6 +20,7 @@ from xxhash import xxh3_128_digest
 
 from airshed.llm.batches import batch_of, map_chunks
 from airshed.llm.minhash import Banding, shingle_sets
+from airshed.llm.sieve import sift
 from airshed.operators.components import connected_components
 from airshed.operators.keys import first_per_key, join_on
 from airshed.sources.storage import stage
@@ -74,6 +75,7 @@ def star_edges(sketches: DataFrame) -> DataFrame:
 def _measured(edges: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Each edge with its member's set `size`, the `difference` of the two sets, and whether they are `linked`."""
     involved = edges.select(F.explode(F.array("centre", "member")).alias("doc_id")).distinct()
+    texts, _ = sift(texts, involved)
     needed = first_per_key(texts.join(involved, "doc_id", "left_semi"), ["doc_id"], ["variant"])
     sets = stage(map_chunks(needed, partial(_full_sets, shingle_words), _SET))
     pairs = edges.join(sets.toDF("member", "own"), "member").join(sets.toDF("centre", "central"), "centre")
@@ -192,7 +194,9 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One unchanged row for each document that `group_near_duplicates` keeps, and all rows without an id."""
-    dropped = group_near_duplicates(docs, shingle_words, threshold).where(~F.col("kept")).select("doc_id")
+    dropped = stage(group_near_duplicates(docs, shingle_words, threshold).where(~F.col("kept")).select("doc_id"))
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _variant(), F.struct("*").alias("row"))
-    kept = first_per_key(rows.join(stage(dropped), "doc_id", "left_anti"), ["doc_id"], ["variant"])
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    doubtful, untouched = sift(rows, dropped.union(repeated))
+    kept = first_per_key(doubtful.join(dropped, "doc_id", "left_anti"), ["doc_id"], ["variant"])
+    return kept.union(untouched).select("row.*").union(docs.where(F.col("doc_id").isNull()))
