@@ -6,7 +6,6 @@ A city with too many distinct values for a row is clipped by one distributed pas
 Both ways take their arithmetic from `_Spread`, so which is used changes no result.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -34,6 +33,10 @@ class _Spread(NamedTuple):
     low: Column
     high: Column
 
+    @classmethod
+    def of(cls, state: Column) -> "_Spread":
+        return cls(state.n, state.low, state.high)
+
     @property
     def unit(self) -> Column:
         return F.greatest(F.abs(self.low), F.abs(self.high), F.lit(1.0))
@@ -48,23 +51,26 @@ class _Spread(NamedTuple):
         return F.abs(value / self.unit - mean) - _SIGMAS * F.sqrt(variance) > _TOLERANCE / self.unit
 
 
+def _sum_of(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 def _described(bins: Column, steps: Column) -> Column:
     """A struct of the sorted bins, the fields of their `_Spread`, their mean and variance, and the steps taken."""
 
-    def with_sum(state: Column, name: str, term: Callable[[_Spread, Column], Column]) -> Column:
-        spread = _Spread(state.n, state.low, state.high)
-        return state.withField(name, F.aggregate(state.bins, F.lit(0.0), lambda so_far, each: so_far + term(spread, each)))
-
     def counted(bins: Column) -> Column:
-        n = F.aggregate(bins.times, F.lit(0).cast("long"), lambda so_far, times: so_far + times)
+        n = _sum_of(bins.times).cast("long")
         fields = {"bins": bins, "n": n, "low": bins[0].value, "high": F.element_at(bins, -1).value, "steps": steps}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def with_mean(state: Column) -> Column:
-        return with_sum(state, "mean", lambda spread, each: spread.mean_term(each.value, each.times))
+        terms = F.transform(state.bins, lambda each: _Spread.of(state).mean_term(each.value, each.times))
+        return state.withField("mean", _sum_of(terms))
 
     def with_variance(state: Column) -> Column:
-        return with_sum(state, "variance", lambda spread, each: spread.variance_term(each.value, each.times, state.mean))
+        spread = _Spread.of(state)
+        terms = F.transform(state.bins, lambda each: spread.variance_term(each.value, each.times, state.mean))
+        return state.withField("variance", _sum_of(terms))
 
     # The one-element array binds each step's result to a name, so that it is worked out once.
     return reduce(F.transform, [counted, with_mean, with_variance], F.array(bins))[0]
@@ -73,7 +79,7 @@ def _described(bins: Column, steps: Column) -> Column:
 def _clip_in_rows(counts: DataFrame) -> DataFrame:
     def clip(state: Column, step: Column) -> Column:
         def stays(each: Column) -> Column:
-            return ~_Spread(state.n, state.low, state.high).is_outlier(each.value, state.mean, state.variance)
+            return ~_Spread.of(state).is_outlier(each.value, state.mean, state.variance)
 
         goes_on = (state.steps == step - 1) & ~F.forall(state.bins, stays)
         return F.when(goes_on, _described(F.filter(state.bins, stays), step)).otherwise(state)

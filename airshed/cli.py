@@ -63,7 +63,8 @@ class DatesRefused(Exception):
     """The gate kept some dates out of Gold."""
 
 
-_REFUSALS = (GateBlocked, DatesRefused, SchemaDriftError, RegistryError, LayoutError, FileExistsError, FileNotFoundError)
+_BAD_DATA = (GateBlocked, DatesRefused, SchemaDriftError, RegistryError)
+_BAD_FOLDERS = (LayoutError, FileExistsError, FileNotFoundError)
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
@@ -238,7 +239,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("airshed").setLevel(logging.INFO)
     try:
         args.job(session_builder().getOrCreate(), args)
-    except _REFUSALS as refusal:
+    except (*_BAD_DATA, *_BAD_FOLDERS) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -59,7 +59,7 @@ class GoldHistory:
         return cls(Table(spark, path, _VERSIONS, "ingestion_date"))
 
     def create_from_feed(self, feed: DataFrame) -> None:
-        """Start the history as if Gold had been published from the feed at the end of every day, corrections included."""
+        """Start the history as if Gold had been published from the feed at the end of every day."""
         with staged(_reading_versions(feed)) as readings:
             self.table.create(_summary_versions(readings))
 

@@ -177,7 +177,8 @@ def ingest_live(
 
 def ingest_backlog(lake: Lake, registry: DataFrame, source: Source, runs: Iterable[Run]) -> DataFrame:
     """`ingest_live` for any number of runs, part by part. Returns all their attempts."""
-    return concatenated(ingest_live(lake, registry, source, part).attempts.drop("run_number") for part in in_parts(runs))
+    ingestions = (ingest_live(lake, registry, source, part) for part in in_parts(runs))
+    return concatenated(ingestion.attempts.drop("run_number") for ingestion in ingestions)
 
 
 def ingest_replay(lake: Lake, registry: DataFrame, recordings: DataFrame, run: Run) -> Ingestion:

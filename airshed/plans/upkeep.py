@@ -71,7 +71,8 @@ def compact(silver: Table, first_unfinished: date, target_bytes: int = TARGET_FI
 
     if dates := partitions_of(due, day):
         # Each new file is written by a task of its own. This window sees one row per date.
-        tasks = due.select(day, "files", (F.sum("files").over(Window.orderBy(day)) - F.col("files")).alias("first_task"))
+        first_task = F.sum("files").over(Window.orderBy(day)) - F.col("files")
+        tasks = due.select(day, "files", first_task.alias("first_task"))
         task = (F.col("first_task") + F.pmod(F.xxhash64(*SILVER.names), "files")).cast("int")
         with _safeguarded(silver, silver.read(dates)) as rows:
             dealt = rows.join(tasks, day).repartitionById(due.agg(F.sum("files")).first()[0], task)

@@ -104,7 +104,7 @@ def _smallest_labels(per_label: DataFrame, keys: Sequence[str], examples: int) -
 
 
 def offenders(rows: DataFrame, conditions: Sequence[Column], by: Sequence[str] = (), label: str = "city") -> DataFrame:
-    """For each group and each `rule` that it breaks, by its place in `conditions`: the rows' `count`, and `examples`."""
+    """For each group and broken `rule`, by its place in `conditions`: the rows' `count`, and `examples`."""
     keys = ["rule", *by]
     per_label = (
         rows.where(any_of(conditions))

@@ -80,7 +80,8 @@ def test_observation_lag(ask):
 
 
 def test_aqi_cross_check(ask):
-    cases = {"a": (0.0, 54.9), "b": (0.0, 55.0), "c": (12.09, 0.0), "d": (12.1, 0.0), "e": (35.9, 0.0), "f": (1e308, 0.0)}
+    cases = {"a": (0.0, 54.9), "b": (0.0, 55.0), "c": (12.09, 0.0), "d": (12.1, 0.0)}
+    cases |= {"e": (35.9, 0.0), "f": (1e308, 0.0)}
     rows = ({"city": city, "pm2_5": fine, "pm10": coarse, "us_aqi": 50.0} for city, (fine, coarse) in cases.items())
     expected = [("a", 0, 0), ("b", 1, 1), ("c", 0, 0), ("d", 1, 1), ("e", 52, 1), ("f", 450, 1)]
     assert ask("aqi_cross_check", "city largest_difference understated_count", *rows, {"pm10": -1.0}) == expected
@@ -241,7 +242,7 @@ def test_daily_weather_code(ask):
 
 def test_weather_air_correlation(ask):
     values = [(1.0, 1.0, 9.0), (2.0, 3.0, 5.0), (3.0, 2.0, NAN)]
-    rows = ({"pm2_5": pm, "temperature_c": t, "wind_speed_kmh": wind, "precipitation_mm": None} for pm, t, wind in values)
+    rows = ({"pm2_5": pm, "temperature_c": t, "wind_speed_kmh": w, "precipitation_mm": None} for pm, t, w in values)
     assert ask("weather_air_correlation", "factor pair_count correlation", *rows) == [
         ("humidity_pct", 3, None),
         ("temperature_c", 3, approx(0.5)),
@@ -272,5 +273,6 @@ def test_temperature_grid(ask):
 
 def test_approx_heavy_cities(ask):
     cities = ["just in"] * 20 + ["just out"] * 17 + [f"c{n}" for n in range(963)] + [None] * 50
-    ((city, estimate, total),) = ask("approx_heavy_cities", "city row_estimate total_rows", *({"city": c} for c in cities))
+    rows = [{"city": city} for city in cities]
+    ((city, estimate, total),) = ask("approx_heavy_cities", "city row_estimate total_rows", *rows)
     assert (city, total) == ("just in", 1_000) and math.isclose(estimate, 20, abs_tol=2)

@@ -107,7 +107,8 @@ def test_empty_files_and_hidden_names_are_replayed_like_any_other(spark, lake, t
 def test_the_log_tells_why_each_entry_was_skipped(spark, lake):
     limited = answers(1, 1, http_status=429, body="slow down")
     unreachable = answers(1, 2, http_status=None, body="ConnectionError('refused')")
-    source = logged(spark, limited, answers(1, 1), unreachable, answers(1, 3)[:1], answers(1, 4, elapsed_ms=15_001, body=""))
+    slow = answers(1, 4, elapsed_ms=15_001, body="")
+    source = logged(spark, limited, answers(1, 1), unreachable, answers(1, 3)[:1], slow)
     ingest.ingest_live(lake, registry(spark, *"abcd", None), source, hourly_runs(1))
     assert listed(lake.skipped.read(), "entry_id", "endpoint", "error", "http_status", "detail") == [
         (1, "weather", "http_error", 429, "HTTP 429 after 80 ms: slow down"),

@@ -67,7 +67,8 @@ def test_only_one_whole_object_counts_as_an_object(spark):
 def test_a_quoted_non_number_is_null_however_it_is_spelled(spark):
     escaped = [word.replace(letter, f"\\u{ord(letter):04x}") for word, letter in (("NaN", "a"), ("Infinity", "y"))]
     texts = [f'{{"latitude": "{word}", "longitude": 4}}' for word in ["NaN", "-INF", *escaped]]
-    assert listed(parse_envelopes(lines_of(spark, texts)), "readable", "latitude", "longitude") == [(True, None, 4.0)] * 4
+    parsed = parse_envelopes(lines_of(spark, texts))
+    assert listed(parsed, "readable", "latitude", "longitude") == [(True, None, 4.0)] * 4
 
 
 def test_damage_costs_only_the_field_that_it_is_in(spark):

@@ -114,7 +114,9 @@ def test_an_upsert_that_stops_in_the_middle_of_its_swap_loses_no_stored_row(spar
     assert listed(job.catch_up(stream), "city", "temperature_c") == [("a", 18.0), ("b", 1.0), ("c", 18.0)]
 
 
-@pytest.mark.parametrize(("job", "rewritten"), [(ExtremeEpisodes, 1), (Silences, 1), (HourlyQuality, 1), (SlidingAqi, 3)])
+@pytest.mark.parametrize(
+    ("job", "rewritten"), [(ExtremeEpisodes, 1), (Silences, 1), (HourlyQuality, 1), (SlidingAqi, 3)]
+)
 def test_one_late_message_leaves_the_rest_of_a_month_untouched(spark, tmp_path, deliver, job, rewritten):
     def heat(**span):
         return later(**span), envelope(at=later(**span), temperature=45.0)
@@ -172,7 +174,8 @@ def test_every_refresh_is_judged_on_all_valid_silver(lake, tmp_path):
     ]
     for number, lines in enumerate(batches):
         land(lake, *lines)
-        published = LakeRefresh(lake, str(tmp_path / "state"), rules, lambda: NOON).catch_up(lake.bronze.arriving_lines())
+        job = LakeRefresh(lake, str(tmp_path / "state"), rules, lambda: NOON)
+        published = job.catch_up(lake.bronze.arriving_lines())
         expected = inspect(valid_rows(lake.silver.read(), rules), rules, NOON)
         stored = lake.reports.read().where(F.col("run_id") == number)
         assert expected.passed
