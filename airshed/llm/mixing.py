@@ -21,6 +21,9 @@ from airshed.sources.storage import stage
 # `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
+# A size of a source is common if at least one in this many documents has it. So no more than this many are.
+_COMMON_SIZES = 100_000
+
 
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`, dealt out from the cycle in order of code points, with the null source last."""
@@ -72,7 +75,7 @@ def _cut_offs(lots: DataFrame, quotas: DataFrame) -> DataFrame:
 
     The n documents of a size are dealt by lot into sqrt(n) slices, so that only one slice has to be ranked.
     """
-    sliced = quotas.withColumn("slices", F.ceil(F.sqrt("count"))).drop("count")
+    sliced = quotas.withColumn("slices", F.ceil(F.sqrt("count"))).withColumnRenamed("count", "documents")
     last_slice = F.pmod("lot", "slices").alias("last_slice")
     counts = join_on(lots, sliced, ["source", "size"]).groupBy(*sliced.columns, last_slice).count()
     before = F.sum("count").over(Window.partitionBy("source", "size").orderBy("last_slice")) - F.col("count")
@@ -81,6 +84,23 @@ def _cut_offs(lots: DataFrame, quotas: DataFrame) -> DataFrame:
     return counts.withColumn("before", before).where(runs_out).withColumn("in_last_slice", wanted)
 
 
+def _drawn(rows: DataFrame, cut_offs: DataFrame, n_rows: int) -> DataFrame:
+    """Add to each row its cut-off, and whether it is `chosen` as one of the extra documents.
+
+    Nearly all rows are decided where they lie, by a broadcast of the common sizes. Only those of rare sizes and those
+    in a last slice are shuffled, and neither make a large group.
+    """
+    size, own_slice, last_slice = ["source", "size"], F.pmod("lot", "slices"), F.col("last_slice")
+    common = cut_offs.where(F.col("documents") * _COMMON_SIZES >= n_rows)
+    looked_up, is_clear = join_on(rows, F.broadcast(common), size, "left"), (own_slice != last_slice).eqNullSafe(True)
+    clear = looked_up.where(is_clear).withColumn("chosen", own_slice < last_slice)
+
+    rank = F.row_number().over(Window.partitionBy(*size, own_slice).orderBy("lot"))
+    is_chosen = (own_slice < last_slice) | ((own_slice == last_slice) & (rank <= F.col("in_last_slice")))
+    ranked = join_on(looked_up.where(~is_clear).select(rows.columns), cut_offs, size).withColumn("chosen", is_chosen)
+    return clear.union(ranked)
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float | None = None, max_passes: int = 3, seed: int = 0
 ) -> DataFrame:
@@ -109,13 +129,8 @@ def mix_sources(
     histogram = join_on(lots.groupBy("source", "size").count(), targets, ["source"])
     cut_offs = stage(_cut_offs(lots, _quotas(histogram, seed)))
 
-    drawn = join_on(rows, cut_offs, ["source", "size"])
-    own_slice, last_slice = F.pmod("lot", "slices"), F.col("last_slice")
-    rank = F.row_number().over(Window.partitionBy("source", "size", "last_slice").orderBy("lot"))
-    clear = drawn.where(own_slice != last_slice).withColumn("chosen", own_slice < last_slice)
-    ranked = drawn.where(own_slice == last_slice).withColumn("chosen", rank <= F.col("in_last_slice"))
     copies = F.col("passes") + F.col("chosen").cast("long")
-    return clear.union(ranked).select(
+    return _drawn(rows, cut_offs, lots.count()).select(
         "row.*", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
 

@@ -54,7 +54,7 @@ def test_what_a_full_source_cannot_take_is_shared_again(spark):
     ]
 
 
-def test_the_seed_alone_decides_among_documents_of_one_size(spark):
+def test_the_seed_alone_decides_among_documents_of_one_size(spark, monkeypatch):
     chance = random.Random(1)
     rows = [(n, "a", chance.choice([7, 7, chance.randrange(1, 300)])) for n in range(2_000)] + [(5_000, "a", 11)] * 900
 
@@ -63,8 +63,9 @@ def test_the_seed_alone_decides_among_documents_of_one_size(spark):
         mix = expand_copies(mix_sources(docs, frame(spark, WEIGHTS, [("a", 1.0)]), budget=170_001, seed=seed))
         return listed(mix, "doc_id", "copy", "size")
 
-    first, again, reseeded = mixed(rows, 2, 0), mixed(rows[::-1], 5, 0), mixed(rows, 2, 1)
-    assert first == again != reseeded
+    first, reseeded = mixed(rows, 2, 0), mixed(rows, 2, 1)
+    monkeypatch.setattr("airshed.llm.mixing._COMMON_SIZES", 3)
+    assert first == mixed(rows[::-1], 5, 0) != reseeded
     assert sum(size for *_, size in first) == sum(size for *_, size in reseeded) == 170_001
 
 
