@@ -4,9 +4,7 @@
 2. Each bucket joins its members to one centre. That makes at most one edge per document and band, whatever the
    bucket's size, and the edges of one centre form its star.
 3. Each edge is measured on the full sets.
-4. A member that is too far from its centre, a stray, may still be close to another member. Two members differ from
-   each other exactly where their differences from the centre differ, so those short lists settle the question. They
-   are compared in tiles of bounded size, and a tile reports only enough links to connect what it found.
+4. A member that is too far from its centre may still be close to another member. `strays` finds those links.
 """
 
 from fractions import Fraction
@@ -21,15 +19,11 @@ from xxhash import xxh3_128_digest
 from airshed.llm.batches import batch_of, map_chunks
 from airshed.llm.minhash import Banding, shingle_sets
 from airshed.llm.sieve import sift
+from airshed.llm.strays import TILE_MEMBERS, is_similar, stray_links
 from airshed.operators.components import connected_components
 from airshed.operators.keys import first_per_key, join_on
 from airshed.sources.storage import stage
 
-# A side of a tile holds about this many members, and fewer if their differences are long.
-TILE_MEMBERS = 256
-_TILE_SHINGLES = 1 << 20
-_COLUMNS_AT_ONCE = 1 << 13
-
 _SKETCH = pa.schema(
     {"doc_id": pa.int64(), "variant": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary()}
     | {"buckets": pa.list_(pa.int64())}
@@ -37,11 +31,6 @@ _SKETCH = pa.schema(
 _SET = pa.schema({"doc_id": pa.int64(), "shingles": pa.list_(pa.int64())})
 
 
-def _is_similar(threshold: Fraction, summed_sizes, differing):
-    """Whether two sets reach the threshold, exactly. It takes columns or arrays of integers."""
-    return threshold.denominator * (summed_sizes - differing) >= threshold.numerator * (summed_sizes + differing)
-
-
 def _variant() -> Column:
     """Puts the texts that share an id into a fixed order."""
     return F.xxhash64("text").alias("variant")
@@ -86,72 +75,10 @@ def _measured(edges: DataFrame, texts: DataFrame, shingle_words: int, threshold:
         F.size("central").alias("central_size"),
         F.concat(F.array_except("own", "central"), F.array_except("central", "own")).alias("difference"),
     )
-    linked = _is_similar(threshold, F.col("size") + F.col("central_size"), F.size("difference"))
+    linked = is_similar(threshold, F.col("size") + F.col("central_size"), F.size("difference").cast("long"))
     return compared.withColumn("linked", linked).drop("central_size")
 
 
-def _differing(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The size of the symmetric difference of every left set with every right set."""
-    entries = [(sets.value_parent_indices().to_numpy(), sets.flatten().to_numpy()) for sets in (left, right)]
-    on_both_sides = np.intersect1d(entries[0][1], entries[1][1])
-    differing = np.add.outer(left.value_lengths().to_numpy(), right.value_lengths().to_numpy(), dtype=np.int64)
-    for start in range(0, len(on_both_sides), _COLUMNS_AT_ONCE):
-        columns = on_both_sides[start : start + _COLUMNS_AT_ONCE]
-        holds = [np.zeros((len(sets), len(columns)), np.float32) for sets in (left, right)]
-        for matrix, (owners, values) in zip(holds, entries):
-            places = np.searchsorted(columns, values).clip(max=len(columns) - 1)
-            found = columns[places] == values
-            matrix[owners[found], places[found]] = 1
-        differing -= 2 * (holds[0] @ holds[1].T).astype(np.int64)
-    return differing
-
-
-def _spanning_links(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """A link from each node of a bipartite graph to the lowest node that it reaches."""
-    unreachable = np.iinfo(np.int64).max
-    left_lowest, right_lowest = left, right
-    while True:
-        right_lowest = np.minimum(right_lowest, np.where(similar, left_lowest[:, None], unreachable).min(axis=0))
-        reached = np.minimum(left_lowest, np.where(similar, right_lowest, unreachable).min(axis=1))
-        if (reached == left_lowest).all():
-            nodes, lowest = np.concatenate([left, right]), np.concatenate([left_lowest, right_lowest])
-            return pa.table({"a": lowest[lowest != nodes], "b": nodes[lowest != nodes]})
-        left_lowest = reached
-
-
-def _stray_links(spokes: DataFrame, threshold: Fraction, tile_members: int) -> DataFrame:
-    """Links that connect each stray with all the members of its star that it is similar to."""
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        is_stray = tile["as_stray"].to_numpy()
-        strays, members = tile.filter(is_stray), tile.filter(~is_stray)
-        if not len(strays) or not len(members):
-            return pa.schema({"a": pa.int64(), "b": pa.int64()}).empty_table()
-        differing = _differing(strays["difference"].combine_chunks(), members["difference"].combine_chunks())
-        similar = _is_similar(threshold, np.add.outer(strays["size"].to_numpy(), members["size"].to_numpy()), differing)
-        return _spanning_links(similar, strays["member"].to_numpy(), members["member"].to_numpy())
-
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("member"), F.col(blocks))
-
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-    is_stray = ~F.col("linked")
-    load = F.greatest(F.lit(1 / tile_members), F.size("difference") / _TILE_SHINGLES)
-    stars = spokes.groupBy("centre").agg(
-        F.ceil(F.sum(F.when(is_stray, load))).alias("rows"),
-        F.ceil(F.sum(load)).alias("columns"),
-        F.count("*").alias("members"),
-    )
-    unsettled = join_on(spokes, stars.where((F.col("rows") > 0) & (F.col("members") > 1)), ["centre"])
-    carried = ["centre", "member", "size", "difference"]
-    strays = unsettled.where(is_stray).select(*carried, F.lit(True), own("rows"), every("columns"))
-    members = unsettled.select(*carried, F.lit(False), every("rows"), own("columns"))
-    tiles = strays.union(members).toDF(*carried, "as_stray", "row", "column")
-    return tiles.groupBy("centre", "row", "column").applyInArrow(link_tile, "a bigint, b bigint")
-
-
 def group_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -181,7 +108,7 @@ def group_near_duplicates(
     edges = stage(star_edges(first_per_key(with_words, ["digest"], ["doc_id"])))
     spokes = stage(_measured(edges, texts, shingle_words, exact_threshold))
     confirmed = spokes.where("linked").select(F.col("centre").alias("a"), F.col("member").alias("b"))
-    components = stage(connected_components(confirmed.union(_stray_links(spokes, exact_threshold, tile_members))))
+    components = stage(connected_components(confirmed.union(stray_links(spokes, exact_threshold, tile_members))))
 
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     representatives = with_words.groupBy("digest").agg(F.min("doc_id").alias("node"))

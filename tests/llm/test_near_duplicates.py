@@ -10,21 +10,28 @@ from pyspark.sql import functions as F
 
 from airshed.llm.minhash import Banding
 from airshed.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, star_edges
+from airshed.llm.strays import stray_links
 from tests.llm.texts import ODD_TEXTS, documents, made_up_words, prose, words_of
 from tests.samples import frame, listed
 
 
+def components(size, links):
+    names = list(range(size))
+    for a, b in links:
+        if names[a] != names[b]:
+            low, high = sorted([names[a], names[b]])
+            names = [low if name == high else name for name in names]
+    return names
+
+
 def all_pairs_groups(texts, shingle_words, threshold):
     sets = []
     for text in texts:
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - shingle_words + 1, 1)) if words else []
         sets.append({tuple(words[start : start + shingle_words]) for start in starts})
-    names = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if names[a] != names[b] and one and Fraction(len(one & other), len(one | other)) >= threshold:
-            low, high = sorted([names[a], names[b]])
-            names = [low if name == high else name for name in names]
+    pairs = combinations(enumerate(sets), 2)
+    names = components(len(texts), ((a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= threshold * len(x | y)))
     return [(doc_id, len(sets[doc_id]), name, name == doc_id) for doc_id, name in enumerate(names)]
 
 
@@ -47,6 +54,21 @@ def test_groups_equal_those_of_all_pairs(spark, shingle_words, threshold, tile_m
     assert listed(groups, *groups.columns) == all_pairs_groups(texts, shingle_words, Fraction(threshold))
 
 
+def test_a_star_with_its_stray_links_connects_what_all_pairs_do(spark):
+    chance, threshold, spokes, similar = random.Random(5), Fraction(4, 5), [], []
+    for centre in range(0, 3_000, 30):
+        sets = {centre: set(range(40))}
+        for member in range(centre + 1, centre + chance.randrange(2, 30)):
+            sets[member] = sets[chance.choice(list(sets))] ^ set(chance.sample(range(70), chance.randrange(3, 14)))
+        close = {(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+        spokes += [(centre, m, len(own), list(own ^ sets[centre]), (centre, m) in close) for m, own in sets.items()][1:]
+        similar += close
+    rows = frame(spark, "centre bigint, member bigint, size bigint, difference array<bigint>, linked boolean", spokes)
+    confirmed = [spoke[:2] for spoke in spokes if spoke[-1]]
+    found = listed(stray_links(rows, threshold, tile_members=8), "a", "b")
+    assert components(3_000, confirmed + found) == components(3_000, similar) != components(3_000, confirmed)
+
+
 def test_the_threshold_is_inclusive_and_applies_to_whole_texts(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
