@@ -54,22 +54,29 @@ class Role(IntEnum):
     """What an element's markup says it is."""
 
     UNSTATED = 0
-    ARTICLE = 1
+    MAIN = 1
+    ARTICLE = 2
     # A class like "with-sidebar", or a form, may also be a wrapper around the whole page.
-    LIKELY_FURNITURE = 2
-    FURNITURE = 3
+    LIKELY_FURNITURE = 3
+    FURNITURE = 4
+
+
+_CONTENT_ROLES = {"main": Role.MAIN, "article": Role.ARTICLE}
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. `node` names its path from the root, and so is the same on all pages of one layout."""
+    """A block element. `node` names its path from the root, and so is the same on all pages of one layout.
+
+    `region` tells whether it lies in a declared article, or at least in the page's main part.
+    """
 
     tag: str
     label: str
     role: Role
     parent: "Element | None"
     node: int
-    in_article: bool = False
+    region: Role = Role.UNSTATED
     child_labels: list[str] = field(default_factory=list)
     label_counts: dict[str, int] = field(default_factory=dict)
     own_chars: int = 0
@@ -87,7 +94,8 @@ class Element:
         self.child_labels.append(label)
         self.label_counts[label] = position = self.label_counts.get(label, 0) + (tag in _POSITIONAL_TAGS)
         node = xxh3_64_intdigest(f"{label}:{position}".encode(), self.node) >> 1
-        return Element(tag, label, role, self, node, self.in_article or role == Role.ARTICLE)
+        region = max(self.region, role) if role <= Role.ARTICLE else self.region
+        return Element(tag, label, role, self, node, region)
 
 
 @dataclass
@@ -98,21 +106,22 @@ class Page:
     blocks: list[tuple[Element, str]]
 
 
-def _describe(tag: str, source: str, in_article: bool) -> tuple[str, Role]:
+def _describe(tag: str, source: str, region: Role) -> tuple[str, Role]:
     """An element's label, which is its tag and the words of its class and id, and its role."""
     given = attributes(source) if _TELLING_ATTRIBUTE.search(source) else {}
     # A heading's id is usually made from its text.
     names = given.get("class", "") + " " + ("" if tag in HEADINGS else given.get("id", ""))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
     label = " ".join([tag, *words])
-    marks = {tag, *words} - {"header"} if in_article else {tag, *words}
+    # Within the content, a header holds its headline.
+    marks = {tag, *words} - {"header"} if region else {tag, *words}
     is_hidden = "hidden" in given or ("style" in given and _HIDING_STYLE.search(given["style"]))
     if is_hidden or marks & _DISCUSSION_WORDS or given.get("role") in _FURNITURE_ROLES:
         return label, Role.FURNITURE
     if tag in _FURNITURE_TAGS and tag in marks:
         return label, Role.FURNITURE
-    if tag in ("article", "main") or given.get("role") in ("article", "main"):
-        return label, Role.ARTICLE
+    if declared := _CONTENT_ROLES.get(tag) or _CONTENT_ROLES.get(given.get("role")):
+        return label, declared
     return label, Role.LIKELY_FURNITURE if tag == "form" or marks & _FURNITURE_WORDS else Role.UNSTATED
 
 
@@ -156,7 +165,7 @@ class _PageBuilder:
                 self.close_element()
             if tag != "hr":
                 is_plain = not source and tag in _PROSE_TAGS
-                label, role = (tag, Role.UNSTATED) if is_plain else _describe(tag, source, self.open.in_article)
+                label, role = (tag, Role.UNSTATED) if is_plain else _describe(tag, source, self.open.region)
                 self.open = self.open.add_child(tag, label, role)
                 self.open_tags[tag] += 1
                 self.page.elements.append(self.open)
@@ -176,7 +185,10 @@ class _PageBuilder:
             return False
         if tag in _SILENT_TAGS:
             return True
-        return bool(_TELLING_ATTRIBUTE.search(source)) and _describe(tag, source, True)[1] >= Role.LIKELY_FURNITURE
+        # In a listing, a class such as "comment" only colours the code.
+        if self.open_tags["pre"] or not _TELLING_ATTRIBUTE.search(source):
+            return False
+        return _describe(tag, source, self.open.region)[1] >= Role.LIKELY_FURNITURE
 
     def end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:

@@ -27,9 +27,8 @@ def _spine(page: Page) -> set[Element]:
         if element.role == Role.FURNITURE or element.parent in outside:
             outside.add(element)
     inside = [element for element in page.elements if element not in outside]
-    article = max((e for e in inside if e.role == Role.ARTICLE), key=lambda e: e.chars, default=None)
-    if article:
-        return set(_lineage(article))
+    if declared := [element for element in inside if element.role in (Role.MAIN, Role.ARTICLE)]:
+        return set(_lineage(max(declared, key=lambda element: element.chars)))
     half = sum(element.own_chars for element in inside) / 2
     headline = next((element for element in inside if element.tag == "h1"), None)
     wrappers = {e for e in _lineage(headline) if e.role == Role.LIKELY_FURNITURE and e.chars > half}
@@ -41,7 +40,7 @@ def _menus(page: Page) -> set[Element]:
     menus: set[Element] = set()
     links, link_chars, chars = Counter(), Counter(), Counter()
     for element in reversed(page.elements[1:]):
-        n_links = links[element] + (0 if element.in_article else element.links)
+        n_links = links[element] + (0 if element.region == Role.ARTICLE else element.links)
         n_link_chars, n_chars = link_chars[element] + element.link_chars, chars[element] + element.own_chars
         if n_links >= _MENU_LINKS and n_link_chars >= _MENU_LINK_SHARE * n_chars:
             menus.add(element)
@@ -74,6 +73,8 @@ def main_blocks(page: Page, noisy: Container[int]) -> list[str]:
             cut.add(element)
 
     remaining = [(element, text) for element, text in page.blocks if element not in cut]
-    # A declared article is believed if it is most of what remains. Otherwise it may be a mere teaser.
-    is_believed = sum(len(text) if element.in_article else -len(text) for element, text in remaining) > 0
-    return [text for element, text in remaining if element.in_article or element.tag == "h1" or not is_believed]
+    for region in (Role.ARTICLE, Role.MAIN):
+        # A declared region is believed if it is most of what remains. Otherwise it may be a mere teaser.
+        if sum(len(text) if element.region >= region else -len(text) for element, text in remaining) > 0:
+            return [text for element, text in remaining if element.region >= region or element.tag == "h1"]
+    return [text for _, text in remaining]

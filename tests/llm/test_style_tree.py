@@ -81,6 +81,9 @@ def test_importance_is_one_less_the_entropy(spark):
         ("<form><nav>x</nav><h1>a</h1><p>b</p></form>", ["a", "b"]),
         ("<div>the story itself</div><article>teaser</article>", ["the story itself", "teaser"]),
         ("<div><a>Home</a> | <a>News</a> | <a>Shop</a></div><p>see <a>a</a>, <a>b</a> or <a>c</a>", ["see a, b or c"]),
+        ("<div>x</div><main><article>the story</article><div>more</div></main>", ["the story"]),
+        ("<div>x</div><main>the story<ul><li><a>one</a><li><a>two</a><li><a>three</a></ul></main>", ["the story"]),
+        ('<pre>a <span class="comment"># b</span></pre>', ["a # b"]),
         ("<p>a<script>never closed", ["a"]),
         pytest.param("<p>&#" + "9" * 5_000 + ";", ["\N{REPLACEMENT CHARACTER}"], id="huge reference"),
         pytest.param("<div>" * 50_000 + "a", ["a"], id="deep"),
@@ -91,7 +94,7 @@ def test_a_single_page_is_judged_by_its_markup(markup, blocks):
     assert main_blocks(parse_page(markup), ()) == blocks
 
 
-@given(st.lists(st.sampled_from("< > </ /> <!-- --> = \" p div li td a button script nav article & #x ; é".split() + [" "])))
+@given(st.lists(st.sampled_from([" ", *'< > </ /> <!-- --> = " p div li td a button script nav main & #x ;'.split()])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block and block == " ".join(block.split()) for block in main_blocks(parse_page("".join(pieces)), ()))
 
