@@ -149,14 +149,14 @@ def flag_contaminated(
     """
     if not 0 <= error_percent < 100:
         raise ValueError(f"error_percent must be from 0 to 99, not {error_percent}")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         index = Shared(docs.sparkSession, _PieceIndex(block, error_percent, min_words))
         # Storing the rows between blocks keeps all but one index out of memory.
         rows, known = (stage(docs), {"known": F.col("leaks")}) if number else (docs, {})
-        docs = with_computed(rows, partial(_add_leaks, index), _LEAKS, text=F.col("text"), **known)
+        docs = with_computed(rows, partial(_add_leaks, index), _LEAKS, text=F.make_valid_utf8("text"), **known)
     return docs
 
 

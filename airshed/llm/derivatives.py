@@ -23,7 +23,7 @@ from airshed.sources.storage import stage
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "base": "href", "link": "href", "img": "src"}
-_STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
+_STATUS = re.compile(r"\AHTTP/\S+ +([0-9]{3})\b")
 
 _DERIVATIVE = pa.schema(
     {
@@ -136,10 +136,11 @@ def _derivatives_of(source: Message) -> Iterator[dict]:
         payload_digest or digest(payload),
         problem,
     )
-    metadata = {"warc_headers": source.fields, "digests_verified": verified, "payload": {"length": len(payload), **facts}}
+    metadata = {"warc_headers": source.fields, "digests_verified": verified}
+    metadata["payload"] = {"length": len(payload), **facts}
     if is_http:
-        status = _STATUS.match(response.first_line)
-        metadata["http"] = {"line": response.first_line, "status": status and int(status[1]), "headers": response.fields}
+        status = next(map(int, _STATUS.findall(response.first_line)), None)
+        metadata["http"] = {"line": response.first_line, "status": status, "headers": response.fields}
     if text is not None:
         conversion = provenance.derive("conversion", "text/plain; charset=utf-8", text)
         metadata["conversion"] = {name: conversion[name] for name in ("record_id", "block_digest")}

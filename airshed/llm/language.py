@@ -113,7 +113,8 @@ def learn_profiles(labelled: DataFrame, size: int = 1_000) -> LanguageProfiles:
     Rows without a label or without a letter teach nothing, and repeated rows count each time. Of equally frequent
     n-grams the shorter ranks first, then the one with lower code points.
     """
-    examples = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    examples = labelled.where(F.col("lang").isNotNull())
+    examples = examples.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     totals = (
         map_batches(examples, _count_by_language, _COUNTS)
         .groupBy("lang", "gram")
@@ -141,4 +142,4 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_size
     def predict(chunk: pa.RecordBatch) -> Iterator[tuple[str, float]]:
         return (shared.value.nearest(text, document_size) for text in chunk["text"].to_pylist())
 
-    return with_computed(docs, predict, _PREDICTION, text=F.col("text"))
+    return with_computed(docs, predict, _PREDICTION, text=F.make_valid_utf8("text"))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.minhash import bands_needed
+from airshed.llm.bands import bands_needed
 from airshed.sources.storage import stage
 
 # About this many index entries, of 16 bytes each, are broadcast at a time. Each further block is another scan.

@@ -5,7 +5,6 @@ smallest value. An empty bin borrows from the first filled one along a probe seq
 so that two sets agree in any one bin with a probability equal to their Jaccard similarity, however small they are.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from airshed.llm.arrays import mix, run_starts
+from airshed.llm.bands import bands_needed
 from airshed.llm.words import Words
 
 # Bands are as long as they can be while a pair on the threshold still agrees in this share of them.
@@ -40,12 +40,6 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield shingles[run_starts(shingles)]
 
 
-def bands_needed(similarity: float, rows: int, miss_probability: float) -> int:
-    """How many bands of `rows` hashes it takes until sets this similar agree in none with at most that probability."""
-    agreeing = similarity**rows
-    return 1 if agreeing >= 1 else math.ceil(math.log(miss_probability) / math.log1p(-agreeing))
-
-
 @dataclass(frozen=True)
 class Banding:
     """A signature of `bands` times `rows` bins."""

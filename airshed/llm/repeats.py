@@ -117,7 +117,7 @@ def _recurring_anchors(texts: DataFrame, dealer: _Dealer) -> DataFrame:
     anchors = map_chunks(texts, dealer.anchors, _ANCHOR)
     totals = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
     recurring = join_on(anchors.drop("occurrences"), totals, ["anchor"])
-    return recurring.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "total")).alias("recurring"))
+    return recurring.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "total")).alias("recurring"))
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowded_above: int = CROWD
     ordered by a hash. Rows without an id have no place in the order, so they neither lose nor displace anything.
     """
     spans = repeated_spans(docs, window, crowded_above)
-    by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("variant", "start", "end")).alias("spans"))
+    by_document = spans.groupBy("doc_id").agg(F.collect_set(F.struct("variant", "start", "end")).alias("spans"))
 
     # The other columns go by their position for a while, so that no name of theirs is in the way.
     docs = docs.drop("n_words", "n_removed")

@@ -86,7 +86,7 @@ def _observe(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 def _merged_nodes(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     """The nodes that enough pages of a site share, with the entropy-based importance of each on its own."""
-    hosted = pages.select(_site(), F.col("html").alias("text")).where(F.col("site").isNotNull())
+    hosted = pages.select(_site(), F.make_valid_utf8("html").alias("text")).where(F.col("site").isNotNull())
     is_style, seen_on = F.col("is_style"), F.col("seen_on")
     length = F.when(~is_style, F.col("chars") / seen_on).otherwise(0)
     nodes = (
@@ -171,5 +171,5 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     noisy = site_style_trees(pages, rules).where("noisy").groupBy("site").agg(F.collect_list("node").alias("noisy"))
     rows = pages.drop(*_MAIN_TEXT.names).select(_site(), F.struct("*").alias("row"))
     marked = rows.join(stage(noisy), "site", "left")
-    extracted = with_computed(marked, _prune, _MAIN_TEXT, text=F.col("row.html"), noisy=F.col("noisy"))
+    extracted = with_computed(marked, _prune, _MAIN_TEXT, text=F.make_valid_utf8("row.html"), noisy=F.col("noisy"))
     return extracted.select("row.*", *_MAIN_TEXT.names)

@@ -42,15 +42,14 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
 def test_the_pigeonhole_filter_loses_no_match(spark, error_percent, block_bytes):
     chance = random.Random(error_percent)
     items = [made_up_words(size, size) for size in (8, 9, 15, 31, 70)] + [["la", "di"] * 6]
-    texts = [
-        [*made_up_words(chance.randrange(9), -n), *edited(chance.choice(items), chance.randrange(7), chance)] * (1 + n % 2)
-        for n in range(100, 220)
-    ]
+    quotes = (edited(chance.choice(items), chance.randrange(7), chance) for _ in range(120))
+    texts = [[*made_up_words(n % 9, 100 + n), *quote] * (1 + n % 2) for n, quote in enumerate(quotes)]
     benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
     flagged = flag_contaminated(documents(spark, list(map(" ".join, texts))), benchmark, error_percent, 8, block_bytes)
     for words, row in zip(texts, by_id(flagged), strict=True):
         closest = [(*by_table(item, words), item_id, len(item)) for item_id, item in enumerate(items)]
-        expected = sorted((d, item_id, size, end) for d, end, item_id, size in closest if 100 * d <= error_percent * size)
+        within = (match for match in closest if 100 * match[0] <= error_percent * match[-1])
+        expected = sorted((distance, item_id, size, end) for distance, end, item_id, size in within)
         assert ([tuple(leak.values()) for leak in row["leaks"]], row["contaminated"]) == (expected, bool(expected))
 
 

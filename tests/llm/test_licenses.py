@@ -21,7 +21,7 @@ DECLARATIONS = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "available under a creative commons\nattribution sharealike 4.0 licence": "CC-BY-SA-4.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
-    "# the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License": (
+    "GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License": (
         "GPL-2.0"
     ),
     "GNU Lesser General Public Licence, version 3": "LGPL-3.0",
@@ -32,7 +32,10 @@ def shingles(words):
     return set(zip(words, words[1:], words[2:]))
 
 
-@pytest.mark.parametrize(("settings", "block_entries"), [(ScanSettings(), 2_000), (ScanSettings(3, 4, 2, 0.7, 2), 10**6)])
+@pytest.mark.parametrize(
+    ("settings", "block_entries"),
+    [(ScanSettings(), 2_000), (ScanSettings(window=4, stride=2, min_containment=0.7, rows_per_band=2), 10**6)],
+)
 def test_matches_are_those_of_plain_containment(spark, settings, block_entries):
     chance = random.Random(1)
     templates = {f"of {size}": [f"t{size}w{n}" for n in range(size)] for size in (3, 4, 9, 25, 120)}
@@ -62,8 +65,8 @@ def test_common_declarations_get_their_own_licence_only(spark):
 def test_a_notice_counts_anywhere_but_not_when_scattered(spark):
     filler = prose(100_000, 1)
     rows = [(1, f"{filler} a b c d"), (2, f"a b c {filler} b c d"), (3, "a b c d"), (3, "a b c d"), (None, "a b c d")]
-    templates = frame(spark, TEMPLATES, [("y", "a b c d"), ("x", "A, b, c, d"), (None, "a b c"), ("z", None), ("z", "a")])
-    scanned = scan_licenses(frame(spark, "doc_id bigint, text string", rows), templates)
+    templates = [("y", "a b c d"), ("x", "A, b, c, d"), (None, "a b c"), ("z", None), ("z", "a")]
+    scanned = scan_licenses(frame(spark, "doc_id bigint, text string", rows), frame(spark, TEMPLATES, templates))
     assert listed(scanned, "doc_id", "license", "licenses") == [
         (None, "x", ["x", "y"]),
         (1, "x", ["x", "y"]),

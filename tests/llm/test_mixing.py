@@ -41,7 +41,8 @@ def test_a_budget_of_trillions_is_met_exactly_and_in_proportion():
 
 def test_what_a_full_source_cannot_take_is_shared_again(spark):
     sources = ["a"] * 1 + ["b"] * 10 + [None] * 80 + ["unweighted"] * 9
-    docs = frame(spark, SIZES, [*((n, source, 10) for n, source in enumerate(sources)), (None, "a", None), (-1, "e", 0)])
+    sizeless = [(None, "a", None), (-1, "e", 0)]
+    docs = frame(spark, SIZES, [(n, source, 10) for n, source in enumerate(sources)] + sizeless)
     weights = frame(spark, WEIGHTS, [("a", 5.0), ("b", 1.0), ("b", 1.0), (None, 1.0), ("e", 9.0), ("absent", 9.0)])
     per_source = mix_sources(docs, weights).groupBy("source", "source_size", "target")
     totals = per_source.agg(F.sum("taken"), F.min("copies"), F.max("copies"))
@@ -78,7 +79,8 @@ def test_weights_rotate_by_code_point_across_partitions(spark):
 
 def test_the_dataset_is_mixed_to_the_word(spark, data):
     mixture = stage(source_mixture(spark, data))
-    sources = listed(mixture.groupBy("source", "source_size", "target").sum("taken"), "source_size", "target", "sum(taken)")
+    totals = mixture.groupBy("source", "source_size", "target").sum("taken")
+    sources = listed(totals, "source_size", "target", "sum(taken)")
     assert sum(target for _, target, _ in sources) == pytest.approx(sum(size for size, _, _ in sources))
     assert all(taken == pytest.approx(target, rel=0.001) and target <= 3 * size for size, target, taken in sources)
     assert mixture.where("taken > 3 * size").isEmpty()

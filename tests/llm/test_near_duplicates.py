@@ -60,7 +60,7 @@ def test_a_star_with_its_stray_links_connects_what_all_pairs_do(spark):
         sets = {centre: set(range(40))}
         for member in range(centre + 1, centre + chance.randrange(2, 30)):
             sets[member] = sets[chance.choice(list(sets))] ^ set(chance.sample(range(70), chance.randrange(3, 14)))
-        close = {(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+        close = {(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if len(x & y) >= threshold * len(x | y)}
         spokes += [(centre, m, len(own), list(own ^ sets[centre]), (centre, m) in close) for m, own in sets.items()][1:]
         similar += close
     rows = frame(spark, "centre bigint, member bigint, size bigint, difference array<bigint>, linked boolean", spokes)

@@ -20,6 +20,7 @@ from airshed.llm.style_tree import extract_main_text
 from airshed.llm.url_labels import starter_labels
 from airshed.llm.urls import judge_urls, train_url_model
 from airshed.session import settings
+from airshed.sources.dataset import read_table
 from tests.comparison import assert_matches_sql
 from tests.llm.texts import prose
 from tests.samples import frame, records
@@ -50,7 +51,7 @@ PASSING_THROUGH = {
     "urls": (lambda rows: judge_urls(rows, train_url_model(starter_labels(rows.sparkSession))), "host"),
     "main text": (extract_main_text, "n_chars"),
 }
-WORKING_NAMES = "row variant spans remainder known site noisy lot count weight part features probability grams a.b".split()
+WORKING_NAMES = "row variant spans remainder known site noisy lot count weight features probability grams a.b".split()
 
 
 @pytest.fixture(scope="module")
@@ -63,11 +64,14 @@ def no_rows(small_data, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def cluttered(spark):
-    """A row twice and a row of nulls, with columns named like those that operators use and add."""
-    schema = "doc_id bigint, item_id bigint, size bigint, text string, lang string, source string, url string, html string"
+    """A row twice, one of nulls and one that is not UTF-8, with columns named like those that operators use."""
+    schema = "doc_id bigint, item_id bigint, size bigint, "
+    schema += "text string, lang string, source string, url string, html string"
     row = (1, 1, 60, prose(60, 1), "aa", "s", "http://example.org/", "<p>a")
     added = [column for _, column in PASSING_THROUGH.values() if column]
-    return frame(spark, schema, [row, row, {}]).withColumns({name: F.lit("mine") for name in [*WORKING_NAMES, *added]})
+    garbled = {name: F.concat(name, F.lit(b" \xff").cast("string")) for name in ("text", "html")}
+    rows = frame(spark, schema, [row, row, {}]).union(frame(spark, schema, [(2, *row[1:])]).withColumns(garbled))
+    return rows.withColumns({name: F.lit("mine") for name in [*WORKING_NAMES, *added]})
 
 
 def test_near_duplicate_groups_match_their_sql(spark, data):
@@ -87,16 +91,16 @@ def test_empty_tables_give_empty_results(spark, no_rows, query):
 def test_other_columns_pass_through_and_added_ones_replace_their_namesakes(cluttered, name):
     operator, added = PASSING_THROUGH[name]
     result = operator(cluttered)
-    rows = records(result)
+    rows = records(result.drop("text", "html"))
     assert rows and len(set(result.columns)) == len(result.columns)
     assert all(row[column] == "mine" for row in rows for column in WORKING_NAMES)
     assert all(row[added] != "mine" for row in rows) if added else result.columns == cluttered.columns
 
 
 def test_operators_with_results_of_their_own_ignore_other_columns(spark, cluttered):
-    assert scan_licenses(cluttered.withColumn("license", F.lit("mine")), standard_notices(spark)).count() == 2
+    assert scan_licenses(cluttered.withColumn("license", F.lit("mine")), standard_notices(spark)).count() == 3
     archived = cluttered.withColumn("record", F.col("html"))
-    assert [derive_records(rows).count() for rows in (archived, archived.where("size < 0"))] == [3, 0]
+    assert [derive_records(rows).count() for rows in (archived, archived.where("size < 0"))] == [4, 0]
 
 
 def test_the_licence_scan_stays_in_code_that_the_jvm_compiles(spark, small_data, capsys):
@@ -107,5 +111,6 @@ def test_the_licence_scan_stays_in_code_that_the_jvm_compiles(spark, small_data,
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan_of(scan, capsys))
 
 
-def test_a_filter_on_a_computed_column_computes_it_once_and_shuffles_nothing(cluttered, capsys):
-    assert re.findall("Exchange|ArrowEvalPython", plan_of(drop_low_quality(cluttered), capsys)) == ["ArrowEvalPython"]
+def test_a_filter_on_a_computed_column_computes_it_once_and_shuffles_nothing(spark, small_data, capsys):
+    kept = drop_low_quality(read_table(spark, small_data, "documents"))
+    assert re.findall("Exchange|ArrowEvalPython", plan_of(kept, capsys)) == ["ArrowEvalPython"]

@@ -55,8 +55,10 @@ def test_of_equally_long_rules_a_block_wins(spark):
 
 
 def test_names_that_were_never_labelled_are_judged_by_their_parts(spark, model):
-    unwanted = "grandcasino poker-night88 megaslots adult-tube xxxfilms cheapviagra pills4you popup-track spamlinks keygens"
-    wanted = "riverside-library cookbook physicsforum village-news beekeeping garcia olsen-bakery trailmaps vuxetra choir"
+    unwanted = "grandcasino poker-night88 megaslots adult-tube xxxfilms "
+    unwanted += "cheapviagra pills4you popup-track spamlinks keygens"
+    wanted = "riverside-library cookbook physicsforum village-news beekeeping garcia "
+    wanted += "olsen-bakery trailmaps vuxetra choir"
     expected = {
         f"https://m.{name}.example.org/pl/{n}.html": verdict
         for verdict, names in (("block", unwanted), ("allow", wanted))

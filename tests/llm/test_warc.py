@@ -22,7 +22,8 @@ def sha1(data):
 
 def record(block, number=1, warc_type="response", more=""):
     header = (
-        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{number}>\r\nWARC-Date: 2026-03-10T12:00:00Z\r\n"
+        f"WARC/1.0\r\nWARC-Type: {warc_type}\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
+        "WARC-Date: 2026-03-10T12:00:00Z\r\n"
         f"WARC-Target-URI: http://example.org/{number}\r\n{more}Content-Length: {len(block)}\r\n\r\n"
     )
     return header.encode() + block
@@ -47,7 +48,7 @@ def test_records_come_back_byte_for_byte(spark, tmp_path, compression):
 
 
 def test_a_damaged_record_costs_no_other(spark, tmp_path):
-    members = [record(b"one"), record(b"cut short" * 9)[:-50], record(b"two"), record(b"x" * 900)[:-800], record(b"three")]
+    members = [record(b"one"), record(b"x" * 90)[:-50], record(b"two"), record(b"x" * 900)[:-800], record(b"three")]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(member + b"\r\n\r\n") for member in members))
     assert listed(read_records(spark, str(tmp_path)), "record") == sorted(members)
 

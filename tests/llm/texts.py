@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.samples import frame, records
 
+SYLLABLES = "ka lo mi ner ust ab tri on vel sha e dor pu gri"
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", " two\twords\n", "no\N{NO-BREAK SPACE}break ÄÖ 語 \N{CAT} \0 \x1c x"]
 
 
-def made_up_words(count: int, seed: int, syllables: str = "ka lo mi ner ust ab tri on vel sha e dor pu gri") -> list[str]:
+def made_up_words(count: int, seed: int, syllables: str = SYLLABLES) -> list[str]:
     """Words of one to four of the syllables."""
     chance, parts = random.Random(seed), syllables.split()
     return ["".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(count)]
