@@ -9,8 +9,9 @@ its size squared. So text is dealt to the shards by content, and meets only the
 3. Each shard confirms its recurring passages word for word, compiles them, and streams its stretches through the
    automaton to locate every occurrence (see `automata`).
 
-The windows of a very common anchor are dealt one by one instead, each over several salted groups. The earliest of
-each group also meets the other groups' earliest, so a passage with n occurrences puts about the root of n in a shard.
+A very common anchor would overfill its shard. Its stretches are dealt by their whole text instead, and the windows of
+the distinct ones once more on their own. Equal texts are spread over salted groups, whose earliest also meet each
+other, so a passage with n occurrences puts about the root of n into any one shard.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.values import once
 from airshed.llm import automata
 from airshed.llm.arrays import runs
 from airshed.llm.batches import map_batches, map_chunks, with_computed
@@ -30,17 +32,17 @@ from airshed.llm.words import Words, word_count
 from airshed.operators.keys import first_per_key, join_on
 from airshed.sources.storage import stage
 
-# An anchor with more occurrences than this is too common for one shard. The value changes no result.
-CROWDED_ABOVE = 4_096
+# An anchor that weighs more than this is too common for one shard. The value changes no result.
+CROWDED_ABOVE = 512
 _LONGEST_STRETCH = 1_024
 
 # Anchors that collide merely share a shard, so 48 bits of their hash are enough.
 _ANCHOR_MASK = (1 << 48) - 1
 
-_ANCHOR = pa.schema({"doc_id": pa.int64(), "anchor": pa.int64(), "occurrences": pa.int64()})
+_ANCHOR = pa.schema({"doc_id": pa.int64(), "anchor": pa.int64(), "weight": pa.int64()})
 _STRETCH = pa.schema(
     {"doc_id": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "text": pa.string()}
-    | {"route": pa.int64(), "salts": pa.int32()}
+    | {"anchor": pa.int64(), "total": pa.int64()}
 )
 _REMAINDER = pa.schema({"remainder": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
@@ -55,7 +57,6 @@ class _Dealer:
     """Finds the anchors of windows, and cuts documents into the stretches that are dealt to shards."""
 
     window: int
-    crowded_above: int
 
     @property
     def anchor_words(self) -> int:
@@ -68,7 +69,10 @@ class _Dealer:
         return self.window - self.anchor_words + 1
 
     def anchors(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        """Each run of words that is the anchor of some window. Successive equal ones share a row."""
+        """Each run of words that is the anchor of some window, with a `weight` of 1.
+
+        Successive equal ones share a row, as they share a stretch, and together weigh the root of their number.
+        """
         words = Words(chunk["text"])
         grams = words.grams(self.anchor_words)
         _, starts = words.windows(self.window)
@@ -79,30 +83,29 @@ class _Dealer:
         owners = np.searchsorted(words.bounds, places, side="right") - 1
         anchors = (grams[places] & _ANCHOR_MASK).view(np.int64)
         firsts, lengths = runs(owners, anchors)
-        return pa.record_batch([chunk["doc_id"].take(owners[firsts]), anchors[firsts], lengths], _ANCHOR)
+        weights = np.ceil(np.sqrt(lengths)).astype(np.int64)
+        return pa.record_batch([chunk["doc_id"].take(owners[firsts]), anchors[firsts], weights], _ANCHOR)
 
     def stretches(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """The stretches of the windows whose anchors are listed as `recurring`."""
         words = Words(chunk["text"])
         owners, starts = words.windows(self.window)
         minima = _sliding(np.minimum, words.grams(self.anchor_words), self.choices)
-        routes = (minima[starts] & _ANCHOR_MASK).view(np.int64)
+        anchors = (minima[starts] & _ANCHOR_MASK).view(np.int64)
 
         recurring = chunk["recurring"].flatten()
-        totals = recurring.field("total").take(pc.index_in(routes, recurring.field("anchor"))).fill_null(0).to_numpy()
-        owners, starts, routes, totals = (values[totals > 0] for values in (owners, starts, routes, totals))
-        crowded = totals > self.crowded_above
-        routes[crowded] = words.grams_at(starts[crowded], self.window).view(np.int64)
+        totals = recurring.field("total").take(pc.index_in(anchors, recurring.field("anchor"))).fill_null(0).to_numpy()
+        owners, starts, anchors, totals = (values[totals > 0] for values in (owners, starts, anchors, totals))
 
         offsets = starts - words.bounds[owners]
-        firsts, lengths = runs(owners, routes, starts - np.arange(len(starts)), offsets // _LONGEST_STRETCH)
+        firsts, lengths = runs(owners, anchors, starts - np.arange(len(starts)), offsets // _LONGEST_STRETCH)
         columns = [
             chunk["doc_id"].take(owners[firsts]),
             chunk["variant"].take(owners[firsts]),
             offsets[firsts].astype(np.int32),
             words.spell(starts[firsts], lengths + self.window - 1),
-            routes[firsts],
-            np.where(crowded[firsts], np.ceil(np.sqrt(totals[firsts])), 1).astype(np.int32),
+            anchors[firsts],
+            totals[firsts],
         ]
         return pa.record_batch(columns, _STRETCH)
 
@@ -115,11 +118,33 @@ def _variant() -> Column:
 def _recurring_anchors(texts: DataFrame, dealer: _Dealer) -> DataFrame:
     """For each document that has any, its anchors that occur again anywhere, with their `total` occurrences."""
     anchors = map_chunks(texts, dealer.anchors, _ANCHOR)
-    totals = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
-    recurring = join_on(anchors.drop("occurrences"), totals, ["anchor"])
+    totals = anchors.groupBy("anchor").agg(F.sum("weight").alias("total")).where(F.col("total") > 1)
+    recurring = join_on(anchors.drop("weight"), totals, ["anchor"])
     return recurring.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "total")).alias("recurring"))
 
 
+def _salted() -> Column:
+    """The group of a crowded stretch: its text, and one of about as many salts as a group has members."""
+    return F.xxhash64("text", F.pmod(F.hash(*automata.PLACE), F.ceil(F.sqrt("total"))))
+
+
+def _group_leaders(crowded: DataFrame) -> DataFrame:
+    """The earliest stretch of each salted group, in one `group` with those of the same text."""
+    earliest = first_per_key(crowded.withColumn("group", _salted()), ["group", "text", "total"], automata.PLACE)
+    return earliest.withColumn("group", F.xxhash64("text"))
+
+
+def _single_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """The first occurrence of each window within each stretch, as a stretch of its own."""
+    offsets = F.sequence(F.lit(1), F.size("words") - window + 1)
+    return (
+        stretches.withColumn("words", F.split("text", " "))
+        .withColumn("windows", once(F.transform(offsets, lambda at: F.array_join(F.slice("words", at, window), " "))))
+        .withColumn("text", F.explode(F.array_distinct("windows")))
+        .withColumn("start", (F.col("start") + F.array_position("windows", F.col("text")) - 1).cast("int"))
+    )
+
+
 def repeated_spans(docs: DataFrame, window: int = 50, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """The words, from index `start` up to `end`, that are covered by windows which also start earlier.
 
@@ -127,21 +152,24 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowded_above: int = CROWD
     """
     if window < 2:
         raise ValueError(f"a window has at least two words, not {window}")
-    dealer = _Dealer(window, crowded_above)
+    dealer = _Dealer(window)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     recurring = stage(_recurring_anchors(texts, dealer))
 
     def stretches_of(anchors: DataFrame) -> DataFrame:
-        stretches = map_chunks(texts.join(anchors, "doc_id").select("*", _variant()), dealer.stretches, _STRETCH)
-        return stretches.withColumn("salt", F.pmod(F.hash(*automata.PLACE), F.col("salts")))
+        return map_chunks(texts.join(anchors, "doc_id").select("*", _variant()), dealer.stretches, _STRETCH)
 
+    group = F.when(F.col("total") > crowded_above, _salted()).otherwise(F.col("anchor"))
     crowded = recurring.withColumn("recurring", F.filter("recurring", lambda anchor: anchor["total"] > crowded_above))
-    salted = stretches_of(crowded.where(F.size("recurring") > 0))
-    salted = salted.withColumn("text", F.substring_index("text", " ", window))
-    earliest = first_per_key(salted, ["route", "salt", "text"], automata.PLACE).withColumn("salt", F.lit(-1))
-
-    dealt = stretches_of(recurring).unionByName(earliest)
-    dealt = dealt.select(F.col("route").bitwiseXOR(F.col("salt")).alias("group"), *automata.PLACE, "text")
+    leaders = _group_leaders(stretches_of(crowded.where(F.size("recurring") > 0)))
+    windows = _single_windows(first_per_key(leaders, ["text"], automata.PLACE), window)
+    parts = [
+        stretches_of(recurring).withColumn("group", group),
+        leaders,
+        windows.withColumn("group", _salted()),
+        _group_leaders(windows),
+    ]
+    dealt = reduce(DataFrame.union, (part.select("group", *automata.PLACE, "text") for part in parts))
     shards = dealt.repartition("group").sortWithinPartitions("group")
     return map_batches(shards, partial(automata.later_occurrences, window), automata.SPAN)
 
