@@ -52,7 +52,7 @@ class TemplateRules:
     than 1 / `min_share` of its average pages have, whatever its size.
     """
 
-    threshold: float = 0.5
+    threshold: float = 0.7
     min_pages: int = 3
     min_share: float = 0.01
 
@@ -89,6 +89,9 @@ def _merged_nodes(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     hosted = pages.select(_site(), F.make_valid_utf8("html").alias("text")).where(F.col("site").isNotNull())
     is_style, seen_on = F.col("is_style"), F.col("seen_on")
     length = F.when(~is_style, F.col("chars") / seen_on).otherwise(0)
+    # The entropy of a text's spread over pages. It is discounted by its perplexity, which tells a rotation of texts
+    # from fresh ones as soon as they recur.
+    text_entropy = F.ln(seen_on)
     nodes = (
         map_chunks(hosted, _observe, _OBSERVATION)
         .groupBy("site", "node", "parent", "is_style", "value")
@@ -101,8 +104,7 @@ def _merged_nodes(pages: DataFrame, rules: TemplateRules) -> DataFrame:
             F.sum(F.when(is_style, F.col("chars"))).alias("chars"),
             F.sum(F.when(~is_style, F.col("chars")).otherwise(0)).alias("own_chars"),
             F.sum(length).alias("distinct_chars"),
-            # A text that is spread evenly over k pages has the entropy ln k.
-            F.sum(length * F.ln(seen_on)).alias("text_entropy"),
+            F.sum(length * F.exp(-text_entropy)).alias("novel_chars"),
         )
     )
     nodes = stage(nodes.where(F.col("pages") > 1))
@@ -110,7 +112,8 @@ def _merged_nodes(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     on_pages, site_pages = F.col("pages"), F.col("site_pages")
     is_common = on_pages >= F.greatest(F.least(F.lit(rules.min_pages), site_pages), rules.min_share * site_pages)
     presentation = 1 - F.col("style_sameness") / (on_pages * F.ln(on_pages))
-    content = 1 - F.coalesce(F.try_divide("text_entropy", F.col("distinct_chars") * F.ln(site_pages)), F.lit(1))
+    # Scaled to be 0 if every text is on all pages, and 1 if each is on a single one.
+    content = F.coalesce((site_pages * F.try_divide("novel_chars", "distinct_chars") - 1) / (site_pages - 1), F.lit(0))
     # Rounded, so that the order in which the sums were added up decides no tie.
     measures = {"presentation": F.round(presentation, 9), "content": F.round(content, 9)}
     return join_on(nodes, sites, ["site"]).where(is_common).withColumns(measures)

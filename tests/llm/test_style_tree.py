@@ -1,7 +1,6 @@
 """Main-text extraction on made-up sites, some of them with deliberately broken markup."""
 
 import html
-import math
 import re
 
 import pytest
@@ -29,7 +28,7 @@ def anonymous_page(number, blocks):
     return (
         f"<div><div>The Aldwick Courier</div><div>Page {number} of today</div></div>"
         f"<div><div><h1>{title}</h1><h2>{heading}</h2>{''.join(f'<p>{each}' for each in paragraphs)}</div>"
-        f"<div><p>{prose(25, -900 - number // 2 % 2)}</p></div></div><div><p>{prose(200, -999)}</p></div>"
+        f"<div><p>{prose(25, -900 - number // 2 % 8)}</p></div></div><div><p>{prose(200, -999)}</p></div>"
     )
 
 
@@ -53,10 +52,10 @@ def test_without_different_pages_to_compare_nothing_counts_as_template(spark):
     assert extracted(spark, [*pages, (urls[0], None), (None, "")]) == [*everything, "", ""]
 
 
-def test_importance_is_one_less_the_entropy(spark):
+def test_importance_falls_with_the_pages_that_share_a_text(spark):
     texts = ["aaaa", "aaaa", "bbbb", "cccc"]
     pages = [(n, "http://a.example/", f"<div>same</div><div>{text}</div>") for n, text in enumerate(texts)]
-    content = 1 - math.log(2, 4) / 3
+    content = (4 * (1 / 2 + 1 + 1) / 3 - 1) / (4 - 1)
     assert listed(site_style_trees(frame(spark, PAGES, pages)), "importance", "noisy", "pages") == [
         (0.0, True, 4),
         (pytest.approx(0.9 * content / 2), False, 4),
