@@ -25,7 +25,7 @@ _BLOCKED_NAMES = """
     malware-drop warez-downloads keygen-crack pirate-torrents
 """.split()
 
-# News, learning, public life, hobbies and trade, then names that merely resemble blocked ones or mean nothing.
+# News, learning, public life, hobbies and trade, then names that mean nothing, or share harmless words with the above.
 _ALLOWED_NAMES = """
     daily-news city-herald morning-post local-gazette zeitung journal noticias
     science-journal physics-notes open-textbooks university public-library history-museum encyclopedia dictionary
@@ -36,8 +36,11 @@ _ALLOWED_NAMES = """
     film-critic jazz-music art-gallery theatre photo-club football-club chess-openings cycling running-coach
     woodworking community-forum questions
     hardware-store furniture bakery software-company savings-bank small-business organic-growers
+    miller johansson tanaka okafor rivera schmidt dubois qelvori brantix lumora nordhaven
     free-software freedom-archive winter-sports window-repair alphabet-games roads-authority essex-history
-    online-courses miller johansson tanaka okafor rivera schmidt dubois qelvori brantix lumora nordhaven
+    online-courses royal-society live-concerts best-practices instant-noodles concert-hall nature-videos hot-springs
+    tube-amplifiers paper-clips support-chat girls-choir book-shop mail-server pixel-art stock-exchange dairy-farm
+    easy-knitting nobel-prize first-aid-kit
 """.split()
 
 _FORMS = (

@@ -1,7 +1,6 @@
 """URL parts, rules and the learned verdict. Every address here is made up."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from airshed.llm.queries import URL_RULES
 from airshed.llm.url_labels import starter_labels
