@@ -44,5 +44,5 @@ def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
 def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose Bronze holds `bronze_lines` and whose Silver holds `silver_history`."""
     lake = lake_with_bronze(spark, data_dir)
-    lake.silver.create(read_table(spark, data_dir, "silver_history"), rebalance=False)
+    lake.silver.create(read_table(spark, data_dir, "silver_history"))
     return lake

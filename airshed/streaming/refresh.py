@@ -70,8 +70,10 @@ class LakeRefresh(StreamJob):
         gold.record_reports(self.lake, {run: report})
         if report.blocked:
             _log.error("Batch %d leaves Gold as it was.\n%s", batch_id, report)
+        elif before is None:
+            gold.rebuild(self.lake.gold, valid_rows(table.read(), self.rules), run)
         else:
-            due = table.read(before and partitions_of(tallies.where("due"), table.partition_by))
+            due = table.read(partitions_of(tallies.where("due"), table.partition_by))
             gold.rebuild_dates(self.lake.gold, valid_rows(due, self.rules), run)
 
     def results(self) -> DataFrame:
