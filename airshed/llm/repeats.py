@@ -30,7 +30,7 @@ from airshed.llm.arrays import runs
 from airshed.llm.batches import map_batches, map_chunks, with_computed
 from airshed.llm.words import Words, word_count
 from airshed.operators.keys import first_per_key, join_on
-from airshed.sources.storage import stage
+from airshed.sources.storage import stage, staged
 
 # An anchor that weighs more than this is too common for one shard. The value changes no result.
 CROWDED_ABOVE = 512
@@ -116,11 +116,11 @@ def _variant() -> Column:
 
 
 def _recurring_anchors(texts: DataFrame, dealer: _Dealer) -> DataFrame:
-    """For each document that has any, its anchors that occur again anywhere, with their `total` occurrences."""
-    anchors = map_chunks(texts, dealer.anchors, _ANCHOR)
-    totals = anchors.groupBy("anchor").agg(F.sum("weight").alias("total")).where(F.col("total") > 1)
-    recurring = join_on(anchors.drop("weight"), totals, ["anchor"])
-    return recurring.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "total")).alias("recurring"))
+    """For each document that has any, its anchors that occur again anywhere, with their `total` weight."""
+    with staged(map_chunks(texts, dealer.anchors, _ANCHOR)) as anchors:
+        totals = anchors.groupBy("anchor").agg(F.sum("weight").alias("total")).where(F.col("total") > 1)
+        recurring = join_on(anchors.drop("weight"), totals, ["anchor"])
+        return stage(recurring.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "total")).alias("recurring")))
 
 
 def _salted() -> Column:
@@ -154,7 +154,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, crowded_above: int = CROWD
         raise ValueError(f"a window has at least two words, not {window}")
     dealer = _Dealer(window)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    recurring = stage(_recurring_anchors(texts, dealer))
+    recurring = _recurring_anchors(texts, dealer)
 
     def stretches_of(anchors: DataFrame) -> DataFrame:
         return map_chunks(texts.join(anchors, "doc_id").select("*", _variant()), dealer.stretches, _STRETCH)
