@@ -20,6 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Small pages and a small nursery keep the JVM from claiming memory that these inputs never need.
         "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m",
+        # Without its native library Hadoop starts a process for every file it touches, checksums included.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
