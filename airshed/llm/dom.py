@@ -45,6 +45,10 @@ _FURNITURE_WORDS = frozenset(
     "disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
     "popup promo share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_CONTENT_WORDS = frozenset("article entry post story".split())
+
+# Names like "has-comments" or "tag-menu" tell something about an element, but not what it is.
+_INCIDENTAL_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TELLING_ATTRIBUTE = re.compile(r"\s(?:class|id|role|style|hidden)\b", re.IGNORECASE)
@@ -56,7 +60,7 @@ class Role(IntEnum):
     UNSTATED = 0
     MAIN = 1
     ARTICLE = 2
-    # A class like "with-sidebar", or a form, may also be a wrapper around the whole page.
+    # A class like "sidebar-left", or a form, may also be a wrapper around the whole page.
     LIKELY_FURNITURE = 3
     FURNITURE = 4
 
@@ -111,10 +115,10 @@ def _describe(tag: str, source: str, region: Role) -> tuple[str, Role]:
     given = attributes(source) if _TELLING_ATTRIBUTE.search(source) else {}
     # A heading's id is usually made from its text.
     names = given.get("class", "") + " " + ("" if tag in HEADINGS else given.get("id", ""))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = [word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))]
     label = " ".join([tag, *words])
     # Within the content, a header holds its headline.
-    marks = {tag, *words} - {"header"} if region else {tag, *words}
+    marks = {tag, *words} - {"header"} if region or _CONTENT_WORDS.intersection(words) else {tag, *words}
     is_hidden = "hidden" in given or ("style" in given and _HIDING_STYLE.search(given["style"]))
     if is_hidden or marks & _DISCUSSION_WORDS or given.get("role") in _FURNITURE_ROLES:
         return label, Role.FURNITURE

@@ -76,13 +76,14 @@ def test_importance_falls_with_the_pages_that_share_a_text(spark):
         ('<p>a <button>x</button>b<span class="ad">x<span>x</span>x</span> c <svg/>d<p><label>x<p>e', ["a b c d", "e"]),
         ("<article><header><h1>a</h1></header><p>b<footer>x</footer></article>x", ["a", "b"]),
         ('<article>a</article><div id="comments"><article>a much longer remark</article></div>', ["a"]),
-        ('<form><div class="has-sidebar"><main>a</main><div class="sidebar">x</div></div></form>', ["a"]),
+        ('<form><div class="sidebar-left"><main>a</main><div class="sidebar">x</div></div></form>', ["a"]),
         ("<form><nav>x</nav><h1>a</h1><p>b</p></form>", ["a", "b"]),
         ("<div>the story itself</div><article>teaser</article>", ["the story itself", "teaser"]),
         ("<div><a>Home</a> | <a>News</a> | <a>Shop</a></div><p>see <a>a</a>, <a>b</a> or <a>c</a>", ["see a, b or c"]),
         ("<div>x</div><main><article>the story</article><div>more</div></main>", ["the story"]),
         ("<div>x</div><main>the story<ul><li><a>one</a><li><a>two</a><li><a>three</a></ul></main>", ["the story"]),
         ('<pre>a <span class="comment"># b</span></pre>', ["a # b"]),
+        ('<div class="post has-comments tag-menu"><div class="post-header">a</div><p>b</div>', ["a", "b"]),
         ("<p>a<script>never closed", ["a"]),
         pytest.param("<p>&#" + "9" * 5_000 + ";", ["\N{REPLACEMENT CHARACTER}"], id="huge reference"),
         pytest.param("<div>" * 50_000 + "a", ["a"], id="deep"),
