@@ -1,8 +1,11 @@
 """From raw documents to a training mix, in five stages that each work on all that the one before has kept.
 
 A stage takes a session, the documents and the dataset folder. All but the last return the columns of `documents`.
+To write the mix to a new folder: `spark-submit corpus_pipeline.py DATASET OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from airshed.llm.quality import drop_low_quality
 from airshed.llm.queries import SOURCE_WEIGHTS
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.words import word_count
+from airshed.session import session_builder
 from airshed.sources.dataset import read_table, read_text_table
 from airshed.sources.storage import stage
 
@@ -62,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a dataset's documents into a training mix.")
+    parser.add_argument("dataset", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), args.dataset).write.parquet(args.output)
