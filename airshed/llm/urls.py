@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.literals import literal_array
 from airshed.llm.addresses import host_of, path_of
+from airshed.sources.storage import work_folder
 
 GRAM_LENGTHS = (3, 4, 5)
 HASH_BUCKETS = 1 << 16
@@ -50,7 +51,12 @@ def train_url_model(labelled: DataFrame, penalty: float = 0.003) -> LogisticRegr
     if known.select("blocked").distinct().count() < 2:
         return None
     examples = _with_features(known, F.col("blocked").cast("double").alias("label"))
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=60, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=60, tol=1e-4).fit(examples)
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed a query.
+    # A stored model has no summary.
+    path = f"{work_folder(labelled.sparkSession)}/model"
+    fitted.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _longest_rule(rules: Iterable[UrlRule]) -> Column:

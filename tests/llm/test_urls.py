@@ -1,6 +1,8 @@
 """URL parts, rules and the learned verdict. Every address here is made up."""
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from airshed.llm.queries import URL_RULES
 from airshed.llm.url_labels import starter_labels
@@ -69,3 +71,9 @@ def test_names_that_were_never_labelled_are_judged_by_their_parts(spark, model):
 @pytest.mark.parametrize("labels", [[], [("http://example.org/", True), (None, False), ("http://example.net/", None)]])
 def test_nothing_is_learned_from_one_verdict(spark, labels):
     assert train_url_model(frame(spark, "url string, blocked boolean", labels)) is None
+
+
+def test_the_model_works_in_a_session_that_has_observed_a_query(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    in_tasks = spark.range(1).select(F.format_string("http://casino.example.org/%d", "id").alias("url"))
+    assert [row["verdict"] for row in records(judge_urls(in_tasks, model))] == ["block"]
