@@ -3,6 +3,8 @@
 Prose compresses to a share of its size that depends mostly on its length. Text far below that band repeats itself,
 and text far above it is noise or encoded data. Chunks of a fixed size are judged as well, because a document that is
 half of each has an ordinary ratio. Documents are judged one by one, so the job is a scan without a shuffle.
+
+The fixed bands suit any prose. `compression.learn_floors` narrows them from below to what one corpus is like.
 """
 
 from collections.abc import Iterator
@@ -18,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import with_computed
+from airshed.llm.compression import ZSTANDARD_LEVEL, RatioFloors
 from airshed.llm.words import Words
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 REPEAT_WINDOW = 3
-ZSTANDARD_LEVEL = 3
 
 # UTF-8 bytes, then the lowest and the highest ratio of compressed to plain size that prose of that length has.
 # The bands are wide enough for scripts of one to three bytes a letter. Base64 lies above them from 1 KiB on.
@@ -54,11 +56,15 @@ _VERDICT = pa.schema(
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must meet. Limits between two lengths of `bands` are interpolated on a logarithmic scale."""
+    """What a document must meet. Limits between two lengths of `bands` are interpolated on a logarithmic scale.
+
+    The ratio of a whole text must also reach its length's value of `floors`.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    floors: RatioFloors = RatioFloors()
     chunk_bytes: int = 2_048
     max_odd_chunk_share: float = 0.4
 
@@ -112,7 +118,7 @@ def _judge(rules: QualityRules, chunk: pa.RecordBatch) -> Iterator[tuple]:
         broken = {
             "too_short": n_words < rules.min_words,
             "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * n_words,
-            "repetitive": ratio is not None and ratio < low,
+            "repetitive": ratio is not None and ratio < max(low, rules.floors.at(len(text), n_chars)),
             "incompressible": ratio is not None and ratio > high,
             "odd_chunks": odd_share > rules.max_odd_chunk_share,
         }

@@ -8,13 +8,14 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.compression import learn_floors
 from airshed.llm.decontamination import flag_contaminated
 from airshed.llm.language import identify_language, learn_profiles
 from airshed.llm.licenses import scan_licenses
 from airshed.llm.mixing import mix_sources, rotating_weights
 from airshed.llm.near_duplicates import group_near_duplicates
 from airshed.llm.notices import standard_notices
-from airshed.llm.quality import judge_quality
+from airshed.llm.quality import QualityRules, judge_quality
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.style_tree import extract_main_text
 from airshed.llm.url_labels import starter_labels
@@ -84,8 +85,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures of repetition and compression, and whether it is kept."""
-    return judge_quality(read_text_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    """Every document's measures of repetition and compression, and whether it is kept by the corpus's own limits."""
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs, QualityRules(floors=learn_floors(docs))).drop("text")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

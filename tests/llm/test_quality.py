@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from airshed.llm.compression import RatioFloors, learn_floors
 from airshed.llm.quality import QualityRules, drop_low_quality, judge_quality
 from airshed.llm.queries import quality_verdicts
 from airshed.sources.dataset import read_table
@@ -38,6 +39,16 @@ def log_lines(count):
     return "\n".join(f"worker-{n}-heartbeat-received-status-unchanged-nothing-to-report" for n in range(count))
 
 
+def of_all_lengths():
+    return [prose(count, count) for count in range(200, 1_000, 2)]
+
+
+def rejected(spark, texts):
+    docs = documents(spark, texts)
+    judged = judge_quality(docs, QualityRules(floors=learn_floors(docs)))
+    return listed(judged.where("NOT kept AND NOT base_failed"), "doc_id", "reason")
+
+
 def test_counts_equal_plain_counting(spark, small_data):
     texts = [*ODD_TEXTS, "a a a a", "x\n \n \nx\nx \n#x|\r\n#x|", "a b c", "a b c"]
     texts += listed(read_table(spark, small_data, "documents"), "text")
@@ -72,6 +83,36 @@ def test_limits_follow_the_length():
     assert rules.limits(1_000) == pytest.approx((0.3, 0.8))
 
 
+def test_learned_floors_reject_padding_that_the_fixed_bands_pass(spark):
+    padded = [filler.join(made_up_words(300, 1)) for filler in (" | ", "$$$ ")]
+    assert drop_low_quality(documents(spark, padded)).count() == 2
+    texts = [*padded, *of_all_lengths(), *ODD_TEXTS, prose(300_000, 1)]
+    assert rejected(spark, texts) == [(0, "repetitive"), (1, "repetitive")]
+
+
+def test_neither_a_crowd_of_copies_nor_a_common_script_sets_the_floor_for_others(spark):
+    dense = f"{prose(330, 1)} {noise(400, 1)}"
+    cyrillic = " ".join(made_up_words(250, 3, "ка ло ми нер уст аб три он вел ша е дор пу гри"))
+    assert rejected(spark, [cyrillic, *of_all_lengths(), *(f"{dense} {n}" for n in range(2_000))]) == []
+
+
+def test_few_texts_set_no_floor_that_matters(spark):
+    assert rejected(spark, [" | ".join(made_up_words(300, 1)), *(prose(390 + n, n) for n in range(5))]) == []
+    assert learn_floors(documents(spark, [])) == learn_floors(documents(spark, [None, ""])) == RatioFloors()
+
+
+def test_floors_depend_on_neither_partitions_nor_other_columns_nor_the_size_of_the_corpus(spark):
+    docs = documents(spark, of_all_lengths())
+    tripled = docs.union(docs).union(docs).repartition(7).selectExpr("text", "'mine' AS ratio", "0 AS n_chars")
+    assert learn_floors(tripled) == learn_floors(docs)
+
+
+def test_a_floor_lies_between_those_of_the_nearest_classes():
+    floors = RatioFloors({(1, 19): 0.5, (1, 20): 0.4})
+    assert floors.at(1_024, 1_000) == pytest.approx(0.45)
+    assert floors.at(1_024, 512) == floors.at(4_096, 4_096) == floors.at(0, 0) == 0
+
+
 def test_documents_labelled_good_are_rejected_only_by_the_counts(spark, data):
     good = quality_verdicts(spark, data).join(read_table(spark, data, "labels").where("quality = 1"), "doc_id")
     assert set(listed(good, "base_failed", "kept")) == {(False, True), (True, False)}
