@@ -5,8 +5,11 @@ in whose profile its own n-grams are least out of place. N-grams are one to thre
 with a space on either side, and are held exactly, as three 21-bit code points in one integer.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,12 @@ from pyspark.sql import functions as F
 from airshed.llm.arrays import ranges
 from airshed.llm.batches import Shared, chunks, map_batches, with_computed
 from airshed.operators.keys import first_per_key
+from airshed.sources.storage import stage
 
 UNDETERMINED = "und"
 
-# More than there are living languages. Profiles are broadcast, and labels beyond this are not languages.
-MAX_LANGUAGES = 8_000
+# About this many ranked n-grams, of 16 bytes each, are broadcast at a time. Each further block is another pass.
+BLOCK_GRAMS = 4_000_000
 
 _NOT_LETTERS = regex.compile(r"[^\p{L}\p{M} ]+")
 _LETTER = regex.compile(r"\p{L}")
@@ -64,8 +68,15 @@ def _gram_counts(letters: str) -> Counts:
     return _summed(parts)
 
 
-class LanguageProfiles:
-    """Each language's ranked n-grams, indexed by n-gram. One that a profile lacks is `size` places out."""
+class LanguageProfiles(NamedTuple):
+    """A table of each `lang` with its `grams`, most frequent first, and the `size` that they were cut to."""
+
+    table: DataFrame
+    size: int
+
+
+class _ProfileIndex:
+    """Some languages' ranked n-grams, indexed by n-gram. One that a profile lacks is `size` places out."""
 
     def __init__(self, ranked: Mapping[str, Sequence[int]], size: int):
         self.languages = sorted(ranked)
@@ -124,22 +135,37 @@ def learn_profiles(labelled: DataFrame, size: int = 1_000) -> LanguageProfiles:
     # Only the leaders of each slice meet, so the largest language is ranked from as few rows as the smallest.
     leaders = first_per_key(totals, ["lang", "slice"], ["rarity", "gram"], size)
     ranked = F.slice(F.sort_array(F.collect_list(F.struct("rarity", "gram"))), 1, size)["gram"]
-    profiles = leaders.groupBy("lang").agg(ranked.alias("grams")).limit(MAX_LANGUAGES + 1).toArrow()
-    if len(profiles) > MAX_LANGUAGES:
-        raise ValueError(f"column lang has more than {MAX_LANGUAGES} values, so it does not name languages")
-    grams = (row.values.to_numpy() for row in profiles["grams"])
-    return LanguageProfiles(dict(zip(profiles["lang"].to_pylist(), grams)), size)
+    return LanguageProfiles(stage(leaders.groupBy("lang").agg(ranked.alias("grams"))), size)
+
+
+def _indexes(profiles: LanguageProfiles, block_grams: int) -> Iterator[_ProfileIndex]:
+    """The profiles a block at a time. A block is empty only if there are no profiles at all."""
+    blocks = math.ceil((profiles.table.agg(F.sum(F.size("grams"))).first()[0] or 1) / block_grams)
+    for number in range(blocks):
+        block = profiles.table.where(F.pmod(F.xxhash64("lang"), F.lit(blocks)) == number).toArrow()
+        if len(block) or blocks == 1:
+            grams = (row.values.to_numpy() for row in block["grams"])
+            yield _ProfileIndex(dict(zip(block["lang"].to_pylist(), grams)), profiles.size)
 
 
-def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_size: int = 300) -> DataFrame:
+def _predict(index: Shared, document_size: int, chunk: pa.RecordBatch) -> Iterator[tuple[str, float]]:
+    """The nearest language of this block, unless the `best` of the blocks before is nearer."""
+    for row in chunk.to_pylist():
+        rivals = [tuple(row["best"].values())] if "best" in row else []
+        yield min([index.value.nearest(row["text"], document_size), *rivals], key=lambda found: (-found[1], found[0]))
+
+
+def identify_language(
+    docs: DataFrame, profiles: LanguageProfiles, document_size: int = 300, block_grams: int = BLOCK_GRAMS
+) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, by the `document_size` most frequent n-grams of the whole `text`.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was learned. Of equally
     near languages the first by code point wins. Rows are judged one by one, without a shuffle, so repeats agree.
     """
-    shared = Shared(docs.sparkSession, profiles)
-
-    def predict(chunk: pa.RecordBatch) -> Iterator[tuple[str, float]]:
-        return (shared.value.nearest(text, document_size) for text in chunk["text"].to_pylist())
-
-    return with_computed(docs, predict, _PREDICTION, text=F.make_valid_utf8("text"))
+    for number, index in enumerate(_indexes(profiles, block_grams)):
+        predict = partial(_predict, Shared(docs.sparkSession, index), document_size)
+        # Storing the rows between blocks keeps all but one index out of memory.
+        rows, best = (stage(docs), {"best": F.struct(*_PREDICTION.names)}) if number else (docs, {})
+        docs = with_computed(rows, predict, _PREDICTION, text=F.make_valid_utf8("text"), **best)
+    return docs

@@ -45,7 +45,18 @@ def test_scores_are_the_out_of_place_distance(spark, profiles):
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
     rows = by_id(identify_language(documents(spark, [None, "", "12 ?!", "\N{COMBINING TILDE}", "語"]), profiles))
     assert [(row["lang_pred"], row["score"]) for row in rows] == [("und", 0.0)] * 4 + [("aa", 0.0)]
-    assert profiles.languages == ["aa", "bb", "cc"]
+    assert listed(profiles.table, "lang") == ["aa", "bb", "cc"]
+
+
+def test_profiles_in_blocks_give_the_same_answers_and_ties(spark, profiles):
+    docs = documents(spark, [None, "12", "語", *(speech(language, 40, 5) for language in SYLLABLES)])
+    assert by_id(identify_language(docs, profiles, block_grams=30)) == by_id(identify_language(docs, profiles))
+
+
+def test_any_number_of_labels_can_be_learned(spark):
+    labelled = frame(spark, "lang string, text string", [(str(n), chr(0x4E00 + n)) for n in range(9_000)])
+    identified = identify_language(labelled, learn_profiles(labelled), block_grams=20_000)
+    assert identified.where("lang_pred = lang").count() == 9_000
 
 
 def test_a_very_long_text_is_read_to_its_end(spark, profiles):
