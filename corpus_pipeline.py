@@ -9,10 +9,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.compression import learn_floors
 from airshed.llm.decontamination import drop_contaminated
 from airshed.llm.mixing import expand_copies, mix_sources, rotating_weights
 from airshed.llm.near_duplicates import drop_near_duplicates
-from airshed.llm.quality import drop_low_quality
+from airshed.llm.quality import QualityRules, drop_low_quality
 from airshed.llm.queries import SOURCE_WEIGHTS
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.words import word_count
@@ -22,8 +23,8 @@ from airshed.sources.storage import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible."""
-    return drop_low_quality(docs)
+    """Drop the documents that are too short, incompressible, or repetitive beside the others of their length."""
+    return drop_low_quality(docs, QualityRules(floors=learn_floors(docs)))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
