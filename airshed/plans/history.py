@@ -66,8 +66,12 @@ class GoldHistory:
     def add(self, gold: DataFrame, published_on: date) -> None:
         """Add a publication of all of Gold, rewriting only the dates that it changes.
 
-        One on the date of the newest takes its place. One on an earlier date raises `ValueError`.
+        One on the date of the newest takes its place. One on an earlier date raises `ValueError`. Old versions exist
+        nowhere else, so the dates are saved before they are swapped in, and the next call finishes a swap that stopped.
         """
+        if self.table.was_interrupted():
+            self.table.replace_partitions(self.table.spare.read())
+            self.table.clear_spare()
         stored, valid_to = self.table.read(), F.col("valid_to")
         if not stored.where(F.greatest("valid_from", valid_to) > published_on).isEmpty():
             raise ValueError(f"the history already goes beyond {published_on}")
@@ -83,7 +87,8 @@ class GoldHistory:
             dates = partitions_of(latest.subtract(outdated).union(outdated.subtract(latest)), "ingestion_date")
             if dates:
                 closed = self.table.read(dates).where(~was_current)
-                self.table.replace(dates, closed.union(latest.where(self.table.in_partitions(dates))))
+                with self.table.safeguarded(closed.union(latest.where(self.table.in_partitions(dates)))) as versions:
+                    self.table.replace(dates, versions)
 
     def as_of(self, day: date) -> DataFrame:
         """Gold as it stood at the end of a day."""

@@ -4,8 +4,6 @@ Silver may hold the only copy of a reading, and swapping a date's files is not a
 a spare table inside Silver's folder, which readers do not see. A job that finds a full spare puts back what is missing.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -24,10 +22,6 @@ from airshed.sources.tables import Table, partitions_of
 TARGET_FILE_BYTES = 128 << 20
 
 
-def _spare(silver: Table) -> Table:
-    return replace(silver, path=f"{silver.path}/_spare")
-
-
 def _with_all_columns(table: Table) -> Table:
     """The table with any columns that some of its files have beyond the declared ones."""
     if not storage.count_matches(table.spark, table.path, f"{table.partition_by}=*"):
@@ -39,25 +33,15 @@ def _with_all_columns(table: Table) -> Table:
 
 def _recovered(silver: Table) -> Table:
     """Silver with all its columns, after undoing the damage of any rewrite that stopped halfway."""
-    spare = _spare(silver)
-    if storage.exists(silver.spark, f"{spare.path}/_SUCCESS") and not spare.read().isEmpty():
-        saved = _with_all_columns(spare).read()
+    if silver.was_interrupted():
+        saved = _with_all_columns(silver.spare).read()
         stored = silver.read(partitions_of(saved, silver.partition_by))
         lost = saved.select(SILVER.names).exceptAll(stored.select(SILVER.names))
         replace(silver, schema=saved.schema).append(join_on(lost, saved.dropDuplicates(SILVER.names), SILVER.names))
-        spare.recreate(spare.read([]))
+        silver.clear_spare()
     return _with_all_columns(silver)
 
 
-@contextmanager
-def _safeguarded(silver: Table, rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, read from the spare table. It is emptied only if the block ends well."""
-    spare = _spare(silver)
-    spare.recreate(rows)
-    yield spare.read()
-    spare.recreate(spare.read([]))
-
-
 def compact(silver: Table, first_unfinished: date, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the files of each finished date into as few as its bytes need. A date that has no more is left alone.
 
@@ -74,7 +58,7 @@ def compact(silver: Table, first_unfinished: date, target_bytes: int = TARGET_FI
         first_task = F.sum("files").over(Window.orderBy(day)) - F.col("files")
         tasks = due.select(day, "files", first_task.alias("first_task"))
         task = (F.col("first_task") + F.pmod(F.xxhash64(*SILVER.names), "files")).cast("int")
-        with _safeguarded(silver, silver.read(dates)) as rows:
+        with silver.safeguarded(silver.read(dates)) as rows:
             dealt = rows.join(tasks, day).repartitionById(due.agg(F.sum("files")).first()[0], task)
             silver.replace_as_dealt(dealt.sortWithinPartitions(day, "ingested_at", "city"))
     return join_on(before, silver.files().select(day, F.col("files").alias("files_after")), [day])
@@ -96,6 +80,6 @@ def backfill_weather_code(bronze: BronzeFolder, silver: Table) -> Table:
         matched = at_times_of(silver.read(), codes).join(codes, list(READING_KEY))
         if dates := partitions_of(matched.where("NOT weather_code <=> code"), silver.partition_by):
             coded = silver.read(dates).join(codes, list(READING_KEY), "left")
-            with _safeguarded(silver, coded.withColumn("weather_code", F.coalesce("code", "weather_code"))) as rows:
+            with silver.safeguarded(coded.withColumn("weather_code", F.coalesce("code", "weather_code"))) as rows:
                 silver.replace_partitions(rows)
     return silver

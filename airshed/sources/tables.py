@@ -1,7 +1,8 @@
 """A stored table: a folder of columnar files with a declared schema, partitioned by one column."""
 
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -125,6 +126,26 @@ class Table:
             with storage.staged(self.read(written)) as current:
                 self.recreate(current)
 
+    @property
+    def spare(self) -> "Table":
+        """A table inside this one's folder, which readers do not see."""
+        return replace(self, path=f"{self.path}/_spare")
+
+    @contextmanager
+    def safeguarded(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows, read from the spare table while they are swapped in. It is emptied only if the block ends well."""
+        self.spare.recreate(rows)
+        yield self.spare.read()
+        self.clear_spare()
+
+    def was_interrupted(self) -> bool:
+        """Whether the spare table holds all the rows of a `safeguarded` block that did not end well."""
+        return storage.exists(self.spark, f"{self.spare.path}/_SUCCESS") and not self.spare.read().isEmpty()
+
+    def clear_spare(self) -> None:
+        """Empty the spare table, once its rows are safely in this one."""
+        self.spare.recreate(self.read([]))
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # This gives each partition few files, and spreads an oversized one over many tasks.
         return rows.to(self.schema).hint("rebalance", self.partition_by)

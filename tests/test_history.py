@@ -12,6 +12,7 @@ from airshed.operators.summaries import summarise_days
 from airshed.plans.history import GoldHistory
 from airshed.schemas import FEED, READING_KEY
 from airshed.sources.dataset import read_table
+from airshed.sources.tables import Table
 from tests.comparison import assert_same_rows
 from tests.samples import envelope, frame, later, listed, stored_files
 
@@ -60,6 +61,25 @@ def test_the_newest_publication_can_be_repeated_or_replaced_but_no_older_one(spa
     assert listed(history.table.read().where(F.col("valid_to").isNull()), "valid_from") == [march(13)]
 
 
+@pytest.mark.parametrize("swapped", [False, True])
+def test_a_publication_that_stops_in_its_swap_loses_no_version(spark, feed, tmp_path, monkeypatch, swapped):
+    swap = Table.replace
+
+    def swap_and_stop(table, dates, rows):
+        swap(table, dates, rows if swapped else rows.limit(0))
+        raise InterruptedError
+
+    whole, stopped = (GoldHistory.at(spark, str(tmp_path / name)) for name in ("whole", "stopped"))
+    whole.create_from_feed(feed)
+    stopped.create_from_feed(feed.where(utc_date("sent_at") < march(14)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", swap_and_stop)
+        stopped.add(publication(feed, march(14)), march(14))
+
+    stopped.add(publication(feed, march(14)), march(14))
+    assert_same_rows(stopped.table.read(), whole.table.read())
+
+
 def test_any_day_of_the_dataset_can_be_reproduced(spark, odd_data, tmp_path):
     feed, history = read_table(spark, odd_data, "bronze_feed"), GoldHistory.at(spark, str(tmp_path / "history"))
     history.create_from_feed(feed)
