@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ ANY_FILE_AGE = "36500d"
 _BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
 
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_of_step: ContextVar[list[str]] = ContextVar("folders_of_step")
 
 
 class LayoutError(ValueError):
@@ -85,14 +87,21 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """Make a new folder under the cluster's checkpoint folder. It lasts until the application ends."""
+    """Make a new folder under the cluster's checkpoint folder. It lasts until its step or the application ends."""
     path = f"{_shared_root(spark).rstrip('/')}/airshed-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _folders_of_step.get([]).append(path)
     return path
 
 
+def _free(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage and read them back.
 
@@ -111,9 +120,21 @@ def release(*finished: DataFrame) -> None:
     """Free the folders that `stage` made for these results. Any other DataFrame is left alone."""
     for rows in finished:
         if path := _staged_folders.pop(rows, None):
-            file_system, location = _locate(rows.sparkSession, path)
-            file_system.cancelDeleteOnExit(location)
-            file_system.delete(location, True)
+            _free(rows.sparkSession, path)
+
+
+def stage_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` the result of a step, then free all the working folders that the step made on its way there."""
+    made: list[str] = []
+    outer = _folders_of_step.set(made)
+    try:
+        rows = step()
+    finally:
+        _folders_of_step.reset(outer)
+    stored = stage(rows)
+    for path in made:
+        _free(rows.sparkSession, path)
+    return stored
 
 
 @contextmanager

@@ -172,6 +172,14 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get(storage.CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_step_frees_its_own_working_folders_and_no_others(spark):
+    root, given = Path(spark.conf.get(storage.CHECKPOINT_SETTING)), storage.stage(spark.range(3))
+    before = set(root.iterdir())
+    result = storage.stage_step(lambda: storage.stage_step(lambda: storage.stage(given)).union(given))
+    assert before < set(root.iterdir()) and len(set(root.iterdir()) - before) == 1
+    assert (given.count(), result.count()) == (3, 6)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
