@@ -5,6 +5,7 @@ To write the mix to a new folder: `spark-submit corpus_pipeline.py DATASET OUTPU
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from airshed.llm.repeats import remove_repeats
 from airshed.llm.words import word_count
 from airshed.session import session_builder
 from airshed.sources.dataset import read_table, read_text_table
-from airshed.sources.storage import stage
+from airshed.sources.storage import release, stage_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the dataset's `documents`. Each stage reads its predecessor's result from shared storage."""
+    """The training mix of the dataset's `documents`.
+
+    Each stage reads its predecessor's result from shared storage, which is freed once its own is written.
+    """
     docs = read_text_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        used, docs = docs, stage_step(partial(apply_stage, spark, docs, sf_dir))
+        release(used)
     return docs
 
 
