@@ -9,6 +9,7 @@ import math
 import unicodedata
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import ranges, runs
+from airshed.llm.arrays import ranges, run_starts, runs
 from airshed.llm.batches import Shared, with_computed
 from airshed.llm.words import Words
 from airshed.sources.storage import stage
@@ -28,6 +29,9 @@ BLOCK_BYTES = 32 << 20
 # A piece is looked up by at most this many of its words, which is selective enough.
 _LONGEST_KEY = 8
 
+# Thousands of items may share a stock phrase, so hits are expanded about this many at a time.
+_HITS_AT_ONCE = 1 << 18
+
 _NOT_WORD = regex.compile(r"[^\p{L}\p{M}\p{N} ]+")
 # Scripts that put no spaces between words: Thai, Lao, kana and the CJK ideographs.
 _UNSPACED = regex.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
@@ -93,19 +97,18 @@ class _PieceIndex:
         self.first_piece, self.piece_count = runs(keys[order])
         self.keys = pd.Index(keys[order][self.first_piece])
 
-    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The position of each exact occurrence of a piece, and which piece it is."""
-        positions, pieces = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The position of each exact occurrence of a piece, and which piece it is, in portions of bounded size."""
         for length in self.key_lengths:
             keys = self.keys.get_indexer(words.grams(length))
             found = np.flatnonzero(keys >= 0)
-            positions.append(np.repeat(found, self.piece_count[keys[found]]))
-            pieces.append(ranges(self.first_piece[keys[found]], self.piece_count[keys[found]]))
-        return np.concatenate(positions), np.concatenate(pieces)
+            portions = self.piece_count[keys[found]].cumsum() // _HITS_AT_ONCE
+            for positions in np.split(found, run_starts(portions)[1:]):
+                counts = self.piece_count[keys[positions]]
+                yield np.repeat(positions, counts), ranges(self.first_piece[keys[positions]], counts)
 
-    def _regions(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the item, and the first and last position of each region that could hold a match."""
-        positions, pieces = self._hits(words)
+    def _regions(self, words: Words, positions: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text, the item, and the first and last position of each region around these hits."""
         owners = np.searchsorted(words.bounds, positions, side="right") - 1
         alignments = np.stack([owners, self.piece_items[pieces], positions - self.piece_offsets[pieces]])
         owners, items, aligned = alignments[:, np.lexsort(alignments[::-1])]
@@ -119,9 +122,13 @@ class _PieceIndex:
         """For each text, the closest match of every item that it holds within the item's budget."""
         words = _normal_words(texts)
         closest: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for owner, item, start, end in self._regions(words):
+        for owner, item, start, end in chain.from_iterable(self._regions(words, *hits) for hits in self._hits(words)):
             pattern = self.hashes[self.bounds[item] : self.bounds[item + 1]].tolist()
-            distance, length = closest_match(pattern, words.hashes[start:end].tolist())
+            region = words.hashes[start:end].tolist()
+            # Each word that the region lacks altogether costs an edit, which settles most chance hits.
+            if len(set(pattern).difference(region)) > self.budgets[item]:
+                continue
+            distance, length = closest_match(pattern, region)
             if distance <= self.budgets[item]:
                 leak = distance, self.item_ids[item], len(pattern), start + length - int(words.bounds[owner])
                 closest[owner][item] = min(leak, closest[owner].get(item, leak))

@@ -62,6 +62,16 @@ def test_case_punctuation_and_spacing_hide_nothing(spark):
     assert [[leak["item_id"] for leak in row["leaks"]] for row in rows] == [[1], [None], [1]] + [[]] * (len(texts) - 3)
 
 
+def test_a_phrase_that_all_items_share_hides_no_leak_and_makes_none(spark):
+    opening = "which of the following is "
+    items = [opening + prose(25, n) for n in range(200)]
+    # Only the opening is left whole, so this quote is found through the phrase or not at all.
+    quote = " ".join("edit" if n in (6, 10, 14, 19, 23, 27) else word for n, word in enumerate(items[7].split()))
+    docs = documents(spark, [opening * 4_000, opening * 4_000 + quote])
+    rows = by_id(flag_contaminated(docs, frame(spark, ITEMS, enumerate(items))))
+    assert [[tuple(leak.values()) for leak in row["leaks"]] for row in rows] == [[], [(6, 7, 30, 20_030)]]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, ODD_TEXTS), frame(spark, ITEMS, [])).count() == len(ODD_TEXTS)
 
