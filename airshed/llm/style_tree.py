@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType, StringType
 from xxhash import xxh3_64_intdigest
 
 from airshed.llm.addresses import host_of
@@ -30,6 +31,9 @@ _ATTENUATION = 0.9
 # Below this share of varying text, a site's pages are copies of one another, and a branch holds nothing of its own.
 _NEGLIGIBLE = 0.1
 
+# A site is cut into parts that each hold at most one in this many of all pages. So fewer sites than this are cut.
+_PAGE_PARTS = 4_096
+
 _NO_PARENT = -1
 
 _OBSERVATION = pa.schema(
@@ -164,6 +168,25 @@ def _prune(chunk: pa.RecordBatch) -> Iterator[tuple[str, int]]:
         yield text, len(text)
 
 
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page as a `row`, with the `noisy` nodes of its site.
+
+    The templates of a whole crawl are too many to broadcast. So a large site's pages, and those without a site, are
+    spread over salted parts, and each part gets a copy of the template.
+    """
+    telling = (field.name for field in pages.schema if isinstance(field.dataType, IntegralType | StringType))
+    lot = F.xxhash64(*(F.col("row")[name] for name in telling))
+    rows = pages.select(_site(), F.struct("*").alias("row"))
+    sizes = stage(rows.groupBy("site").count())
+    n_pages = sizes.agg(F.sum("count")).first()[0] or 1
+    sizes = sizes.select("site", F.ceil(F.col("count") * _PAGE_PARTS / n_pages).alias("parts"))
+    large, parts = F.broadcast(sizes.where(F.col("parts") > 1)), F.coalesce("parts", F.lit(1))
+
+    salted = join_on(rows, large, ["site"], "left").withColumn("part", F.pmod(lot, parts))
+    copies = join_on(templates, large, ["site"], "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(stage(copies.drop("parts")), ["site", "part"], "left").select("row", "noisy")
+
+
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and its `n_chars`. The host of its `url` names its site.
 
@@ -172,7 +195,6 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     is judged by its own markup only (see `pruning`). Repeated rows count as pages, and get the same text.
     """
     noisy = site_style_trees(pages, rules).where("noisy").groupBy("site").agg(F.collect_list("node").alias("noisy"))
-    rows = pages.drop(*_MAIN_TEXT.names).select(_site(), F.struct("*").alias("row"))
-    marked = rows.join(stage(noisy), "site", "left")
+    marked = _with_templates(pages.drop(*_MAIN_TEXT.names), noisy)
     extracted = with_computed(marked, _prune, _MAIN_TEXT, text=F.make_valid_utf8("row.html"), noisy=F.col("noisy"))
     return extracted.select("row.*", *_MAIN_TEXT.names)

@@ -6,11 +6,13 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airshed.llm.dom import parse_page
 from airshed.llm.pruning import main_blocks
 from airshed.llm.queries import main_texts
 from airshed.llm.style_tree import extract_main_text, site_style_trees
+from airshed.session import settings
 from airshed.sources.dataset import read_table
 from tests.llm.texts import by_id, prose
 from tests.samples import frame, listed
@@ -44,6 +46,16 @@ def test_entropy_alone_finds_the_template(spark):
     assert extracted(spark, pages) == ["\n\n".join(article(n)) for n in [*range(32), *[0] * 60]]
 
 
+@pytest.mark.parametrize("url", ["http://large.example/", None])
+def test_one_site_is_spread_over_the_tasks_when_templates_are_not_broadcast(spark, url):
+    pages = frame(spark, PAGES, [(n, url, anonymous_page(n % 40, article(n % 40))) for n in range(400)])
+    expected = by_id(extract_main_text(pages), "page_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = by_id(extract_main_text(pages).withColumn("task", F.spark_partition_id()), "page_id")
+    tasks = [row.pop("task") for row in rows]
+    assert rows == expected and max(map(tasks.count, tasks)) < 100
+
+
 def test_without_different_pages_to_compare_nothing_counts_as_template(spark):
     urls = ["http://alone.example/", "http://copies.example/a", "http://copies.example/b"]
     pages = [(url, anonymous_page(1, article(1))) for url in urls]
