@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.skew import salted_join
 from airshed.sources.storage import release, stage
 
 
@@ -46,8 +47,10 @@ def _new_names(links: DataFrame, step: int) -> DataFrame:
     return stage(offers.groupBy("node").agg(F.min_by("name", "lot").alias("component")))
 
 
-def _renamed(links: DataFrame, names: DataFrame, end: str) -> DataFrame:
-    return links.join(names.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        links = salted_join(links, names.toDF(end, f"new_{end}"), [end], spread_by=["a", "b"])
+    return links.select("new_a", "new_b").toDF("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -56,14 +59,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = []
     while not links.isEmpty():
         names = _new_names(links, len(steps))
-        contracted, links = links, _tidy(_renamed(_renamed(links, names, "a"), names, "b"))
+        contracted, links = links, _tidy(_renamed(links, names))
         release(contracted)
         steps.append(names)
 
-    final = links.toDF("node", "component").limit(0)
+    final = steps.pop() if steps else links.toDF("node", "component")
     for names in reversed(steps):
-        later = final.toDF("component", "final_name")
-        final = names.join(later, "component", "left").select(
-            "node", F.coalesce("final_name", "component").alias("component")
-        )
+        later = salted_join(names, final.toDF("component", "final_name"), ["component"], spread_by=["node"], how="left")
+        final = later.select("node", F.coalesce("final_name", "component").alias("component"))
     return final

@@ -12,6 +12,7 @@ from airshed.operators.components import connected_components
 from airshed.operators.keys import join_on, mark_keys_of, without_keys_of
 from airshed.operators.proximity import nearest, pairs_within
 from airshed.operators.ranking import rank_descending, running_totals
+from airshed.operators.skew import salted_join
 from airshed.operators.timeline import Timeline
 from airshed.session import settings
 from tests.samples import frame, later, listed
@@ -159,3 +160,21 @@ def test_gaps_look_back_across_slices(timeline_and_series):
         for at, value in points
         if value is None
     ]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = spark.range(6_000).selectExpr("id % 5000 AS id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS key")
+    lookup = frame(spark, "key int, name string", [(7, "hot"), (7, "twice"), (None, "null"), (4, "cold"), (99, "none")])
+    salted, plain = salted_join(rows, lookup, ["key"], ["id"], how), join_on(rows, lookup, ["key"], how)
+    assert salted.columns == plain.columns and Counter(salted.collect()) == Counter(plain.collect())
+    assert salted_join(rows.limit(0), lookup, ["key"], ["id"], how).isEmpty()
+
+
+def test_a_salted_join_splits_a_hot_key_without_the_planner(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    unaided = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "30"}
+    with settings(spark, {f"spark.sql.{name}": value for name, value in unaided.items()}):
+        joined = salted_join(rows, rows.groupBy("key").count(), ["key"], ["id"])
+        loads = listed(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(loads) == 90_000 and max(loads) < 6_000
