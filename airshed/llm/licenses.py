@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.bands import bands_needed
@@ -98,19 +98,30 @@ def _confirmed(windows: DataFrame, templates: DataFrame, settings: ScanSettings)
     candidates = windows.join(F.broadcast(index), "bucket").join(F.broadcast(wanted), "template")
     first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
     nearby = F.slice("shingles", first + 1, F.col("start") + settings.window + F.col("reach") - first)
-    containment = F.size(F.array_intersect("wanted", nearby)) / F.size("wanted")
-    measured = candidates.select("doc_id", "license", containment.alias("containment"), "start")
+    held = F.array_intersect("wanted", nearby)
+    containment = (F.size(held) / F.size("wanted")).alias("containment")
+    measured = candidates.select("doc_id", "license", containment, held.alias("held"), "start")
     return measured.where(F.col("containment") >= settings.min_containment)
 
 
+def _without_lookalikes(matches: DataFrame) -> DataFrame:
+    """The matches that are the best account of at least one of the shingles that they have `held`, once for each."""
+    distinct = matches.groupBy("doc_id", "license", "containment", "held").agg(F.min("start").alias("start"))
+    best = F.max("containment").over(Window.partitionBy("doc_id", "held"))
+    return distinct.withColumn("held", F.explode("held")).withColumn("best", best).where("containment = best")
+
+
 def find_licenses(
     docs: DataFrame, templates: DataFrame, settings: ScanSettings = ScanSettings(), block_entries: int = BLOCK_ENTRIES
 ) -> DataFrame:
     """One row for each `doc_id` and `license` of which a template's `text` stands anywhere in the document's `text`.
 
     `containment` is the best share of a template's shingles, and `near_word` is the start of the first window at a
-    match. Licences that tie are all reported. A text or a template that is null or shorter than a shingle matches
-    nothing, nor does a template without a licence. Rows that share an id, null included, are one document.
+    match. Related licences are worded nearly alike, so a match is left out if better ones in its document account for
+    all its shingles. Licences that tie are all reported.
+
+    A text or a template that is null or shorter than a shingle matches nothing, nor does a template without a licence.
+    Rows that share an id, null included, are one document.
     """
     named = _with_shingles(templates.where(F.col("license").isNotNull()), "license", settings.shingle_words)
     named = stage(named.distinct().withColumn("template", F.xxhash64("license", "shingles")))
@@ -121,7 +132,7 @@ def find_licenses(
     texts = _with_shingles(docs, "doc_id", settings.shingle_words)
     windows = _with_buckets(texts, settings.window, settings.stride, settings)
     matches = reduce(DataFrame.union, (_confirmed(windows, block, settings) for block in blocks))
-    return matches.groupBy("doc_id", "license").agg(
+    return _without_lookalikes(matches).groupBy("doc_id", "license").agg(
         F.max("containment").alias("containment"), F.min("start").alias("near_word")
     )
 

@@ -62,6 +62,21 @@ def test_common_declarations_get_their_own_licence_only(spark):
     assert [row["licenses"] for row in scanned] == [[name] for name in DECLARATIONS.values()] + [[]] * len(undeclared)
 
 
+def test_a_notice_is_not_also_taken_for_one_that_is_worded_nearly_alike(spark):
+    common = "General Public License as published by the Free Software Foundation, either version 3 of the License"
+    plain, lesser, affero = (f"{name} {common}" for name in ("GNU", "GNU Lesser", "GNU Affero"))
+    shortened = lesser.removesuffix(" License")
+    texts = [plain, lesser, affero, f"{plain} {affero}", f"{plain}. {shortened}. All rights reserved"]
+    scanned = by_id(scan_licenses(documents(spark, texts), standard_notices(spark)))
+    assert [row["licenses"] for row in scanned] == [
+        ["GPL-3.0"],
+        ["LGPL-3.0"],
+        ["AGPL-3.0"],
+        ["AGPL-3.0", "GPL-3.0"],
+        ["GPL-3.0", "LGPL-3.0", "LicenseRef-All-Rights-Reserved"],
+    ]
+
+
 def test_a_notice_counts_anywhere_but_not_when_scattered(spark):
     filler = prose(100_000, 1)
     rows = [(1, f"{filler} a b c d"), (2, f"a b c {filler} b c d"), (3, "a b c d"), (3, "a b c d"), (None, "a b c d")]
