@@ -9,18 +9,12 @@ are, they cannot outvote the rest. Only a histogram is shuffled, and its size do
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import with_computed
-
-ZSTANDARD_LEVEL = 3
-
 # A text has under 2^31 bytes and at most four a character, so there are no more than 248 classes.
 _CLASSES_PER_OCTAVE = 2
 _SLICES_PER_CLASS = 16
@@ -31,13 +25,6 @@ _RATIO_DIGITS = 3
 _QUARTILE = 0.6745
 _QUARTILE_ERROR = 1.79
 
-_MEASURES = pa.schema({"width": pa.int32(), "slice": pa.int32(), "ratio": pa.float64()})
-
-
-def _place(n_bytes: int, n_chars: int) -> tuple[int, float]:
-    """A text's bytes per character, and its length on the scale of classes."""
-    return round(n_bytes / n_chars), _CLASSES_PER_OCTAVE * math.log2(n_bytes)
-
 
 @dataclass(frozen=True)
 class RatioFloors:
@@ -49,34 +36,31 @@ class RatioFloors:
         """The floor for a text of this length, interpolated between the two nearest classes."""
         if not n_chars:
             return 0.0
-        width, position = _place(n_bytes, n_chars)
-        shorter, beyond = divmod(position - 0.5, 1)
+        width = round(n_bytes / n_chars)
+        shorter, beyond = divmod(_CLASSES_PER_OCTAVE * math.log2(n_bytes) - 0.5, 1)
         below, above = (self.by_class.get((width, int(shorter) + step), 0.0) for step in (0, 1))
         return below + beyond * (above - below)
 
 
-def _measure(chunk: pa.RecordBatch) -> Iterator[tuple[int, int, float]]:
-    compress = zstandard.ZstdCompressor(level=ZSTANDARD_LEVEL).compress
-    for text, n_chars in zip(chunk["text"].to_pylist(), chunk["n_chars"].to_pylist()):
-        width, position = _place(len(text), n_chars)
-        yield width, int(position * _SLICES_PER_CLASS), round(len(compress(text)) / len(text), _RATIO_DIGITS)
-
-
-def learn_floors(docs: DataFrame, deviations: float = 3.5, min_margin: float = 0.05) -> RatioFloors:
-    """Put each class's floor so many robust `deviations` below its median ratio, over every whole `text`.
+def ratio_floors(texts: DataFrame, deviations: float = 3.5, min_margin: float = 0.05) -> RatioFloors:
+    """Put each class's floor so many robust `deviations` below the median `compression_ratio` of each `text` in it.
 
     The deviation is measured above the median, where repetitive texts do not widen it, and is taken two standard
     errors high. A floor is lower than the median by at least the share `min_margin`, and further by the share of its
     slices that are empty. So a class of few texts rejects none. Null and empty texts are not counted, and an empty
     table gives no floors.
     """
-    texts = docs.where(F.col("text") != "").select("text")
-    measured = with_computed(texts, _measure, _MEASURES, text=F.col("text").cast("binary"), n_chars=F.length("text"))
+    n_bytes = F.octet_length("text")
+    measured = texts.where(F.col("text") != "").select(
+        F.bround(n_bytes / F.length("text")).cast("int").alias("width"),
+        F.floor(F.log2(n_bytes) * _CLASSES_PER_OCTAVE * _SLICES_PER_CLASS).alias("slice"),
+        F.round("compression_ratio", _RATIO_DIGITS).alias("ratio"),
+    )
     vote = F.col("count") / F.sum("count").over(Window.partitionBy("width", "slice"))
     # Rounded, so that the order in which the votes were added up decides no tie.
     votes_so_far = F.round(F.sum("vote").over(Window.partitionBy("width", "number").orderBy("ratio")), 9)
     histogram = (
-        measured.groupBy(_MEASURES.names)
+        measured.groupBy(measured.columns)
         .count()
         .withColumns({"number": F.floor(F.col("slice") / _SLICES_PER_CLASS), "vote": vote})
         .withColumn("votes_so_far", votes_so_far)

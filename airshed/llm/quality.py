@@ -4,7 +4,7 @@ Prose compresses to a share of its size that depends mostly on its length. Text
 and text far above it is noise or encoded data. Chunks of a fixed size are judged as well, because a document that is
 half of each has an ordinary ratio. Documents are judged one by one, so the job is a scan without a shuffle.
 
-The fixed bands suit any prose. `compression.learn_floors` narrows them from below to what one corpus is like.
+The fixed bands suit any prose. `learn_floors` narrows them from below to what one corpus is like.
 """
 
 from collections.abc import Iterator
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import with_computed
-from airshed.llm.compression import ZSTANDARD_LEVEL, RatioFloors
+from airshed.llm.compression import RatioFloors, ratio_floors
 from airshed.llm.words import Words
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 REPEAT_WINDOW = 3
+ZSTANDARD_LEVEL = 3
 
 # UTF-8 bytes, then the lowest and the highest ratio of compressed to plain size that prose of that length has.
 # The bands are wide enough for scripts of one to three bytes a letter. Base64 lies above them from 1 KiB on.
@@ -152,6 +153,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return with_computed(docs, partial(_judge, rules), _VERDICT, text=F.col("text"))
 
 
+def learn_floors(docs: DataFrame, rules: QualityRules = QualityRules()) -> RatioFloors:
+    """The `ratio_floors` of all texts that the rules keep. A table without any gives no floors.
+
+    Plain junk has no vote, because at a length where it outnumbers prose it would set the standard itself.
+    """
+    return ratio_floors(judge_quality(docs.select("text"), rules).where("kept"))
+
+
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
     return judge_quality(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")

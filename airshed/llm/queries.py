@@ -8,14 +8,13 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.compression import learn_floors
 from airshed.llm.decontamination import flag_contaminated
 from airshed.llm.language import identify_language, learn_profiles
 from airshed.llm.licenses import scan_licenses
 from airshed.llm.mixing import mix_sources, rotating_weights
 from airshed.llm.near_duplicates import group_near_duplicates
 from airshed.llm.notices import standard_notices
-from airshed.llm.quality import QualityRules, judge_quality
+from airshed.llm.quality import QualityRules, judge_quality, learn_floors
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.style_tree import extract_main_text
 from airshed.llm.url_labels import starter_labels

@@ -6,8 +6,8 @@ from collections import Counter
 
 import pytest
 
-from airshed.llm.compression import RatioFloors, learn_floors
-from airshed.llm.quality import QualityRules, drop_low_quality, judge_quality
+from airshed.llm.compression import RatioFloors
+from airshed.llm.quality import QualityRules, drop_low_quality, judge_quality, learn_floors
 from airshed.llm.queries import quality_verdicts
 from airshed.sources.dataset import read_table
 from tests.llm.texts import ODD_TEXTS, by_id, documents, made_up_words, prose, words_of
@@ -96,6 +96,12 @@ def test_neither_a_crowd_of_copies_nor_a_common_script_sets_the_floor_for_others
     assert rejected(spark, [cyrillic, *of_all_lengths(), *(f"{dense} {n}" for n in range(2_000))]) == []
 
 
+def test_junk_that_outnumbers_prose_does_not_lower_the_floor(spark):
+    stutters = [f"{prose(10, count)} " * (count // 10) for count in range(200, 1_000)]
+    texts = [" | ".join(made_up_words(300, 1)), *of_all_lengths(), *stutters]
+    assert rejected(spark, texts) == [(0, "repetitive")]
+
+
 def test_few_texts_set_no_floor_that_matters(spark):
     assert rejected(spark, [" | ".join(made_up_words(300, 1)), *(prose(390 + n, n) for n in range(5))]) == []
     assert learn_floors(documents(spark, [])) == learn_floors(documents(spark, [None, ""])) == RatioFloors()
