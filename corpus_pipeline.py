@@ -10,11 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.compression import learn_floors
 from airshed.llm.decontamination import drop_contaminated
 from airshed.llm.mixing import expand_copies, mix_sources, rotating_weights
 from airshed.llm.near_duplicates import drop_near_duplicates
-from airshed.llm.quality import QualityRules, drop_low_quality
+from airshed.llm.quality import QualityRules, drop_low_quality, learn_floors
 from airshed.llm.queries import SOURCE_WEIGHTS
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.words import word_count
