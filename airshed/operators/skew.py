@@ -19,28 +19,33 @@ _SLOTS = 1 << 15
 
 # A part holds about one in this many of all rows, so fewer slots than this are cut.
 _PARTS = 1 << 12
-_MIN_PART_ROWS = 256
 
 
-def _parts_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _parts_of_key(rows: DataFrame, keys: Sequence[str], min_part_rows: int) -> Column:
     """Into how many parts a key's rows are dealt."""
     typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
     slot = F.pmod(F.xxhash64(*typed), F.lit(_SLOTS))
     slots, loads = (column.to_pylist() for column in rows.groupBy(slot).count().toArrow().columns)
-    share = max(sum(loads) / _PARTS, _MIN_PART_ROWS)
+    share = max(sum(loads) / _PARTS, min_part_rows)
     hot = ({"slot": each, "parts": math.ceil(load / share)} for each, load in zip(slots, loads) if load > share)
     return F.coalesce(F.try_element_at(F.map_from_entries(literal_array(hot, "slot long, parts int")), slot), F.lit(1))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    min_part_rows: int = 256,
 ) -> DataFrame:
     """The result of `join_on`, with the `rows` of a hot key dealt over many tasks by their `spread_by` values.
 
     `lookup` should have few rows a key. The keys of `rows` are read once beforehand, so `stage` them if they are
     costly. A row's salt depends on nothing but its values, so a task that runs again deals its rows the same way.
+    A key of up to `min_part_rows` rows is not worth splitting; lower that for very wide rows.
     """
-    parts = _parts_of_key(rows, keys)
+    parts = _parts_of_key(rows, keys, min_part_rows)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
