@@ -5,6 +5,8 @@
    bucket's size, and the edges of one centre form its star.
 3. Each edge is measured on the full sets.
 4. A member that is too far from its centre may still be close to another member. `strays` finds those links.
+
+Every join on a bucket, a centre, a component or a set is salted, since one of each may hold much of the corpus.
 """
 
 from fractions import Fraction
@@ -21,7 +23,8 @@ from airshed.llm.minhash import Banding, shingle_sets
 from airshed.llm.sieve import sift
 from airshed.llm.strays import TILE_MEMBERS, is_similar, stray_links
 from airshed.operators.components import connected_components
-from airshed.operators.keys import first_per_key, join_on
+from airshed.operators.keys import first_per_key
+from airshed.operators.skew import salted_join
 from airshed.sources.storage import stage
 
 _SKETCH = pa.schema(
@@ -55,10 +58,11 @@ def star_edges(sketches: DataFrame) -> DataFrame:
     places = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = places.groupBy("bucket").count().where(F.col("count") > 1)
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
-    shared = stage(join_on(places, sizes, ["bucket"]).select("bucket", "doc_id", company.alias("company")))
+    sized = salted_join(places, sizes, ["bucket"], spread_by=["doc_id"])
+    shared = stage(sized.select("bucket", "doc_id", company.alias("company")))
     centres = shared.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("centre"))
-    edges = join_on(shared, centres, ["bucket"]).select("centre", F.col("doc_id").alias("member"))
-    return edges.where(F.col("centre") != F.col("member")).distinct()
+    edges = salted_join(shared, centres, ["bucket"], spread_by=["doc_id"]).where(F.col("centre") != F.col("doc_id"))
+    return edges.select("centre", F.col("doc_id").alias("member")).distinct()
 
 
 def _measured(edges: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -67,7 +71,8 @@ def _measured(edges: DataFrame, texts: DataFrame, shingle_words: int, threshold:
     texts, _ = sift(texts, involved)
     needed = first_per_key(texts.join(involved, "doc_id", "left_semi"), ["doc_id"], ["variant"])
     sets = stage(map_chunks(needed, partial(_full_sets, shingle_words), _SET))
-    pairs = edges.join(sets.toDF("member", "own"), "member").join(sets.toDF("centre", "central"), "centre")
+    members = edges.join(sets.toDF("member", "own"), "member")
+    pairs = salted_join(members, sets.toDF("centre", "central"), ["centre"], spread_by=["member"])
     compared = pairs.select(
         "centre",
         "member",
@@ -112,9 +117,9 @@ def group_near_duplicates(
 
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     representatives = with_words.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    named = representatives.join(join_on(components, smallest, ["component"]), "node", "left")
+    named = representatives.join(salted_join(components, smallest, ["component"], spread_by=["node"]), "node", "left")
     component_id = F.coalesce("smallest", "node", "doc_id")
-    return join_on(sketches, named, ["digest"], "left").select(
+    return salted_join(sketches, named, ["digest"], spread_by=["doc_id"], how="left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
     )
 

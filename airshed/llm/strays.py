@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.operators.keys import join_on
+from airshed.operators.skew import salted_join
 from airshed.sources.storage import stage, staged
 
 # A side of a tile holds about this many members, and fewer if their differences are long.
@@ -47,17 +47,18 @@ def _hopeful(spokes: DataFrame, threshold: Fraction) -> DataFrame:
     shared = entries.groupBy(bucket).agg(F.count("*").alias("holders"), F.bool_or(is_stray).alias("has_stray"))
     place = F.row_number().over(Window.partitionBy(spoke).orderBy(F.desc("holders"), "shingle")).cast("long")
     allowance = _excess(threshold, 0, 2 * place) - F.col("excess")
-    ranked = join_on(entries, shared.where("holders > 1 AND has_stray"), bucket).withColumn("allowance", allowance)
+    counted = salted_join(entries, shared.where("holders > 1 AND has_stray"), bucket, spread_by=["member"])
 
     def best_of(holders: Column) -> Column:
         least_excess = F.min(F.when(holders, F.col("excess"))).alias("excess")
         return F.struct(least_excess, F.max(F.when(holders, F.col("allowance"))).alias("allowance"))
 
-    with staged(ranked) as ranked:
+    with staged(counted.withColumn("allowance", allowance)) as ranked:
         best = ranked.groupBy(bucket).agg(best_of(is_stray).alias("of_strays"), best_of(F.lit(True)).alias("of_all"))
         partner = F.when(is_stray, F.col("of_all")).otherwise(F.col("of_strays"))
         fits = (partner["excess"] <= F.col("allowance")) & (F.col("excess") <= partner["allowance"])
-        return stage(spokes.join(join_on(ranked, best, bucket).where(fits), spoke, "left_semi"))
+        fitting = salted_join(ranked, best, bucket, spread_by=["member"]).where(fits)
+        return stage(spokes.join(fitting, spoke, "left_semi"))
 
 
 def _differing(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -112,7 +113,7 @@ def _links_by_tile(spokes: DataFrame, threshold: Fraction, tile_members: int) ->
         F.ceil(F.sum(load)).alias("columns"),
         F.count("*").alias("members"),
     )
-    unsettled = join_on(spokes, stars.where((F.col("rows") > 0) & (F.col("members") > 1)), ["centre"])
+    unsettled = salted_join(spokes, stars.where("rows > 0 AND members > 1"), ["centre"], spread_by=["member"])
     carried = ["centre", "member", "size", "difference"]
     strays = unsettled.where(is_stray).select(*carried, F.lit(True), own("rows"), every("columns"))
     members = unsettled.select(*carried, F.lit(False), every("rows"), own("columns"))
