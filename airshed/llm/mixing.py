@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from airshed.llm.arrays import mix
 from airshed.llm.budgets import fit_budget
 from airshed.operators.keys import join_on
+from airshed.operators.skew import salted_join
 from airshed.sources.storage import stage
 
 # `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
@@ -77,7 +78,8 @@ def _cut_offs(lots: DataFrame, quotas: DataFrame) -> DataFrame:
     """
     sliced = quotas.withColumn("slices", F.ceil(F.sqrt("count"))).withColumnRenamed("count", "documents")
     last_slice = F.pmod("lot", "slices").alias("last_slice")
-    counts = join_on(lots, sliced, ["source", "size"]).groupBy(*sliced.columns, last_slice).count()
+    dealt = salted_join(lots, sliced, ["source", "size"], spread_by=["lot"])
+    counts = dealt.groupBy(*sliced.columns, last_slice).count()
     before = F.sum("count").over(Window.partitionBy("source", "size").orderBy("last_slice")) - F.col("count")
     wanted = F.col("extra") - F.col("before")
     runs_out = ((wanted > 0) | (F.col("before") == 0)) & (wanted <= F.col("count"))

@@ -29,7 +29,8 @@ from airshed.llm import automata
 from airshed.llm.arrays import runs
 from airshed.llm.batches import map_batches, map_chunks, with_computed
 from airshed.llm.words import Words, word_count
-from airshed.operators.keys import first_per_key, join_on
+from airshed.operators.keys import first_per_key
+from airshed.operators.skew import salted_join
 from airshed.sources.storage import stage, staged
 
 # An anchor that weighs more than this is too common for one shard. The value changes no result.
@@ -119,7 +120,7 @@ def _recurring_anchors(texts: DataFrame, dealer: _Dealer) -> DataFrame:
     """For each document that has any, its anchors that occur again anywhere, with their `total` weight."""
     with staged(map_chunks(texts, dealer.anchors, _ANCHOR)) as anchors:
         totals = anchors.groupBy("anchor").agg(F.sum("weight").alias("total")).where(F.col("total") > 1)
-        recurring = join_on(anchors.drop("weight"), totals, ["anchor"])
+        recurring = salted_join(anchors.drop("weight"), totals, ["anchor"], spread_by=["doc_id"])
         return stage(recurring.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "total")).alias("recurring")))
 
 
