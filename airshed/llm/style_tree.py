@@ -22,7 +22,7 @@ from airshed.llm.addresses import host_of
 from airshed.llm.batches import batch_of, map_chunks, with_computed
 from airshed.llm.dom import ROOT, Page, parse_page
 from airshed.llm.pruning import main_blocks
-from airshed.operators.keys import join_on
+from airshed.operators.skew import salted_join
 from airshed.sources.storage import stage
 
 # Each further style of a node shifts this much less weight to its descendants, and more to its own presentation.
@@ -31,9 +31,6 @@ _ATTENUATION = 0.9
 # Below this share of varying text, a site's pages are copies of one another, and a branch holds nothing of its own.
 _NEGLIGIBLE = 0.1
 
-# A site is cut into parts that each hold at most one in this many of all pages. So fewer sites than this are cut.
-_PAGE_PARTS = 4_096
-
 _NO_PARENT = -1
 
 _OBSERVATION = pa.schema(
@@ -120,7 +117,7 @@ def _merged_nodes(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     content = F.coalesce((site_pages * F.try_divide("novel_chars", "distinct_chars") - 1) / (site_pages - 1), F.lit(0))
     # Rounded, so that the order in which the sums were added up decides no tie.
     measures = {"presentation": F.round(presentation, 9), "content": F.round(content, 9)}
-    return join_on(nodes, sites, ["site"]).where(is_common).withColumns(measures)
+    return salted_join(nodes, sites, ["site"], spread_by=["node"]).where(is_common).withColumns(measures)
 
 
 def _rate_tree(nodes: list[dict], threshold: float) -> Iterator[tuple]:
@@ -175,16 +172,9 @@ def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
     spread over salted parts, and each part gets a copy of the template.
     """
     telling = (field.name for field in pages.schema if isinstance(field.dataType, IntegralType | StringType))
-    lot = F.xxhash64(*(F.col("row")[name] for name in telling))
+    spread_by = [F.col("row")[name] for name in telling]
     rows = pages.select(_site(), F.struct("*").alias("row"))
-    sizes = stage(rows.groupBy("site").count())
-    n_pages = sizes.agg(F.sum("count")).first()[0] or 1
-    sizes = sizes.select("site", F.ceil(F.col("count") * _PAGE_PARTS / n_pages).alias("parts"))
-    large, parts = F.broadcast(sizes.where(F.col("parts") > 1)), F.coalesce("parts", F.lit(1))
-
-    salted = join_on(rows, large, ["site"], "left").withColumn("part", F.pmod(lot, parts))
-    copies = join_on(templates, large, ["site"], "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(stage(copies.drop("parts")), ["site", "part"], "left").select("row", "noisy")
+    return salted_join(rows, stage(templates), ["site"], spread_by, how="left", min_part_rows=1).select("row", "noisy")
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
