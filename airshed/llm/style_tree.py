@@ -4,17 +4,16 @@ The pages of a host are merged into one tree, in which elements with the same pa
 as the pages differ in it: in its presentation, which is the sequence of its children, or in its content. Both are
 measured by entropy. A branch in which nothing matters is the site's template, and is cut from every page.
 
-The merge is an aggregation of counts, so no task holds a host's pages, however many it has.
+The merge and the rating are aggregations, so no task holds a host's pages or its tree, however large they are.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType, StringType
 from xxhash import xxh3_64_intdigest
 
@@ -33,14 +32,16 @@ _NEGLIGIBLE = 0.1
 
 _NO_PARENT = -1
 
+# A template of up to this many nodes is handed to each page whole. In a larger one, each page looks up its own nodes.
+HANDED_NODES = 2_000
+
+_KEY = ["site", "node"]
+
 _OBSERVATION = pa.schema(
     {"site": pa.int64(), "node": pa.int64(), "parent": pa.int64(), "is_style": pa.bool_(), "value": pa.int64()}
     | {"chars": pa.int64()}
 )
-_RATING = pa.schema(
-    {"site": pa.int64(), "node": pa.int64(), "parent": pa.int64(), "pages": pa.int64(), "importance": pa.float64()}
-    | {"noisy": pa.bool_()}
-)
+_PAGE_NODE = pa.schema({"site": pa.int64(), "page": pa.binary(), "node": pa.int64()})
 _MAIN_TEXT = pa.schema({"text": pa.string(), "n_chars": pa.int64()})
 
 
@@ -49,13 +50,11 @@ class TemplateRules:
     """When a branch is template.
 
     Its importance must be below `threshold` times that of the site's main content. It must also occur on `min_pages`
-    of the site's pages (or on all, if it has fewer) and on `min_share` of them. So a site's tree has no more nodes
-    than 1 / `min_share` of its average pages have, whatever its size.
+    of the site's pages (or on all, if it has fewer), however small a share of the site that is.
     """
 
     threshold: float = 0.7
     min_pages: int = 3
-    min_share: float = 0.01
 
 
 def _site() -> Column:
@@ -111,7 +110,7 @@ def _merged_nodes(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     nodes = stage(nodes.where(F.col("pages") > 1))
     sites = nodes.where(F.col("node") == ROOT).select("site", F.col("pages").alias("site_pages"))
     on_pages, site_pages = F.col("pages"), F.col("site_pages")
-    is_common = on_pages >= F.greatest(F.least(F.lit(rules.min_pages), site_pages), rules.min_share * site_pages)
+    is_common = on_pages >= F.least(F.lit(rules.min_pages), site_pages)
     presentation = 1 - F.col("style_sameness") / (on_pages * F.ln(on_pages))
     # Scaled to be 0 if every text is on all pages, and 1 if each is on a single one.
     content = F.coalesce((site_pages * F.try_divide("novel_chars", "distinct_chars") - 1) / (site_pages - 1), F.lit(0))
@@ -120,43 +119,75 @@ def _merged_nodes(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     return salted_join(nodes, sites, ["site"], spread_by=["node"]).where(is_common).withColumns(measures)
 
 
-def _rate_tree(nodes: list[dict], threshold: float) -> Iterator[tuple]:
-    """The composite importance of each node of one site, from the leaves up, and whether its branch is noisy."""
-    children = defaultdict(list)
-    for node in sorted(nodes, key=lambda node: node["node"]):
-        children[node["parent"]].append(node)
-    top_down = list(children[_NO_PARENT])
-    for node in top_down:
-        top_down += children[node["node"]]
-        # Text in branches that are too rare to be in the tree is wholly the pages' own.
-        node["rare_chars"] = node["chars"] - node["own_chars"] - sum(child["chars"] for child in children[node["node"]])
-
-    texts = [(n["distinct_chars"], n["content"]) for n in top_down] + [(n["rare_chars"], 1.0) for n in top_down]
-    _, main_content = max(texts, key=lambda text: text[0] * text[1])
-    varies = sum(chars * (content - _NEGLIGIBLE) for chars, content in texts) > 0
-    cut_off = threshold * main_content if varies else 0.0
-
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        weighted = node["own_chars"] * node["content"] + node["rare_chars"]
-        weighted += sum(child["chars"] * child["importance"] for child in below)
-        inherited = _ATTENUATION ** node["styles"] if node["chars"] > node["own_chars"] else 1.0
-        node["importance"] = (1 - inherited) * node["presentation"] + inherited * weighted / node["chars"]
-        node["noisy"] = (
-            max(node["importance"], node["content"]) < cut_off
-            and node["rare_chars"] <= _NEGLIGIBLE * node["chars"]
-            and all(child["noisy"] for child in below)
-        )
-        yield tuple(node[name] for name in _RATING.names)
+def _child_sums(nodes: DataFrame, value: Column) -> DataFrame:
+    """For each node that has children among these, the `total` of their values."""
+    children = nodes.where(F.col("parent") != _NO_PARENT)
+    return children.groupBy("site", F.col("parent").alias("node")).agg(F.sum(value).alias("total"))
+
+
+def _weighed(nodes: DataFrame) -> DataFrame:
+    """Add each node's own `weight`, which is importance times characters, and the `inherited` share of those below."""
+    chars, own_chars = F.col("chars"), F.col("own_chars")
+    # Text in branches that are on too few pages to be in the tree is wholly the pages' own.
+    rare_chars = chars - own_chars - F.coalesce("total", F.lit(0))
+    inherited = F.when(chars > own_chars, F.pow(F.lit(_ATTENUATION), "styles")).otherwise(1.0)
+    weight = (1 - inherited) * chars * F.col("presentation") + inherited * (own_chars * F.col("content") + rare_chars)
+    added = {"rare_chars": rare_chars, "inherited": inherited, "weight": weight}
+    return nodes.join(_child_sums(nodes, chars), _KEY, "left").withColumns(added).drop("total")
+
+
+def _jumps(nodes: DataFrame) -> Iterator[DataFrame]:
+    """Each node's `ancestor` 1, 2, 4, ... levels up, with the product of what is `inherited` on the way there."""
+    jump = nodes.where(F.col("parent") != _NO_PARENT).select(*_KEY, F.col("parent").alias("ancestor"), "inherited")
+    yield jump
+    while not (unfinished := jump.where(F.col("ancestor") != ROOT)).isEmpty():
+        onward = jump.toDF("site", "ancestor", "further", "passed_on")
+        doubled = salted_join(unfinished, onward, ["site", "ancestor"], spread_by=["node"])
+        inherited = (F.col("inherited") * F.col("passed_on")).alias("inherited")
+        jump = stage(doubled.select(*_KEY, F.col("further").alias("ancestor"), inherited))
+        yield jump
+
+
+def _descendant_sums(nodes: DataFrame, value: Column, jumps: Sequence[DataFrame], share: Column) -> DataFrame:
+    """For each node above any of these, the `total` of their values, of which each jump passes on a `share`.
+
+    Every jump doubles the levels that a total covers, so even a very deep tree takes few of them.
+    """
+    totals = _child_sums(nodes, value)
+    passed_up = F.struct(F.col("ancestor").alias("node"), (share * F.col("total")).alias("total"))
+    for jump in jumps:
+        both = totals.join(jump, _KEY, "left").select("site", F.inline(F.array(F.struct("node", "total"), passed_up)))
+        totals = both.where(F.col("node").isNotNull()).groupBy(*_KEY).agg(F.sum("total").alias("total"))
+    return totals
+
+
+def _cut_offs(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each site's `cut_off`, below which a node is unimportant. It is 0 if the site's pages are mere copies."""
+    own = F.struct(F.col("distinct_chars").alias("chars"), "content")
+    rare = F.struct(F.col("rare_chars").cast("double").alias("chars"), F.lit(1.0).alias("content"))
+    chars, content = F.col("chars"), F.col("content")
+    main_content = F.min(F.struct(-F.round(chars * content, 6), content))["content"]
+    varies = F.round(F.sum(chars * (content - _NEGLIGIBLE)), 6) > 0
+    texts = nodes.select("site", F.inline(F.array(own, rare)))
+    return texts.groupBy("site").agg(F.when(varies, threshold * main_content).otherwise(0.0).alias("cut_off"))
 
 
 def site_style_trees(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each `site`'s tree: every `node` with its `parent`, its `pages`, its `importance`, and whether it is `noisy`."""
+    nodes = stage(_weighed(_merged_nodes(pages, rules)))
+    jumps = list(_jumps(nodes))
 
-    def rate_site(nodes: pa.Table) -> pa.Table:
-        return pa.table(batch_of(_rate_tree(nodes.to_pylist(), rules.threshold), _RATING))
+    below = _descendant_sums(nodes, F.col("weight"), jumps, share=F.col("inherited"))
+    weight = F.col("weight") + F.col("inherited") * F.coalesce("total", F.lit(0))
+    judged = salted_join(nodes, _cut_offs(nodes, rules.threshold), ["site"], spread_by=["node"])
+    importance = F.round(weight / F.col("chars"), 9)
+    rated = stage(judged.join(below, _KEY, "left").withColumn("importance", importance).drop("total"))
 
-    return _merged_nodes(pages, rules).groupBy("site").applyInArrow(rate_site, from_arrow_schema(_RATING))
+    has_rare_text = F.col("rare_chars") > _NEGLIGIBLE * F.col("chars")
+    matters = (F.greatest("importance", "content") >= F.col("cut_off")) | has_rare_text
+    holders = _descendant_sums(rated.where(matters), F.lit(1), jumps, share=F.lit(1))
+    noisy = (~matters & F.col("total").isNull()).alias("noisy")
+    return rated.join(holders, _KEY, "left").select(*_KEY, "parent", "pages", "importance", noisy)
 
 
 def _prune(chunk: pa.RecordBatch) -> Iterator[tuple[str, int]]:
@@ -165,26 +196,57 @@ def _prune(chunk: pa.RecordBatch) -> Iterator[tuple[str, int]]:
         yield text, len(text)
 
 
-def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each page as a `row`, with the `noisy` nodes of its site.
+def _page_nodes(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    pages = zip(chunk["site"].to_pylist(), chunk["page"].to_pylist(), map(parse_page, chunk["text"].to_pylist()))
+    nodes = ((site, digest, node) for site, digest, page in pages for node in {e.node for e in page.elements})
+    return batch_of(nodes, _PAGE_NODE)
+
+
+def _look_up(rows: DataFrame, templates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each page's `row` with its template, if it has one.
 
-    The templates of a whole crawl are too many to broadcast. So a large site's pages, and those without a site, are
-    spread over salted parts, and each part gets a copy of the template.
+    The templates of a whole crawl are too many to broadcast. So the pages of a common key, and those without a site,
+    are spread over salted parts, and each part gets a copy of the template.
     """
-    telling = (field.name for field in pages.schema if isinstance(field.dataType, IntegralType | StringType))
-    spread_by = [F.col("row")[name] for name in telling]
+    fields = rows.schema["row"].dataType
+    spread_by = [F.col("row")[field.name] for field in fields if isinstance(field.dataType, IntegralType | StringType)]
+    return salted_join(rows, stage(templates), keys, spread_by, how="left", min_part_rows=1)
+
+
+def _with_own_nodes(rows: DataFrame, noisy: DataFrame) -> DataFrame:
+    """Each page's `row` with just those `noisy` nodes of its site that it has itself. This takes one more parse."""
+    markup = F.make_valid_utf8("row.html")
+    rows = stage(rows.withColumn("page", F.unhex(F.sha2(markup, 256))))
+    nodes = stage(map_chunks(rows.select("site", "page", markup.alias("text")), _page_nodes, _PAGE_NODE).distinct())
+    found = salted_join(nodes, noisy, _KEY, spread_by=["page"])
+    return _look_up(rows, found.groupBy("site", "page").agg(F.collect_list("node").alias("noisy")), ["site", "page"])
+
+
+def _with_templates(pages: DataFrame, noisy: DataFrame, handed_nodes: int) -> DataFrame:
+    """Each page as a `row`, with a list that holds all its `noisy` nodes and does not grow with its site."""
     rows = pages.select(_site(), F.struct("*").alias("row"))
-    return salted_join(rows, stage(templates), ["site"], spread_by, how="left", min_part_rows=1).select("row", "noisy")
+    listed = F.collect_list("node").alias("noisy")
+    large = noisy.groupBy("site").agg((F.count("*") > handed_nodes).alias("is_large")).where("is_large")
+    if large.isEmpty():
+        return _look_up(rows, noisy.groupBy("site").agg(listed), ["site"]).select("row", "noisy")
+
+    small = noisy.join(large, "site", "left_anti").groupBy("site").agg(listed)
+    marked = _look_up(rows, small.unionByName(large, allowMissingColumns=True), ["site"])
+    handed = marked.where(F.col("is_large").isNull()).select("row", "noisy")
+    return handed.union(_with_own_nodes(marked.where("is_large").select("site", "row"), noisy).select("row", "noisy"))
 
 
-def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: TemplateRules = TemplateRules(), handed_nodes: int = HANDED_NODES
+) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and its `n_chars`. The host of its `url` names its site.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an empty
     line. Null or empty markup gives an empty text. A page without a host, or alone on it, or on a site of mere copies,
     is judged by its own markup only (see `pruning`). Repeated rows count as pages, and get the same text.
+    `handed_nodes` only decides how templates reach their pages, and changes no result.
     """
-    noisy = site_style_trees(pages, rules).where("noisy").groupBy("site").agg(F.collect_list("node").alias("noisy"))
-    marked = _with_templates(pages.drop(*_MAIN_TEXT.names), noisy)
+    noisy = stage(site_style_trees(pages, rules).where("noisy").select(*_KEY))
+    marked = _with_templates(pages.drop(*_MAIN_TEXT.names), noisy, handed_nodes)
     extracted = with_computed(marked, _prune, _MAIN_TEXT, text=F.make_valid_utf8("row.html"), noisy=F.col("noisy"))
     return extracted.select("row.*", *_MAIN_TEXT.names)

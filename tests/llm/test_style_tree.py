@@ -46,6 +46,32 @@ def test_entropy_alone_finds_the_template(spark):
     assert extracted(spark, pages) == ["\n\n".join(article(n)) for n in [*range(32), *[0] * 60]]
 
 
+def section_page(blocks):
+    """A page with another layout than `anonymous_page`, and just as unmarked."""
+    story = "".join(f"<p>{each}" for each in blocks)
+    return f"<section><div>The Aldwick Almanac</div><div>{story}</div><div>{prose(60, -998)}</div></section>"
+
+
+def test_a_minority_layout_is_cleaned_on_a_large_host(spark):
+    markups = [anonymous_page(n, article(n)) if n >= 5 else section_page(article(n)) for n in range(1_000)]
+    pages = [(f"http://large.example/{n}", markup) for n, markup in enumerate(markups)]
+    assert extracted(spark, pages) == ["\n\n".join(article(n)) for n in range(1_000)]
+
+
+def test_a_template_too_large_to_hand_out_is_looked_up_by_each_page(spark):
+    pages = [(n, "http://large.example/", anonymous_page(n % 30, article(n % 30))) for n in range(35)]
+    pages += [(n, "http://small.example/", section_page(article(n % 30))) for n in range(35, 40)]
+    pages += [(40, "http://large.example/", None), (41, None, "<p>alone")]
+    rows = by_id(extract_main_text(frame(spark, PAGES, pages), handed_nodes=2), "page_id")
+    assert [row["text"] for row in rows] == [*("\n\n".join(article(n % 30)) for n in range(40)), "", "alone"]
+
+
+def test_importance_is_passed_up_through_every_level_of_a_deep_tree(spark):
+    pages = [(n, "http://deep.example/", "<div>" * 21 + prose(20, n)) for n in range(3)]
+    expected = [(pytest.approx(0.9**height), False) for height in range(21, -1, -1)]
+    assert listed(site_style_trees(frame(spark, PAGES, pages)), "importance", "noisy") == expected
+
+
 @pytest.mark.parametrize("url", ["http://large.example/", None])
 def test_one_site_is_spread_over_the_tasks_when_templates_are_not_broadcast(spark, url):
     pages = frame(spark, PAGES, [(n, url, anonymous_page(n % 40, article(n % 40))) for n in range(400)])
