@@ -80,9 +80,9 @@ class _PieceIndex:
         words = _normal_words(items["text"])
         self.item_ids = items["item_id"].to_pylist()
         self.hashes, self.bounds, self.sizes = words.hashes, words.bounds, words.counts
-        self.budgets = self.sizes * error_percent // 100
+        self.budgets = np.where(self.sizes >= min_words, self.sizes * error_percent // 100, 0)
 
-        n_pieces = np.where(self.sizes >= max(min_words, 1), self.budgets + 1, 0)
+        n_pieces = np.where(self.sizes > 0, self.budgets + 1, 0)
         owners = np.repeat(np.arange(len(items)), n_pieces)
         ordinals = ranges(np.zeros_like(n_pieces), n_pieces)
         offsets, ends = ((ordinals + edge) * self.sizes[owners] // n_pieces[owners] for edge in (0, 1))
@@ -151,8 +151,9 @@ def flag_contaminated(
     rounded down. Each leak gives that `distance`, the `item_id`, its `item_words`, and the `end_word` after which the
     first closest run ends. The closest leaks come first, then by item.
 
-    Items of fewer than `min_words` words occur by chance and are not looked for, nor are null ones. A repeated item
-    counts once. A null or empty text has no leaks. Documents are judged row by row, whatever their ids.
+    An item of fewer than `min_words` words is allowed no edit, since near misses of it occur by chance. Even one of a
+    single word is looked for; only an item without any word matches nothing. A repeated item counts once. A null or
+    empty text has no leaks. Documents are judged row by row, whatever their ids.
     """
     if not 0 <= error_percent < 100:
         raise ValueError(f"error_percent must be from 0 to 99, not {error_percent}")

@@ -59,7 +59,19 @@ def test_case_punctuation_and_spacing_hide_nothing(spark):
     texts = [disguised, f"序{unspaced}終", f"{prose(300_000, 1)} {item}", item[:25], item[25:], *ODD_TEXTS]
     benchmark = frame(spark, ITEMS, [(1, item), (1, item), (None, unspaced), (3, None), (4, ""), (5, "one")])
     rows = by_id(flag_contaminated(documents(spark, texts), benchmark))
-    assert [[leak["item_id"] for leak in row["leaks"]] for row in rows] == [[1], [None], [1]] + [[]] * (len(texts) - 3)
+    assert "one" in texts[2].split()
+    expected = [[1], [None], [1, 5], *([5] if text == "one" else [] for text in texts[3:])]
+    assert [[leak["item_id"] for leak in row["leaks"]] for row in rows] == expected
+
+
+def test_a_short_item_is_found_verbatim_but_not_edited(spark):
+    benchmark = frame(spark, ITEMS, [(1, "Which river runs past the old mill?"), (2, "Aldwick Bridge"), (3, "?!")])
+    quoting = ["Quiz: which RIVER runs past the old mill", "on Aldwick bridge today"]
+    clean = ["which road runs past the old mill", "to Aldwick", "Bridge ahead?!"]
+    docs = frame(spark, "doc_id bigint, text string", enumerate(quoting + clean)).coalesce(1)
+    leaks = [[tuple(leak.values()) for leak in row["leaks"]] for row in by_id(flag_contaminated(docs, benchmark))]
+    assert leaks == [[(0, 1, 7, 8)], [(0, 2, 2, 3)], [], [], []]
+    assert listed(drop_contaminated(docs, benchmark), "doc_id") == [2, 3, 4]
 
 
 def test_a_phrase_that_all_items_share_hides_no_leak_and_makes_none(spark):
