@@ -3,6 +3,8 @@
 import codecs
 import re
 import zlib
+from collections.abc import Callable
+from functools import partial
 
 import zstandard
 
@@ -11,6 +13,9 @@ from airshed.llm.warc import Message
 # A payload that would inflate beyond this is reported as undecodable, and is never cut short.
 MAX_INFLATED_BYTES = 256 << 20
 
+# Zstandard takes no limit on its output. Fed this much at a time, it yields about 32 MB at most before the next check.
+_FED_BYTES = 1_024
+
 _CHUNK_HEADER = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.ASCII | re.IGNORECASE)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
@@ -40,21 +45,31 @@ def entity(response: Message) -> bytes:
     return _unchunked(response.body) if is_chunked else response.body
 
 
-def _inflate(data: bytes, coding: str) -> bytes:
+def _decoder(data: bytes, coding: str) -> Callable:
+    """What starts the decoding of one frame or member of the data."""
     if coding == "zstd":
-        inflated = zstandard.ZstdDecompressor().stream_reader(data).read(MAX_INFLATED_BYTES + 1)
-        is_whole = bool(inflated)
-    elif coding in ("gzip", "x-gzip", "deflate"):
+        return zstandard.ZstdDecompressor().decompressobj
+    if coding in ("gzip", "x-gzip", "deflate"):
         # Servers send "deflate" both with a zlib header and without.
         is_bare = coding == "deflate" and int.from_bytes(data[:2]) % 31 != 0
-        stream = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
-        inflated = stream.decompress(data, MAX_INFLATED_BYTES + 1)
-        is_whole = stream.eof
-    else:
-        raise Undecodable(f"unknown content encoding {coding}")
-    if not is_whole or len(inflated) > MAX_INFLATED_BYTES:
-        raise Undecodable(f"{coding} stream is cut short or too large")
-    return inflated
+        return partial(zlib.decompressobj, -zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+    raise Undecodable(f"unknown content encoding {coding}")
+
+
+def _inflate(data: bytes, coding: str) -> bytes:
+    """All frames or members joined. Each must reach its end, and only a padding of zeros may follow the last."""
+    start_stream, padding_start = _decoder(data, coding), len(data.rstrip(b"\0"))
+    stream, inflated, position = start_stream(), bytearray(), 0
+    while fed := data[position : position + _FED_BYTES]:
+        inflated += stream.decompress(fed)
+        if len(inflated) > MAX_INFLATED_BYTES:
+            break
+        position += len(fed) - len(stream.unused_data)
+        if stream.eof:
+            if position >= padding_start:
+                return bytes(inflated)
+            stream = start_stream()
+    raise Undecodable(f"{coding} stream is cut short or too large")
 
 
 def decompressed(payload: bytes, content_encoding: str | None) -> bytes:

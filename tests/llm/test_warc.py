@@ -11,6 +11,7 @@ import zstandard
 
 from airshed.llm.derivatives import build_derivatives, derive_records
 from airshed.llm.warc import parse_record, read_records, write_records
+from tests.llm.texts import prose
 from tests.samples import frame, listed, records
 
 PAGE = '<title>T &amp; U</title><meta name=k content=v><script>x</script><p>café <a HREF="/?a&amp;b">here</a><p>end'
@@ -101,6 +102,19 @@ def test_payloads_are_decoded_as_a_browser_would(spark):
     assert [parse_record(row["record"]).body.decode() for row in conversions] == [text] * len(blocks)
 
 
+@pytest.mark.parametrize(("coding", "compress"), [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_a_compressed_payload_is_converted_whole_or_not_at_all(spark, coding, compress):
+    parts = [prose(60_000, 1).encode(), b"", b" the end"]
+    first, whole = compress(parts[0]), b"".join(map(compress, parts))
+    # These are made up for the test: streams that are cut short or followed by junk.
+    damaged = [first[:-100], whole[:-1], whole[: len(first) + 2], whole + b"not a frame"]
+    headers = f"Content-Type: text/plain\r\nContent-Encoding: {coding}"
+    rows = derived(spark, *(record(response(body, headers)) for body in [whole, whole + bytes(9), *damaged]))
+    conversions = [parse_record(row["record"]).body for row in rows if row["warc_type"] == "conversion"]
+    assert list(map(sha1, conversions)) == [sha1(b"".join(parts))] * 2
+    assert [row["problem"] for row in rows if row["warc_type"] == "metadata"] == [None] * 2 + ["undecodable"] * 4
+
+
 def test_every_response_and_every_damaged_record_is_accounted_for(spark):
     rows = derived(
         spark,
