@@ -1,4 +1,4 @@
-"""The customary wordings by which a text declares its licence, by SPDX identifier."""
+"""The customary wordings by which a text declares its licence or sets out its terms, by SPDX identifier."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,58 @@ _WORDINGS = {
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero"],
 }
 
+# Clauses by which a licence's body is known without its name. Related bodies are nearly alike and differ from copy to
+# copy in their holder, so these are passages that name no holder and that no related licence shares.
+_CLAUSES = {
+    "BSD-2-Clause": [
+        # The longer BSD licences hold both conditions and the disclaimer too, but have more conditions between them.
+        # With more words around that seam they would match as well.
+        "documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED",
+    ],
+    "BSD-3-Clause": [
+        f"other materials provided with the distribution. {number} {opening}"
+        for number in ("3.", "*")
+        for opening in ("Neither the name", "The name of", "The names of")
+    ],
+    "Apache-2.0": [
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+        "irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+        "sublicense, and distribute the Work and such Derivative Works in Source or Object form",
+    ],
+    "MPL-2.0": [
+        "under intellectual property rights (other than patent or trademark) Licensable by such Contributor to use, "
+        "reproduce, make available, modify, display, perform, distribute, and otherwise exploit its Contributions",
+    ],
+    "CC0-1.0": [
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders "
+        "all of Affirmer's Copyright and Related Rights",
+    ],
+    "GPL-2.0": [
+        "You may copy and distribute the Program (or a work based on it, under Section 2) in object code or executable "
+        "form under the terms of Sections 1 and 2 above",
+    ],
+    "GPL-3.0": [
+        "the special requirements of the GNU Affero General Public License, section 13, concerning interaction through "
+        "a network will apply to the combination as such",
+    ],
+    "LGPL-2.1": [
+        "a copy of the library already present on the user's computer system, rather than copying library functions "
+        "into the executable",
+    ],
+    "LGPL-3.0": [
+        "You may convey a Combined Work under terms of your choice that, taken together, effectively do not restrict "
+        "modification of the portions of the Library contained in the Combined Work",
+    ],
+    "AGPL-3.0": [
+        "if you modify the Program, your modified version must prominently offer all users interacting with it "
+        "remotely through a computer network",
+    ],
+    "GFDL-1.3": [
+        "The operator of an MMC Site may republish an MMC contained in the site under CC-BY-SA on the same site at any "
+        "time before August 1, 2009, provided the MMC is eligible for relicensing",
+    ],
+}
+
 # The GNU licences: identifier, name and versions.
 _GNU = (
     ("GPL", "General Public License", ("2", "3")),
@@ -67,7 +119,9 @@ def _all_wordings() -> dict[str, list[str]]:
     for short, name in _COMMONS.items():
         for version in _COMMONS_VERSIONS:
             wordings[f"CC-{short}-{version}"] = [f"CC {short} {version}", f"Creative Commons {name} {version}"]
-    return wordings
+        # The legal code of version 3.0 names itself only in this way.
+        wordings[f"CC-{short}-3.0"].append(f"{name.replace('NoDerivatives', 'NoDerivs')} 3.0 Unported")
+    return {name: [*texts, *_CLAUSES.get(name, ())] for name, texts in wordings.items()}
 
 
 def standard_notices(spark: SparkSession) -> DataFrame:

@@ -77,6 +77,39 @@ def test_a_notice_is_not_also_taken_for_one_that_is_worded_nearly_alike(spark):
     ]
 
 
+def bsd_body(marks, holder):
+    """The BSD licence with one condition for each of the marks."""
+    conditions = [
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        f"Neither the name of {holder} nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ]
+    listing = "\n".join(f"{mark} {condition}" for mark, condition in zip(marks, conditions))
+    return (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        f"the following conditions are met:\n{listing}\nTHIS SOFTWARE IS PROVIDED BY {holder.upper()} AND CONTRIBUTORS "
+        '"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF '
+        f"MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {holder.upper()} OR "
+        "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+        "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; "
+        "OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+        "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, "
+        "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+    )
+
+
+def test_a_body_without_its_name_gets_its_own_licence_only(spark):
+    # The second holder is made up for the test.
+    holders = ["the copyright holder", "Aldwick Mill Software"]
+    listings = [["1.", "2."], ["*"] * 2, ["1.", "2.", "3."], ["*"] * 3]
+    bodies = {bsd_body(marks, holder): f"BSD-{len(marks)}-Clause" for marks in listings for holder in holders}
+    scanned = by_id(scan_licenses(documents(spark, list(bodies)), standard_notices(spark)))
+    assert [row["licenses"] for row in scanned] == [[name] for name in bodies.values()]
+
+
 def test_a_notice_counts_anywhere_but_not_when_scattered(spark):
     filler = prose(100_000, 1)
     rows = [(1, f"{filler} a b c d"), (2, f"a b c {filler} b c d"), (3, "a b c d"), (3, "a b c d"), (None, "a b c d")]
