@@ -1,5 +1,6 @@
 """The jobs that go through several layers."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
@@ -12,12 +13,13 @@ from airshed.operators.refine import refine
 from airshed.plans import gold, silver
 from airshed.plans.ingest import ingest_live
 from airshed.plans.lake import Lake
-from airshed.quality.gate import QualityReport, inspect_runs
+from airshed.quality.gate import QualityReport
 from airshed.quality.rules import DEFAULT_RULES, Rule
+from airshed.quality.run_reports import cumulative_reports
 from airshed.sources.api import Source
 from airshed.sources.bronze import parse_envelopes
-from airshed.sources.runs import Run, in_parts, runs_table
-from airshed.sources.storage import stage
+from airshed.sources.runs import Run, among, in_parts, record_for_runs, runs_table
+from airshed.sources.storage import release, stage, stage_step
 from airshed.sources.tables import partitions_of
 
 
@@ -46,48 +48,48 @@ def _with_run_numbers(stored: DataFrame, stretch: Sequence[Run]) -> DataFrame:
     return stored.join(F.broadcast(clocks), "ingested_at", "left")
 
 
-def _reported_as_new(lake: Lake, run: Run) -> dict[tuple, int]:
-    """The new violations of the earlier runs that share this run's clock, and so its stamp."""
-    same_clock = (F.col("checked_at") == as_utc(run.started_at)) & (F.col("run_id") < run.run_id)
-    stored = lake.reports.read([str(run.date)]).where(same_clock)
-    counts = stored.select("rule_set", "check_name", F.posexplode("violations.new_count").alias("place", "new"))
-    return {row[:-1]: row[-1] for row in counts.groupBy("rule_set", "check_name", "place").sum("new").collect()}
+def _gate(lake: Lake, readings: DataFrame, stretch: Sequence[Run], rules: Sequence[Rule]) -> set[int]:
+    """Store the runs' reports, and return the ids of those that were not blocked."""
+    first = stretch[0]
+    same_clock = (F.col("checked_at") == as_utc(first.started_at)) & (F.col("run_id") < first.run_id)
+    earlier = lake.reports.read([str(first.date)]).where(same_clock)
+    reports = stage_step(lambda: cumulative_reports(readings, rules, stretch, earlier))
+    record_for_runs(lake.reports, stretch, reports)
+    passing = {row.run_id for row in reports.where(~F.col("run_failed")).select("run_id").distinct().collect()}
+    release(reports)
+    return passing
 
 
-def _publish_last_passing(lake: Lake, readings: DataFrame, reports: dict[Run, QualityReport]) -> None:
-    passing = [(number, run) for number, run in enumerate(reports) if not reports[run].blocked]
-    if passing:
-        number, run = passing[-1]
-        gold.rebuild(lake.gold, readings.where(F.coalesce("run_number", F.lit(0)) <= number), run)
-
-
-def _run_part(
-    lake: Lake, registry: DataFrame, source: Source, part: Sequence[Run], rules: Sequence[Rule]
-) -> dict[Run, QualityReport]:
-    all_reports = {}
+def _run_part(lake: Lake, registry: DataFrame, source: Source, part: Sequence[Run], rules: Sequence[Rule]) -> None:
     for stretch in _split_at_repeated_clocks(part):
         landed = ingest_live(lake, registry, source, stretch).landed()
         silver.add_new(lake.silver, refine(parse_envelopes(landed)))
         readings = _with_run_numbers(lake.silver.read(), stretch)
-        reports = inspect_runs(readings, rules, stretch, cumulative=True)
-        if (first := reports[stretch[0]]).blocked:
-            reports[stretch[0]] = first.discounting(_reported_as_new(lake, stretch[0]))
-        gold.record_reports(lake, reports)
-        _publish_last_passing(lake, readings, reports)
-        all_reports |= reports
-    return all_reports
+        if passing := _gate(lake, readings, stretch, rules):
+            last = max(number for number, run in enumerate(stretch) if run.run_id in passing)
+            gold.rebuild(lake.gold, readings.where(F.coalesce("run_number", F.lit(0)) <= last), stretch[last])
 
 
-def run_cycles(
+def run_backlog(
     lake: Lake, registry: DataFrame, source: Source, runs: Iterable[Run], rules: Sequence[Rule] = DEFAULT_RULES
-) -> dict[Run, QualityReport]:
+) -> list[Run]:
     """The hourly job: ingest, load Silver, gate all of Silver, and publish Gold unless it is blocked.
 
     A scheduler passes the current run. Each part of a backlog takes the same few Spark jobs as a single
     run, and ends as if its runs had gone one by one: each is judged on Silver as it would have found it,
     and Gold is that of the last run that was not blocked. A blocked run keeps its Bronze and Silver rows,
-    and its stored report is marked `run_failed`. Returns the reports of the last part; the lake has all.
+    and its stored report is marked `run_failed`. Returns the runs of the last part; no report is collected.
     """
     for part in in_parts(runs):
-        reports = _run_part(lake, registry, source, part, rules)
-    return reports
+        _run_part(lake, registry, source, part, rules)
+    return part
+
+
+def run_cycles(
+    lake: Lake, registry: DataFrame, source: Source, runs: Iterable[Run], rules: Sequence[Rule] = DEFAULT_RULES
+) -> dict[Run, QualityReport]:
+    """`run_backlog`, then read back the reports of the last part for the caller. The lake has all."""
+    part, stored = run_backlog(lake, registry, source, runs, rules), defaultdict(list)
+    for row in lake.reports.read({str(run.date) for run in part}).where(among(part)).collect():
+        stored[row.run_id].append(row)
+    return {run: QualityReport.from_stored(stored[run.run_id]) for run in part}

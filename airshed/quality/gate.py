@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -67,16 +67,17 @@ class QualityReport:
         ordered = sorted(rows, key=lambda row: (row.rule_set, CHECKS.index(row.check_name)))
         return cls(tuple(map(outcome, ordered)), rows[0].rows_checked)
 
-    def discounting(self, counted: Mapping[tuple, int]) -> "QualityReport":
-        """This report with fewer violations taken as new. They are given by rule set, check and place within it."""
+    @classmethod
+    def from_stored(cls, rows: Sequence[Row]) -> "QualityReport":
+        """The report made of one run's collected rows of `QUALITY_REPORTS`."""
 
-        def discounted(check: CheckOutcome) -> Iterable[Violations]:
-            for place, rule in enumerate(check.violations):
-                known = counted.get((check.rule_set, check.check_name, place), 0)
-                yield replace(rule, new_count=rule.new_count - known)
+        def outcome(row: Row) -> CheckOutcome:
+            check = row.rule_set, row.check_name
+            own = tuple(Violations(*counts, tuple(cities)) for *counts, cities in row.violations)
+            return CheckOutcome(*check, row.passed, row.blocking, row.status, row.observed, row.details, own)
 
-        checks = (replace(check, violations=tuple(discounted(check))) for check in self.checks)
-        return replace(self, checks=tuple(checks))
+        ordered = sorted(rows, key=lambda row: (row.rule_set, CHECKS.index(row.check_name)))
+        return cls(tuple(map(outcome, ordered)), rows[0].rows_checked)
 
     @property
     def passed(self) -> bool:

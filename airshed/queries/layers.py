@@ -134,14 +134,14 @@ def daily_gated_publish(spark: SparkSession, data_dir: str, now: datetime = HIST
 def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, load, gate and publish for every poll run; Gold, with the last run that was not blocked."""
     lake = empty_lake(spark)
-    medallion.run_cycles(lake, *polling_inputs(spark, data_dir))
+    medallion.run_backlog(lake, *polling_inputs(spark, data_dir))
     return lake.gold.read()
 
 
 def gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job for every poll run; per run and row rule, the stored violations and offending cities."""
     lake = empty_lake(spark)
-    medallion.run_cycles(lake, *polling_inputs(spark, data_dir))
+    medallion.run_backlog(lake, *polling_inputs(spark, data_dir))
     return lake.reports.read().select("*", F.inline("violations")).select(
         "run_id",
         "check_name",

@@ -11,8 +11,9 @@ import pytest
 from airshed.operators.summaries import SNAPSHOT_COLUMNS, summarise_days
 from airshed.plans import gold, medallion, silver, snapshot
 from airshed.plans.lake import Lake
-from airshed.quality.gate import GateBlocked
+from airshed.quality.gate import GateBlocked, QualityReport
 from airshed.quality.structure import SchemaDriftError
+from airshed.queries.layers import gate_history
 from airshed.sources.runs import Run
 from tests.comparison import assert_same_rows
 from tests.samples import (
@@ -188,6 +189,11 @@ def test_a_cycle_that_is_retried_doubles_no_reading(spark, lake, monkeypatch):
     assert lake.reports.read().count() == 5
 
 
+def test_a_backlog_stores_its_reports_without_building_them_in_python(spark, small_data, monkeypatch):
+    monkeypatch.setattr(QualityReport, "__init__", stop)
+    assert not gate_history(spark, small_data).isEmpty()
+
+
 def test_each_stored_report_names_the_offenders_so_far_and_counts_the_new_ones(spark, lake):
     wild = [answers(run_id, entry_id, 999.0) for run_id, entry_id in ((2, 3), (2, 4), (3, 2), (4, 1), (4, 3), (4, 4))]
     inputs = registry(spark, *"abcd"), logged(spark, answers(1, 1), *wild)
