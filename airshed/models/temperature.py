@@ -19,12 +19,15 @@ FORECAST_HOURS = 6
 _USUAL_DAYS = 14
 _CYCLE_TERMS = ("t", "cos", "sin")
 
+# The forecast's windows sort all hours of a task twice, which takes some 270 bytes an hour.
+_HOURS_PER_TASK = 500_000
+
 
 def _hours_since_epoch(moment: datetime) -> float:
     return (as_utc(moment) - EPOCH) / HOUR
 
 
-def _forecast_inputs(hours: DataFrame) -> tuple[DataFrame, list[str]]:
+def _forecast_inputs(hours: DataFrame, tasks: int) -> tuple[DataFrame, list[str]]:
     """What was known `FORECAST_HOURS` before each hour, as differences from the day before's value.
 
     A city has one row per hour however often it was polled, so all windows can share a shuffle by city.
@@ -36,7 +39,7 @@ def _forecast_inputs(hours: DataFrame) -> tuple[DataFrame, list[str]]:
     same_time_of_day = Window.partitionBy(*CITY, F.pmod("hour", F.lit(24))).orderBy("hour")
     usual = F.avg("temperature_c").over(same_time_of_day.rangeBetween(-24 * _USUAL_DAYS, -24))
     known = (
-        hours.repartition(*CITY)
+        hours.repartition(tasks, *CITY)
         .withColumn("usual", usual)
         .withColumn("excess", F.col("temperature_c") - F.col("usual"))
         .withColumns(
@@ -63,8 +66,12 @@ def forecast_temperatures(silver: DataFrame, learn_before: datetime) -> DataFram
 
     One linear model serves all cities. It corrects the value of the day before by what is usual in
     that city at that time of day, and by how far the latest known hours were from usual.
+
+    More readings make more tasks, not larger ones. They are counted first, so `stage` them if they are costly.
     """
-    inputs, features = _forecast_inputs(hourly_temperatures(silver))
+    most_hours = silver.count()
+    tasks = max(math.ceil(most_hours / _HOURS_PER_TASK), silver.sparkSession.sparkContext.defaultParallelism)
+    inputs, features = _forecast_inputs(hourly_temperatures(silver), tasks)
     inputs = stage(inputs)
     is_past = F.col("hour") + 1 <= _hours_since_epoch(learn_before)
     change = fit_value(inputs.where(is_past), features, "temperature_c_change")

@@ -11,6 +11,7 @@ from airshed.models import air, anomalies, climate, temperature
 from airshed.queries import models
 from airshed.schemas import CITY, SILVER
 from airshed.sources.dataset import read_table
+from airshed.sources.storage import stage
 from tests.comparison import assert_same_rows
 from tests.datasets import read_rows
 from tests.samples import NAN, frame, listed, readings
@@ -61,6 +62,31 @@ def test_the_forecast_uses_nothing_from_the_last_six_hours(spark, small_data):
     assert_same_rows(after, before)
 
 
+def test_more_cities_make_more_forecast_tasks_and_not_larger_ones(spark, monkeypatch):
+    cities, hours, cities_per_task = 60 * spark.sparkContext.defaultParallelism, 48, 10
+    history = spark.range(cities * hours).selectExpr(
+        f"string(id div {hours}) as city",
+        f"string(id div {hours} % 3) as country",
+        f"timestamp_seconds(id % {hours} * 3600) as ingested_at",
+        "double(pmod(hash(id), 30)) as temperature_c",
+    )
+    learn_before, cities_in_tasks = datetime(1970, 1, 2, 20, tzinfo=UTC), []
+    in_large_tasks = temperature.forecast_temperatures(history, learn_before)
+
+    def counting_stage(rows):
+        stored = stage(rows.withColumn("task", F.spark_partition_id()))
+        cities_in_tasks.extend(listed(stored.groupBy("task").agg(F.count_distinct("city").alias("cities")), "cities"))
+        return stored.drop("task")
+
+    monkeypatch.setattr(temperature, "stage", counting_stage)
+    monkeypatch.setattr(temperature, "_HOURS_PER_TASK", cities_per_task * hours, raising=False)
+    in_small_tasks = temperature.forecast_temperatures(history, learn_before)
+    assert sum(cities_in_tasks) == cities
+    assert max(cities_in_tasks) <= 3 * cities_per_task
+    assert in_small_tasks.count() == 4 * cities
+    assert_same_rows(in_small_tasks, in_large_tasks)
+
+
 def test_daily_cycles_are_the_least_squares_fit(spark, folder):
     expected = {}
     for city, series in hourly_means(folder).groupby(list(CITY)):
