@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.values import present
+from airshed.operators.bloom import possibly_among
 from airshed.operators.keys import mark_keys_of
 from airshed.operators.refine import REPEAT_ORDER, at_times_of, deduplicate, flatten, with_temperature
 from airshed.schemas import MEASUREMENTS, READING_KEY
@@ -14,8 +15,8 @@ from airshed.sources.storage import stage
 def conflicting_repeats(silver: DataFrame) -> DataFrame:
     """The keys that have rows which differ, with the number of versions and the columns they differ in.
 
-    Few keys repeat at all. They are found by shuffling nothing but a hash of each key, and only their
-    rows are compared. Two keys that share a hash are merely compared for nothing.
+    Few keys repeat at all. They are found by shuffling nothing but a hash of each key, and a Bloom filter
+    of those drops the other rows as they are read. A row that slips through is merely compared for nothing.
     """
     others = [name for name in silver.columns if name not in READING_KEY]
     keyed = silver.where(present(*READING_KEY)).withColumn("key_hash", F.xxhash64(*READING_KEY))
@@ -26,7 +27,7 @@ def conflicting_repeats(silver: DataFrame) -> DataFrame:
         return partly_null | (F.min(name) != F.max(name))
 
     return (
-        keyed.join(repeated, "key_hash", "left_semi")
+        possibly_among(keyed, repeated, "key_hash")
         .groupBy(*silver.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*READING_KEY)

@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.operators import bloom
 from airshed.operators.components import connected_components
 from airshed.operators.keys import join_on, mark_keys_of, without_keys_of
 from airshed.operators.proximity import nearest, pairs_within
@@ -178,3 +179,17 @@ def test_a_salted_join_splits_a_hot_key_without_the_planner(spark):
         joined = salted_join(rows, rows.groupBy("key").count(), ["key"], ["id"])
         loads = listed(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
     assert sum(loads) == 90_000 and max(loads) < 6_000
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 3000])
+def test_a_bloom_filter_passes_every_wanted_row_and_few_others(spark, wanted):
+    rows = spark.range(40_000).selectExpr("id div 2 as key").withColumn("key_hash", F.xxhash64("key"))
+    passed = Counter(listed(bloom.possibly_among(rows, rows.where(F.col("key") < wanted), "key_hash"), "key"))
+    assert all(passed[key] == 2 for key in range(wanted))
+    assert len(passed) <= 1.01 * wanted
+
+
+def test_an_overfull_bloom_filter_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_MAX_BLOCKS", 2)
+    rows = spark.range(5000).withColumn("key_hash", F.xxhash64("id"))
+    assert set(listed(bloom.possibly_among(rows, rows.where("id < 500"), "key_hash"), "id")) > set(range(500))

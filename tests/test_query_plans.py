@@ -11,13 +11,14 @@ from airshed.operators.refine import deduplicate
 from airshed.operators.summaries import summarise_days
 from airshed.plans import silver
 from airshed.plans.ingest import poll
+from airshed.quality.consistency import conflicting_repeats
 from airshed.quality.rules import DEFAULT_RULES
 from airshed.queries import quality
 from airshed.queries.inputs import polling_inputs
 from airshed.session import settings
 from airshed.sources.dataset import read_table
 from airshed.sources.tables import Table
-from tests.samples import TODAY, envelope, hourly_runs, land, later, readings
+from tests.samples import TODAY, envelope, hourly_runs, land, later, listed, readings
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -50,6 +51,14 @@ def test_repeats_are_dropped_before_they_are_shuffled(spark, small_data, capsys)
     assert re.search(r"WindowGroupLimit .* Partial", plan.split("Exchange")[-1])
 
 
+def test_single_readings_are_dropped_before_any_shuffle_even_if_many_keys_repeat(spark, capsys):
+    history = readings(spark, {}, {"pm10": None}, {"city": "b"}, {"city": "b"}, {"city": "c"})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        conflicts = conflicting_repeats(history)
+        assert re.findall(r"(\w+Join) .*LeftSemi", plan_of(conflicts, capsys)) == ["BroadcastHashJoin"]
+        assert listed(conflicts, "city", "row_count", "differing_columns") == [("Aldwick", 2, "pm10")]
+
+
 def test_refining_skips_old_folders_and_needs_no_python(lake, capsys):
     land(lake, envelope())
     plan = plan_of(silver.refine_bronze(lake.bronze, since=TODAY), capsys)
