silver_compaction: copy files, not rows, for safety

Symptom: Compaction decoded every finished date twice and encoded it twice.
Evidence: On 4.0 million readings, its costliest stage rewrote 3,877,496 rows unchanged into the spare table; the query read 19,663,737 rows at 717 CPU s a GB.
Fix: The executors copy those dates' files to the spare table without decoding them. Rows are still copied where Arrow cannot reach the store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1065 -> 811 s, shuffle 5.11 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.63 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4132 -> 3582 s, shuffle 30.86 -> 30.87 GB, spill 12.85 -> 12.83 GB, read 24.00 -> 15.23 GB, longest task 57 -> 66 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1059 -> 1023 s, shuffle 5.02 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.58 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,7 +1,7 @@
 """Jobs that rewrite some dates of Silver in place and keep every reading: compaction, and adding a column.
 
-Silver may hold the only copy of a reading, and swapping a date's files is not atomic. So the rows are first written to
-a spare table inside Silver's folder, which readers do not see. A job that finds a full spare puts back what is missing.
+Silver may hold the only copy of a reading, and swapping a date's files is not atomic. So the rows are first saved in
+a spare table inside Silver's folder, which readers do not see. A job that finds rows there puts back what is missing.
 """
 
 from dataclasses import replace
@@ -58,7 +58,7 @@ def compact(silver: Table, first_unfinished: date, target_bytes: int = TARGET_FI
         first_task = F.sum("files").over(Window.orderBy(day)) - F.col("files")
         tasks = due.select(day, "files", first_task.alias("first_task"))
         task = (F.col("first_task") + F.pmod(F.xxhash64(*SILVER.names), "files")).cast("int")
-        with silver.safeguarded(silver.read(dates)) as rows:
+        with silver.safeguarded(dates) as rows:
             dealt = rows.join(tasks, day).repartitionById(due.agg(F.sum("files")).first()[0], task)
             silver.replace_as_dealt(dealt.sortWithinPartitions(day, "ingested_at", "city"))
     return join_on(before, silver.files().select(day, F.col("files").alias("files_after")), [day])

@@ -1,9 +1,11 @@
-"""Folders of many small files, listed and read by the executors.
+"""Folders of many small files, listed, read and copied by the executors.
 
 Spark's own file sources pass over empty files and names that start with `_` or `.`. Here every file counts, so tasks
 use Arrow's file systems, which reach mounted folders, HDFS and the common object stores.
 """
 
+import math
+import uuid
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
 from urllib.parse import quote
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.functions.literals import literal_table
 
 _FILES_PER_BATCH = 256
+_COPIES_PER_TASK = 32
 
 
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
@@ -23,6 +26,31 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def arrow_reaches(path: str) -> bool:
+    """Whether Arrow finds this path. Some schemes and credentials are known to Hadoop alone."""
+    try:
+        file_system, location = arrow_location(path)
+        return file_system.get_file_info(location).type != fs.FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def copy_files(spark: SparkSession, names: Sequence[str], source: str, target: str) -> None:
+    """Copy files, named by their path from `source`, to a folder of the same file system. Each appears only whole."""
+    (file_system, source), (_, target) = arrow_location(source), arrow_location(target)
+
+    def copy(name: str) -> None:
+        folder = f"{target}/{name}".rpartition("/")[0]
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        file_system.create_dir(folder)
+        file_system.copy_file(f"{source}/{name}", hidden)
+        file_system.move(hidden, f"{target}/{name}")
+
+    context = spark.sparkContext
+    tasks = max(context.defaultParallelism, math.ceil(len(names) / _COPIES_PER_TASK))
+    context.parallelize(names, min(tasks, len(names) or 1)).foreach(copy)
+
+
 def read_small_files(spark: SparkSession, folders: Sequence[str], names: str = "*") -> DataFrame:
     """The `folder`, `file_name` and `content` of each file that matches `names` in folders of one file system."""
     file_system = arrow_location(folders[0])[0] if folders else None

@@ -37,6 +37,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path as Hadoop spells it in full, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, location = _locate(spark, f"{folder}/{pattern}")
     return file_system.globStatus(location) or ()

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.sources import storage
+from airshed.sources.small_files import arrow_reaches, copy_files
 
 # Partitions are named by the text of their value. This is Spark's folder name for a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -132,20 +134,42 @@ class Table:
         return replace(self, path=f"{self.path}/_spare")
 
     @contextmanager
-    def safeguarded(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The rows, read from the spare table while they are swapped in. It is emptied only if the block ends well."""
-        self.spare.recreate(rows)
+    def safeguarded(self, saved: DataFrame | Collection[str]) -> Iterator[DataFrame]:
+        """New rows, or the stored ones of the named partitions, read from the spare table while they are swapped in.
+
+        The spare is emptied only if the block ends well.
+        """
+        if isinstance(saved, DataFrame):
+            self.spare.recreate(saved)
+        else:
+            self._copy_to_spare(saved)
         yield self.spare.read()
         self.clear_spare()
 
     def was_interrupted(self) -> bool:
-        """Whether the spare table holds all the rows of a `safeguarded` block that did not end well."""
+        """Whether the spare table holds the rows of a `safeguarded` block that did not end well.
+
+        New rows are all there. Files of named partitions may be missing, but only if this table was not touched yet.
+        """
         return storage.exists(self.spark, f"{self.spare.path}/_SUCCESS") and not self.spare.read().isEmpty()
 
     def clear_spare(self) -> None:
         """Empty the spare table, once its rows are safely in this one."""
         self.spare.recreate(self.read([]))
 
+    def _copy_to_spare(self, partitions: Collection[str]) -> None:
+        """Save the partitions' files without decoding them, or else their rows if only Spark can reach the files."""
+        rows = self.read(partitions)
+        source, target = (storage.full_path(self.spark, table.path) for table in (self, self.spare))
+        if not arrow_reaches(source):
+            self.spare.recreate(rows)
+            return
+        if storage.holds_others(self.spark, target):
+            self.clear_spare()
+        names = [file[file.rindex(f"/{self.partition_by}=") + 1 :] for file in map(unquote, rows.inputFiles())]
+        copy_files(self.spark, names, source, target)
+        storage.touch(self.spark, f"{target}/_SUCCESS")
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # This gives each partition few files, and spreads an oversized one over many tasks.
         return rows.to(self.schema).hint("rebalance", self.partition_by)

@@ -2,11 +2,14 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from airshed.plans import upkeep
+from airshed.plans.lake import Lake
 from airshed.schemas import SILVER
+from airshed.sources.small_files import copy_files
 from airshed.sources.storage import stage
 from airshed.sources.tables import Table
 from tests.comparison import assert_same_rows
@@ -82,3 +85,49 @@ def test_a_compaction_that_stops_in_its_swap_loses_no_row_and_no_column(spark, l
     upkeep.compact(lake.silver, TOMORROW)
     assert_same_rows(widened.read().select(SILVER.names), appended.union(late).union(meanwhile))
     assert listed(widened.read().dropna(subset="weather_code"), "weather_code") == [3.0, 3.0]
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+def test_compaction_saves_the_due_files_as_they_are(lake, appended, monkeypatch):
+    due = {name: data for name, data in stored_files(lake.silver.path).items() if str(TODAY) in name}
+    monkeypatch.setattr(Table, "replace_as_dealt", stop)
+    with pytest.raises(InterruptedError):
+        upkeep.compact(lake.silver, TOMORROW)
+    assert stored_files(lake.silver.spare.path) == due and lake.silver.was_interrupted()
+
+
+@pytest.mark.parametrize("used_before", [False, True])
+def test_a_compaction_that_stops_while_saving_loses_and_doubles_no_row(lake, appended, monkeypatch, used_before):
+    def copy_one_and_stop(spark, names, source, target):
+        copy_files(spark, [max(names)], source, target)
+        # Half a file, made up for the test.
+        Path(lake.silver.spare.path, f"ingestion_date={TOMORROW}", ".half").write_bytes(b"PAR1")
+        stop()
+
+    if used_before:
+        lake.silver.clear_spare()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("airshed.sources.tables.copy_files", copy_one_and_stop)
+        upkeep.compact(lake.silver, date(2026, 4, 1))
+
+    assert listed(upkeep.compact(lake.silver, TOMORROW), "files_after") == [1, 3, 3]
+    assert_same_rows(lake.silver.read(), appended)
+
+
+@pytest.mark.parametrize(
+    ("root", "table_format"), [("{tmp}/é 100%25+", "parquet"), ("{tmp}", "orc"), ("viewfs://upkeep/lake", "parquet")]
+)
+def test_compaction_keeps_odd_rows_wherever_silver_lies(spark, tmp_path, root, table_format):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.upkeep.link./lake", tmp_path.as_uri())
+    silver = Lake.at(spark, root.format(tmp=tmp_path), table_format=table_format).silver
+    assert upkeep.compact(silver, TOMORROW).isEmpty()
+
+    unstamped = {"ingested_at": None, "ingestion_date": TODAY}
+    odd = readings(spark, {}, {}, {"city": None}, {"city": "", "country": None, "pm10": NAN}, unstamped)
+    for _ in range(2):
+        silver.append(odd)
+    assert listed(upkeep.compact(silver, TOMORROW), "files_before", "files_after") == [(2, 1)]
+    assert_same_rows(silver.read(), odd.union(odd))
