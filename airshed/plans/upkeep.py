@@ -7,10 +7,12 @@ a spare table inside Silver's folder, which readers do not see. A job that finds
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from airshed.functions.literals import literal_table
+from airshed.functions.times import DAY, micros, period_number
 from airshed.functions.values import finite, present
 from airshed.operators.keys import join_on
 from airshed.operators.refine import at_times_of, flatten
@@ -64,6 +66,13 @@ def compact(silver: Table, first_unfinished: date, target_bytes: int = TARGET_FI
     return join_on(before, silver.files().select(day, F.col("files").alias("files_after")), [day])
 
 
+def _on_days(rows: DataFrame, days: list[int]) -> DataFrame:
+    """The rows whose instant could lie on one of these UTC days, counted from 1970."""
+    ends = ({"at": day * micros(DAY) + elapsed} for day in days for elapsed in (0, micros(DAY) - 1))
+    instants = literal_table(rows.sparkSession, ends, "at bigint").select(F.timestamp_micros("at").alias("ingested_at"))
+    return at_times_of(rows, instants)
+
+
 def backfill_weather_code(bronze: BronzeFolder, silver: Table) -> Table:
     """Give each stored reading the highest weather code that Bronze has for its city and instant.
 
@@ -75,11 +84,16 @@ def backfill_weather_code(bronze: BronzeFolder, silver: Table) -> Table:
         silver = replace(silver, schema=extended(silver.schema, weather_code=DoubleType()))
     lines = flatten(bronze.read(), keep=["weather_raw.current.weather_code"])
     supplying = lines.where(present(*READING_KEY) & finite("weather_code"))
-
-    with storage.staged(supplying.groupBy(*READING_KEY).agg(F.max("weather_code").alias("code"))) as codes:
-        matched = at_times_of(silver.read(), codes).join(codes, list(READING_KEY))
-        if dates := partitions_of(matched.where("NOT weather_code <=> code"), silver.partition_by):
-            coded = silver.read(dates).join(codes, list(READING_KEY), "left")
-            with silver.safeguarded(coded.withColumn("weather_code", F.coalesce("code", "weather_code"))) as rows:
-                silver.replace_partitions(rows)
+    highest = supplying.groupBy(*READING_KEY).agg(F.max("weather_code").alias("code"))
+
+    # Each step notes the days of its rows as they pass, which narrows the next step without another scan.
+    supplied, gained = Observation(), Observation()
+    days = F.collect_set(period_number("ingested_at", DAY)).alias("days")
+    with storage.staged(highest.observe(supplied, days)) as codes:
+        matched = _on_days(silver.read(), supplied.get["days"]).join(codes, list(READING_KEY))
+        gaining = matched.where("NOT weather_code <=> code").observe(gained, days)
+        if dates := partitions_of(gaining, silver.partition_by):
+            with silver.safeguarded(dates) as rows:
+                coded = rows.join(_on_days(codes, gained.get["days"]), list(READING_KEY), "left")
+                silver.replace_partitions(coded.withColumn("weather_code", F.coalesce("code", "weather_code")))
     return silver

@@ -1,11 +1,12 @@
 """Rewriting Silver in place: compaction and the added column, also when a job stops halfway."""
 
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
+from airshed.operators.refine import at_times_of
 from airshed.plans import upkeep
 from airshed.plans.lake import Lake
 from airshed.schemas import SILVER
@@ -131,3 +132,61 @@ def test_compaction_keeps_odd_rows_wherever_silver_lies(spark, tmp_path, root, t
         silver.append(odd)
     assert listed(upkeep.compact(silver, TOMORROW), "files_before", "files_after") == [(2, 1)]
     assert_same_rows(silver.read(), odd.union(odd))
+
+
+def test_a_backfill_knows_its_days_without_a_scan_and_joins_only_their_codes(lake, appended, monkeypatch):
+    def narrow(stored, times):
+        narrowed = at_times_of(stored, times)
+        steps.append((times.inputFiles(), narrowed.count()))
+        return narrowed
+
+    steps = []
+    land(lake, coded(3), coded(61, at=later(days=5)))
+    monkeypatch.setattr(upkeep, "at_times_of", narrow)
+    upkeep.backfill_weather_code(lake.bronze, lake.silver)
+    assert steps == [([], 6), ([], 1)]
+
+
+@pytest.mark.parametrize("swapped", [False, True])
+def test_a_backfill_that_stops_in_its_swap_is_redone_from_the_saved_files(lake, appended, monkeypatch, swapped):
+    def swap_and_stop(table, rows):
+        monkeypatch.undo()
+        table.replace([str(TODAY)], rows if swapped else rows.limit(0))
+        stop()
+
+    due = {name: data for name, data in stored_files(lake.silver.path).items() if str(TODAY) in name}
+    land(lake, coded(3))
+    monkeypatch.setattr(Table, "replace_partitions", swap_and_stop)
+    with pytest.raises(InterruptedError):
+        upkeep.backfill_weather_code(lake.bronze, lake.silver)
+    assert stored_files(lake.silver.spare.path) == due
+
+    widened = upkeep.backfill_weather_code(lake.bronze, lake.silver).read()
+    assert listed(widened, "weather_code") == [None] * 10 + [3.0] * 2
+    assert_same_rows(widened.drop("weather_code"), appended)
+
+
+def test_a_backfill_reaches_the_ends_of_a_day_under_any_date_and_keeps_odd_rows(spark, lake):
+    first, last = later(hours=-12), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)
+    filed = [{"ingested_at": at, "ingestion_date": day} for at in (first, last, last) for day in (None, TOMORROW)]
+    odd = readings(spark, *filed, {"city": None, **filed[0]}, {"ingested_at": None}, {"city": ""})
+    land(lake, coded(1, at=first), coded(2, at=last), coded(3, city=None, at=first), coded(4, city=""))
+    assert upkeep.backfill_weather_code(lake.bronze, lake.silver).read().isEmpty()
+
+    lake.silver.append(odd)
+    widened = upkeep.backfill_weather_code(lake.bronze, lake.silver).read()
+    assert listed(widened, "weather_code") == [None] * 2 + [1.0] * 2 + [2.0] * 4 + [4.0]
+
+    land(lake, coded(5, at=first))
+    widened = upkeep.backfill_weather_code(lake.bronze, lake.silver).read()
+    assert listed(widened, "weather_code") == [None] * 2 + [2.0] * 4 + [4.0] + [5.0] * 2
+    assert_same_rows(widened.drop("weather_code"), odd)
+
+
+@pytest.mark.parametrize("lines", [[], [coded(NAN)], [coded(3, city="elsewhere")]])
+def test_a_backfill_without_a_matching_code_rewrites_nothing(spark, lake, lines):
+    lake.silver.append(readings(spark, {}))
+    before = stored_files(lake.silver.path)
+    land(lake, *lines)
+    assert listed(upkeep.backfill_weather_code(lake.bronze, lake.silver).read(), "weather_code") == [None]
+    assert stored_files(lake.silver.path) == before
