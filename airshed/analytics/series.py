@@ -42,38 +42,57 @@ def trailing_particulates(silver: DataFrame, min_hours: int = 18) -> DataFrame:
     )
 
 
-def resample_hourly(silver: DataFrame, max_gap: timedelta = FRESHNESS_LIMIT) -> DataFrame:
-    """The temperature at each whole UTC hour, on a straight line between readings at most `max_gap` apart.
+def _edges_of_hours(silver: DataFrame) -> DataFrame:
+    """The time and temperature of each city's first and last reading in each UTC hour.
 
-    Only the first and last reading of an hour can be nearest to a whole hour, so all others are
-    dropped before anything is shuffled. Of several readings at one instant the lowest counts.
+    The last is null if the hour has only one instant, so that the same reading is not carried twice.
     """
-    at, temperature = F.unix_micros("ingested_at").alias("at"), F.col("temperature_c")
-    hours = (
+    at, temperature = F.col("ingested_at").alias("at"), F.col("temperature_c")
+    several = F.col("last.at") > F.col("first.at")
+    return (
         silver.where(present(*CITY, "ingested_at") & plausible("temperature_c"))
-        .groupBy(*CITY, period_number("ingested_at", HOUR).alias("hour"))
+        .groupBy(*CITY, period_number("ingested_at", HOUR))
         .agg(
             F.min(F.struct(at, temperature)).alias("first"),
-            F.max(F.struct(at, -temperature, temperature)).alias("last"),
+            F.max(F.struct(at, (-temperature).alias("negated_c"))).alias("last"),
+        )
+        .select(
+            *CITY,
+            F.col("first.at").alias("first_at"),
+            F.col("first.temperature_c").alias("first_c"),
+            F.when(several, F.col("last.at")).alias("last_at"),
+            F.when(several, -F.col("last.negated_c")).alias("last_c"),
         )
     )
 
-    in_order = Window.partitionBy(*CITY).orderBy("hour")
-    before, after, hour = F.col("before"), F.col("first"), F.col("hour")
-    grid_micros = F.col("grid_hour") * micros(HOUR)
-    grid_hours = F.when(after.at - before.at <= micros(max_gap), F.sequence(F.col("hour_before") + 1, hour)).when(
-        after.at == hour * micros(HOUR), F.array(hour)
+
+def resample_hourly(silver: DataFrame, max_gap: timedelta = FRESHNESS_LIMIT) -> DataFrame:
+    """The temperature at each whole UTC hour, on a straight line between readings at most `max_gap` apart.
+
+    Only the first and last reading of an hour can be nearest to a whole hour, so all others are
+    dropped before anything is shuffled. Of several readings at one instant the lowest counts.
+    """
+    in_order = Window.partitionBy(*CITY).orderBy("first_at")
+    before = {
+        "before_at": F.coalesce(F.lag("last_at").over(in_order), F.lag("first_at").over(in_order)),
+        "before_c": F.coalesce(F.lag("last_c").over(in_order), F.lag("first_c").over(in_order)),
+    }
+    hour, gap = period_number("first_at", HOUR), micros_between("before_at", "first_at")
+    grid_hours = F.when(gap <= micros(max_gap), F.sequence(period_number("before_at", HOUR) + 1, hour)).when(
+        F.col("first_at") == period_start(hour, HOUR), F.array(hour)
     )
-    share = (grid_micros - before.at) / (after.at - before.at)
-    between = before.temperature_c + (after.temperature_c - before.temperature_c) * share
-    interpolated = after.at != grid_micros
+    grid_at = period_start(F.col("grid_hour"), HOUR)
+    share = micros_between("before_at", grid_at) / gap
+    between = F.col("before_c") + (F.col("first_c") - F.col("before_c")) * share
+    interpolated = F.col("first_at") != grid_at
     return (
-        hours.withColumns({"before": F.lag("last").over(in_order), "hour_before": F.lag(hour).over(in_order)})
+        _edges_of_hours(silver)
+        .withColumns(before)
         .withColumn("grid_hour", F.explode(grid_hours))
         .select(
             *CITY,
-            F.timestamp_micros(grid_micros).alias("grid_at"),
-            F.when(interpolated, between).otherwise(after.temperature_c).alias("temperature_c"),
+            grid_at.alias("grid_at"),
+            F.when(interpolated, between).otherwise(F.col("first_c")).alias("temperature_c"),
             interpolated.alias("interpolated"),
         )
     )

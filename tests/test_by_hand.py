@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from airshed.functions.times import EPOCH
 from airshed.queries.catalog import QUERIES
 from airshed.queries.inputs import HISTORY_CLOCK
 from airshed.schemas import FEED, REGISTRY
@@ -264,6 +265,22 @@ def test_hourly_resample(ask):
     assert grid == [(later(hours=hour), approx(2.0 * hour), hour in (1, 2)) for hour in range(4)]
 
 
+def test_hourly_resample_goes_from_the_lowest_last_reading_and_passes_over_odd_rows(ask):
+    def at(minutes, value, **changes):
+        return {"ingested_at": EPOCH + timedelta(minutes=minutes), "temperature_c": value, **changes}
+
+    several = [at(-50, 30.0), at(-30, 20.0), at(-10, 7.0), at(-10, -4.0), at(-10, -4.0)]
+    single = [at(30, 4.0), at(30, 9.0), at(90, 8.0), at(600, 1.0)]
+    odd = [at(50, NAN), at(55, 61.0), at(58, None), at(0, 1.0, city=None), at(0, 1.0, country=None)]
+    rows = [*several, *single, *odd, {"ingested_at": None}, at(0, 5.0, city="")]
+    assert ask("hourly_resample", "city grid_at temperature_c interpolated", *rows) == [
+        ("", EPOCH, 5.0, False),
+        ("Aldwick", EPOCH, -2.0, True),
+        ("Aldwick", EPOCH + timedelta(hours=1), 6.0, True),
+        ("Aldwick", EPOCH + timedelta(hours=10), 1.0, False),
+    ]
+
+
 def test_temperature_grid(ask):
     places = [("a", 179.9, 10.0), ("b", -179.8, 20.0)]
     rows = ({"city": city, "latitude": 0.0, "longitude": east, "temperature_c": value} for city, east, value in places)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from airshed.analytics.correlation import correlate_with_particles
+from airshed.analytics.series import resample_hourly
 from airshed.models.anomalies import score_readings
 from airshed.operators.refine import deduplicate
 from airshed.operators.summaries import summarise_days
@@ -46,6 +47,14 @@ def test_days_are_aggregated_before_their_only_shuffle(spark, small_data, capsys
     assert re.findall(r"\w+Aggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
+def test_resampling_shuffles_only_the_edges_of_hours_and_sorts_them_as_plain_columns(spark, small_data, capsys):
+    grid = resample_hourly(read_table(spark, small_data, "silver_history"))
+    assert "partial_min" in plan_of(grid, capsys).split("Exchange")[-1]
+    grid.explain("formatted")
+    _, by_city = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", by_city) == ["city", "country", "first_at", "first_c", "last_at", "last_c"]
+
+
 def test_repeats_are_dropped_before_they_are_shuffled(spark, small_data, capsys):
     plan = plan_of(deduplicate(read_table(spark, small_data, "silver_history")), capsys)
     assert re.search(r"WindowGroupLimit .* Partial", plan.split("Exchange")[-1])
